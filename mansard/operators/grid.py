@@ -1,0 +1,89 @@
+"""A grid over price, area and year that lets many searches be answered from counts.
+
+The grid lines are the bounds that the searches use most, so nearly every cell lies wholly inside
+or wholly outside a search. Each cell records its extremes, which reveal the exceptions.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import reduce
+from math import inf, nextafter
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from mansard.operators.requests import RANGE_FILTERS
+from mansard.operators.statistics import melt
+
+# Grid lines per bound parameter. Rarer bounds cut through cells, whose adverts are then tested.
+MAX_LINES = 24
+
+BOUNDS = tuple(name for axis in RANGE_FILTERS for name in (axis.low, axis.high))
+EXTREMES = tuple(f"{axis.column}_{end}" for axis in RANGE_FILTERS for end in ("low", "high"))
+
+
+def cell_number(searches: DataFrame, max_lines: int = MAX_LINES) -> Column:
+    """An expression for the cell of an advert, on a grid fitted to the bounds of ``searches``."""
+    uses = melt(searches, {name: F.col(name) for name in BOUNDS}, "double").dropna()
+    # Among equally common bounds the hash takes an even spread.
+    popularity = Window.partitionBy("column").orderBy(F.desc("count"), F.xxhash64("value"))
+    ranked = uses.groupBy("column", "value").count().withColumn("rank", F.row_number().over(popularity))
+    chosen = ranked.where(F.col("rank") <= max_lines).select("column", "value").collect()
+
+    number = F.lit(0)
+    for axis in RANGE_FILTERS:
+        starts = {value for name, value in chosen if name == axis.low}
+        starts |= {nextafter(value, inf) for name, value in chosen if name == axis.high}
+        value = F.col(axis.column)
+        band = F.when(value.isNull(), 0).otherwise(_band(value, sorted(starts), 1))
+        number = number * (len(starts) + 2) + band
+    return number
+
+
+def cell_extremes() -> list[Column]:
+    """The aggregates that give a cell its ``EXTREMES``. Null values have cells of their own."""
+    ends = [end(axis.column) for axis in RANGE_FILTERS for end in (F.min, F.max)]
+    return [end.alias(name) for end, name in zip(ends, EXTREMES, strict=True)]
+
+
+def advert_matches() -> Column:
+    """Whether an advert lies within a search's bounds."""
+    return _within_bounds(F.col, F.col)
+
+
+def cell_inside() -> Column:
+    """Whether all adverts of a cell lie within a search's bounds."""
+    return _within_bounds(_lowest, _highest)
+
+
+def cell_touches() -> Column:
+    """Whether any advert of a cell could lie within a search's bounds."""
+    return _within_bounds(_highest, _lowest)
+
+
+def _within_bounds(
+    for_minimum: Callable[[str], Column], for_maximum: Callable[[str], Column]
+) -> Column:
+    tests = []
+    for name, low, high in RANGE_FILTERS:
+        tests.append(F.col(low).isNull() | (for_minimum(name) >= F.col(low)))
+        tests.append(F.col(high).isNull() | (for_maximum(name) <= F.col(high)))
+    return reduce(and_, tests)
+
+
+def _lowest(name: str) -> Column:
+    return F.col(f"{name}_low")
+
+
+def _highest(name: str) -> Column:
+    return F.col(f"{name}_high")
+
+
+def _band(value: Column, starts: Sequence[float], first: int) -> Column:
+    """``first`` plus the number of ``starts`` that the value has reached, by binary search."""
+    if not starts:
+        return F.lit(first)
+    middle = len(starts) // 2
+    below = _band(value, starts[:middle], first)
+    above = _band(value, starts[middle + 1 :], first + middle + 1)
+    return F.when(value < starts[middle], below).otherwise(above)
