@@ -1,107 +1,99 @@
-"""Readers that turn the cells of a prepared delivery into the warehouse's stored types.
+"""Readings that turn the cells of a prepared delivery into the warehouse's stored types.
 
 Deliveries are expected to be clean already, so these rules differ from those for raw feeds: they
-discard stray characters instead of interpreting them, and halves go away from zero. Implausible
-values become null. Values that are plausible but cannot be stored raise an error, or become null
-with ``strict=False``; ``is_too_large`` and ``is_malformed_time`` find them beforehand.
+discard stray characters instead of interpreting them, and halves go away from zero. What is
+implausible or cannot be stored becomes null.
 """
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from mansard.functions import normalize
-from mansard.functions.text import yes_or_no
+from mansard.functions.text import exactly, extract, yes_or_no
 from mansard.model import YEAR_RANGE
 
 # The spellings of a flag that a delivery may use.
 TRUE_WORDS = ("true", "t", "1", "yes", "y", "oui")
 FALSE_WORDS = ("false", "f", "0", "no", "n", "non")
 
-_SCIENTIFIC = r"^[+-]?[0-9]++(?:\.[0-9]++)?[eE][+-]?[0-9]{1,3}\z"
-_PLAIN = r"^-?[0-9]++(?:\.[0-9]++)?\z"
+_PLAIN = r"-?[0-9]++(?:\.[0-9]++)?"
+_EXPONENT = r"[eE][+-]?[0-9]{1,3}"
 
+CellRule = Callable[[Column], Column]
 
-def _digits(text: Column, pattern: str) -> Column:
-    """All digits of the cell, if together they match ``pattern``."""
-    return F.regexp_substr(F.regexp_replace(text, "[^0-9]+", ""), F.lit(rf"^{pattern}\z"))
 
+class Fault(NamedTuple):
+    """A loss that must not pass silently, and the isolated texts for which a null result is one."""
 
-def _numeral(text: Column) -> Column:
-    """The number in a cell such as ``€ 1 200.50``, still as text so that no digit is lost.
+    name: str
+    applies_to: CellRule
 
-    Exponents are recognised before letters are discarded; otherwise ``1.2E7`` would be 1.27.
-    """
-    return F.coalesce(
-        F.regexp_substr(F.trim(text), F.lit(f"{_PLAIN}|{_SCIENTIFIC}")),
-        F.regexp_substr(F.regexp_replace(text, "[^0-9.-]+", ""), F.lit(_PLAIN)),
-    )
 
+class Reading(NamedTuple):
+    """How to read a cell: ``isolate`` the text that matters, then ``convert`` that.
 
-def _raise_where(faulty: Column, problem: str, text: Column, otherwise: Column) -> Column:
-    message = F.concat(F.lit(f"{problem}: "), text)
-    return F.when(faulty, F.raise_error(message)).otherwise(otherwise)
+    The two are kept apart so that the costly first half runs once, however often the second half
+    and the ``fault`` test refer to its result.
+    """
 
+    isolate: CellRule
+    convert: CellRule
+    fault: Fault | None = None
 
-def postcode(text: Column) -> Column:
-    """One to five digits, padded to five with zeros."""
-    return F.lpad(_digits(text, ".{1,5}"), 5, "0")
 
+MALFORMED_TIME = Fault("malformed_time", lambda text: text != "")
+NUMBER_TOO_LARGE = Fault("number_too_large", lambda numeral: numeral.try_cast("double") > 0)
 
-def flag(text: Column) -> Column:
-    """A flag word in any letter case. Padded words are null."""
-    return yes_or_no(text, TRUE_WORDS, FALSE_WORDS)
 
+def _everything(text: Column) -> Column:
+    return text
 
-def year(text: Column) -> Column:
-    """The cell's digits, if they spell a plausible year: ``vers 1990`` does, ``2004.0`` doesn't."""
-    value = _digits(text, "0*.{4}").try_cast("smallint")
-    return F.when(value.between(*YEAR_RANGE), value)
 
+def _digits(text: Column) -> Column:
+    return F.regexp_replace(text, "[^0-9]+", "")
 
-def amount(text: Column, stored_type: str, strict: bool = True) -> Column:
-    """A decimal of ``stored_type`` that is at least 0."""
-    numeral = _numeral(text)
-    value = F.when(numeral.try_cast("double") >= 0, numeral.try_cast(stored_type))
-    if strict:
-        return _raise_where(is_too_large(text, stored_type), "amount too large", text, value)
-    return value
 
+def _numeral(text: Column) -> Column:
+    """The number in a cell such as ``€ 1 200.50``, still as text so that no digit is lost.
+
+    Exponents are recognised before letters are discarded; otherwise ``1.2E7`` would be 1.27.
+    """
+    return F.coalesce(
+        extract(text, rf"^ *+\+?({_PLAIN}(?:{_EXPONENT})?) *+\z"),
+        extract(F.regexp_replace(text, "[^0-9.-]+", ""), exactly(_PLAIN)),
+    )
 
-def bounded(text: Column, low: int, high: int) -> Column:
-    """The nearest whole number as a smallint, if it lies from ``low`` to ``high``."""
-    value = _stored(_numeral(text), "smallint")
-    return F.when(value.between(low, high), value)
 
+def _smallint_within(low: int, high: int) -> CellRule:
+    def convert(numeral: Column) -> Column:
+        # A cast to an integer would cut the fraction off; one to a decimal takes the nearest.
+        nearest = numeral.try_cast("decimal(9,0)")
+        return F.when(nearest.between(low, high), nearest.try_cast("smallint"))
 
-def count(text: Column, strict: bool = True) -> Column:
-    """The nearest whole number as a smallint, if it is at least 0."""
-    nearest = _stored(_numeral(text), "smallint")
-    value = F.when(nearest >= 0, nearest)
-    if strict:
-        return _raise_where(is_too_large(text, "smallint"), "count too large", text, value)
-    return value
+    return convert
 
 
-def _stored(numeral: Column, stored_type: str) -> Column:
-    if stored_type == "smallint":
-        # A cast to an integer cuts the fraction off, whereas one to a decimal takes the nearest.
-        numeral = numeral.try_cast("decimal(9,0)")
-    return numeral.try_cast(stored_type)
+def amount(stored_type: str) -> Reading:
+    """A decimal of ``stored_type``, unless the number is below 0 by however little."""
 
+    def convert(numeral: Column) -> Column:
+        return F.when(numeral.try_cast("double") >= 0, numeral.try_cast(stored_type))
 
-def is_too_large(text: Column, stored_type: str) -> Column:
-    """Whether the cell holds a positive number that ``stored_type`` has no room for."""
-    numeral = _numeral(text)
-    overflows = _stored(numeral, stored_type).isNull() & (numeral.try_cast("double") > 0)
-    return F.coalesce(overflows, F.lit(False))
+    return Reading(_numeral, convert, NUMBER_TOO_LARGE)
 
 
-def timestamp(text: Column, strict: bool = True) -> Column:
-    """An ISO 8601 date or time. Only the empty text counts as absent."""
-    value = normalize.timestamp(text)
-    return _raise_where(is_malformed_time(text), "malformed time", text, value) if strict else value
+def bounded(low: int, high: int) -> Reading:
+    """The nearest smallint, if that lies from ``low`` to ``high``."""
+    return Reading(_numeral, _smallint_within(low, high))
 
 
-def is_malformed_time(text: Column) -> Column:
-    """Whether the cell holds something, but not an ISO 8601 date or time."""
-    return F.coalesce(text != "", F.lit(False)) & normalize.timestamp(text).isNull()
+TEXT = Reading(F.trim, lambda text: F.when(text != "", text))
+FLAG = Reading(_everything, lambda text: yes_or_no(text, TRUE_WORDS, FALSE_WORDS, exactly))
+TIME = Reading(_everything, normalize.timestamp, MALFORMED_TIME)
+COUNT = Reading(_numeral, _smallint_within(0, 2**15 - 1), NUMBER_TOO_LARGE)
+POSTCODE = Reading(_digits, lambda digits: F.lpad(extract(digits, exactly(".{1,5}")), 5, "0"))
+# Every digit counts, so "vers 1990" is a year and "2004.0" is not.
+YEAR = Reading(lambda text: extract(_digits(text), "(.+)"), _smallint_within(*YEAR_RANGE))

@@ -1,11 +1,12 @@
 """Forgiving readers for cells of a raw feed. What cannot be read becomes null; nothing raises."""
 
 from collections.abc import Sequence
+from math import inf
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mansard.functions.text import strip, yes_or_no
+from mansard.functions.text import exactly, extract, padded, strip, yes_or_no
 
 # English and French spellings of a flag.
 TRUE_WORDS = ("true", "t", "yes", "y", "1", "vrai", "oui")
@@ -19,16 +20,16 @@ SQUARE_FEET = r"(?i)(?<![a-z])(?:sq *\.? *ft\.?|ft *\^? *2(?![0-9]))"
 SQUARE_METRES_PER_SQUARE_FOOT = 0.092903
 SQUARE_METRES = r"(?i)(?<![a-z])m\^?2(?![0-9])"
 
-_DECIMAL = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_ISO_TIME = (
-    r"^(?!0000)\d{4}-\d\d-\d\d"
-    r"(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?)?\z"
+DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+ISO_TIME = (
+    r"(?!0000)\d{4}-\d\d-\d\d"
+    r"(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?)?"
 )
 
 
 def flag(text: Column) -> Column:
     """``' OUI '`` is true, ``'Faux'`` is false and ``'maybe'`` is null."""
-    return yes_or_no(strip(text), TRUE_WORDS, FALSE_WORDS)
+    return yes_or_no(text, TRUE_WORDS, FALSE_WORDS, padded)
 
 
 def bare_code(text: Column, unknown: str | None = UNKNOWN_CODE) -> Column:
@@ -41,15 +42,15 @@ def bare_code(text: Column, unknown: str | None = UNKNOWN_CODE) -> Column:
 
 def finite(value: Column) -> Column:
     """Null in place of NaN and the infinities."""
-    return F.when(F.abs(value) < float("inf"), value)
+    return F.when(F.abs(value) < inf, value)
 
 
 def number(text: Column) -> Column:
     """A finite double. Commas group digits where there is a dot, and mark decimals otherwise."""
     comma = F.when(F.contains(text, F.lit(".")), "").otherwise(".")
-    decimal = F.regexp_substr(strip(F.replace(text, F.lit(","), comma)), F.lit(_DECIMAL))
-    value = decimal.try_cast("double")
-    return F.nullif(F.nullif(value, F.lit(float("inf"))), F.lit(float("-inf")))
+    value = extract(F.replace(text, F.lit(","), comma), padded(DECIMAL)).try_cast("double")
+    # 1e999 overflows. The remainder makes that NaN and, unlike ``finite``, parses only once.
+    return F.nanvl(value % inf, F.lit(None))
 
 
 def whole(value: Column) -> Column:
@@ -71,10 +72,8 @@ def postcode(text: Column) -> Column:
     ``01020``.
     """
     digits = F.regexp_replace(strip(text), r"\.0\z|[^0-9]", "")
-    return F.coalesce(
-        F.regexp_substr(text, F.lit("[0-9]{5}")),
-        F.lpad(F.regexp_substr(digits, F.lit(r"^.{4,5}\z")), 5, "0"),
-    )
+    repaired = F.lpad(extract(digits, exactly(".{4,5}")), 5, "0")
+    return F.coalesce(extract(text, "([0-9]{5})"), repaired)
 
 
 def timestamp(text: Column, formats: Sequence[str] = ()) -> Column:
@@ -83,6 +82,5 @@ def timestamp(text: Column, formats: Sequence[str] = ()) -> Column:
     Formats are never guessed, because ``01/02/2024`` can be either of two days. Times without an
     offset are read in the session's time zone.
     """
-    stripped = strip(text)
-    iso = F.regexp_substr(stripped, F.lit(_ISO_TIME)).try_cast("timestamp")
-    return F.coalesce(iso, *(F.try_to_timestamp(stripped, F.lit(form)) for form in formats))
+    iso = extract(text, padded(ISO_TIME)).try_cast("timestamp")
+    return F.coalesce(iso, *(F.try_to_timestamp(strip(text), F.lit(form)) for form in formats))

@@ -1,6 +1,7 @@
-"""White space, missing values and fingerprints of text cells."""
+"""White space, missing values, patterns and fingerprints of text cells."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,20 +43,34 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def blank_to_null(text: Column) -> Column:
-    """Trim plain spaces; what is then empty becomes null."""
-    return F.nullif(F.trim(text), F.lit(""))
+def exactly(pattern: str) -> str:
+    """A pattern for cells that hold nothing but ``pattern``, which becomes group 1."""
+    return rf"^({pattern})\z"
 
 
-def missing_to_null(text: Column) -> Column:
-    """Null where the cell is exactly one of the ``MISSING_MARKERS``."""
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+def padded(pattern: str) -> str:
+    """Like ``exactly``, but allowing Unicode white space at both ends."""
+    return rf"^\p{{IsWhite_Space}}*+({pattern})\p{{IsWhite_Space}}*+\z"
 
 
-def yes_or_no(text: Column, yes: Sequence[str], no: Sequence[str]) -> Column:
-    """True or false where the text is one of the given words in any letter case, else null."""
-    word = F.lower(text)
-    return F.when(word.isin(*yes), True).when(word.isin(*no), False)
+def extract(text: Column, pattern: str) -> Column:
+    """Group 1 of the first match, or null.
+
+    ``regexp_substr`` expands to two copies of its argument, which doubles the generated code at
+    each level of nesting until a wide projection no longer compiles.
+    """
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
+
+
+def yes_or_no(
+    text: Column, yes: Sequence[str], no: Sequence[str], frame: Callable[[str], str]
+) -> Column:
+    """True or false where the text is, ``exactly`` or ``padded``, one of the words in any case."""
+
+    def is_one_of(words: Sequence[str]) -> Column:
+        return text.rlike("(?i)" + frame("|".join(map(re.escape, words))))
+
+    return F.when(is_one_of(no), False).when(is_one_of(yes), True)
 
 
 def fingerprint(text: Column) -> Column:

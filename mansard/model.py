@@ -22,6 +22,7 @@ MEASURE_TYPES = {
 }
 MEASURES = tuple(MEASURE_TYPES)
 AMOUNTS = ("price", "area", "site_area", "terrace_area")
+AMOUNT_TYPES = {name: MEASURE_TYPES[name] for name in AMOUNTS}
 COUNTS = ("room_count", "balcony_count", "terrace_count")
 
 # Plausible values, both ends included.
@@ -72,6 +73,8 @@ SNAPSHOT_SCHEMA = (
     f"{_MEASURE_FIELDS}, valid_from timestamp"
 )
 
+VIOLATIONS_SCHEMA = "table string, rule string, violations bigint"
+
 METRICS_SCHEMA = (
     "metric_date date, total_current bigint, price_p50 double, price_p95 double, "
     "area_p50 double, area_p95 double, zip5_coverage double, terrace_area_nonnull bigint, "

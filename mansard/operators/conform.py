@@ -2,6 +2,9 @@
 
 The rules for a single cell are in ``mansard.functions.conform``. Columns may be text or already
 typed, so a cleaned table can be loaded without passing through a file.
+
+A malformed time or a number too large to store means that something is wrong upstream, so it is
+never silently lost: it fails the job or, if ``fault`` names a column, is recorded there.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,62 +13,75 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mansard.functions import conform, text
-from mansard.functions.columns import column, rewrite_text
+from mansard.functions import conform
+from mansard.functions.columns import column
+from mansard.functions.conform import Reading
 from mansard.model import FLOOR_RANGE
 
 
+def conform_columns(
+    df: DataFrame, readings: Mapping[str, Reading], fault: str | None = None
+) -> DataFrame:
+    """Apply each column's reading. Of a row's faults, the first in ``readings`` is recorded."""
+    isolated, converted, values, faults = {}, {}, {}, []
+    for name, reading in readings.items():
+        text, value = column(name), column(f"_{name}")
+        isolated[name] = reading.isolate(text.cast("string"))
+        converted[f"_{name}"] = reading.convert(text)
+        values[name] = value
+        if reading.fault:
+            is_lost = value.isNull() & reading.fault.applies_to(text)
+            faults.append(F.when(is_lost, reading.fault.name))
+            if fault is None:
+                error = F.raise_error(F.concat(F.lit(f"{reading.fault.name} in {name}: "), text))
+                values[name] = F.when(is_lost, error).otherwise(value)
+    if fault is not None:
+        values[fault] = F.coalesce(*faults, F.lit(None).cast("string"))
+    return df.withColumns(isolated).withColumns(converted).withColumns(values).drop(*converted)
+
+
 def conform_postcodes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep the digits of each postcode, padded to five; more than five make it null."""
-    return rewrite_text(df, columns, conform.postcode)
+    return conform_columns(df, dict.fromkeys(columns, conform.POSTCODE))
 
 
 def conform_flags(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Read unpadded flag words as booleans."""
-    return rewrite_text(df, columns, conform.flag)
+    """Read unpadded flag words, in any letter case, as booleans."""
+    return conform_columns(df, dict.fromkeys(columns, conform.FLAG))
 
 
 def conform_years(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep the digits of each cell where they spell a year from 1800 to 2100."""
-    return rewrite_text(df, columns, conform.year)
+    return conform_columns(df, dict.fromkeys(columns, conform.YEAR))
 
 
-def conform_amounts(df: DataFrame, types: Mapping[str, str], strict: bool = True) -> DataFrame:
-    """Read non-negative amounts as the decimal type that ``types`` gives for each column.
+def conform_amounts(df: DataFrame, types: Mapping[str, str], fault: str | None = None) -> DataFrame:
+    """Read non-negative amounts as the decimal type that ``types`` gives for each column."""
+    return conform_columns(df, {name: conform.amount(kind) for name, kind in types.items()}, fault)
 
-    An amount too large for its type fails the job, or becomes null if not ``strict``.
-    """
-    return df.withColumns(
-        {
-            name: conform.amount(column(name).cast("string"), stored_type, strict)
-            for name, stored_type in types.items()
-        }
-    )
 
-
-def conform_counts(df: DataFrame, columns: Sequence[str], strict: bool = True) -> DataFrame:
-    """Read non-negative counts as smallints.
-
-    A count too large for that type fails the job, or becomes null if not ``strict``.
-    """
-    return rewrite_text(df, columns, lambda cell: conform.count(cell, strict))
+def conform_counts(df: DataFrame, columns: Sequence[str], fault: str | None = None) -> DataFrame:
+    """Read non-negative counts as the nearest smallints."""
+    return conform_columns(df, dict.fromkeys(columns, conform.COUNT), fault)
 
 
 def conform_bounded(
     df: DataFrame, columns: Sequence[str], bounds: tuple[int, int] = FLOOR_RANGE
 ) -> DataFrame:
-    """Read whole numbers as smallints, keeping those within the inclusive ``bounds``."""
-    return rewrite_text(df, columns, lambda cell: conform.bounded(cell, *bounds))
+    """Read numbers as the nearest smallints, keeping those within the inclusive ``bounds``."""
+    return conform_columns(df, dict.fromkeys(columns, conform.bounded(*bounds)))
 
 
-def conform_timestamps(df: DataFrame, columns: Sequence[str], strict: bool = True) -> DataFrame:
-    """Read ISO 8601 times. A malformed one fails the job, or becomes null if not ``strict``."""
-    return rewrite_text(df, columns, lambda cell: conform.timestamp(cell, strict))
+def conform_timestamps(
+    df: DataFrame, columns: Sequence[str], fault: str | None = None
+) -> DataFrame:
+    """Read ISO 8601 times. Only null and the empty text count as absent."""
+    return conform_columns(df, dict.fromkeys(columns, conform.TIME), fault)
 
 
 def blank_to_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Trim plain spaces, and make null what is then empty."""
-    return rewrite_text(df, columns, text.blank_to_null)
+    return conform_columns(df, dict.fromkeys(columns, conform.TEXT))
 
 
 def effective_time(

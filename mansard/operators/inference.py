@@ -5,14 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from mansard.functions.columns import ALL_COLUMNS, column
-from mansard.functions.text import strip
+from mansard.functions.normalize import DECIMAL
+from mansard.functions.text import padded, strip
 
 # Candidate types, narrowest first, with the texts that they accept.
-_PATTERNS = {
-    "boolean": r"(?i)^(?:true|false)\z",
-    "long": r"^[+-]?[0-9]{1,18}\z",
-    "double": r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z",
-}
+_PATTERNS = {"boolean": "(?i)true|false", "long": "[+-]?[0-9]{1,18}", "double": DECIMAL}
 
 
 def infer_types(df: DataFrame) -> DataFrame:
@@ -24,13 +21,11 @@ def infer_types(df: DataFrame) -> DataFrame:
     texts = ALL_COLUMNS.of(df, StringType)
     if not texts:
         return df
-    types = df.agg(*(_narrowest_type(strip(column(name))) for name in texts)).first()
-    return df.withColumns(
-        {name: strip(column(name)).cast(kind) for name, kind in zip(texts, types, strict=True) if kind}
-    )
+    types = df.agg(*(_narrowest_type(column(name)) for name in texts)).first()
+    found = {name: kind for name, kind in zip(texts, types, strict=True) if kind}
+    return df.withColumns({name: strip(column(name)).cast(kind) for name, kind in found.items()})
 
 
 def _narrowest_type(text: Column) -> Column:
-    return F.coalesce(
-        *(F.when(F.bool_and(text.rlike(pattern)), kind) for kind, pattern in _PATTERNS.items())
-    )
+    fits = {kind: F.bool_and(text.rlike(padded(form))) for kind, form in _PATTERNS.items()}
+    return F.coalesce(*(F.when(all_fit, kind) for kind, all_fit in fits.items()))

@@ -2,38 +2,33 @@
 
 from datetime import datetime
 from functools import reduce
-from operator import and_, or_
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mansard.functions.conform import is_malformed_time, is_too_large
-from mansard.model import (
-    AMOUNTS,
-    BATCH,
-    CODES,
-    COUNTS,
-    DELIVERY_COLUMNS,
-    DIMENSIONS,
-    FLAGS,
-    LINE,
-    MEASURE_TYPES,
-    MEASURES,
-    STABLE_ATTRIBUTES,
-)
-from mansard.operators import conform
+from mansard import model
+from mansard.functions import conform
+from mansard.model import BATCH, LINE
+from mansard.operators.conform import conform_columns, effective_time
 from mansard.operators.headers import require_columns
 
-# Why a row is rejected.
 BLANK_KEY = "blank_key"
-MALFORMED_TIME = "malformed_time"
-NUMBER_TOO_LARGE = "number_too_large"
-REPEATED_KEY = "repeated_key"
-MISSING_DIMENSION = "missing_dimension"
+
+DELIVERY_READINGS = {
+    **dict.fromkeys(("listing_id", *model.CODES, "city", "description_fr"), conform.TEXT),
+    **dict.fromkeys(("start_date", "change_date"), conform.TIME),
+    **{name: conform.amount(kind) for name, kind in model.AMOUNT_TYPES.items()},
+    **dict.fromkeys(model.COUNTS, conform.COUNT),
+    **dict.fromkeys(model.FLAGS, conform.FLAG),
+    "floor": conform.bounded(*model.FLOOR_RANGE),
+    "build_year": conform.YEAR,
+    "zipcode": conform.POSTCODE,
+}
 
 
 def conform_deliveries(deliveries: DataFrame, load_time: datetime) -> DataFrame:
-    """One typed row per delivered row, in a single projection that never fails on bad data.
+    """One typed row per delivered row, from a single pass that never fails on bad data.
 
     ``deliveries`` needs the ``DELIVERY_COLUMNS``. It may order its batches by ``batch_no`` and
     number the rows of each by ``line_no``; otherwise it is one batch in scan order.
@@ -41,47 +36,26 @@ def conform_deliveries(deliveries: DataFrame, load_time: datetime) -> DataFrame:
     Two columns say what can be done with a row: ``complete``, whether it has all three codes, a
     city and a postcode, and ``fault``, which is null unless the row cannot be stored at all.
     """
-    rows = require_columns(deliveries, DELIVERY_COLUMNS, optional=[BATCH, LINE])
+    rows = require_columns(deliveries, model.DELIVERY_COLUMNS, optional=[BATCH, LINE])
     defaults = {BATCH: F.lit(1), LINE: F.monotonically_increasing_id()}
-    rows = rows.withColumns({name: defaults[name] for name in defaults.keys() - set(rows.columns)})
-    return (
-        rows.transform(conform.blank_to_null, ["listing_id", *CODES, "city", "description_fr"])
-        .transform(conform.conform_postcodes, ["zipcode"])
-        .withColumn("complete", reduce(and_, (F.col(name).isNotNull() for name in DIMENSIONS)))
-        .withColumn("fault", _fault())
-        .transform(conform.conform_years, ["build_year"])
-        .transform(conform.conform_flags, FLAGS)
-        .transform(conform.conform_amounts, {a: MEASURE_TYPES[a] for a in AMOUNTS}, strict=False)
-        .transform(conform.conform_counts, COUNTS, strict=False)
-        .transform(conform.conform_bounded, ["floor"])
-        .transform(conform.conform_timestamps, ["start_date", "change_date"], strict=False)
-        .transform(conform.effective_time, load_time)
-        .select(
-            BATCH,
-            LINE,
-            F.col("listing_id").alias("external_listing_id"),
-            *DIMENSIONS,
-            *STABLE_ATTRIBUTES,
-            "valid_from",
-            *MEASURES,
-            F.col("change_date").alias("source_change_ts"),
-            F.col("description_fr").alias("body"),
-            "complete",
-            "fault",
-        )
-    )
-
-
-def _fault() -> Column:
-    """What keeps a row from being stored. Cells that would never be used are not held against it."""
-
-    def text(name: str) -> Column:
-        return F.col(name).cast("string")
-
-    time_used = F.when(text("change_date") != "", text("change_date")).otherwise(text("start_date"))
-    overflows = (is_too_large(text(name), MEASURE_TYPES[name]) for name in (*AMOUNTS, *COUNTS))
-    return (
-        F.when(F.col("listing_id").isNull(), F.when(F.col("complete"), BLANK_KEY))
-        .when(is_malformed_time(time_used), MALFORMED_TIME)
-        .when(reduce(or_, overflows), NUMBER_TOO_LARGE)
+    absent = {name: value for name, value in defaults.items() if name not in rows.columns}
+    # The start date only stands in for the change date, so it is no fault where it is not needed.
+    is_undated = F.coalesce(F.col("change_date").cast("string") == "", F.lit(True))
+    rows = rows.withColumns({**absent, "start_date": F.when(is_undated, F.col("start_date"))})
+
+    typed = effective_time(conform_columns(rows, DELIVERY_READINGS, "fault"), load_time)
+    complete = reduce(and_, (F.col(name).isNotNull() for name in model.DIMENSIONS))
+    blank_key = F.when(F.col("listing_id").isNull() & complete, BLANK_KEY)
+    return typed.select(
+        BATCH,
+        LINE,
+        F.col("listing_id").alias("external_listing_id"),
+        *model.DIMENSIONS,
+        *model.STABLE_ATTRIBUTES,
+        "valid_from",
+        *model.MEASURES,
+        F.col("change_date").alias("source_change_ts"),
+        F.col("description_fr").alias("body"),
+        complete.alias("complete"),
+        F.coalesce(blank_key, "fault").alias("fault"),
     )

@@ -1,7 +1,7 @@
 """Rewrite whole columns of a raw feed as typed, canonical values.
 
-The rules for a single cell are in ``mansard.functions.normalize``. Every operator here is one
-projection: nothing is shuffled, and consecutive ones fuse into a single pass.
+The rules for a single cell are in ``mansard.functions.normalize``. Operators here only project:
+nothing is shuffled, and consecutive ones fuse into a single pass.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,12 +12,14 @@ from pyspark.sql.types import NumericType, StringType
 
 from mansard.functions import normalize
 from mansard.functions.columns import ALL_COLUMNS, named, rewrite, rewrite_text
-from mansard.functions.text import missing_to_null
+from mansard.functions.text import MISSING_MARKERS
 
 
-def null_missing_markers(df: DataFrame) -> DataFrame:
-    """Turn empty cells, ``NA``, ``null`` and the like into nulls in every text column."""
-    return rewrite(df, ALL_COLUMNS.of(df, StringType), missing_to_null)
+def null_missing_markers(df: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
+    """Make text cells null that are exactly one of the ``markers``, such as ``NA`` or nothing."""
+    literals = [F.lit(marker) for marker in markers]
+    texts = ALL_COLUMNS.of(df, StringType)
+    return rewrite(df, texts, lambda text: F.when(~text.isin(literals), text))
 
 
 def normalize_flags(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -64,5 +66,5 @@ def _to_doubles(
 ) -> DataFrame:
     """Apply ``read`` to the columns that are not numeric yet, and only widen those that are."""
     numeric = named(*columns).of(df, NumericType)
-    widened = rewrite(df, numeric, lambda value: normalize.finite(value.cast("double")))
-    return rewrite_text(widened, [name for name in columns if name not in numeric], read)
+    df = rewrite_text(df, [name for name in columns if name not in numeric], read)
+    return rewrite(df, numeric, lambda value: normalize.finite(value.cast("double")))

@@ -22,6 +22,7 @@ from mansard.functions.columns import (
 from mansard.functions.text import fingerprint, strip
 from mansard.operators.normalize import coerce_timestamps
 from mansard.operators.statistics import column_quantiles, melt, per_column
+from mansard.scratch import checkpoint
 from mansard.session import literal_table
 
 # How a missing value is shown in a list of common values.
@@ -221,6 +222,7 @@ def _common_values(
     labels = spellings.groupBy(
         "column", F.coalesce(label(F.col("value")), F.lit(MISSING_LABEL)).alias("label")
     ).agg(F.sum("count").alias("count"), F.count("value").alias("spellings"))
+    labels = checkpoint(labels)
     totals = labels.groupBy("column").agg(
         F.sum("spellings").alias("spellings"), F.count("*").alias("labels")
     )

@@ -89,11 +89,6 @@ class SearchRequest:
             raise InvalidRequestError(faults)
 
 
-def distinct_requests(log: DataFrame, endpoint: str) -> DataFrame:
-    """The calls to one endpoint, once each. Log rows with the same ``request_id`` are copies."""
-    return log.where(F.col("endpoint") == endpoint).dropDuplicates(["request_id"])
-
-
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Check a table whose columns are those of ``SearchRequest``, null meaning not sent.
 

@@ -51,6 +51,14 @@ def search_view(warehouse: Warehouse, snapshot: DataFrame | None = None) -> Data
     )
 
 
+def with_descriptions(adverts: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Rows of the search view with ``description_fr``, which is null for adverts without one."""
+    texts = warehouse.listing_descriptions.select(
+        F.col("listing_id").alias("id"), F.col("body").alias("description_fr")
+    )
+    return adverts.join(texts, "id", "left").select(*RESULT_COLUMNS, "description_fr")
+
+
 def filter_ranges(df: DataFrame, request: SearchRequest) -> DataFrame:
     """Apply the price, area and year bounds. A bound of 0 counts, and null values never pass one."""
     for name, low, high in RANGE_FILTERS:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mansard.model import LINE, MEASURES
 from mansard.operators.ordering import with_previous
+from mansard.scratch import checkpoint
 
 
 def history_from_observations(
@@ -21,13 +22,15 @@ def history_from_observations(
     place, and a run of equal ``tracked`` values becomes one version. Observations without a key or
     a time belong to no history and are left out.
     """
-    placed = observations.select(key, sequence, "valid_from", *tracked).dropna(
-        subset=[key, "valid_from"]
-    )
+    # Sorting reads its input twice, once for a sample, and parsing a feed is costly.
+    needed = checkpoint(observations.select(key, sequence, "valid_from", *tracked))
+    forwards = [F.asc("valid_from"), F.asc(sequence)]
+    backwards = [F.desc("valid_from"), F.desc(sequence)]
     values = F.struct(*tracked)
-    compared = with_previous(placed, [key], [F.asc("valid_from"), F.asc(sequence)], values, "before")
+
+    placed = needed.dropna(subset=[key, "valid_from"])
+    compared = with_previous(placed, [key], forwards, values, "before")
     changes = compared.where(~values.eqNullSafe(F.col("before"))).drop("before")
-    backwards = [F.desc("valid_from"), F.desc(sequence)]
     versions = with_previous(changes, [key], backwards, F.col("valid_from"), "valid_to")
     return versions.select(key, sequence, "valid_from", "valid_to", *tracked)
 

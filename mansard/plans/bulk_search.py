@@ -37,9 +37,10 @@ _RUN = ["cell", "part", *_SORT, "run"]
 
 
 class BulkSearch:
-    """The answers to ``requests``, which has a unique ``request_id`` and the search parameters.
+    """The answers to ``requests``, which has a ``request_id`` and the search parameters.
 
-    Results equal those of ``searching.search`` for each request. Invalid requests get none.
+    Results equal those of ``searching.search`` for each request. Invalid requests get none, and
+    one that was logged twice is answered once.
     """
 
     def __init__(
@@ -141,7 +142,7 @@ class BulkSearch:
         single = cut.join(self._members, "cell").where(grid.advert_matches())
         counts = whole.union(single.select("search", F.lit(1)))
         totals = counts.groupBy("search").agg(F.sum("adverts").alias("total"))
-        requests = self._requests.join(self._search_ids, "terms").drop("terms")
+        requests = self._requests.join(self._search_ids, "terms").drop("terms").distinct()
         return stage(requests.join(totals, "search", "left").fillna({"total": 0}))
 
     @cached_property

@@ -3,13 +3,14 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 
 from mansard.plans.cleaning.audit import Notes, Shape, StepReport, audit_table
 from mansard.plans.cleaning.policy import CleaningPolicy
 from mansard.plans.cleaning.steps import DEFAULT_STEPS, Effect, Step
-from mansard.scratch import stage
+from mansard.scratch import checkpoint, stage
 
 log = logging.getLogger(__name__)
 
@@ -30,12 +31,13 @@ def clean(
     """Run ``steps`` in order, logging the rows and columns before and after each.
 
     A step that changes the rows is stored together with the cell rewrites that follow it. Its
-    shuffle and their parsing then run once, however often later steps scan for statistics, and
-    counting the rows only reads file footers. The first error stops the run.
+    shuffle and their parsing then run once, however often the rows are counted or scanned for
+    statistics afterwards. The first error stops the run.
     """
     reports = []
     rows = df.count()
-    for group in _fused(steps):
+    groups = _fused(steps)
+    for group, following in zip_longest(groups, groups[1:]):
         done = []
         for step in group:
             notes, width = Notes(), len(df.columns)
@@ -44,7 +46,9 @@ def clean(
 
         rows_before = rows
         if group[0].effect is Effect.ROWS:
-            df = stage(df)
+            # Parquet takes longer to write, and only repays that if single columns are read.
+            read_whole = following and following[0].effect is Effect.ROWS
+            df = checkpoint(df) if read_whole else stage(df)
             rows = df.count()
 
         for name, width_before, width, notes in done:

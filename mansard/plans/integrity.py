@@ -85,20 +85,14 @@ def all_violations(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.union, (check(warehouse) for check in checks))
 
 
-def new_violations(before: Warehouse, after: Warehouse) -> dict[str, int]:
-    """The rules that ``after`` breaks more often than ``before`` did, and by how much.
+def added_violations(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rules that the report ``after`` has more violations of than ``before``, and how many.
 
     Damage that a warehouse already has does not count, or it would block every later load.
     """
-    broken = _broken_rules(after)
-    inherited = _broken_rules(before) if broken else {}
-    added = {rule: count - inherited.get(rule, 0) for rule, count in broken.items()}
-    return {rule: count for rule, count in added.items() if count > 0}
-
-
-def _broken_rules(warehouse: Warehouse) -> dict[str, int]:
-    report = all_violations(warehouse).collect()
-    return {f"{table}.{rule}": violations for table, rule, violations in report if violations}
+    changes = after.unionByName(before.withColumn("violations", -F.col("violations")))
+    added = changes.groupBy("table", "rule").agg(F.sum("violations").alias("violations"))
+    return added.where(F.col("violations") > 0)
 
 
 def _by_table(reports: Iterable[tuple[str, DataFrame]]) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from mansard.model import BATCH, FOREIGN_KEYS, LINE, MEASURES, STABLE_ATTRIBUTES
 from mansard.operators import dimensions, scd2
 from mansard.operators.dedup import first_per_key, longest_text_per_key
-from mansard.operators.intake import MISSING_DIMENSION, REPEATED_KEY, conform_deliveries
+from mansard.operators.intake import conform_deliveries
 from mansard.operators.upsert import resolve_foreign_keys, upsert_descriptions, upsert_master
 from mansard.scratch import stage
 from mansard.session import concurrently
@@ -23,6 +23,10 @@ from mansard.warehouse import Warehouse
 
 OnFault = Literal["abort", "reject"]
 
+# Why a row that has no fault of its own can still be rejected.
+REPEATED_KEY = "repeated_key"
+MISSING_DIMENSION = "missing_dimension"
+
 _KEY = "external_listing_id"
 
 
@@ -108,7 +112,7 @@ class Load:
             .select(_KEY, "latest.*", "first_batch", F.lit(self.load_time).alias("created_at"))
         )
         stored = self.stored.listings.withColumn("first_batch", F.lit(None))
-        return stage(upsert_master(stored, updates, self.stored.ids_in_use("listings")))
+        return stage(upsert_master(stored, stage(updates), self.stored.ids_in_use("listings")))
 
     @property
     def listings(self) -> DataFrame:

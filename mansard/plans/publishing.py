@@ -1,4 +1,4 @@
-"""Jobs that change the store. Each either publishes its whole result or leaves things as they were."""
+"""Jobs that change the store. Each publishes its whole result, or leaves things as they were."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame
 
 from mansard.operators.metrics import upsert_metrics
 from mansard.operators.upsert import cascade_delete
-from mansard.plans.integrity import new_violations
+from mansard.plans.integrity import added_violations, all_violations
 from mansard.plans.loading import OnFault, load
 from mansard.scratch import staging_scope
-from mansard.sources.store import METRICS_TABLE, Edition, Store
+from mansard.session import concurrently
+from mansard.sources.store import METRICS_TABLE, REJECTS_TABLE, VIOLATIONS_TABLE, Edition, Store
 from mansard.sources.tables import read_table, table_path, write_warehouse
 from mansard.warehouse import Warehouse
 
-REJECTS_TABLE = "load_rejects"
-
 
 class IntegrityError(RuntimeError):
     """A change would have added violations of the warehouse's rules."""
@@ -40,24 +39,30 @@ def publish_load(
     on_fault: OnFault = "abort",
     label: str | None = None,
 ) -> LoadReceipt:
-    """Load ``deliveries``, rebuild the snapshot and publish both, with the list of rejected rows."""
+    """Load ``deliveries``, rebuild the snapshot and publish both, with the rejected rows."""
     base = store.loads.latest()
-    stored, draft = store.warehouse(base), store.loads.draft(base, label)
+    draft = store.loads.draft(base, label)
     with staging_scope():
-        job = load(stored, deliveries, load_time, on_fault)
-        written = _write_checked(stored, job.warehouse, draft)
-        job.rejects.write.parquet(table_path(draft.path, REJECTS_TABLE))
-        diagnostics = dict(job.diagnostics(written).collect())
-    store.loads.publish(draft)
+        job = load(store.warehouse(base), deliveries, load_time, on_fault)
+        written = write_warehouse(job.warehouse, draft.path)
+        diagnostics, *_ = concurrently(
+            store.spark,
+            [
+                lambda: dict(job.diagnostics(written).collect()),
+                lambda: job.rejects.write.parquet(table_path(draft.path, REJECTS_TABLE)),
+                lambda: _record_violations(written, draft),
+            ],
+        )
+    _publish_if_sound(store, base, draft)
     return LoadReceipt(draft, diagnostics, read_table(store.spark, draft.path, REJECTS_TABLE))
 
 
 def publish_change(store: Store, change: Callable[[Warehouse], Warehouse]) -> Edition:
     """Publish what ``change`` makes of the latest warehouse, if it breaks no further rule."""
     base = store.loads.latest()
-    stored, draft = store.warehouse(base), store.loads.draft(base)
-    _write_checked(stored, change(stored), draft)
-    store.loads.publish(draft)
+    draft = store.loads.draft(base)
+    _record_violations(write_warehouse(change(store.warehouse(base)), draft.path), draft)
+    _publish_if_sound(store, base, draft)
     return draft
 
 
@@ -67,9 +72,9 @@ def publish_deletion(store: Store, keys: DataFrame) -> Edition:
 
 
 def publish_import(store: Store, warehouse: Warehouse) -> Edition:
-    """Start an empty store from existing tables, taking them as they are."""
+    """Start an empty store from existing tables, taking them with whatever damage they have."""
     draft = store.loads.draft(Edition())
-    write_warehouse(warehouse, draft.path)
+    _record_violations(write_warehouse(warehouse, draft.path), draft)
     store.loads.publish(draft)
     return draft
 
@@ -83,8 +88,12 @@ def publish_metrics(store: Store, fresh: DataFrame) -> Edition:
     return draft
 
 
-def _write_checked(before: Warehouse, after: Warehouse, draft: Edition) -> Warehouse:
-    written = write_warehouse(after, draft.path)
-    if violations := new_violations(before, written):
-        raise IntegrityError(violations)
-    return written
+def _record_violations(written: Warehouse, draft: Edition) -> None:
+    all_violations(written).repartition(1).write.parquet(table_path(draft.path, VIOLATIONS_TABLE))
+
+
+def _publish_if_sound(store: Store, base: Edition, draft: Edition) -> None:
+    added = added_violations(store.violations(base), store.violations(draft)).collect()
+    if added:
+        raise IntegrityError({f"{table}.{rule}": count for table, rule, count in added})
+    store.loads.publish(draft)

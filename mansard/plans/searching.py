@@ -10,12 +10,12 @@ from mansard.functions.columns import rewrite
 from mansard.model import AMOUNTS
 from mansard.operators.requests import SearchRequest
 from mansard.operators.search import (
-    RESULT_COLUMNS,
     count_matches,
     matching,
     paginate,
     result_order,
     search_view,
+    with_descriptions,
 )
 from mansard.session import literal_table
 from mansard.warehouse import Warehouse
@@ -65,16 +65,13 @@ def lookup(warehouse: Warehouse, keys: DataFrame | Iterable[str] | str) -> DataF
         rows = [(key,) for key in ([keys] if isinstance(keys, str) else keys)]
         keys = literal_table(warehouse.spark, rows, f"{_KEY} string")
     found = search_view(warehouse).join(keys.select(_KEY).distinct(), _KEY, "left_semi")
-    texts = warehouse.listing_descriptions.select(
-        F.col("listing_id").alias("id"), F.col("body").alias("description_fr")
-    )
-    return as_served(found.join(texts, "id", "left").select(*RESULT_COLUMNS, "description_fr"))
+    return as_served(with_descriptions(found, warehouse))
 
 
 def answer_lookups(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """One row per lookup request: whether its key was ``found``, and the advert if so."""
-    asked = requests.select("request_id", _KEY)
-    adverts = lookup(warehouse, asked)
+    asked = requests.select("request_id", _KEY).distinct()
+    adverts = lookup(warehouse, requests)
     details = [name for name in adverts.columns if name != _KEY]
     return asked.join(adverts, _KEY, "left").select(
         "request_id", _KEY, F.col("id").isNotNull().alias("found"), *details

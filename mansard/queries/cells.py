@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mansard.model import AMOUNTS, CODES, COUNTS, FLAGS, MEASURE_TYPES
+from mansard.model import AMOUNT_TYPES, AMOUNTS, CODES, COUNTS, FLAGS
 from mansard.operators import conform, normalize
 from mansard.queries.inputs import LOAD_TIME, deliveries, raw_feed
 
@@ -64,14 +64,13 @@ def conform_years(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_amounts(spark: SparkSession, folder: str) -> DataFrame:
-    """The deliveries' prices and areas as stored decimals; null where one is too large."""
-    types = {name: MEASURE_TYPES[name] for name in AMOUNTS}
-    return conform.conform_amounts(deliveries(spark, folder, *AMOUNTS), types, strict=False)
+    """The deliveries' prices and areas as stored decimals, with a ``fault`` if one is too large."""
+    return conform.conform_amounts(deliveries(spark, folder, *AMOUNTS), AMOUNT_TYPES, "fault")
 
 
 def conform_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """The deliveries' room, balcony and terrace counts as stored; null where one is too large."""
-    return conform.conform_counts(deliveries(spark, folder, *COUNTS), COUNTS, strict=False)
+    """The deliveries' room, balcony and terrace counts, with a ``fault`` if one is too large."""
+    return conform.conform_counts(deliveries(spark, folder, *COUNTS), COUNTS, "fault")
 
 
 def conform_bounded(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,8 +79,8 @@ def conform_bounded(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_timestamps(spark: SparkSession, folder: str) -> DataFrame:
-    """The deliveries' dates as timestamps; null where one is malformed."""
-    return conform.conform_timestamps(deliveries(spark, folder, *DATES), DATES, strict=False)
+    """The deliveries' dates as timestamps, with a ``fault`` if one is malformed."""
+    return conform.conform_timestamps(deliveries(spark, folder, *DATES), DATES, "fault")
 
 
 def blank_to_null(spark: SparkSession, folder: str) -> DataFrame:

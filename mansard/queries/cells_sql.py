@@ -93,6 +93,18 @@ def stored_floor(cell: str) -> str:
     return _smallint_within(f"round({delivered_number(cell)})", -5, 300)
 
 
+def any_too_large(cells: Iterable[str]) -> str:
+    return " OR ".join(
+        f"({delivered_number(cell)} > 0"
+        f" AND try_cast({delivered_number(cell)} AS {MEASURE_TYPES[cell]}) IS NULL)"
+        for cell in cells
+    )
+
+
+def _fault(name: str, condition: str) -> str:
+    return f"if({condition}, '{name}', NULL) AS fault"
+
+
 def _smallint_within(value: str, low: int, high: int) -> str:
     return f"CASE WHEN {value} BETWEEN {low} AND {high} THEN try_cast({value} AS SMALLINT) END"
 
@@ -112,14 +124,17 @@ NORMALIZE_POSTCODES = f"SELECT line_no, {each(raw_postcode, ['zipcode'])} FROM {
 COERCE_TIMESTAMPS = f"SELECT line_no, {each(time, DATES)} FROM {FEED}"
 
 _DELIVERED = "FROM staged_listings SELECT batch_no, line_no"
+_MALFORMED = " OR ".join(f"({name} <> '' AND {time(name)} IS NULL)" for name in DATES)
 
 CONFORM_POSTCODES = f"{_DELIVERED}, {each(stored_postcode, ['zipcode'])}"
 CONFORM_FLAGS = f"{_DELIVERED}, {each(stored_flag, FLAGS)}"
 CONFORM_YEARS = f"{_DELIVERED}, {each(stored_year, ['build_year'])}"
-CONFORM_AMOUNTS = f"{_DELIVERED}, {each(stored_amount, AMOUNTS)}"
-CONFORM_COUNTS = f"{_DELIVERED}, {each(stored_count, COUNTS)}"
+CONFORM_AMOUNTS = f"""{_DELIVERED}, {each(stored_amount, AMOUNTS)},
+    {_fault("number_too_large", any_too_large(AMOUNTS))}"""
+CONFORM_COUNTS = f"""{_DELIVERED}, {each(stored_count, COUNTS)},
+    {_fault("number_too_large", any_too_large(COUNTS))}"""
 CONFORM_BOUNDED = f"{_DELIVERED}, {each(stored_floor, ['floor'])}"
-CONFORM_TIMESTAMPS = f"{_DELIVERED}, {each(time, DATES)}"
+CONFORM_TIMESTAMPS = f"{_DELIVERED}, {each(time, DATES)}, {_fault('malformed_time', _MALFORMED)}"
 BLANK_TO_NULL = f"{_DELIVERED}, {each(trimmed, TEXTS)}"
 EFFECTIVE_TIME = f"""
     SELECT *, coalesce(change_date, start_date, {LOAD_CLOCK}) AS valid_from

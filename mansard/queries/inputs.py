@@ -1,12 +1,13 @@
-"""The tables that the ready-made queries read. Reading one sets the session's time zone to UTC."""
+"""The tables that the ready-made queries read. Reading one calls ``session.configure``."""
 
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mansard.model import BATCH, LINE
 from mansard.operators.normalize import null_missing_markers
-from mansard.operators.requests import distinct_requests
+from mansard.session import configure
 from mansard.sources.tables import read_table, warehouse_tables
 from mansard.warehouse import Warehouse
 
@@ -15,7 +16,7 @@ LOAD_TIME = datetime(2024, 7, 29, tzinfo=UTC)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return read_table(_in_utc(spark), folder, name)
+    return read_table(configure(spark), folder, name)
 
 
 def raw_feed(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -31,14 +32,9 @@ def deliveries(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
 
 
 def requests(spark: SparkSession, folder: str, endpoint: str) -> DataFrame:
-    """The logged calls to ``search`` or ``lookup``, once each."""
-    return distinct_requests(table(spark, folder, "api_requests"), endpoint)
+    """The logged calls to ``search`` or ``lookup``. Rows with the same id are copies."""
+    return table(spark, folder, "api_requests").where(F.col("endpoint") == endpoint)
 
 
 def warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    return warehouse_tables(_in_utc(spark), folder)
-
-
-def _in_utc(spark: SparkSession) -> SparkSession:
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    return spark
+    return warehouse_tables(configure(spark), folder)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from mansard.model import BATCH, DIMENSIONS, LINE, PLACE, STABLE_ATTRIBUTES
 from mansard.operators import conform, dedup, dimensions, keys, scd2, snapshot, upsert
 from mansard.operators.dimensions import labelled
-from mansard.operators.search import search_view
+from mansard.operators.search import search_view, with_descriptions
 from mansard.plans import loading
 from mansard.plans.loading import Load
 from mansard.queries.inputs import LOAD_TIME, deliveries, warehouse
@@ -135,8 +135,7 @@ def load_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
 def load(spark: SparkSession, folder: str) -> DataFrame:
     """The current adverts after the load, with their codes, places and descriptions."""
     after = _load(spark, folder).warehouse
-    texts = after.listing_descriptions.select(F.col("listing_id").alias("id"), "body")
-    return search_view(after).join(texts, "id", "left").drop("id")
+    return with_descriptions(search_view(after), after).drop("id")
 
 
 def current_snapshot(spark: SparkSession, folder: str) -> DataFrame:

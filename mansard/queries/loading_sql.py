@@ -1,9 +1,9 @@
 """DuckDB statements of the queries in ``loading``. They walk through the batches one at a time."""
 
-from mansard.model import AMOUNTS, CODES, COUNTS, FLAGS, MEASURE_TYPES
+from mansard.model import AMOUNTS, CODES, COUNTS, FLAGS
 from mansard.queries.cells_sql import (
     LOAD_CLOCK,
-    delivered_number,
+    any_too_large,
     each,
     stored_amount,
     stored_count,
@@ -26,11 +26,6 @@ from mansard.queries.searching_sql import SEARCH_VIEW
 
 _LABELS = "transaction_type, item_type, item_subtype, city, zipcode"
 _DATE_USED = "coalesce(nullif(change_date, ''), nullif(start_date, ''))"
-_OVERFLOWS = " OR ".join(
-    f"({delivered_number(name)} > 0"
-    f" AND try_cast({delivered_number(name)} AS {MEASURE_TYPES[name]}) IS NULL)"
-    for name in (*AMOUNTS, *COUNTS)
-)
 
 _LOAD = f"""
     WITH RECURSIVE typed AS (
@@ -42,11 +37,11 @@ _LOAD = f"""
             coalesce({time(_DATE_USED)}, {LOAD_CLOCK}) AS valid_from,
             {time("change_date")} AS source_change_ts,
             {_DATE_USED} IS NOT NULL AND {time(_DATE_USED)} IS NULL AS malformed,
-            {_OVERFLOWS} AS overflows
+            {any_too_large([*AMOUNTS, *COUNTS])} AS overflows
         FROM staged_listings),
     judged AS (
         SELECT *, {IS_COMPLETE} AS complete, CASE
-            WHEN external_listing_id IS NULL THEN if({IS_COMPLETE}, 'blank_key', NULL)
+            WHEN external_listing_id IS NULL AND {IS_COMPLETE} THEN 'blank_key'
             WHEN malformed THEN 'malformed_time'
             WHEN overflows THEN 'number_too_large' END AS fault
         FROM typed),
@@ -176,7 +171,8 @@ LOAD_DIAGNOSTICS = f"""{_LOAD},
         unnest([count(*), count(terrace_area), count(*) - count(terrace_area)])
     FROM terraces GROUP BY name"""
 LOAD = f"""{_LOAD}
-    SELECT external_listing_id, {_LABELS}, {ATTRIBUTES}, {MEASURED}, valid_from, body
+    SELECT external_listing_id, {_LABELS}, {ATTRIBUTES}, {MEASURED}, valid_from,
+        body AS description_fr
     FROM master JOIN open_after USING (external_listing_id)
     LEFT JOIN descriptions USING (external_listing_id) WHERE {IS_COMPLETE}"""
 

@@ -85,9 +85,10 @@ def lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_search_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """For each logged search: its faulty parameters, or else its effective paging and order."""
+    """For each logged search, once: its faulty parameters, or its effective paging and order."""
     checked = validate_requests(requests(spark, folder, "search"))
-    return checked.select("request_id", "valid", "errors", "page", "page_size", "sort_by", "sort_dir")
+    verdict = ("request_id", "valid", "errors", "page", "page_size", "sort_by", "sort_dir")
+    return checked.select(*verdict).distinct()
 
 
 def count_search_requests(spark: SparkSession, folder: str) -> DataFrame:

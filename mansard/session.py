@@ -13,21 +13,37 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-SETTINGS = {
-    # Feeds write times without an offset, and metric days end at midnight UTC.
-    "spark.sql.session.timeZone": "UTC",
+# Feeds write times without an offset, and metric days end at midnight UTC.
+TIME_ZONE = {"spark.sql.session.timeZone": "UTC"}
+
+TUNING = {
     # Split the hot partition of a join even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every expression makes wide plans ten times slower to build.
+    # The JVM only interprets methods beyond this size, which makes parsing three times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
+# What can only be set before a session starts.
+STARTUP = {
+    # Recording each expression's Python call site makes wide plans ten times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
 
 
 def session_builder(name: str = "mansard") -> SparkSession.Builder:
-    """A session builder holding the settings that the jobs are tuned for."""
-    return SparkSession.builder.appName(name).config(map=SETTINGS)
+    """A session builder holding the settings that the jobs are made for."""
+    return SparkSession.builder.appName(name).config(map=TIME_ZONE | TUNING | STARTUP)
+
+
+def configure(spark: SparkSession) -> SparkSession:
+    """Put a running session into UTC, and apply the tuning that its owner has left unset."""
+    unset = {name: value for name, value in TUNING.items() if spark.conf.get(name, None) is None}
+    for name, value in (TIME_ZONE | unset).items():
+        spark.conf.set(name, value)
+    return spark
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -16,13 +16,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mansard.model import METRICS_SCHEMA
+from mansard.model import METRICS_SCHEMA, VIOLATIONS_SCHEMA
 from mansard.session import literal_table
 from mansard.sources.files import Location
 from mansard.sources.tables import empty_warehouse, table_path, warehouse_tables
 from mansard.warehouse import Warehouse
 
 METRICS_TABLE = "daily_metrics"
+VIOLATIONS_TABLE = "violations"
+REJECTS_TABLE = "load_rejects"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -83,9 +85,15 @@ class Store:
         path = (edition or self.loads.latest()).path
         return warehouse_tables(self.spark, path) if path else empty_warehouse(self.spark)
 
+    def violations(self, edition: Edition | None = None) -> DataFrame:
+        """The integrity report kept with an edition of ``loads``, by default the latest."""
+        return self._table(edition or self.loads.latest(), VIOLATIONS_TABLE, VIOLATIONS_SCHEMA)
+
     def metrics(self, edition: Edition | None = None) -> DataFrame:
         """The daily metrics in an edition of ``reports``, by default the latest."""
-        path = (edition or self.reports.latest()).path
-        if path is None:
-            return literal_table(self.spark, [], METRICS_SCHEMA)
-        return self.spark.read.schema(METRICS_SCHEMA).parquet(table_path(path, METRICS_TABLE))
+        return self._table(edition or self.reports.latest(), METRICS_TABLE, METRICS_SCHEMA)
+
+    def _table(self, edition: Edition, name: str, schema: str) -> DataFrame:
+        if edition.path is None:
+            return literal_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(table_path(edition.path, name))

@@ -1,8 +1,13 @@
-"""Loading CSV deliveries as they land in a folder, each exactly once."""
+"""Loading CSV deliveries as they land in an inbox, each exactly once.
+
+A delivery is a file or a folder of files. Its sender announces that it is complete by creating an
+empty file next to it, of the same name followed by ``.ready``.
+"""
 
 import logging
 from collections.abc import Callable
 from datetime import UTC, datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +19,8 @@ from mansard.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+READY_SUFFIX = ".ready"
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -22,16 +29,16 @@ def follow_deliveries(
     inbox: str,
     progress: str,
     on_fault: OnFault = "reject",
-    files_per_load: int = 64,
+    deliveries_per_load: int = 32,
     interval: str | None = None,
     clock: Callable[[], datetime] = lambda: datetime.now(UTC),
 ) -> StreamingQuery:
-    """Start loading each ``*.csv`` file in ``inbox`` as one batch, the oldest first.
+    """Start loading each delivery in ``inbox`` as one batch, in the order of announcement.
 
-    The query looks for new files every ``interval``, such as ``"10 minutes"``; without one it loads
+    The query looks for deliveries every ``interval``, such as ``"1 hour"``; without one it loads
     what is there and stops. ``progress`` is its checkpoint folder, from which a restart continues.
 
-    Only file names flow through the stream, because every delivery has a header of its own. Each
+    Only announcements flow through the stream, as every delivery has a header of its own. Each
     edition is labelled with its micro-batch, so one that is replayed after a crash is skipped.
     """
 
@@ -41,14 +48,15 @@ def follow_deliveries(
         arrivals = sorted(files.collect())
         if not arrivals or store.loads.latest().label == label:
             return
-        deliveries = read_deliveries(store.spark, [path for _, path in arrivals])
+        paths = [unquote(uri).removesuffix(READY_SUFFIX) for _, uri in arrivals]
+        deliveries = read_deliveries(store.spark, paths)
         receipt = publish_load(store, deliveries, clock(), on_fault, label)
         log.info("published edition %d: %s", receipt.edition.number, receipt.diagnostics)
 
     files = (
         store.spark.readStream.format("binaryFile")
         .schema(_FILE_SCHEMA)
-        .options(pathGlobFilter="*.csv", maxFilesPerTrigger=files_per_load)
+        .options(pathGlobFilter=f"*{READY_SUFFIX}", maxFilesPerTrigger=deliveries_per_load)
         .load(inbox)
         .select("modificationTime", "path")
     )
