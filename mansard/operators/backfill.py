@@ -17,12 +17,14 @@ from mansard.scratch import checkpoint, stage
 from mansard.warehouse import Warehouse
 
 Period = tuple[date, date]
+NO_DAYS = (date(1970, 1, 2), date(1970, 1, 1))
 
 
 def history_period(versions: DataFrame) -> Period:
-    """The first and the last day on which a version starts. Without versions it holds no day."""
-    first, last = versions.agg(F.to_date(F.min("valid_from")), F.to_date(F.max("valid_from"))).first()
-    return (first, last) if first else (date.max, date.min)
+    """The first and the last day on which a version starts, or ``NO_DAYS`` if there is none."""
+    started = F.to_date("valid_from")
+    first, last = versions.agg(F.min(started), F.max(started)).first()
+    return (first, last) if first else NO_DAYS
 
 
 def daily_volumes(warehouse: Warehouse, period: Period) -> DataFrame:

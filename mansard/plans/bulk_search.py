@@ -12,6 +12,7 @@ for it. Here a search meets summaries instead, and fetches only about as many ad
   opens only the runs that start before it.
 """
 
+import sys
 from functools import cached_property, reduce
 from math import inf
 from operator import and_
@@ -116,7 +117,7 @@ class BulkSearch:
 
     @cached_property
     def _members(self) -> DataFrame:
-        cells = self._cells.select("label", "box", "shelf", "cell", "adverts")
+        cells = self._cells.select("label", "box", "cell", "adverts")
         return self._placed.join(cells, ["label", "box"]).drop("label", "box")
 
     @cached_property
@@ -135,8 +136,7 @@ class BulkSearch:
     @cached_property
     def _counted(self) -> DataFrame:
         """The requests with their totals. Only cells that a bound cuts through are opened."""
-        cells = self._cells.select("shelf", "cell", "adverts", *grid.EXTREMES)
-        met = self._visits.join(cells, "shelf").where(grid.cell_touches())
+        met = self._cells_touched(self._visits)
         whole = met.where(grid.cell_inside()).select("search", "adverts")
         cut = met.where(~grid.cell_inside()).select("search", "cell", *grid.BOUNDS)
         single = cut.join(self._members, "cell").where(grid.advert_matches())
@@ -151,18 +151,22 @@ class BulkSearch:
         depth = F.least(F.col("skipped") + F.col("page_size"), "total")
         return self._counted.where(F.col("skipped") < F.col("total")).withColumn("depth", depth)
 
+    def _cells_touched(self, visits: DataFrame) -> DataFrame:
+        cells = self._cells.select("shelf", "cell", "adverts", *grid.EXTREMES)
+        return visits.join(cells, "shelf").where(grid.cell_touches())
+
     def _candidates(self) -> DataFrame:
         """Matching adverts that include, for each search, all up to the end of its deepest page."""
         depths = self._answerable.groupBy("search").agg(F.max("depth").alias("depth"))
         visits = self._visits.join(depths, "search")
         sorted_members = self._sort_cells(visits)
-        runs = sorted_members.groupBy("shelf", *_RUN).agg(
+        runs = sorted_members.groupBy(*_RUN).agg(
             F.count("*").alias("adverts"),
             F.min("value").alias("first"),
             F.max("value").alias("last"),
-            *grid.cell_extremes(),
         )
-        met = visits.join(stage(runs), ["shelf", *_SORT]).where(F.col("run") <= F.col("depth"))
+        runs = stage(runs.join(self._cells.select("shelf", "cell", *grid.EXTREMES), "cell"))
+        met = visits.join(runs, ["shelf", *_SORT]).where(F.col("run") <= _ranks_needed())
         limited = met.join(_value_limits(met), "search", "left").fillna({"limit": inf})
         opened = limited.where(grid.cell_touches() & (F.col("first") <= F.col("limit")))
         found = opened.select("search", "limit", *_RUN, *grid.BOUNDS).join(sorted_members, _RUN)
@@ -175,11 +179,12 @@ class BulkSearch:
 
         A run is named by its length, which is also the rank at which it starts.
         """
-        wanted = visits.groupBy("shelf", *_SORT).agg(F.max("depth").alias("depth"))
+        deepest = F.max(_ranks_needed()).alias("depth")
+        wanted = self._cells_touched(visits).groupBy("cell", *_SORT).agg(deepest)
         parts = F.ceil(F.col("adverts") / self._max_part_rows)
         in_order = Window.partitionBy("cell", "part", *_SORT).orderBy("value", _KEY)
         ranked = (
-            self._members.join(wanted, "shelf")
+            self._members.join(wanted, "cell")
             .withColumns({"part": F.pmod(F.xxhash64("id"), parts), "value": _sort_value()})
             .withColumn("rank", F.row_number().over(in_order))
             .where(F.col("rank") <= F.col("depth"))
@@ -188,6 +193,11 @@ class BulkSearch:
         return stage(ranked.withColumn("run", run).drop("rank", "depth", "adverts", "valid_from"))
 
 
+def _ranks_needed() -> Column:
+    """How far into a cell a search may have to look: to its end if some adverts may not match."""
+    return F.when(grid.cell_inside(), F.col("depth")).otherwise(sys.maxsize)
+
+
 def _sort_value() -> Column:
     """A number that rises in the requested order, in which null is the highest value."""
     numbers = {name: F.col(name).cast("double") for name in SORT_COLUMNS}

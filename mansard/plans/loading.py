@@ -49,13 +49,14 @@ class Load:
     def __init__(self, stored: Warehouse, deliveries: DataFrame, load_time: datetime):
         self.stored = stored
         self.load_time = load_time
-        self.rows = stage(conform_deliveries(deliveries, load_time))
+        typed = conform_deliveries(deliveries, load_time)
+        self.rows = stage(typed.withColumn("row", F.monotonically_increasing_id()))
         self.sound_rows = self.rows.where(F.col("fault").isNull())
 
     @cached_property
     def entries(self) -> DataFrame:
         """The row that speaks for each advert in each batch: a complete one, and the latest."""
-        order = [F.desc("complete"), F.desc("valid_from"), F.desc(LINE)]
+        order = [F.desc("complete"), F.desc("valid_from"), F.desc(LINE), F.desc("row")]
         return first_per_key(self.sound_rows.dropna(subset=[_KEY]), [_KEY, BATCH], order)
 
     @cached_property
@@ -64,13 +65,13 @@ class Load:
 
         A row that only misses a dimension still updates the measures and text of a known advert.
         """
-        chosen = self.entries.select(BATCH, LINE, F.lit(True).alias("chosen"))
+        chosen = self.entries.select("row", F.lit(True).alias("chosen"))
         reason = F.coalesce(
             "fault",
             F.when(F.col(_KEY).isNotNull() & F.col("chosen").isNull(), REPEATED_KEY),
             F.when(~F.col("complete"), MISSING_DIMENSION),
         )
-        judged = self.rows.join(chosen, [BATCH, LINE], "left")
+        judged = self.rows.join(chosen, "row", "left")
         return judged.select(BATCH, LINE, _KEY, reason.alias("reason")).dropna(subset=["reason"])
 
     @cached_property
@@ -106,7 +107,7 @@ class Load:
         updates = (
             resolved.groupBy(_KEY)
             .agg(
-                F.max(F.struct(BATCH, "valid_from", LINE, *attributes)).alias("latest"),
+                F.max(F.struct(BATCH, "valid_from", LINE, "row", *attributes)).alias("latest"),
                 F.min(BATCH).alias("first_batch"),
             )
             .select(_KEY, "latest.*", "first_batch", F.lit(self.load_time).alias("created_at"))

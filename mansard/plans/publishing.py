@@ -1,6 +1,6 @@
 """Jobs that change the store. Each publishes its whole result, or leaves things as they were."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -37,11 +37,11 @@ def publish_load(
     deliveries: DataFrame,
     load_time: datetime,
     on_fault: OnFault = "abort",
-    label: str | None = None,
+    progress: Mapping[str, int] | None = None,
 ) -> LoadReceipt:
     """Load ``deliveries``, rebuild the snapshot and publish both, with the rejected rows."""
     base = store.loads.latest()
-    draft = store.loads.draft(base, label)
+    draft = store.loads.draft(base, progress)
     with staging_scope():
         job = load(store.warehouse(base), deliveries, load_time, on_fault)
         written = write_warehouse(job.warehouse, draft.path)

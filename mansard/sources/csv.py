@@ -1,15 +1,18 @@
 """CSV feeds, deliveries and reports: UTF-8 with a header, quoted as in RFC 4180.
 
 Descriptions hold line breaks, and a file with those cannot be split between tasks. Large feeds
-should therefore arrive as many files, as the writers here produce them.
+should therefore arrive as many files, as the writers here produce them. In a file with Windows line
+ends, those inside cells are read as plain line feeds.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from mansard.functions.columns import column
 from mansard.model import BATCH, DELIVERY_COLUMNS, LINE
 from mansard.operators.headers import require_columns
 from mansard.operators.inference import infer_types
@@ -39,21 +42,11 @@ _ROWS_PER_FILE = 2**33
 def stage_text_csv(spark: SparkSession, path: str, sequence: str | None = None) -> DataFrame:
     """The files at ``path`` as text columns in header order. Only unquoted empty cells are null.
 
-    ``sequence`` names a column to add, unless the files have it: a number that rises with the file
-    name and then with the row's position in its file.
+    A row with more or fewer cells than the header fails the job. ``sequence`` names a column to
+    add, unless the files have it: a number that rises with the file name and then with the row's
+    position in its file.
     """
-    rows = spark.read.options(**_READ_OPTIONS).csv(path)
-    if sequence is None:
-        return rows
-    if sequence in rows.columns:
-        return rows.withColumn(sequence, F.col(sequence).cast("long"))
-    files = literal_table(spark, enumerate(sorted(rows.inputFiles())), "_rank long, _file string")
-    located = rows.withColumns(
-        {"_file": F.input_file_name(), "_row": F.monotonically_increasing_id() % _ROWS_PER_FILE}
-    )
-    position = F.col("_rank") * _ROWS_PER_FILE + F.col("_row") + 1
-    numbered = located.join(files, "_file", "left").select(position.alias(sequence), "*")
-    return numbered.drop("_file", "_rank", "_row")
+    return _numbered(spark.read.options(**_READ_OPTIONS).csv(path, mode="FAILFAST"), sequence)
 
 
 def read_raw_csv(
@@ -61,9 +54,15 @@ def read_raw_csv(
 ) -> DataFrame:
     """A raw feed, with markers such as ``NA`` read as null and rows numbered in ``sequence``.
 
+    Rows that end early are padded with nulls; one that runs past its last column fails the job.
     With ``infer``, columns that hold nothing but integers, numbers or booleans get that type.
     """
-    feed = null_missing_markers(stage_text_csv(spark, path, sequence))
+    header = spark.read.options(**_READ_OPTIONS).csv(path).schema
+    schema = StructType([*header, StructField("_ragged", StringType())])
+    rows = spark.read.options(**_READ_OPTIONS).csv(path, schema, columnNameOfCorruptRecord="_ragged")
+    fits = F.col("_ragged").isNull() | column(header.names[-1]).isNull()
+    check = F.assert_true(fits, F.concat(F.lit("more cells than headers: "), "_ragged"))
+    feed = null_missing_markers(_numbered(rows.where(check.isNull()).drop("_ragged"), sequence))
     return infer_types(feed) if infer else feed
 
 
@@ -85,9 +84,20 @@ def write_clean_csv(df: DataFrame, path: str) -> None:
 
 def write_reports(reports: Mapping[str, DataFrame], folder: str) -> None:
     """Write each report as CSV to a new subfolder of its name."""
-    if reports:
-        spark = next(iter(reports.values())).sparkSession
-        concurrently(
-            spark,
-            [lambda name=name: write_clean_csv(reports[name], f"{folder}/{name}") for name in reports],
-        )
+    jobs = [partial(write_clean_csv, df, f"{folder}/{name}") for name, df in reports.items()]
+    concurrently(SparkSession.active(), jobs)
+
+
+def _numbered(rows: DataFrame, sequence: str | None) -> DataFrame:
+    if sequence is None:
+        return rows
+    if sequence in rows.columns:
+        return rows.withColumn(sequence, column(sequence).cast("long"))
+    ranks = enumerate(sorted(rows.inputFiles()))
+    files = literal_table(rows.sparkSession, ranks, "_rank long, _file string")
+    located = rows.withColumns(
+        {"_file": F.input_file_name(), "_row": F.monotonically_increasing_id() % _ROWS_PER_FILE}
+    )
+    position = F.col("_rank") * _ROWS_PER_FILE + F.col("_row") + 1
+    numbered = located.join(files, "_file", "left")
+    return numbered.select(position.alias(sequence), *map(column, rows.columns))

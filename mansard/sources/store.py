@@ -3,7 +3,7 @@
 Nothing is ever overwritten. Each change is written to a new folder and becomes visible when a small
 marker that names the folder appears, so readers see either all of a load or none of it::
 
-    <root>/warehouse/published/00000002.json    {"folder": "00000002-5f1c...", "label": ...}
+    <root>/warehouse/published/00000002.json    {"folder": "00000002-5f1c...", "progress": {...}}
     <root>/warehouse/00000002-5f1c.../listings.parquet, ...
     <root>/metrics/published/...
 
@@ -12,7 +12,8 @@ Superseded and abandoned folders are left in place, for an administrator to expi
 
 import json
 import uuid
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,11 +34,14 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Edition:
-    """One state of a data set. Number 0 stands for the time before the first, and has no folder."""
+    """One state of a data set. Number 0 stands for the time before the first, and has no folder.
+
+    ``progress`` holds the last step of each stream that this state includes.
+    """
 
     number: int = 0
     path: str | None = None
-    label: str | None = None
+    progress: Mapping[str, int] = field(default_factory=dict)
 
 
 class Editions:
@@ -53,17 +57,19 @@ class Editions:
         if number == 0:
             return Edition()
         marker = json.loads(self._marker(number).read_text())
-        return Edition(number, f"{self._root}/{marker['folder']}", marker["label"])
+        return Edition(number, f"{self._root}/{marker['folder']}", marker["progress"])
 
-    def draft(self, base: Edition, label: str | None = None) -> Edition:
+    def draft(self, base: Edition, progress: Mapping[str, int] | None = None) -> Edition:
         """A place to write the state that follows ``base``."""
         number = base.number + 1
-        return Edition(number, f"{self._root}/{number:08d}-{uuid.uuid4().hex}", label)
+        path = f"{self._root}/{number:08d}-{uuid.uuid4().hex}"
+        return Edition(number, path, {**base.progress, **(progress or {})})
 
     def publish(self, draft: Edition) -> None:
         """Make a written draft the latest edition, unless another has followed its base since."""
+        content = {"folder": draft.path.rpartition("/")[2], "progress": draft.progress}
         marker = Location(self._spark, f"{draft.path}/_marker.json")
-        marker.create_text(json.dumps({"folder": draft.path.rpartition("/")[2], "label": draft.label}))
+        marker.create_text(json.dumps(content))
         Location(self._spark, f"{self._root}/published").make_folder()
         if not marker.rename_to(self._marker(draft.number)):
             raise ConcurrentWriteError(f"edition {draft.number} of {self._root} already exists")

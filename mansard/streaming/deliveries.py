@@ -1,13 +1,12 @@
 """Loading CSV deliveries as they land in an inbox, each exactly once.
 
-A delivery is a file or a folder of files. Its sender announces that it is complete by creating an
-empty file next to it, of the same name followed by ``.ready``.
+A delivery is a file or a folder of files. Once it is complete, its sender announces it by moving a
+one-line ``*.ready`` file into the inbox, which holds the delivery's name.
 """
 
 import logging
 from collections.abc import Callable
 from datetime import UTC, datetime
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -19,10 +18,6 @@ from mansard.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-READY_SUFFIX = ".ready"
-
-_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-
 
 def follow_deliveries(
     store: Store,
@@ -39,27 +34,23 @@ def follow_deliveries(
     what is there and stops. ``progress`` is its checkpoint folder, from which a restart continues.
 
     Only announcements flow through the stream, as every delivery has a header of its own. Each
-    edition is labelled with its micro-batch, so one that is replayed after a crash is skipped.
+    edition records how far the stream had come, so a step replayed after a crash is skipped.
     """
 
-    def load_files(files: DataFrame, batch_id: int) -> None:
-        stream_id = files.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        label = f"stream {stream_id} batch {batch_id}"
-        arrivals = sorted(files.collect())
-        if not arrivals or store.loads.latest().label == label:
+    def load_announced(announcements: DataFrame, step: int) -> None:
+        stream = announcements.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        paths = [f"{inbox}/{name.strip()}" for *_, name in sorted(announcements.collect())]
+        if not paths or store.loads.latest().progress.get(stream, -1) >= step:
             return
-        paths = [unquote(uri).removesuffix(READY_SUFFIX) for _, uri in arrivals]
         deliveries = read_deliveries(store.spark, paths)
-        receipt = publish_load(store, deliveries, clock(), on_fault, label)
+        receipt = publish_load(store, deliveries, clock(), on_fault, progress={stream: step})
         log.info("published edition %d: %s", receipt.edition.number, receipt.diagnostics)
 
-    files = (
-        store.spark.readStream.format("binaryFile")
-        .schema(_FILE_SCHEMA)
-        .options(pathGlobFilter=f"*{READY_SUFFIX}", maxFilesPerTrigger=deliveries_per_load)
-        .load(inbox)
-        .select("modificationTime", "path")
+    announcements = (
+        store.spark.readStream.option("maxFilesPerTrigger", deliveries_per_load)
+        .text(inbox, wholetext=True, pathGlobFilter="*.ready")
+        .select("_metadata.file_modification_time", "_metadata.file_name", "value")
     )
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = files.writeStream.foreachBatch(load_files).trigger(**trigger)
+    writer = announcements.writeStream.foreachBatch(load_announced).trigger(**trigger)
     return writer.option("checkpointLocation", progress).start()

@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         session_builder("mansard-tests")
         .master("local[*]")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
