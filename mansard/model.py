@@ -1,5 +1,8 @@
 """The advert data model: column groups, value limits and the schema of each stored table."""
 
+# The business key: what feeds call listing_id. In the warehouse, listing_id is the surrogate.
+KEY = "external_listing_id"
+
 CODES = ("transaction_type", "item_type", "item_subtype")
 PLACE = ("city", "zipcode")
 DIMENSIONS = (*CODES, *PLACE)

@@ -21,9 +21,13 @@ NO_DAYS = (date(1970, 1, 2), date(1970, 1, 1))
 
 
 def history_period(versions: DataFrame) -> Period:
-    """The first and the last day on which a version starts, or ``NO_DAYS`` if there is none."""
+    """The first and the last day on which a version starts, or ``NO_DAYS`` if there is none.
+
+    Versions dated in the future are not history yet, and one typing error would add centuries.
+    """
     started = F.to_date("valid_from")
-    first, last = versions.agg(F.min(started), F.max(started)).first()
+    past = versions.where(started <= F.current_date())
+    first, last = past.agg(F.min(started), F.max(started)).first()
     return (first, last) if first else NO_DAYS
 
 
@@ -68,7 +72,7 @@ def backfill_metrics(warehouse: Warehouse, period: Period) -> DataFrame:
 
 
 def _day_spans(warehouse: Warehouse, period: Period) -> DataFrame:
-    """The days, from ``first_day`` up to but not on ``end_day``, that end with a version in force."""
+    """Per version, the days that end with it in force: from ``first_day`` to before ``end_day``."""
     start, stop = F.lit(period[0]), F.lit(period[1] + timedelta(days=1))
     spans = warehouse.listing_versions.select(
         "listing_id",
@@ -143,5 +147,5 @@ def _daily_counts(spans: DataFrame, period: Period) -> DataFrame:
     )
     first, last = period
     offsets = spans.sparkSession.range(max((last - first).days + 1, 0), numPartitions=1)
-    calendar = offsets.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("metric_date"))
+    calendar = offsets.select((F.lit(first) + F.col("id").cast("int")).alias("metric_date"))
     return calendar.join(_each_day(counts), "metric_date", "left").fillna({"total_current": 0})

@@ -1,7 +1,7 @@
-"""Growing the lookup tables by the values that a conformed batch brings. No stored row changes.
+"""Growing the lookup tables by what a conformed batch brings, and translating ids through them.
 
-Each operator takes the ids that other tables refer to as ``in_use``, and never hands one of them
-out: a row whose parent has gone missing must not be adopted by an unrelated newcomer.
+No stored row changes. Ids that other tables refer to are passed as ``in_use`` and never handed out:
+a row whose parent has gone missing must not be adopted by an unrelated newcomer.
 
 Batches are reduced to their distinct values before any join, so the work after the scan depends on
 the vocabulary and not on the number of adverts, however often one city occurs.
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mansard.operators.keys import assign_keys
+from mansard.warehouse import Warehouse
 
 DEFAULT_COUNTRY = "FR"
 
@@ -85,8 +86,44 @@ def extend_locations(
     return extend_lookup(locations, seen, "location_id", in_use)
 
 
+def with_labels(adverts: DataFrame, warehouse: Warehouse, how: str = "inner") -> DataFrame:
+    """Add the codes, city and postcode that the foreign keys of master or snapshot rows stand for.
+
+    Each lookup table is joined directly, here and in ``with_foreign_keys``, so Spark sees its
+    stored size and broadcasts it only while that is small.
+    """
+    lookups = [
+        labelled(warehouse.transaction_types, "transaction_type"),
+        labelled(warehouse.item_subtypes, "item_subtype"),
+        labelled(warehouse.item_types, "item_type"),
+        warehouse.locations,
+        labelled(warehouse.cities, "city"),
+        labelled(warehouse.zipcodes, "zipcode"),
+    ]
+    return _join_on_shared_columns(adverts, lookups, how)
+
+
+def with_foreign_keys(batch: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The rows whose codes and place are all in the lookup tables, with the ids they have there."""
+    lookups = [
+        labelled(warehouse.transaction_types, "transaction_type"),
+        labelled(warehouse.item_types, "item_type"),
+        labelled(warehouse.item_subtypes, "item_subtype"),
+        labelled(warehouse.cities, "city"),
+        labelled(warehouse.zipcodes, "zipcode"),
+        warehouse.locations,
+    ]
+    return _join_on_shared_columns(batch, lookups, "inner")
+
+
 def labelled(lookup: DataFrame, name: str) -> DataFrame:
     """A lookup table's ids, with its code or name under the ``name`` that feeds use for it."""
     label = "code" if "code" in lookup.columns else "name"
     ids = [header for header in lookup.columns if header.endswith("_id")]
     return lookup.select(*ids, F.col(label).alias(name))
+
+
+def _join_on_shared_columns(rows: DataFrame, lookups: Sequence[DataFrame], how: str) -> DataFrame:
+    for lookup in lookups:
+        rows = rows.join(lookup, [name for name in lookup.columns if name in rows.columns], how)
+    return rows

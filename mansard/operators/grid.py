@@ -1,7 +1,8 @@
 """A grid over price, area and year that lets many searches be answered from counts.
 
-The grid lines are the bounds that the searches use most, so nearly every cell lies wholly inside
-or wholly outside a search. Each cell records its extremes, which reveal the exceptions.
+A cell is a group of adverts in one box of the grid. The grid lines are the bounds that the searches
+use most, so nearly every cell lies wholly inside or wholly outside a search. Each cell records its
+extremes, which reveal the exceptions.
 """
 
 from collections.abc import Callable, Sequence
@@ -18,16 +19,20 @@ from mansard.operators.statistics import melt
 # Grid lines per bound parameter. Rarer bounds cut through cells, whose adverts are then tested.
 MAX_LINES = 24
 
+_ENDS = {"low": F.min, "high": F.max}
+
+AXES = tuple(axis.column for axis in RANGE_FILTERS)
 BOUNDS = tuple(name for axis in RANGE_FILTERS for name in (axis.low, axis.high))
-EXTREMES = tuple(f"{axis.column}_{end}" for axis in RANGE_FILTERS for end in ("low", "high"))
+EXTREMES = tuple(f"{axis}_{end}" for axis in AXES for end in _ENDS)
 
 
-def cell_number(searches: DataFrame, max_lines: int = MAX_LINES) -> Column:
-    """An expression for the cell of an advert, on a grid fitted to the bounds of ``searches``."""
+def box_number(searches: DataFrame, max_lines: int = MAX_LINES) -> Column:
+    """An expression for the box of an advert, on a grid fitted to the bounds of ``searches``."""
     uses = melt(searches, {name: F.col(name) for name in BOUNDS}, "double").dropna()
     # Among equally common bounds the hash takes an even spread.
     popularity = Window.partitionBy("column").orderBy(F.desc("count"), F.xxhash64("value"))
-    ranked = uses.groupBy("column", "value").count().withColumn("rank", F.row_number().over(popularity))
+    counts = uses.groupBy("column", "value").count()
+    ranked = counts.withColumn("rank", F.row_number().over(popularity))
     chosen = ranked.where(F.col("rank") <= max_lines).select("column", "value").collect()
 
     number = F.lit(0)
@@ -40,10 +45,14 @@ def cell_number(searches: DataFrame, max_lines: int = MAX_LINES) -> Column:
     return number
 
 
-def cell_extremes() -> list[Column]:
-    """The aggregates that give a cell its ``EXTREMES``. Null values have cells of their own."""
-    ends = [end(axis.column) for axis in RANGE_FILTERS for end in (F.min, F.max)]
-    return [end.alias(name) for end, name in zip(ends, EXTREMES, strict=True)]
+def extremes_of_adverts() -> list[Column]:
+    """The aggregates that give a cell its ``EXTREMES``. Null values have boxes of their own."""
+    return [pick(axis).alias(f"{axis}_{end}") for axis in AXES for end, pick in _ENDS.items()]
+
+
+def extremes_of_cells() -> list[Column]:
+    """The aggregates that merge the ``EXTREMES`` of several cells."""
+    return [_ENDS[name.rpartition("_")[2]](name).alias(name) for name in EXTREMES]
 
 
 def advert_matches() -> Column:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Enough lanes to keep each under two million rows when a load brings a hundred billion.
@@ -14,7 +14,7 @@ def assign_keys(
     new: DataFrame,
     id_column: str,
     natural_key: Sequence[str],
-    taken: Sequence[DataFrame],
+    taken: Sequence[DataFrame] = (),
     order: Sequence[str] = (),
     lanes: int = DEFAULT_LANES,
 ) -> DataFrame:
@@ -25,13 +25,18 @@ def assign_keys(
     sort, and a task that is run again after a failure assigns the same ids again. Ids have gaps,
     as those of a database sequence do. Rows that share a natural key get ids rising in ``order``.
     """
-    used = reduce(DataFrame.union, taken).toDF("id")
-    highest = used.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long")).scalar()
     lane = Window.partitionBy("_lane").orderBy(*natural_key, *order)
     turn = F.row_number().over(lane).cast("long") - 1
     return (
         new.withColumn("_lane", F.pmod(F.xxhash64(*natural_key), F.lit(lanes)))
         .withColumn(id_column, turn * lanes + F.col("_lane") + 1)
-        .withColumn(id_column, F.col(id_column) + highest)
+        .withColumn(id_column, F.col(id_column) + _highest(taken))
         .drop("_lane")
     )
+
+
+def _highest(taken: Sequence[DataFrame]) -> Column:
+    if not taken:
+        return F.lit(0)
+    ids = reduce(DataFrame.union, taken).toDF("id")
+    return ids.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()

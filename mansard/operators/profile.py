@@ -21,6 +21,7 @@ from mansard.functions.columns import (
 )
 from mansard.functions.text import fingerprint, strip
 from mansard.operators.normalize import coerce_timestamps
+from mansard.operators.skew import salted_join
 from mansard.operators.statistics import column_quantiles, melt, per_column
 from mansard.scratch import checkpoint
 from mansard.session import literal_table
@@ -101,12 +102,14 @@ def duplicate_key_rows(df: DataFrame, key: str, sequence: str | None = None) ->
     """Every row whose ``key`` occurs more than once, sorted by key. Null is a value.
 
     Keys are counted by aggregation and joined back, since a window would pull a hot key into one
-    task. The sort has a second column, ``sequence`` or else a row hash, for the same reason.
+    task. Its rows are spread by ``sequence``, or without that by their content.
     """
-    repeated = df.groupBy(column(key).alias("_key")).count().where(F.col("count") > 1)
-    rows = df.join(repeated.select("_key"), column(key).eqNullSafe(F.col("_key")), "left_semi")
-    spread = column(sequence) if sequence in df.columns else F.xxhash64(*map(column, df.columns))
-    return rows.orderBy(column(key).asc_nulls_last(), spread)
+    spread = [sequence] if sequence in df.columns else df.columns
+    # Unlike plain columns, structs that hold a null are equal.
+    keyed = df.withColumn("_key", F.struct(column(key)))
+    repeated = keyed.groupBy("_key").count().where(F.col("count") > 1).select("_key")
+    rows = salted_join(keyed, repeated, ["_key"], "left_semi", spread_by=spread).drop("_key")
+    return rows.orderBy(column(key).asc_nulls_last(), *map(column, spread))
 
 
 def profile_categories(
@@ -184,7 +187,7 @@ def iqr_outliers(df: DataFrame, columns: Columns = ALL_COLUMNS, reach: float = 1
 
 
 def group_cardinality(df: DataFrame, group: str, member: str) -> DataFrame:
-    """The number of distinct ``member`` values in each ``group``, a null one included; most first."""
+    """Each ``group``, a null one included, with its number of distinct ``member`` values."""
     cardinality = f"{member}_cardinality_by_{group}"
     counts = df.groupBy(column(group)).agg(F.count_distinct(column(member)).alias(cardinality))
     return counts.orderBy(column(cardinality).desc(), column(group))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from mansard.model import BATCH, MEASURES
 from mansard.operators.keys import assign_keys
+from mansard.operators.skew import salted_join
 from mansard.operators.snapshot import versions_in_force
 
 NEW, UNCHANGED, CHANGED, LATE = "new", "unchanged", "changed", "late"
@@ -75,7 +76,8 @@ def scd2_close(versions: DataFrame, delta: DataFrame) -> DataFrame:
         .agg(F.min("valid_from").alias("valid_to"))
     )
     is_open = F.col("valid_to").isNull()
-    ended = versions.where(is_open).drop("valid_to").join(ends, "listing_id", "left")
+    still_open = versions.where(is_open).drop("valid_to")
+    ended = salted_join(still_open, ends, ["listing_id"], "left", spread_by=["listing_version_id"])
     return versions.where(~is_open).unionByName(ended)
 
 

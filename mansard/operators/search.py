@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
-from mansard.model import DIMENSIONS, MEASURES, STABLE_ATTRIBUTES
-from mansard.operators.dimensions import labelled
+from mansard.functions.columns import rewrite
+from mansard.model import AMOUNTS, DIMENSIONS, KEY, MEASURES, STABLE_ATTRIBUTES
+from mansard.operators.dimensions import with_labels
 from mansard.operators.ordering import with_position
 from mansard.operators.requests import (
     DEFAULT_PAGE_SIZE,
@@ -20,35 +21,18 @@ from mansard.operators.requests import (
 )
 from mansard.warehouse import Warehouse
 
-RESULT_COLUMNS = (
-    "id",
-    "external_listing_id",
-    *DIMENSIONS,
-    *STABLE_ATTRIBUTES,
-    *MEASURES,
-    "valid_from",
-)
+RESULT_COLUMNS = ("id", KEY, *DIMENSIONS, *STABLE_ATTRIBUTES, *MEASURES, "valid_from")
 
 # Up to this many rows from every task may be merged in one to find a page.
 MAX_TOP_K_ROWS = 10_000
 
 
-def search_view(warehouse: Warehouse, snapshot: DataFrame | None = None) -> DataFrame:
-    """A snapshot, by default the current one, with codes and names in place of foreign keys.
+def search_view(warehouse: Warehouse) -> DataFrame:
+    """The current adverts with codes and names in place of foreign keys.
 
-    Each lookup table is joined directly, so Spark sees its stored size and broadcasts it only
-    while it is small. Adverts whose keys lead nowhere are left out.
+    Adverts whose keys lead nowhere are left out.
     """
-    adverts = warehouse.snapshot() if snapshot is None else snapshot
-    return (
-        adverts.join(labelled(warehouse.transaction_types, "transaction_type"), "transaction_type_id")
-        .join(labelled(warehouse.item_types, "item_type"), "item_type_id")
-        .join(labelled(warehouse.item_subtypes, "item_subtype"), ["item_subtype_id", "item_type_id"])
-        .join(warehouse.locations, "location_id")
-        .join(labelled(warehouse.cities, "city"), "city_id")
-        .join(labelled(warehouse.zipcodes, "zipcode"), "zipcode_id")
-        .select(*RESULT_COLUMNS)
-    )
+    return with_labels(warehouse.snapshot(), warehouse).select(*RESULT_COLUMNS)
 
 
 def with_descriptions(adverts: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -59,8 +43,13 @@ def with_descriptions(adverts: DataFrame, warehouse: Warehouse) -> DataFrame:
     return adverts.join(texts, "id", "left").select(*RESULT_COLUMNS, "description_fr")
 
 
+def as_served(adverts: DataFrame) -> DataFrame:
+    """Adverts as clients get them, with doubles in place of decimals."""
+    return rewrite(adverts, AMOUNTS, lambda amount: amount.cast("double"))
+
+
 def filter_ranges(df: DataFrame, request: SearchRequest) -> DataFrame:
-    """Apply the price, area and year bounds. A bound of 0 counts, and null values never pass one."""
+    """Apply the price, area and year bounds. A bound of 0 counts, and null never passes one."""
     for name, low, high in RANGE_FILTERS:
         kind = df.schema[name].dataType
         if (bound := getattr(request, low)) is not None:
@@ -89,7 +78,7 @@ def result_order(request: SearchRequest) -> list[Column]:
     """The request's order. Null is the highest value, and the business key keeps pages disjoint."""
     value = F.col(request.sort_by if request.sort_by in SORT_COLUMNS else DEFAULT_SORT)
     directed = value.asc_nulls_last() if request.sort_dir == "asc" else value.desc_nulls_first()
-    return [directed, F.asc("external_listing_id")]
+    return [directed, F.asc(KEY)]
 
 
 def sort_results(df: DataFrame, request: SearchRequest) -> DataFrame:

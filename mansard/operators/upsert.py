@@ -9,28 +9,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mansard.model import FOREIGN_KEYS, STABLE_ATTRIBUTES
-from mansard.operators.dimensions import labelled
+from mansard.model import FOREIGN_KEYS, KEY, STABLE_ATTRIBUTES
 from mansard.operators.keys import assign_keys
 from mansard.warehouse import Warehouse
 
 DESCRIPTION_LANGUAGE = "fr"
 
-_KEY = "external_listing_id"
-
-
-def resolve_foreign_keys(batch: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The rows whose codes and place are all in the lookup tables, with the ids they have there."""
-    return (
-        batch.join(labelled(warehouse.transaction_types, "transaction_type"), "transaction_type")
-        .join(labelled(warehouse.item_types, "item_type"), "item_type")
-        .join(labelled(warehouse.item_subtypes, "item_subtype"), ["item_type_id", "item_subtype"])
-        .join(labelled(warehouse.cities, "city"), "city")
-        .join(labelled(warehouse.zipcodes, "zipcode"), "zipcode")
-        .join(warehouse.locations, ["city_id", "zipcode_id"])
-        .select(*batch.columns, *FOREIGN_KEYS)
-    )
-
 
 def upsert_master(
     listings: DataFrame,
@@ -43,13 +27,13 @@ def upsert_master(
     A known advert takes the ``overwritten`` columns, nulls included, and keeps the rest. A new one
     takes every column, and an id above those stored and those ``in_use`` in other tables.
     """
-    patches = updates.select(_KEY, F.struct(*overwritten).alias("_patch"))
+    patches = updates.select(KEY, F.struct(*overwritten).alias("_patch"))
     patch = F.col("_patch")
-    known = listings.join(patches, _KEY, "left").withColumns(
+    known = listings.join(patches, KEY, "left").withColumns(
         {name: F.when(patch.isNull(), F.col(name)).otherwise(patch[name]) for name in overwritten}
     )
     new = assign_keys(
-        updates.join(listings, _KEY, "left_anti"), "id", [_KEY], [listings.select("id"), *in_use]
+        updates.join(listings, KEY, "left_anti"), "id", [KEY], [listings.select("id"), *in_use]
     )
     return known.select(listings.columns).unionByName(new.select(listings.columns))
 
@@ -67,7 +51,7 @@ def upsert_descriptions(
 
 def cascade_delete(warehouse: Warehouse, keys: DataFrame) -> Warehouse:
     """The warehouse without the adverts in ``keys.external_listing_id`` and all that they own."""
-    doomed = warehouse.listings.join(keys.select(_KEY).distinct(), _KEY, "left_semi")
+    doomed = warehouse.listings.join(keys.select(KEY).distinct(), KEY, "left_semi")
 
     def without(table: DataFrame, id_column: str) -> DataFrame:
         ids = doomed.select(F.col("id").alias(id_column))

@@ -6,13 +6,14 @@ for it. Here a search meets summaries instead, and fetches only about as many ad
 * A *shelf* holds the adverts of one scope (a city, a postcode, both, or everywhere) that agree in
   all codes and flags, so equality filters accept or refuse whole shelves.
 * A *cell* is the part of a shelf in one box of the price, area and year grid. Totals are sums of
-  cell counts.
+  cell counts. The number of cells is limited by the grid and the lookup tables.
 * A *run* is a stretch of a cell in one sort order: its first advert, the next 2, the next 4 and so
   on. From the ends of the runs a search learns a sort value that its page cannot lie beyond, and
   opens only the runs that start before it.
 """
 
 import sys
+from collections.abc import Sequence
 from functools import cached_property, reduce
 from math import inf
 from operator import and_
@@ -20,19 +21,19 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mansard.model import CODES, DIMENSIONS, PLACE
+from mansard.model import CODES, DIMENSIONS, KEY, PLACE
 from mansard.operators import grid
+from mansard.operators.keys import assign_keys
 from mansard.operators.ordering import with_position
 from mansard.operators.requests import FLAG_FILTERS, SORT_COLUMNS, validate_requests
-from mansard.operators.search import RESULT_COLUMNS, search_view
-from mansard.plans.searching import as_served
-from mansard.scratch import stage
+from mansard.operators.search import RESULT_COLUMNS, as_served, search_view
+from mansard.operators.skew import salted_join
+from mansard.scratch import stage, stage_all
 from mansard.warehouse import Warehouse
 
 # A larger cell is dealt into parts of about this size before it is sorted.
 MAX_PART_ROWS = 500_000
 
-_KEY = "external_listing_id"
 _SORT = ["sort_by", "sort_dir"]
 _RUN = ["cell", "part", *_SORT, "run"]
 
@@ -52,8 +53,6 @@ class BulkSearch:
         max_part_rows: int = MAX_PART_ROWS,
     ):
         self._max_part_rows = max_part_rows
-        self._adverts = stage(as_served(search_view(warehouse)))
-
         valid = validate_requests(requests).where("valid").fillna("", DIMENSIONS)
         self._requests = valid.select(
             "request_id",
@@ -62,10 +61,10 @@ class BulkSearch:
             "page_size",
         )
         # Requests that differ only in their page are one search.
-        distinct = self._requests.groupBy("terms").agg(F.min("request_id").alias("search"))
-        self._search_ids = stage(distinct)
-        self._searches = self._search_ids.select("search", "terms.*")
-        self._cell_number = grid.cell_number(self._searches, max_grid_lines)
+        searches = self._requests.groupBy("terms").agg(F.min("request_id").alias("search"))
+        self._searches, adverts = stage_all(searches, as_served(search_view(warehouse)))
+        box = grid.box_number(self._searches.select("terms.*"), max_grid_lines)
+        self._adverts = adverts.withColumn("box", box)
 
     def totals(self) -> DataFrame:
         """Each request's number of matches before paging."""
@@ -73,124 +72,120 @@ class BulkSearch:
 
     def pages(self) -> DataFrame:
         """One row per advert on each request's page, with its ``position`` among all matches."""
-        order = [F.asc("search"), F.asc("value"), F.asc(_KEY)]
-        lined_up = with_position(self._candidates(), order, "place")
+        depth = F.least(F.col("skipped") + F.col("page_size"), "total")
+        wanted = self._counted.where(F.col("skipped") < F.col("total")).withColumn("depth", depth)
+        depths = stage(wanted.groupBy("search").agg(F.max("depth").alias("depth")))
+
+        order = [F.asc("search"), F.asc("value"), F.asc(KEY)]
+        lined_up = with_position(self._candidates(depths), order, "place")
         starts = lined_up.groupBy("search").agg(F.min("place").alias("start"))
-        ranked = lined_up.join(starts, "search").select(
-            "search", (F.col("place") - F.col("start") + 1).alias("position"), "id"
+        slots = (
+            salted_join(wanted, starts, ["search"], spread_by=["request_id"])
+            .withColumn("position", F.explode(F.sequence(F.col("skipped") + 1, "depth")))
+            .withColumn("place", F.col("start") + F.col("position") - 1)
         )
-        positions = F.explode(F.sequence(F.col("skipped") + 1, "depth"))
-        slots = self._answerable.withColumn("position", positions)
-        answers = slots.join(ranked, ["search", "position"]).join(self._adverts, "id")
+        answers = slots.join(lined_up.select("place", "id"), "place").join(self._adverts, "id")
         return answers.select("request_id", "total", "position", *RESULT_COLUMNS)
 
-    @cached_property
-    def _placed(self) -> DataFrame:
-        """Each advert once for every scope that some search names, with its shelf label and box."""
-        scopes = F.array(
-            *(
-                F.struct(city.alias("city"), zipcode.alias("zipcode"))
-                for city in (F.col("city"), F.lit(""))
-                for zipcode in (F.col("zipcode"), F.lit(""))
-            )
-        )
-        named = self._searches.select(F.struct(*PLACE).alias("scope")).distinct()
-        return (
-            self._adverts.withColumn("box", self._cell_number)
-            .withColumn("scope", F.explode(F.array_distinct(scopes)))
-            .join(named, "scope", "left_semi")
-            .withColumn("label", F.struct("scope", *CODES, *FLAG_FILTERS))
-            .select("label", "box", "id", _KEY, *SORT_COLUMNS)
-        )
-
     @cached_property
     def _cells(self) -> DataFrame:
-        cells = self._placed.groupBy("label", "box").agg(
-            F.count("*").alias("adverts"), *grid.cell_extremes()
+        """The cells of each scope that some search names, rolled up from those of single places."""
+        finest = self._adverts.groupBy(*DIMENSIONS, *FLAG_FILTERS, "box").agg(
+            F.count("*").alias("adverts"), *grid.extremes_of_adverts()
         )
-        shelf = Window.partitionBy("label").orderBy("box")
-        # A shelf's cells are numbered consecutively, and the first lends the shelf its number.
-        numbered = cells.withColumn("index", F.row_number().over(shelf) - 1).withColumn(
-            "cell", F.monotonically_increasing_id()
+        cells = _in_each_scope(finest).groupBy("label", "box").agg(
+            F.sum("adverts").alias("adverts"), *grid.extremes_of_cells()
         )
-        return stage(numbered).withColumn("shelf", F.col("cell") - F.col("index"))
-
-    @cached_property
-    def _members(self) -> DataFrame:
-        cells = self._cells.select("label", "box", "cell", "adverts")
-        return self._placed.join(cells, ["label", "box"]).drop("label", "box")
+        scopes = self._searches.select("terms.*").select(F.struct(*PLACE).alias("scope")).distinct()
+        named = cells.join(scopes, F.col("label.scope") == F.col("scope"), "left_semi")
+        numbered = assign_keys(named, "cell", ["label"], order=["box"])
+        return stage(numbered.withColumn("shelf", F.min("cell").over(Window.partitionBy("label"))))
 
     @cached_property
     def _visits(self) -> DataFrame:
-        """Each search, with its bounds and order, at every shelf that its equality filters accept."""
+        """Each search, with its bounds and order, at each shelf that it accepts."""
+        searches = self._searches.select("search", "terms.*").withColumn("scope", F.struct(*PLACE))
+        shelves = self._cells.where("cell = shelf").select("shelf", "label", "label.scope")
         label = F.col("label")
         accepted = [
-            F.struct(*PLACE) == label["scope"],
             *((F.col(name) == "") | (F.col(name) == label[name]) for name in CODES),
             *(F.col(name).isNull() | (F.col(name) == label[name]) for name in FLAG_FILTERS),
         ]
-        shelves = self._cells.where(F.col("index") == 0).select("shelf", "label")
-        visits = self._searches.join(shelves, reduce(and_, accepted))
+        in_scope = salted_join(searches, shelves, ["scope"], spread_by=["search"])
+        visits = in_scope.where(reduce(and_, accepted))
         return stage(visits.select("search", "shelf", *_SORT, *grid.BOUNDS).repartition("search"))
 
     @cached_property
     def _counted(self) -> DataFrame:
         """The requests with their totals. Only cells that a bound cuts through are opened."""
-        met = self._cells_touched(self._visits)
-        whole = met.where(grid.cell_inside()).select("search", "adverts")
-        cut = met.where(~grid.cell_inside()).select("search", "cell", *grid.BOUNDS)
-        single = cut.join(self._members, "cell").where(grid.advert_matches())
-        counts = whole.union(single.select("search", F.lit(1)))
+        met = self._meet(self._cells)
+        counts = met.where(grid.cell_inside()).select("search", "adverts")
+        cut = stage(met.where(~grid.cell_inside()).select("search", "label", "box", *grid.BOUNDS))
+        if not cut.isEmpty():
+            single = self._adverts_in(cut).where(grid.advert_matches())
+            counts = counts.union(single.select("search", F.lit(1)))
         totals = counts.groupBy("search").agg(F.sum("adverts").alias("total"))
-        requests = self._requests.join(self._search_ids, "terms").drop("terms").distinct()
-        return stage(requests.join(totals, "search", "left").fillna({"total": 0}))
-
-    @cached_property
-    def _answerable(self) -> DataFrame:
-        """The requests whose page is not empty, with the ``depth`` at which it ends."""
-        depth = F.least(F.col("skipped") + F.col("page_size"), "total")
-        return self._counted.where(F.col("skipped") < F.col("total")).withColumn("depth", depth)
-
-    def _cells_touched(self, visits: DataFrame) -> DataFrame:
-        cells = self._cells.select("shelf", "cell", "adverts", *grid.EXTREMES)
-        return visits.join(cells, "shelf").where(grid.cell_touches())
-
-    def _candidates(self) -> DataFrame:
-        """Matching adverts that include, for each search, all up to the end of its deepest page."""
-        depths = self._answerable.groupBy("search").agg(F.max("depth").alias("depth"))
-        visits = self._visits.join(depths, "search")
-        sorted_members = self._sort_cells(visits)
-        runs = sorted_members.groupBy(*_RUN).agg(
+        searches = self._searches.join(totals, "search", "left").fillna({"total": 0})
+        once = self._requests.distinct()
+        return stage(salted_join(once, searches, ["terms"], spread_by=["request_id"]).drop("terms"))
+
+    def _candidates(self, depths: DataFrame) -> DataFrame:
+        """Matching adverts that include, for each search, all up to its ``depth``."""
+        members = self._sort_cells(depths)
+        runs = members.groupBy(*_RUN).agg(
             F.count("*").alias("adverts"),
             F.min("value").alias("first"),
             F.max("value").alias("last"),
         )
         runs = stage(runs.join(self._cells.select("shelf", "cell", *grid.EXTREMES), "cell"))
-        met = visits.join(runs, ["shelf", *_SORT]).where(F.col("run") <= _ranks_needed())
-        limited = met.join(_value_limits(met), "search", "left").fillna({"limit": inf})
-        opened = limited.where(grid.cell_touches() & (F.col("first") <= F.col("limit")))
-        found = opened.select("search", "limit", *_RUN, *grid.BOUNDS).join(sorted_members, _RUN)
-        return found.where(grid.advert_matches() & (F.col("value") <= F.col("limit"))).select(
-            "search", "value", _KEY, "id"
-        )
-
-    def _sort_cells(self, visits: DataFrame) -> DataFrame:
+        in_reach = F.col("run") <= _ranks_needed()
+        limits = stage(_with_limits(depths, self._meet(runs, depths, _SORT).where(in_reach)))
+        opened = self._meet(runs, limits, _SORT).where(in_reach).where("first <= limit")
+        found = opened.select("search", "limit", *_RUN, *grid.BOUNDS).join(members, _RUN)
+        within = found.where(grid.advert_matches() & (F.col("value") <= F.col("limit")))
+        return within.select("search", "value", KEY, "id")
+
+    def _sort_cells(self, depths: DataFrame) -> DataFrame:
         """The leading adverts of each cell in each order asked of it, with their ``run``.
 
-        A run is named by its length, which is also the rank at which it starts.
+        A run is named by its full length, which is also the rank at which it starts.
         """
-        deepest = F.max(_ranks_needed()).alias("depth")
-        wanted = self._cells_touched(visits).groupBy("cell", *_SORT).agg(deepest)
-        parts = F.ceil(F.col("adverts") / self._max_part_rows)
-        in_order = Window.partitionBy("cell", "part", *_SORT).orderBy("value", _KEY)
-        ranked = (
-            self._members.join(wanted, "cell")
-            .withColumns({"part": F.pmod(F.xxhash64("id"), parts), "value": _sort_value()})
+        met = self._meet(self._cells, depths)
+        wanted = met.groupBy("cell", *_SORT).agg(F.max(_ranks_needed()).alias("ranks"))
+        cells = stage(wanted.join(self._cells.select("cell", "label", "box", "adverts"), "cell"))
+        part = F.pmod(F.xxhash64("id"), F.ceil(F.col("adverts") / self._max_part_rows))
+        in_order = Window.partitionBy("cell", "part", *_SORT).orderBy("value", KEY)
+        return stage(
+            self._adverts_in(cells)
+            .withColumns({"part": part, "value": _sort_value()})
             .withColumn("rank", F.row_number().over(in_order))
-            .where(F.col("rank") <= F.col("depth"))
+            .where(F.col("rank") <= F.col("ranks"))
+            .withColumn("run", F.pow(2, F.length(F.bin("rank")) - 1).cast("long"))
+            .select(*_RUN, "value", KEY, "id", *grid.AXES)
         )
-        run = F.pow(2, F.length(F.bin("rank")) - 1).cast("long")
-        return stage(ranked.withColumn("run", run).drop("rank", "depth", "adverts", "valid_from"))
+
+    def _meet(
+        self, summaries: DataFrame, searches: DataFrame | None = None, also_on: Sequence[str] = ()
+    ) -> DataFrame:
+        """Pair all searches, or just ``searches``, with the cells or runs that they touch."""
+        visits = self._visits if searches is None else self._visits.join(searches, "search")
+        met = salted_join(visits, summaries, ["shelf", *also_on], spread_by=["search"])
+        return met.where(grid.cell_touches())
+
+    def _adverts_in(self, cells: DataFrame) -> DataFrame:
+        placed = _in_each_scope(self._adverts).select("label", "box", "id", KEY, *SORT_COLUMNS)
+        return salted_join(placed, cells, ["label", "box"], spread_by=["id"])
+
+
+def _in_each_scope(rows: DataFrame) -> DataFrame:
+    """Each row with the ``label`` of its shelf in each scope. The empty text means anywhere."""
+    scopes = [
+        F.struct(city.alias("city"), zipcode.alias("zipcode"))
+        for city in (F.col("city"), F.lit(""))
+        for zipcode in (F.col("zipcode"), F.lit(""))
+    ]
+    scoped = rows.withColumn("scope", F.explode(F.array_distinct(F.array(*scopes))))
+    return scoped.withColumn("label", F.struct("scope", *CODES, *FLAG_FILTERS))
 
 
 def _ranks_needed() -> Column:
@@ -205,20 +200,21 @@ def _sort_value() -> Column:
     return F.coalesce(*chosen, F.lit(inf)) * F.when(F.col("sort_dir") == "asc", 1).otherwise(-1)
 
 
-def _value_limits(met: DataFrame) -> DataFrame:
-    """For each search, a sort value that at least ``depth`` of its matches do not exceed.
+def _with_limits(depths: DataFrame, runs_met: DataFrame) -> DataFrame:
+    """Add to each search a ``limit``: a sort value that its first ``depth`` matches don't exceed.
 
     A full run inside the bounds vouches for its length at its last value, and any set of runs gives
     a valid limit. So the runs of each length are hashed into a few slots and only the earliest of
     each slot is kept, which happens before the shuffle. A search with too few matches to fill the
-    slots gets no limit, and needs none.
+    slots gets an infinite limit, and needs no other.
     """
     slot = F.pmod(F.xxhash64("cell", "part"), F.ceil(2 * F.col("depth") / F.col("run")))
     witnesses = (
-        met.where(grid.cell_inside() & (F.col("adverts") == F.col("run")))
+        runs_met.where(grid.cell_inside() & (F.col("adverts") == F.col("run")))
         .groupBy("search", "depth", "run", slot)
         .agg(F.min("last").alias("last"))
     )
     vouched = F.sum("run").over(Window.partitionBy("search").orderBy("last"))
     enough = witnesses.withColumn("vouched", vouched).where(F.col("vouched") >= F.col("depth"))
-    return enough.groupBy("search").agg(F.min("last").alias("limit"))
+    limits = enough.groupBy("search").agg(F.min("last").alias("limit"))
+    return depths.join(limits, "search", "left").fillna({"limit": inf})

@@ -12,13 +12,12 @@ from typing import Literal, get_args
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mansard.model import BATCH, FOREIGN_KEYS, LINE, MEASURES, STABLE_ATTRIBUTES
+from mansard.model import BATCH, FOREIGN_KEYS, KEY, LINE, MEASURES, STABLE_ATTRIBUTES
 from mansard.operators import dimensions, scd2
 from mansard.operators.dedup import first_per_key, longest_text_per_key
 from mansard.operators.intake import conform_deliveries
-from mansard.operators.upsert import resolve_foreign_keys, upsert_descriptions, upsert_master
-from mansard.scratch import stage
-from mansard.session import concurrently
+from mansard.operators.upsert import upsert_descriptions, upsert_master
+from mansard.scratch import stage, stage_all
 from mansard.warehouse import Warehouse
 
 OnFault = Literal["abort", "reject"]
@@ -27,8 +26,6 @@ OnFault = Literal["abort", "reject"]
 REPEATED_KEY = "repeated_key"
 MISSING_DIMENSION = "missing_dimension"
 
-_KEY = "external_listing_id"
-
 
 class FaultyDeliveryError(ValueError):
     """Deliveries hold rows that cannot be loaded."""
@@ -57,7 +54,7 @@ class Load:
     def entries(self) -> DataFrame:
         """The row that speaks for each advert in each batch: a complete one, and the latest."""
         order = [F.desc("complete"), F.desc("valid_from"), F.desc(LINE), F.desc("row")]
-        return first_per_key(self.sound_rows.dropna(subset=[_KEY]), [_KEY, BATCH], order)
+        return first_per_key(self.sound_rows.dropna(subset=[KEY]), [KEY, BATCH], order)
 
     @cached_property
     def rejects(self) -> DataFrame:
@@ -68,11 +65,11 @@ class Load:
         chosen = self.entries.select("row", F.lit(True).alias("chosen"))
         reason = F.coalesce(
             "fault",
-            F.when(F.col(_KEY).isNotNull() & F.col("chosen").isNull(), REPEATED_KEY),
+            F.when(F.col(KEY).isNotNull() & F.col("chosen").isNull(), REPEATED_KEY),
             F.when(~F.col("complete"), MISSING_DIMENSION),
         )
         judged = self.rows.join(chosen, "row", "left")
-        return judged.select(BATCH, LINE, _KEY, reason.alias("reason")).dropna(subset=["reason"])
+        return judged.select(BATCH, LINE, KEY, reason.alias("reason")).dropna(subset=["reason"])
 
     @cached_property
     def with_lookups(self) -> Warehouse:
@@ -102,15 +99,15 @@ class Load:
     @cached_property
     def _master(self) -> DataFrame:
         """The next master table, and for new adverts the ``first_batch`` that made them known."""
-        resolved = resolve_foreign_keys(self.sound_rows, self.with_lookups)
+        resolved = dimensions.with_foreign_keys(self.sound_rows, self.with_lookups)
         attributes = (*FOREIGN_KEYS, *STABLE_ATTRIBUTES)
         updates = (
-            resolved.groupBy(_KEY)
+            resolved.groupBy(KEY)
             .agg(
                 F.max(F.struct(BATCH, "valid_from", LINE, "row", *attributes)).alias("latest"),
                 F.min(BATCH).alias("first_batch"),
             )
-            .select(_KEY, "latest.*", "first_batch", F.lit(self.load_time).alias("created_at"))
+            .select(KEY, "latest.*", "first_batch", F.lit(self.load_time).alias("created_at"))
         )
         stored = self.stored.listings.withColumn("first_batch", F.lit(None))
         return stage(upsert_master(stored, stage(updates), self.stored.ids_in_use("listings")))
@@ -123,8 +120,8 @@ class Load:
     @property
     def descriptions(self) -> DataFrame:
         """The next descriptions: each advert's longest text in the last batch that has one."""
-        texts = self.sound_rows.select(_KEY, BATCH, "body")
-        longest = longest_text_per_key(texts, [_KEY], "body", newest=BATCH)
+        texts = self.sound_rows.select(KEY, BATCH, "body")
+        longest = longest_text_per_key(texts, [KEY], "body", newest=BATCH)
         return upsert_descriptions(self.stored.listing_descriptions, self._of_known(longest))
 
     @cached_property
@@ -162,7 +159,11 @@ class Load:
             "version": after.listing_versions,
             "current": after.snapshot(),
         }
-        plain = {"staged": self.rows, "delta": self.delta, "description": after.listing_descriptions}
+        plain = {
+            "staged": self.rows,
+            "delta": self.delta,
+            "description": after.listing_descriptions,
+        }
         counts = [_metrics(table, name, rows=F.count("*")) for name, table in plain.items()]
         counts += [
             _metrics(
@@ -178,9 +179,9 @@ class Load:
 
     def _of_known(self, rows: DataFrame) -> DataFrame:
         """The rows whose advert is in the master by their batch, with its id as ``listing_id``."""
-        known = self._master.select(_KEY, F.col("id").alias("listing_id"), "first_batch")
+        known = self._master.select(KEY, F.col("id").alias("listing_id"), "first_batch")
         in_time = F.col("first_batch").isNull() | (F.col("first_batch") <= F.col(BATCH))
-        return rows.join(known, _KEY).where(in_time)
+        return rows.join(known, KEY).where(in_time)
 
 
 def load(
@@ -203,8 +204,7 @@ def load(
 
 
 def _with_staged(warehouse: Warehouse, **tables: DataFrame) -> Warehouse:
-    jobs = [lambda table=table: stage(table) for table in tables.values()]
-    return replace(warehouse, **dict(zip(tables, concurrently(warehouse.spark, jobs), strict=True)))
+    return replace(warehouse, **dict(zip(tables, stage_all(*tables.values()), strict=True)))
 
 
 def _metrics(df: DataFrame, prefix: str, **aggregates: Column) -> DataFrame:

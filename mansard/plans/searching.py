@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mansard.functions.columns import rewrite
-from mansard.model import AMOUNTS
+from mansard.model import KEY
 from mansard.operators.requests import SearchRequest
 from mansard.operators.search import (
+    as_served,
     count_matches,
     matching,
     paginate,
@@ -17,11 +17,10 @@ from mansard.operators.search import (
     search_view,
     with_descriptions,
 )
+from mansard.operators.skew import salted_join
 from mansard.session import literal_table
 from mansard.warehouse import Warehouse
 
-_KEY = "external_listing_id"
-
 
 @dataclass(frozen=True)
 class SearchResult:
@@ -63,21 +62,15 @@ def lookup(warehouse: Warehouse, keys: DataFrame | Iterable[str] | str) -> DataF
     """
     if not isinstance(keys, DataFrame):
         rows = [(key,) for key in ([keys] if isinstance(keys, str) else keys)]
-        keys = literal_table(warehouse.spark, rows, f"{_KEY} string")
-    found = search_view(warehouse).join(keys.select(_KEY).distinct(), _KEY, "left_semi")
+        keys = literal_table(warehouse.spark, rows, f"{KEY} string")
+    found = search_view(warehouse).join(keys.select(KEY).distinct(), KEY, "left_semi")
     return as_served(with_descriptions(found, warehouse))
 
 
 def answer_lookups(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """One row per lookup request: whether its key was ``found``, and the advert if so."""
-    asked = requests.select("request_id", _KEY).distinct()
+    asked = requests.select("request_id", KEY).distinct()
     adverts = lookup(warehouse, requests)
-    details = [name for name in adverts.columns if name != _KEY]
-    return asked.join(adverts, _KEY, "left").select(
-        "request_id", _KEY, F.col("id").isNotNull().alias("found"), *details
-    )
-
-
-def as_served(adverts: DataFrame) -> DataFrame:
-    """Adverts as clients get them, with doubles in place of decimals."""
-    return rewrite(adverts, AMOUNTS, lambda amount: amount.cast("double"))
+    details = [name for name in adverts.columns if name != KEY]
+    answered = salted_join(asked, adverts, [KEY], "left", spread_by=["request_id"])
+    return answered.select("request_id", KEY, F.col("id").isNotNull().alias("found"), *details)

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mansard.model import BATCH, DIMENSIONS, LINE, PLACE, STABLE_ATTRIBUTES
+from mansard.model import BATCH, DIMENSIONS, KEY, LINE, PLACE, STABLE_ATTRIBUTES
 from mansard.operators import conform, dedup, dimensions, keys, scd2, snapshot, upsert
 from mansard.operators.dimensions import labelled
 from mansard.operators.search import search_view, with_descriptions
@@ -17,8 +17,6 @@ from mansard.plans import loading
 from mansard.plans.loading import Load
 from mansard.queries.inputs import LOAD_TIME, deliveries, warehouse
 
-_KEY = "external_listing_id"
-
 
 def extend_code_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The transaction and item types after the load."""
@@ -35,7 +33,8 @@ def extend_code_dimension(spark: SparkSession, folder: str) -> DataFrame:
 def extend_child_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The subtypes after the load, each under its type."""
     after = _load(spark, folder).with_lookups
-    typed = after.item_subtypes.join(labelled(after.item_types, "item_type"), "item_type_id", "left")
+    types = labelled(after.item_types, "item_type")
+    typed = after.item_subtypes.join(types, "item_type_id", "left")
     return typed.select("item_type", F.col("code").alias("item_subtype"), "description")
 
 
@@ -64,31 +63,23 @@ def extend_locations(spark: SparkSession, folder: str) -> DataFrame:
 def assign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """A fresh surrogate id for each delivered business key that the warehouse does not know."""
     stored = warehouse(spark, folder)
-    delivered = _trimmed(spark, folder).select(_KEY).dropna().distinct()
-    unknown = delivered.join(stored.listings, _KEY, "left_anti")
+    delivered = _trimmed(spark, folder).select(KEY).dropna().distinct()
+    unknown = delivered.join(stored.listings, KEY, "left_anti")
     taken = [stored.listings.select("id"), *stored.ids_in_use("listings")]
-    return keys.assign_keys(unknown, "id", [_KEY], taken)
+    return keys.assign_keys(unknown, "id", [KEY], taken)
 
 
 def upsert_master(spark: SparkSession, folder: str) -> DataFrame:
     """The master table after the load."""
     job = _load(spark, folder)
-    after = job.with_lookups
-    return (
-        job.listings.join(after.locations, "location_id", "left")
-        .join(labelled(after.transaction_types, "transaction_type"), "transaction_type_id", "left")
-        .join(labelled(after.item_subtypes, "item_subtype"), "item_subtype_id", "left")
-        .join(labelled(after.item_types, "item_type"), "item_type_id", "left")
-        .join(labelled(after.cities, "city"), "city_id", "left")
-        .join(labelled(after.zipcodes, "zipcode"), "zipcode_id", "left")
-        .select(_KEY, *DIMENSIONS, *STABLE_ATTRIBUTES, "created_at")
-    )
+    master = dimensions.with_labels(job.listings, job.with_lookups, "left")
+    return master.select(KEY, *DIMENSIONS, *STABLE_ATTRIBUTES, "created_at")
 
 
 def longest_text_per_key(spark: SparkSession, folder: str) -> DataFrame:
     """The longest description of each advert in each batch."""
-    texts = _trimmed(spark, folder, "description_fr").dropna(subset=[_KEY])
-    return dedup.longest_text_per_key(texts, [BATCH, _KEY], "description_fr")
+    texts = _trimmed(spark, folder, "description_fr").dropna(subset=[KEY])
+    return dedup.longest_text_per_key(texts, [BATCH, KEY], "description_fr")
 
 
 def upsert_descriptions(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,9 +165,9 @@ def _load(spark: SparkSession, folder: str) -> Load:
 
 def _trimmed(spark: SparkSession, folder: str, *texts: str) -> DataFrame:
     rows = deliveries(spark, folder, "listing_id", *texts).drop(LINE)
-    return conform.blank_to_null(rows, ["listing_id", *texts]).withColumnRenamed("listing_id", _KEY)
+    return conform.blank_to_null(rows, ["listing_id", *texts]).withColumnRenamed("listing_id", KEY)
 
 
 def _by_business_key(rows: DataFrame, job: Load) -> DataFrame:
-    names = job.listings.select(F.col("id").alias("listing_id"), _KEY)
-    return rows.join(names, "listing_id", "left").select(_KEY, *rows.drop("listing_id").columns)
+    names = job.listings.select(F.col("id").alias("listing_id"), KEY)
+    return rows.join(names, "listing_id", "left").select(KEY, *rows.drop("listing_id").columns)

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mansard.functions.columns import named
+from mansard.model import DELIVERY_COLUMNS
 from mansard.operators import search as steps
 from mansard.operators.requests import SearchRequest, validate_requests
 from mansard.plans import searching
 from mansard.plans.bulk_search import BulkSearch
-from mansard.plans.cleaning import clean
+from mansard.plans.cleaning import CleaningPolicy, clean
 from mansard.plans.loading import load
 from mansard.queries.inputs import LOAD_TIME, raw_feed, requests, warehouse
 from mansard.sources.tables import empty_warehouse
@@ -74,7 +76,8 @@ def search(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_cleaned_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The same search from end to end: clean the raw feed, load an empty warehouse and ask that."""
-    cleaned = clean(raw_feed(spark, folder)).table
+    loadable = CleaningPolicy(never_drop=named(*DELIVERY_COLUMNS))
+    cleaned = clean(raw_feed(spark, folder), loadable).table
     loaded = load(empty_warehouse(spark), cleaned, LOAD_TIME, on_fault="reject").warehouse
     return searching.search(loaded, HOUSES_FOR_SALE).with_total().drop("id")
 

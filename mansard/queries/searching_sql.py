@@ -45,7 +45,8 @@ SEARCH_CLEANED_FEED = f"""
 LOOKUP = f"""
     SELECT request_id, external_listing_id, id IS NOT NULL AS found,
         a.* EXCLUDE external_listing_id, body AS description_fr
-    FROM (SELECT DISTINCT request_id, external_listing_id FROM api_requests WHERE endpoint = 'lookup')
+    FROM (SELECT DISTINCT request_id, external_listing_id FROM api_requests
+        WHERE endpoint = 'lookup')
     LEFT JOIN {_SERVED} a USING (external_listing_id)
     LEFT JOIN listing_descriptions ON listing_id = id"""
 
@@ -74,7 +75,7 @@ VALIDATE_SEARCH_REQUESTS = f"""
     SELECT request_id, valid, errors, page, page_size, sort_by, sort_dir FROM {_CHECKED}"""
 
 _MATCHES = f"""(
-    SELECT request_id, page, page_size, sort_dir, a.*, CASE sort_by
+    SELECT request_id, page, page_size, sort_dir, id, a.external_listing_id, CASE sort_by
         WHEN 'price' THEN price WHEN 'area' THEN area WHEN 'build_year' THEN build_year
         ELSE epoch(valid_from) END AS sort_value
     FROM {_CHECKED} r JOIN {_SERVED} a ON valid
@@ -96,10 +97,11 @@ COUNT_SEARCH_REQUESTS = f"""
     FROM {_CHECKED} LEFT JOIN {_MATCHES} USING (request_id) WHERE valid GROUP BY request_id"""
 
 ANSWER_SEARCH_REQUESTS = f"""
-    SELECT request_id, count(*) OVER (PARTITION BY request_id) AS total,
-        row_number() OVER (
-            PARTITION BY request_id
-            ORDER BY if(sort_dir = 'asc', sort_value, 0) ASC NULLS LAST,
-                sort_value DESC NULLS FIRST, external_listing_id) AS position,
-        * EXCLUDE (request_id, page, page_size, sort_dir, sort_value)
-    FROM {_MATCHES} QUALIFY (position - 1) // page_size + 1 = page"""
+    WITH pages AS (
+        SELECT request_id, count(*) OVER (PARTITION BY request_id) AS total,
+            row_number() OVER (
+                PARTITION BY request_id
+                ORDER BY if(sort_dir = 'asc', sort_value, 0) ASC NULLS LAST,
+                    sort_value DESC NULLS FIRST, external_listing_id) AS position, id
+        FROM {_MATCHES} QUALIFY (position - 1) // page_size + 1 = page)
+    FROM pages JOIN {_SERVED} USING (id)"""

@@ -9,9 +9,11 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mansard.session import concurrently
 from mansard.sources.files import Location
 
 _staged_tables: ContextVar[list[Location]] = ContextVar("staged_tables")
@@ -52,6 +54,11 @@ def stage(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stage_all(*tables: DataFrame) -> list[DataFrame]:
+    """Stage independent tables side by side."""
+    return concurrently(tables[0].sparkSession, [partial(stage, table) for table in tables])
+
+
 @contextmanager
 def staging_scope() -> Iterator[None]:
     """Remove the tables that ``stage`` wrote inside the block once it ends.

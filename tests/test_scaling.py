@@ -1,6 +1,7 @@
 """Properties that matter on a cluster: where scratch data goes, what is shuffled and what is read."""
 
 import re
+from collections import Counter
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
@@ -12,10 +13,12 @@ from mansard import scratch
 from mansard.operators import scd2
 from mansard.operators.dedup import latest_per_key
 from mansard.operators.requests import SearchRequest
+from mansard.operators.skew import salted_join
 from mansard.plans.searching import search
 from mansard.session import concurrently, configure
 from mansard.sources.tables import warehouse_tables, write_warehouse
-from tests.comparing import plan_of
+from tests.building import values_of
+from tests.comparing import assert_same_rows, plan_of
 
 
 def session_on(master: str, checkpoint_dir: str | None) -> Mock:
@@ -61,6 +64,19 @@ def test_a_hot_key_is_reduced_before_the_shuffle(spark):
     assert re.search(r"Exchange hashpartitioning.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_gives_the_same_rows_from_balanced_tasks(spark, as_on_a_cluster, how):
+    # A third of the rows have a key with partners, a third a null key, and the rest their own.
+    many = spark.range(60_000).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "id")
+    other = spark.range(4000).selectExpr("id DIV 2 AS key", "id AS partner")
+
+    joined = salted_join(many, other, ["key"], how, spread_by=["id"])
+
+    assert_same_rows(joined.collect(), many.join(other, "key", how).collect())
+    tasks = Counter(values_of(joined.select(F.spark_partition_id().alias("x"))))
+    assert max(tasks.values()) < tasks.total() * 0.3
+
+
 @pytest.fixture(scope="module")
 def written(spark, data_dir, tmp_path_factory):
     stored = warehouse_tables(spark, str(data_dir / "sf0.001"))
