@@ -79,13 +79,14 @@ def run_delete(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run_search(spark: SparkSession, args: argparse.Namespace) -> None:
     """print one page of the current adverts that match the filters"""
-    request = SearchRequest(**{field.name: vars(args)[field.name] for field in fields(SearchRequest)})
+    options = {field.name: getattr(args, field.name) for field in fields(SearchRequest)}
+    request = SearchRequest(**options)
     _print_rows(searching.search(Store(spark, args.store).warehouse(), request).response())
 
 
 def run_lookup(spark: SparkSession, args: argparse.Namespace) -> int:
     """print current adverts, with their descriptions, by business key"""
-    found = _print_rows(searching.lookup(Store(spark, args.store).warehouse(), args.keys))
+    found = _print_rows(searching.lookup(Store(spark, args.store).warehouse(), *args.keys))
     return OK if found else NOT_OK
 
 

@@ -61,7 +61,8 @@ def backfill_metrics(warehouse: Warehouse, period: Period) -> DataFrame:
     per_day = quantiles.groupBy("metric_date").agg(
         *(figure.alias(name) for name, figure in side_by_side.items())
     )
-    return _daily_counts(spans, period).join(per_day, "metric_date", "left").select(
+    figures = _daily_counts(spans, period).join(per_day, "metric_date", "left")
+    return figures.select(
         "metric_date",
         "total_current",
         *side_by_side,
@@ -85,9 +86,8 @@ def _day_spans(warehouse: Warehouse, period: Period) -> DataFrame:
     ).where(F.col("first_day") < F.col("end_day"))
     master = master_with_type(warehouse.listings, warehouse.item_subtypes)
     adverts = with_postcode_check(master, warehouse).select(F.col("id").alias("listing_id"), "zip5")
-    return _without_overlaps(spans).join(adverts, "listing_id").select(
-        "first_day", "end_day", *QUANTILE_COLUMNS, "has_terrace_area", "zip5"
-    )
+    placed = _without_overlaps(spans).join(adverts, "listing_id")
+    return placed.select("first_day", "end_day", *QUANTILE_COLUMNS, "has_terrace_area", "zip5")
 
 
 def _without_overlaps(spans: DataFrame) -> DataFrame:
@@ -113,7 +113,10 @@ def _without_overlaps(spans: DataFrame) -> DataFrame:
 
 
 def _stretches(spans: DataFrame, by: Sequence[str], **amounts: Column) -> DataFrame:
-    """Each group's sums of ``amounts``, as spans of days over which they do not change."""
+    """Each group's sums of ``amounts``, as spans of days over which they do not change.
+
+    Changes are summed per day first, so the window sees at most one row per group and day.
+    """
     edges = F.array(
         F.struct(F.col("first_day").alias("day"), F.lit(1).alias("sign")),
         F.struct(F.col("end_day").alias("day"), F.lit(-1).alias("sign")),

@@ -14,7 +14,7 @@ from mansard.operators.statistics import per_column
 
 
 def check_constraints(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
-    """Count the rows for which each named predicate is false, in one scan. Null passes, as in SQL."""
+    """Count the rows for which each named predicate is false. Null passes, as in SQL."""
     counts = per_column(df, rules, "boolean", violations=lambda holds: F.count_if(~holds))
     return counts.withColumnRenamed("column", "rule")
 

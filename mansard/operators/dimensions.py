@@ -16,8 +16,8 @@ from mansard.operators.keys import assign_keys
 from mansard.warehouse import Warehouse
 
 DEFAULT_COUNTRY = "FR"
-
-_LOOKUP_LANES = 64
+# Lookup tables get few new rows, and fewer lanes keep their ids short.
+LOOKUP_LANES = 64
 
 
 def extend_lookup(
@@ -31,7 +31,7 @@ def extend_lookup(
     key = seen.columns
     new = seen.distinct().dropna().join(stored, key, "left_anti")
     numbered = assign_keys(
-        new, id_column, key, [stored.select(id_column), *in_use], lanes=_LOOKUP_LANES
+        new, id_column, key, [stored.select(id_column), *in_use], lanes=LOOKUP_LANES
     )
     complete = numbered.withColumns({name: F.lit(value) for name, value in defaults.items()})
     return stored.unionByName(complete, allowMissingColumns=True)

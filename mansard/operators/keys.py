@@ -28,13 +28,19 @@ def assign_keys(
     lane = Window.partitionBy("_lane").orderBy(*natural_key, *order)
     turn = F.row_number().over(lane).cast("long") - 1
     return (
-        new.withColumn("_lane", F.pmod(F.xxhash64(*natural_key), F.lit(lanes)))
+        new.withColumn("_lane", _portable_hash(natural_key) % lanes)
         .withColumn(id_column, turn * lanes + F.col("_lane") + 1)
         .withColumn(id_column, F.col(id_column) + _highest(taken))
         .drop("_lane")
     )
 
 
+def _portable_hash(columns: Sequence[str]) -> Column:
+    """32 bits of MD5, which any database can compute to check or reproduce the ids."""
+    text = F.concat_ws("|", *(F.col(name).cast("string") for name in columns))
+    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
+
+
 def _highest(taken: Sequence[DataFrame]) -> Column:
     if not taken:
         return F.lit(0)

@@ -60,5 +60,5 @@ def daily_metrics(warehouse: Warehouse, day: date) -> DataFrame:
 
 def upsert_metrics(history: DataFrame, fresh: DataFrame) -> DataFrame:
     """The history with the ``fresh`` rows added; they replace any that have the same date."""
-    both = history.withColumn("fresh", F.lit(False)).unionByName(fresh.withColumn("fresh", F.lit(True)))
-    return first_per_key(both, ["metric_date"], [F.desc("fresh")]).drop("fresh")
+    old, new = history.withColumn("fresh", F.lit(False)), fresh.withColumn("fresh", F.lit(True))
+    return first_per_key(old.unionByName(new), ["metric_date"], [F.desc("fresh")]).drop("fresh")

@@ -4,7 +4,8 @@ A window sorts each of its partitions in a single task. These operators instead
 into slices of similar size, work inside each slice, and pass one summary row between slices.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,20 +14,15 @@ from mansard.scratch import stage
 
 # monotonically_increasing_id keeps the partition above, and the row's position in, 33 low bits.
 _SLICE_SHIFT = 33
+_ALL_BEFORE = (Window.unboundedPreceding, -1)
 
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Add each row's position in the whole table under ``order``, counting from 1."""
     sliced = _sliced(df, order)
-    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        sliced.groupBy("_slice")
-        .count()
-        .select("_slice", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_offset"))
-    )
-    numbered = sliced.join(_per_slice(offsets), "_slice")
-    position = F.col("_offset") + F.col("_row") % 2**_SLICE_SHIFT + 1
-    return numbered.withColumn(name, position).drop("_slice", "_row", "_offset")
+    numbered = _with_carry(sliced, summary=F.count("*"), combine=F.sum)
+    position = F.coalesce("_carry", F.lit(0)) + F.col("_row") % 2**_SLICE_SHIFT + 1
+    return numbered.withColumn(name, position).drop("_slice", "_row", "_carry")
 
 
 def with_previous(
@@ -37,25 +33,18 @@ def with_previous(
     For a value that is never null, such as a struct, this is ``lag``. A hot key spans many slices,
     and only the key that a slice ends on can continue into later ones.
     """
-    sliced = _sliced(df.withColumn("_value", value), [*map(F.col, key), *order])
+    sliced = _sliced(df, [*map(F.col, key), *order]).withColumn("_value", value)
+    last_set = partial(F.last, ignorenulls=True)
     own_key = F.struct(*key)
-    last_seen = F.max_by(
+    last_in_slice = F.max_by(
         F.struct(own_key.alias("key"), "_value"), F.when(F.col("_value").isNotNull(), F.col("_row"))
     )
-    earlier_slices = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    handed_on = (
-        sliced.groupBy("_slice")
-        .agg(last_seen.alias("_last"))
-        .select("_slice", F.last("_last", ignorenulls=True).over(earlier_slices).alias("_carry"))
-    )
-    earlier_rows = (
-        Window.partitionBy("_slice", *key).orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    in_own_slice = Window.partitionBy("_slice", *key).orderBy("_row").rowsBetween(*_ALL_BEFORE)
     previous = F.coalesce(
-        F.last("_value", ignorenulls=True).over(earlier_rows),
+        last_set("_value").over(in_own_slice),
         F.when(F.col("_carry.key") == own_key, F.col("_carry._value")),
     )
-    joined = sliced.join(_per_slice(handed_on), "_slice")
+    joined = _with_carry(sliced, summary=last_in_slice, combine=last_set)
     return joined.withColumn(name, previous).drop("_slice", "_row", "_value", "_carry")
 
 
@@ -68,6 +57,12 @@ def _sliced(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     return stage(numbered).withColumn("_slice", F.shiftright("_row", _SLICE_SHIFT))
 
 
-def _per_slice(summary: DataFrame) -> DataFrame:
-    """A summary has one row per shuffle partition, which bounds it whatever the table's size."""
-    return F.broadcast(summary)
+def _with_carry(sliced: DataFrame, summary: Column, combine: Callable[[str], Column]) -> DataFrame:
+    """Add ``_carry``: the aggregate ``combine`` over the ``summary`` of every earlier slice.
+
+    There is one summary per shuffle partition whatever the table's size, so they can safely go
+    through a single window and be broadcast.
+    """
+    summaries = sliced.groupBy("_slice").agg(summary.alias("_summary"))
+    carry = combine("_summary").over(Window.orderBy("_slice").rowsBetween(*_ALL_BEFORE))
+    return sliced.join(F.broadcast(summaries.select("_slice", carry.alias("_carry"))), "_slice")

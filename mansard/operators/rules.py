@@ -26,6 +26,7 @@ class Rule:
     is_suspect: Callable[[Column], Column]
 
 
+# The built-in rules: the wording in the issue report, the name keywords, and the condition.
 NEGATIVE = Rule(
     "negative values",
     containing("price", "area", "room", "floor", "count", "year"),
@@ -42,7 +43,7 @@ DEFAULT_RULES = (NEGATIVE, FRACTIONAL, YEAR, PRICE, AREA)
 
 
 def count_suspects(df: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
-    """One ``(field, rule, violations)`` row for each rule and each of its columns, from one scan."""
+    """One ``(field, rule, violations)`` row per rule and column it applies to, from one scan."""
     counts = [
         F.struct(
             F.lit(name).alias("field"),
@@ -63,7 +64,7 @@ def rule_cardinality(
     zipcode: str = "zipcode",
     threshold: int = MAX_POSTCODES_PER_CITY,
 ) -> DataFrame:
-    """The number of cities with more than ``threshold`` postcodes, which hints at a catch-all name."""
+    """The number of cities with more than ``threshold`` postcodes: likely catch-all names."""
     postcodes = group_cardinality(df, city, zipcode).toDF("city", "postcodes")
     return postcodes.agg(
         F.lit(f"{city}/{zipcode}").alias("field"),

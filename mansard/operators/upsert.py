@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from mansard.model import FOREIGN_KEYS, KEY, STABLE_ATTRIBUTES
 from mansard.operators.keys import assign_keys
+from mansard.operators.skew import salted_join
+from mansard.scratch import stage
 from mansard.warehouse import Warehouse
 
 DESCRIPTION_LANGUAGE = "fr"
@@ -51,16 +53,16 @@ def upsert_descriptions(
 
 def cascade_delete(warehouse: Warehouse, keys: DataFrame) -> Warehouse:
     """The warehouse without the adverts in ``keys.external_listing_id`` and all that they own."""
-    doomed = warehouse.listings.join(keys.select(KEY).distinct(), KEY, "left_semi")
-
-    def without(table: DataFrame, id_column: str) -> DataFrame:
-        ids = doomed.select(F.col("id").alias(id_column))
-        return table.join(ids, id_column, "left_anti").select(table.columns)
-
+    named = warehouse.listings.join(keys.select(KEY).distinct(), KEY, "left_semi")
+    doomed = stage(named.select(F.col("id").alias("listing_id")))
+    versions = warehouse.listing_versions
+    kept_versions = salted_join(
+        versions, doomed, ["listing_id"], "left_anti", spread_by=["listing_version_id"]
+    )
     return replace(
         warehouse,
-        listings=without(warehouse.listings, "id"),
-        listing_versions=without(warehouse.listing_versions, "listing_id"),
-        listing_descriptions=without(warehouse.listing_descriptions, "listing_id"),
+        listings=warehouse.listings.join(doomed.toDF("id"), "id", "left_anti"),
+        listing_versions=kept_versions.select(versions.columns),
+        listing_descriptions=warehouse.listing_descriptions.join(doomed, "listing_id", "left_anti"),
         stored_snapshot=None,
     )

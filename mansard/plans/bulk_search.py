@@ -93,9 +93,8 @@ class BulkSearch:
         finest = self._adverts.groupBy(*DIMENSIONS, *FLAG_FILTERS, "box").agg(
             F.count("*").alias("adverts"), *grid.extremes_of_adverts()
         )
-        cells = _in_each_scope(finest).groupBy("label", "box").agg(
-            F.sum("adverts").alias("adverts"), *grid.extremes_of_cells()
-        )
+        merged = [F.sum("adverts").alias("adverts"), *grid.extremes_of_cells()]
+        cells = _in_each_scope(finest).groupBy("label", "box").agg(*merged)
         scopes = self._searches.select("terms.*").select(F.struct(*PLACE).alias("scope")).distinct()
         named = cells.join(scopes, F.col("label.scope") == F.col("scope"), "left_semi")
         numbered = assign_keys(named, "cell", ["label"], order=["box"])

@@ -54,7 +54,8 @@ def publish_load(
             ],
         )
     _publish_if_sound(store, base, draft)
-    return LoadReceipt(draft, diagnostics, read_table(store.spark, draft.path, REJECTS_TABLE))
+    rejects = read_table(store.spark, draft.path, REJECTS_TABLE)
+    return LoadReceipt(draft, {**diagnostics, "rejected_rows": rejects.count()}, rejects)
 
 
 def publish_change(store: Store, change: Callable[[Warehouse], Warehouse]) -> Edition:

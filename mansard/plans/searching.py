@@ -1,6 +1,5 @@
 """The search and lookup jobs, which answer from the warehouse's current snapshot."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,7 +17,6 @@ from mansard.operators.search import (
     with_descriptions,
 )
 from mansard.operators.skew import salted_join
-from mansard.session import literal_table
 from mansard.warehouse import Warehouse
 
 
@@ -55,22 +53,23 @@ def search(warehouse: Warehouse, request: SearchRequest) -> SearchResult:
     return SearchResult(request, as_served(page), count_matches(matches))
 
 
-def lookup(warehouse: Warehouse, keys: DataFrame | Iterable[str] | str) -> DataFrame:
-    """The current adverts with the given business keys, each once and with its description.
+def lookup(warehouse: Warehouse, *keys: str) -> DataFrame:
+    """The current adverts with these business keys, with their descriptions; none for unknown keys.
 
-    ``keys`` may be a table with the column ``external_listing_id``. Unknown keys give no row.
+    The adverts' ids are fetched first, so that both tables are scanned with a filter on constants
+    and Parquet can skip nearly everything. For a table of keys, use ``answer_lookups``.
     """
-    if not isinstance(keys, DataFrame):
-        rows = [(key,) for key in ([keys] if isinstance(keys, str) else keys)]
-        keys = literal_table(warehouse.spark, rows, f"{KEY} string")
-    found = search_view(warehouse).join(keys.select(KEY).distinct(), KEY, "left_semi")
+    is_wanted = F.col(KEY).isin(*keys)
+    ids = [advert.id for advert in warehouse.snapshot().where(is_wanted).select("id").collect()]
+    found = search_view(warehouse).where(is_wanted & F.col("id").isin(ids))
     return as_served(with_descriptions(found, warehouse))
 
 
 def answer_lookups(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """One row per lookup request: whether its key was ``found``, and the advert if so."""
     asked = requests.select("request_id", KEY).distinct()
-    adverts = lookup(warehouse, requests)
+    found = search_view(warehouse).join(requests.select(KEY).distinct(), KEY, "left_semi")
+    adverts = as_served(with_descriptions(found, warehouse))
     details = [name for name in adverts.columns if name != KEY]
     answered = salted_join(asked, adverts, [KEY], "left", spread_by=["request_id"])
     return answered.select("request_id", KEY, F.col("id").isNotNull().alias("found"), *details)

@@ -1,9 +1,8 @@
-"""The cleaning job on the raw feed, step by step and whole, and under a policy for another table."""
+"""The cleaning job on the raw feed, step by step and whole, and on another table."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mansard.functions.columns import named
-from mansard.model import LINE
 from mansard.operators import impute
 from mansard.plans import cleaning
 from mansard.plans.cleaning import CleaningPolicy, steps

@@ -1,6 +1,6 @@
 """DuckDB statements of the queries in ``cleaning``.
 
-SQL cannot let the data choose its columns, so these take ``has_garden`` to be the one sparse column.
+SQL cannot let the data choose its columns, so these take ``has_garden`` as the one sparse column.
 """
 
 from mansard.model import CODES, FLAGS, PLACE
@@ -69,7 +69,8 @@ NULL_NEGATIVES = f"SELECT line_no, {_NON_NEGATIVE} FROM ({CAST_NUMERICS})"
 NULL_OUT_OF_RANGE = f"SELECT line_no, {_PLAUSIBLE_YEAR} FROM ({CAST_NUMERICS})"
 DROP_SPARSE_COLUMNS = f"SELECT * EXCLUDE has_garden FROM {FEED}"
 IMPUTE_INT_MEDIAN = f"""
-    WITH unfilled AS ({NORMALIZE_INTEGERS}) SELECT line_no, {_filled(_INTEGER_FILLS)} FROM unfilled"""
+    WITH unfilled AS ({NORMALIZE_INTEGERS})
+    SELECT line_no, {_filled(_INTEGER_FILLS)} FROM unfilled"""
 IMPUTE_MEDIAN = f"""
     WITH unfilled AS ({CAST_NUMERICS}) SELECT line_no, {_filled(_DOUBLE_FILLS)} FROM unfilled"""
 IMPUTE_FLAG_MODE = f"""

@@ -20,7 +20,7 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def raw_feed(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    """The raw feed with missing-value markers as nulls: all of it, or ``line_no`` and ``columns``."""
+    """The raw feed with markers read as null: all columns, or ``line_no`` and ``columns``."""
     feed = table(spark, folder, "raw_listings")
     return null_missing_markers(feed.select(LINE, *columns) if columns else feed)
 

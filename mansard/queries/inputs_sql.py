@@ -8,33 +8,36 @@ def _utc(name: str) -> str:
     return f"make_timestamp(epoch_us({name}))"
 
 
-def snapshot_of(versions: str) -> str:
+def snapshot_of(versions: str, listings: str = "listings", subtypes: str = "item_subtypes") -> str:
     """Each advert with the one of ``versions`` that started last."""
     return f"""
         SELECT DISTINCT ON (id) id, external_listing_id, transaction_type_id, item_type_id,
             item_subtype_id, location_id, {ATTRIBUTES}, {MEASURED}, valid_from
-        FROM listings JOIN {versions} ON listing_id = id JOIN item_subtypes USING (item_subtype_id)
+        FROM {listings} JOIN {versions} ON listing_id = id JOIN {subtypes} USING (item_subtype_id)
         ORDER BY valid_from DESC, listing_version_id DESC"""
 
 
+def search_view_of(snapshot: str, prefix: str = "") -> str:
+    """A snapshot with the labels from the lookup tables whose names start with ``prefix``."""
+    return f"""
+        SELECT id, external_listing_id, t.code AS transaction_type, i.code AS item_type,
+            s.code AS item_subtype, c.name AS city, z.code AS zipcode, {ATTRIBUTES}, {MEASURED},
+            valid_from
+        FROM {snapshot}
+        JOIN {prefix}transaction_types t USING (transaction_type_id)
+        JOIN {prefix}item_types i USING (item_type_id)
+        JOIN {prefix}item_subtypes s USING (item_subtype_id)
+        JOIN {prefix}locations USING (location_id)
+        JOIN {prefix}cities c USING (city_id)
+        JOIN {prefix}zipcodes z USING (zipcode_id)"""
+
+
 ATTRIBUTES = ", ".join(STABLE_ATTRIBUTES)
 MEASURED = ", ".join(MEASURES)
+IS_COMPLETE = "(transaction_type || item_type || item_subtype || city || zipcode IS NOT NULL)"
 
+LISTINGS = f"(SELECT * REPLACE ({each(_utc, ['created_at'])}) FROM listings)"
 VERSIONS = f"""(
     SELECT * REPLACE ({each(_utc, ["valid_from", "valid_to", "source_change_ts"])})
     FROM listing_versions)"""
 SNAPSHOT = snapshot_of(f"(FROM {VERSIONS} WHERE valid_to IS NULL)")
-
-# The master with labels in place of foreign keys; null where a key leads nowhere.
-LABELLED_MASTER = f"""
-    SELECT id, external_listing_id, t.code AS transaction_type, i.code AS item_type,
-        s.code AS item_subtype, c.name AS city, z.code AS zipcode, {ATTRIBUTES},
-        {_utc("created_at")} AS created_at
-    FROM listings
-    LEFT JOIN transaction_types t USING (transaction_type_id)
-    LEFT JOIN item_subtypes s USING (item_subtype_id)
-    LEFT JOIN item_types i USING (item_type_id)
-    LEFT JOIN locations USING (location_id)
-    LEFT JOIN cities c USING (city_id)
-    LEFT JOIN zipcodes z USING (zipcode_id)"""
-IS_COMPLETE = "(transaction_type || item_type || item_subtype || city || zipcode IS NOT NULL)"

@@ -1,7 +1,6 @@
 """Loading all waiting deliveries into the stored warehouse, seen table by table.
 
-Faulty rows are rejected and the rest is loaded. Surrogate ids mean nothing outside the warehouse,
-so results show the codes, names and business keys that they stand for.
+Faulty rows are rejected and the rest is loaded.
 """
 
 from functools import reduce
@@ -9,9 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mansard.model import BATCH, DIMENSIONS, KEY, LINE, PLACE, STABLE_ATTRIBUTES
+from mansard.model import BATCH, KEY, LINE
 from mansard.operators import conform, dedup, dimensions, keys, scd2, snapshot, upsert
-from mansard.operators.dimensions import labelled
 from mansard.operators.search import search_view, with_descriptions
 from mansard.plans import loading
 from mansard.plans.loading import Load
@@ -22,42 +20,36 @@ def extend_code_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The transaction and item types after the load."""
     job = _load(spark, folder)
 
-    def extended(name: str, stored: DataFrame) -> DataFrame:
-        codes = dimensions.extend_code_dimension(stored, job.sound_rows, name)
-        return codes.select(F.lit(name).alias("dimension"), "code", "description")
+    def extended(name: str) -> DataFrame:
+        stored, in_use = job.stored.tables[f"{name}s"], job.stored.ids_in_use(f"{name}s")
+        codes = dimensions.extend_code_dimension(stored, job.sound_rows, name, in_use)
+        return codes.select(F.lit(name), "*").toDF("dimension", "id", "code", "description")
 
-    transaction_types = extended("transaction_type", job.stored.transaction_types)
-    return transaction_types.union(extended("item_type", job.stored.item_types))
+    return extended("transaction_type").union(extended("item_type"))
 
 
 def extend_child_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The subtypes after the load, each under its type."""
-    after = _load(spark, folder).with_lookups
-    types = labelled(after.item_types, "item_type")
-    typed = after.item_subtypes.join(types, "item_type_id", "left")
-    return typed.select("item_type", F.col("code").alias("item_subtype"), "description")
+    return _load(spark, folder).with_lookups.item_subtypes
 
 
 def extend_cities(spark: SparkSession, folder: str) -> DataFrame:
     """The cities after the load."""
     job = _load(spark, folder)
-    return dimensions.extend_cities(job.stored.cities, job.sound_rows).drop("city_id")
+    in_use = job.stored.ids_in_use("cities")
+    return dimensions.extend_cities(job.stored.cities, job.sound_rows, in_use)
 
 
 def extend_postcodes(spark: SparkSession, folder: str) -> DataFrame:
     """The postcodes after the load."""
     job = _load(spark, folder)
-    return dimensions.extend_postcodes(job.stored.zipcodes, job.sound_rows).drop("zipcode_id")
+    in_use = job.stored.ids_in_use("zipcodes")
+    return dimensions.extend_postcodes(job.stored.zipcodes, job.sound_rows, in_use)
 
 
 def extend_locations(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of city and postcode after the load."""
-    after = _load(spark, folder).with_lookups
-    return (
-        after.locations.join(labelled(after.cities, "city"), "city_id", "left")
-        .join(labelled(after.zipcodes, "zipcode"), "zipcode_id", "left")
-        .select(*PLACE)
-    )
+    return _load(spark, folder).with_lookups.locations
 
 
 def assign_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,9 +63,7 @@ def assign_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_master(spark: SparkSession, folder: str) -> DataFrame:
     """The master table after the load."""
-    job = _load(spark, folder)
-    master = dimensions.with_labels(job.listings, job.with_lookups, "left")
-    return master.select(KEY, *DIMENSIONS, *STABLE_ATTRIBUTES, "created_at")
+    return _load(spark, folder).listings
 
 
 def longest_text_per_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,20 +74,17 @@ def longest_text_per_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_descriptions(spark: SparkSession, folder: str) -> DataFrame:
     """The descriptions after the load."""
-    job = _load(spark, folder)
-    return _by_business_key(job.descriptions, job)
+    return _load(spark, folder).descriptions
 
 
 def incoming_facts(spark: SparkSession, folder: str) -> DataFrame:
     """The typed measures that each batch brings for each known advert."""
-    job = _load(spark, folder)
-    return _by_business_key(job.incoming, job)
+    return _load(spark, folder).incoming
 
 
 def detect_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The incoming rows that are new, changed or late."""
-    job = _load(spark, folder)
-    return _by_business_key(job.delta, job)
+    return _load(spark, folder).delta
 
 
 def scd2_close(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,8 +96,7 @@ def scd2_close(spark: SparkSession, folder: str) -> DataFrame:
 def scd2_open(spark: SparkSession, folder: str) -> DataFrame:
     """The versions that the load adds."""
     job = _load(spark, folder)
-    opened = scd2.scd2_open(job.stored.listing_versions, job.delta)
-    return _by_business_key(opened.drop("listing_version_id"), job)
+    return scd2.scd2_open(job.stored.listing_versions, job.delta)
 
 
 def load_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,7 +112,7 @@ def load_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
 def load(spark: SparkSession, folder: str) -> DataFrame:
     """The current adverts after the load, with their codes, places and descriptions."""
     after = _load(spark, folder).warehouse
-    return with_descriptions(search_view(after), after).drop("id")
+    return with_descriptions(search_view(after), after)
 
 
 def current_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,8 +152,3 @@ def _load(spark: SparkSession, folder: str) -> Load:
 def _trimmed(spark: SparkSession, folder: str, *texts: str) -> DataFrame:
     rows = deliveries(spark, folder, "listing_id", *texts).drop(LINE)
     return conform.blank_to_null(rows, ["listing_id", *texts]).withColumnRenamed("listing_id", KEY)
-
-
-def _by_business_key(rows: DataFrame, job: Load) -> DataFrame:
-    names = job.listings.select(F.col("id").alias("listing_id"), KEY)
-    return rows.join(names, "listing_id", "left").select(KEY, *rows.drop("listing_id").columns)

@@ -1,6 +1,8 @@
 """DuckDB statements of the queries in ``loading``. They walk through the batches one at a time."""
 
 from mansard.model import AMOUNTS, CODES, COUNTS, FLAGS
+from mansard.operators.dimensions import LOOKUP_LANES
+from mansard.operators.keys import DEFAULT_LANES
 from mansard.queries.cells_sql import (
     LOAD_CLOCK,
     any_too_large,
@@ -17,15 +19,78 @@ from mansard.queries.cells_sql import (
 from mansard.queries.inputs_sql import (
     ATTRIBUTES,
     IS_COMPLETE,
-    LABELLED_MASTER,
+    LISTINGS,
     MEASURED,
     SNAPSHOT,
     VERSIONS,
+    search_view_of,
+    snapshot_of,
 )
 from mansard.queries.searching_sql import SEARCH_VIEW
 
-_LABELS = "transaction_type, item_type, item_subtype, city, zipcode"
+
+def _new_id(key: str, taken: list[str], lanes: int = DEFAULT_LANES, order: str = "1") -> str:
+    """An id above the values of the ``table.column`` names in ``taken``."""
+    highest = ", ".join(f"(SELECT max({name}) FROM {name.split('.')[0]})" for name in taken)
+    lane = f"('0x' || md5(concat_ws('|', {key}))[:8])::BIGINT % {lanes}"
+    turn = f"row_number() OVER (PARTITION BY {lane} ORDER BY {key}, {order})"
+    return f"greatest(0, {highest}) + 1 + {lane} + {lanes} * ({turn} - 1)"
+
+
+def _extended(table: str, id_column: str, child: str, key: str, seen: str) -> str:
+    """A table ``next_<table>`` that also holds the natural keys of the query ``seen``."""
+    new_id = _new_id(key, [f"{table}.{id_column}", f"{child}.{id_column}"], LOOKUP_LANES)
+    return f"""next_{table} AS (
+        FROM {table} UNION ALL BY NAME
+        SELECT {new_id} AS {id_column}, *
+        FROM (SELECT DISTINCT * FROM ({seen}) WHERE COLUMNS(*) IS NOT NULL)
+        ANTI JOIN {table} USING ({key}))"""
+
+
+_LOOKUPS = ", ".join(
+    [
+        *(
+            _extended(f"{name}s", f"{name}_id", child, "code", f"SELECT {name} AS code FROM sound")
+            for name, child in (
+                ("transaction_type", "listings"),
+                ("item_type", "item_subtypes"),
+                ("zipcode", "locations"),
+            )
+        ),
+        _extended(
+            "cities",
+            "city_id",
+            "locations",
+            "name",
+            "SELECT city AS name, 'FR' AS country_code FROM sound",
+        ),
+        _extended(
+            "item_subtypes",
+            "item_subtype_id",
+            "listings",
+            "item_type_id, code",
+            """SELECT item_type_id, item_subtype AS code
+            FROM sound JOIN next_item_types t ON t.code = item_type""",
+        ),
+        _extended(
+            "locations",
+            "location_id",
+            "listings",
+            "city_id, zipcode_id",
+            """SELECT city_id, zipcode_id
+            FROM sound JOIN next_cities ON name = city JOIN next_zipcodes ON code = zipcode""",
+        ),
+    ]
+)
+_ADVERT_ID = _new_id(
+    "external_listing_id",
+    ["listings.id", "listing_versions.listing_id", "listing_descriptions.listing_id"],
+)
+_VERSION_ID = _new_id("listing_id", ["listing_versions.listing_version_id"], order="batch_no")
 _DATE_USED = "coalesce(nullif(change_date, ''), nullif(start_date, ''))"
+_NEXT_SNAPSHOT = snapshot_of(
+    "(FROM next_versions WHERE valid_to IS NULL)", "next_listings", "next_item_subtypes"
+)
 
 _LOAD = f"""
     WITH RECURSIVE typed AS (
@@ -50,102 +115,88 @@ _LOAD = f"""
             PARTITION BY batch_no, external_listing_id
             ORDER BY complete DESC, valid_from DESC, line_no DESC) AS repeated
         FROM judged WHERE fault IS NULL),
-    stored AS ({LABELLED_MASTER}),
-    master AS (
-        SELECT * EXCLUDE id FROM stored
-        ANTI JOIN (FROM sound WHERE complete) USING (external_listing_id)
+    {_LOOKUPS},
+    kinds AS (
+        SELECT item_subtype_id, t.code AS item_type, s.code AS item_subtype
+        FROM next_item_subtypes s JOIN next_item_types t USING (item_type_id)),
+    places AS (
+        SELECT location_id, name AS city, code AS zipcode
+        FROM next_locations JOIN next_cities USING (city_id) JOIN next_zipcodes USING (zipcode_id)),
+    updates AS (
+        SELECT DISTINCT ON (external_listing_id)
+            external_listing_id, transaction_type_id, item_subtype_id, location_id, {ATTRIBUTES}
+        FROM sound NATURAL JOIN kinds NATURAL JOIN places
+        JOIN next_transaction_types ON code = transaction_type
+        WHERE NOT repeated ORDER BY batch_no DESC),
+    next_listings AS (
+        FROM {LISTINGS} ANTI JOIN updates USING (external_listing_id)
+        UNION ALL
+        SELECT id, updates.*, created_at FROM updates JOIN {LISTINGS} USING (external_listing_id)
         UNION ALL
-        SELECT n.*, coalesce(created_at, {LOAD_CLOCK})
-        FROM (
-            SELECT DISTINCT ON (external_listing_id) external_listing_id, {_LABELS}, {ATTRIBUTES}
-            FROM sound WHERE complete AND NOT repeated ORDER BY batch_no DESC) n
-        LEFT JOIN stored USING (external_listing_id)),
+        SELECT {_ADVERT_ID}, *, {LOAD_CLOCK}
+        FROM updates ANTI JOIN listings USING (external_listing_id)),
     known AS (
-        FROM sound r
-        WHERE external_listing_id IN (SELECT external_listing_id FROM listings) OR EXISTS (
+        SELECT id AS listing_id, r.* FROM sound r JOIN next_listings USING (external_listing_id)
+        WHERE id IN (SELECT id FROM listings) OR EXISTS (
             FROM sound s WHERE s.complete AND s.batch_no <= r.batch_no
                 AND s.external_listing_id = r.external_listing_id)),
-    descriptions AS (
-        WITH fresh AS (
-            SELECT DISTINCT ON (external_listing_id) external_listing_id, 'fr' AS lang, body
-            FROM known WHERE body IS NOT NULL ORDER BY batch_no DESC, length(body) DESC, body)
-        FROM fresh UNION ALL
-        SELECT external_listing_id, lang, body
-        FROM listing_descriptions LEFT JOIN listings ON id = listing_id
-        ANTI JOIN fresh USING (external_listing_id)),
+    fresh_texts AS (
+        SELECT DISTINCT ON (listing_id) listing_id, 'fr' AS lang, body
+        FROM known WHERE body IS NOT NULL ORDER BY batch_no DESC, length(body) DESC, body),
+    next_descriptions AS (
+        FROM fresh_texts UNION ALL
+        FROM listing_descriptions ANTI JOIN fresh_texts USING (listing_id)),
     incoming AS (
-        SELECT external_listing_id, batch_no, valid_from, {MEASURED}, source_change_ts,
-            row_number() OVER (PARTITION BY external_listing_id ORDER BY batch_no) AS turn
+        SELECT listing_id, batch_no, valid_from, {MEASURED}, source_change_ts,
+            row_number() OVER (PARTITION BY listing_id ORDER BY batch_no) AS turn
         FROM known WHERE NOT repeated),
     open_before AS (
-        SELECT DISTINCT ON (id) external_listing_id, valid_from, {MEASURED}
-        FROM {VERSIONS} JOIN listings ON id = listing_id WHERE valid_to IS NULL
+        SELECT DISTINCT ON (listing_id) * FROM {VERSIONS} WHERE valid_to IS NULL
         ORDER BY valid_from DESC, listing_version_id DESC),
-    walk(external_listing_id, turn, outcome, since, state) AS (
-        SELECT external_listing_id, 0::BIGINT, '', valid_from, [{MEASURED}]::VARCHAR
-        FROM (SELECT DISTINCT external_listing_id FROM incoming)
-        LEFT JOIN open_before USING (external_listing_id)
+    walk(listing_id, turn, outcome, since, state) AS (
+        SELECT listing_id, 0::BIGINT, '', valid_from, [{MEASURED}]::VARCHAR
+        FROM (SELECT DISTINCT listing_id FROM incoming) LEFT JOIN open_before USING (listing_id)
         UNION ALL
-        SELECT external_listing_id, i.turn,
+        SELECT listing_id, i.turn,
             CASE WHEN since IS NULL THEN 'new'
                 WHEN state = [{MEASURED}]::VARCHAR THEN 'unchanged'
                 WHEN valid_from < since THEN 'late' ELSE 'changed' END AS verdict,
             if(verdict IN ('new', 'changed'), valid_from, since),
             if(verdict IN ('new', 'changed'), [{MEASURED}]::VARCHAR, state)
-        FROM walk w JOIN incoming i USING (external_listing_id) WHERE i.turn = w.turn + 1),
+        FROM walk w JOIN incoming i USING (listing_id) WHERE i.turn = w.turn + 1),
     delta AS (
         SELECT incoming.* EXCLUDE turn, outcome
-        FROM incoming JOIN walk USING (external_listing_id, turn) WHERE outcome <> 'unchanged'),
+        FROM incoming JOIN walk USING (listing_id, turn) WHERE outcome <> 'unchanged'),
     closed AS (
         SELECT v.* REPLACE (coalesce(v.valid_to, (
-            SELECT arg_min(d.valid_from, batch_no)
-            FROM delta d JOIN listings USING (external_listing_id)
-            WHERE id = v.listing_id AND outcome = 'changed')) AS valid_to)
+            SELECT arg_min(d.valid_from, batch_no) FROM delta d
+            WHERE d.listing_id = v.listing_id AND outcome = 'changed')) AS valid_to)
         FROM {VERSIONS} v),
     opened AS (
-        SELECT external_listing_id, valid_from,
-            lead(valid_from) OVER (PARTITION BY external_listing_id ORDER BY batch_no) AS valid_to,
+        SELECT {_VERSION_ID} AS listing_version_id, listing_id, valid_from,
+            lead(valid_from) OVER (PARTITION BY listing_id ORDER BY batch_no) AS valid_to,
             {MEASURED}, source_change_ts
         FROM delta WHERE outcome <> 'late'),
-    open_after AS (
-        FROM open_before ANTI JOIN opened USING (external_listing_id) UNION ALL
-        SELECT external_listing_id, valid_from, {MEASURED} FROM opened WHERE valid_to IS NULL)"""
-
-EXTEND_CODE_DIMENSION = f"""{_LOAD},
-    codes AS (
-        SELECT 'transaction_type' AS dimension, code, description FROM transaction_types
-        UNION ALL SELECT 'item_type', code, description FROM item_types)
-    FROM codes UNION ALL
-    SELECT DISTINCT dimension, code, NULL
-    FROM (FROM sound UNPIVOT (code FOR dimension IN (transaction_type, item_type)))
-    ANTI JOIN codes USING (dimension, code)"""
-EXTEND_CHILD_DIMENSION = f"""{_LOAD},
-    kinds AS (
-        SELECT t.code AS item_type, s.code AS item_subtype, s.description
-        FROM item_subtypes s LEFT JOIN item_types t USING (item_type_id))
-    FROM kinds UNION ALL
-    SELECT DISTINCT item_type, item_subtype, NULL
-    FROM sound ANTI JOIN kinds USING (item_type, item_subtype)
-    WHERE item_type || item_subtype IS NOT NULL"""
-EXTEND_CITIES = f"""{_LOAD}
-    SELECT name, region, country_code FROM cities UNION ALL
-    SELECT DISTINCT city, NULL, 'FR' FROM sound WHERE city NOT IN (SELECT name FROM cities)"""
-EXTEND_POSTCODES = f"""{_LOAD}
-    SELECT code FROM zipcodes UNION SELECT zipcode FROM sound WHERE zipcode IS NOT NULL"""
-EXTEND_LOCATIONS = f"""{_LOAD},
-    places AS (
-        SELECT name AS city, code AS zipcode
-        FROM locations LEFT JOIN cities USING (city_id) LEFT JOIN zipcodes USING (zipcode_id))
-    FROM places UNION ALL
-    SELECT DISTINCT city, zipcode FROM sound ANTI JOIN places USING (city, zipcode)
-    WHERE city || zipcode IS NOT NULL"""
+    next_versions AS (FROM closed UNION ALL FROM opened),
+    next_snapshot AS ({_NEXT_SNAPSHOT})"""
 
-UPSERT_MASTER = f"{_LOAD} FROM master"
+EXTEND_CODE_DIMENSION = f"""{_LOAD}
+    SELECT 'transaction_type' AS dimension, * FROM next_transaction_types t(id)
+    UNION ALL SELECT 'item_type', * FROM next_item_types"""
+EXTEND_CHILD_DIMENSION = f"{_LOAD} FROM next_item_subtypes"
+EXTEND_CITIES = f"{_LOAD} FROM next_cities"
+EXTEND_POSTCODES = f"{_LOAD} FROM next_zipcodes"
+EXTEND_LOCATIONS = f"{_LOAD} FROM next_locations"
+ASSIGN_KEYS = f"""{_LOAD}
+    SELECT *, {_ADVERT_ID} AS id
+    FROM (SELECT external_listing_id FROM typed EXCEPT SELECT external_listing_id FROM listings)
+    WHERE external_listing_id IS NOT NULL"""
+UPSERT_MASTER = f"{_LOAD} FROM next_listings"
 LONGEST_TEXT_PER_KEY = f"""{_LOAD}
     SELECT DISTINCT ON (batch_no, external_listing_id)
         batch_no, external_listing_id, body AS description_fr
     FROM typed WHERE external_listing_id || body IS NOT NULL ORDER BY length(body) DESC, body"""
-UPSERT_DESCRIPTIONS = f"{_LOAD} FROM descriptions"
+UPSERT_DESCRIPTIONS = f"{_LOAD} FROM next_descriptions"
 INCOMING_FACTS = f"{_LOAD} SELECT * EXCLUDE turn FROM incoming"
 DETECT_CHANGES = f"{_LOAD} FROM delta"
 SCD2_CLOSE = f"{_LOAD} FROM closed"
@@ -157,29 +208,25 @@ LOAD_REJECTS = f"""{_LOAD}
     SELECT batch_no, line_no, external_listing_id, if(repeated, 'repeated_key', 'missing_dimension')
     FROM sound WHERE repeated OR NOT complete"""
 LOAD_DIAGNOSTICS = f"""{_LOAD},
-    terraces AS (
-        SELECT 'incoming' AS name, terrace_area FROM incoming
-        UNION ALL SELECT 'version', terrace_area FROM closed
-        UNION ALL SELECT 'version', terrace_area FROM opened
-        UNION ALL SELECT 'current', terrace_area
-        FROM open_after JOIN master USING (external_listing_id) WHERE item_subtype IS NOT NULL)
+    terraces(name, total, filled) AS (
+        SELECT 'incoming', count(*), count(terrace_area) FROM incoming
+        UNION ALL SELECT 'version', count(*), count(terrace_area) FROM next_versions
+        UNION ALL SELECT 'current', count(*), count(terrace_area) FROM next_snapshot)
     SELECT 'staged_rows' AS metric, count(*) AS value FROM staged_listings
     UNION ALL SELECT 'delta_rows', count(*) FROM delta
-    UNION ALL SELECT 'description_rows', count(*) FROM descriptions
+    UNION ALL SELECT 'description_rows', count(*) FROM next_descriptions
     UNION ALL SELECT
         name || unnest(['_rows', '_rows_with_terrace_area', '_rows_without_terrace_area']),
-        unnest([count(*), count(terrace_area), count(*) - count(terrace_area)])
-    FROM terraces GROUP BY name"""
+        unnest([total, filled, total - filled])
+    FROM terraces"""
 LOAD = f"""{_LOAD}
-    SELECT external_listing_id, {_LABELS}, {ATTRIBUTES}, {MEASURED}, valid_from,
-        body AS description_fr
-    FROM master JOIN open_after USING (external_listing_id)
-    LEFT JOIN descriptions USING (external_listing_id) WHERE {IS_COMPLETE}"""
+    SELECT a.*, body AS description_fr
+    FROM ({search_view_of("next_snapshot", "next_")}) a
+    LEFT JOIN next_descriptions ON listing_id = id"""
 
 CURRENT_SNAPSHOT = SNAPSHOT
-MASTER_WITH_TYPE = """
-    SELECT listings.* REPLACE (make_timestamp(epoch_us(created_at)) AS created_at), item_type_id
-    FROM listings JOIN item_subtypes USING (item_subtype_id)"""
+MASTER_WITH_TYPE = f"""
+    SELECT m.*, item_type_id FROM {LISTINGS} m JOIN item_subtypes USING (item_subtype_id)"""
 CASCADE_DELETE = f"""
     SELECT listing_id, count(*) FILTER (source = 1) AS listings,
         count(*) FILTER (source = 2) AS versions, count(*) FILTER (source = 3) AS descriptions

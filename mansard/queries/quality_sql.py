@@ -104,7 +104,7 @@ CHECK_COLUMN_POPULATED = _needs_any(
 )
 CHECK_TEXT_PRESENT = _needs_any(
     "descriptions_present",
-    f"({SNAPSHOT}) WHERE id IN (SELECT listing_id FROM listing_descriptions WHERE length(body) > 0)",
+    f"({SNAPSHOT}) WHERE id IN (SELECT listing_id FROM listing_descriptions WHERE body <> '')",
     "No current advert has a description.",
 )
 CHECK_VOLUME_DRIFT = f"""

@@ -3,16 +3,14 @@
 from mansard.model import AMOUNTS, CODES, COUNTS, MEASURE_TYPES
 from mansard.queries.cells_sql import LOAD_CLOCK, each, trimmed
 from mansard.queries.cleaning_sql import CLEAN
-from mansard.queries.inputs_sql import ATTRIBUTES, IS_COMPLETE, LABELLED_MASTER, MEASURED, SNAPSHOT
+from mansard.queries.inputs_sql import ATTRIBUTES, IS_COMPLETE, MEASURED, SNAPSHOT, search_view_of
 
 
 def _to_the_cent(name: str) -> str:
     return f"{name}::VARCHAR::{MEASURE_TYPES[name]}::DOUBLE"
 
 
-SEARCH_VIEW = f"""
-    SELECT m.* EXCLUDE created_at, {MEASURED}, valid_from
-    FROM ({LABELLED_MASTER}) m JOIN ({SNAPSHOT}) USING (id) WHERE {IS_COMPLETE}"""
+SEARCH_VIEW = search_view_of(f"({SNAPSHOT})")
 
 _SERVED = f"(SELECT * REPLACE ({each('{}::DOUBLE'.format, AMOUNTS)}) FROM ({SEARCH_VIEW}))"
 _HOUSES = "transaction_type = 'SELL' AND item_type = 'HOUSE' AND price BETWEEN 200000 AND 500000"

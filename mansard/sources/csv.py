@@ -57,9 +57,10 @@ def read_raw_csv(
     Rows that end early are padded with nulls; one that runs past its last column fails the job.
     With ``infer``, columns that hold nothing but integers, numbers or booleans get that type.
     """
-    header = spark.read.options(**_READ_OPTIONS).csv(path).schema
+    reader = spark.read.options(**_READ_OPTIONS)
+    header = reader.csv(path).schema
     schema = StructType([*header, StructField("_ragged", StringType())])
-    rows = spark.read.options(**_READ_OPTIONS).csv(path, schema, columnNameOfCorruptRecord="_ragged")
+    rows = reader.csv(path, schema, columnNameOfCorruptRecord="_ragged")
     fits = F.col("_ragged").isNull() | column(header.names[-1]).isNull()
     check = F.assert_true(fits, F.concat(F.lit("more cells than headers: "), "_ragged"))
     feed = null_missing_markers(_numbered(rows.where(check.isNull()).drop("_ragged"), sequence))

@@ -7,7 +7,9 @@ marker that names the folder appears, so readers see either all of a load or non
     <root>/warehouse/00000002-5f1c.../listings.parquet, ...
     <root>/metrics/published/...
 
-Superseded and abandoned folders are left in place, for an administrator to expire.
+Superseded and abandoned folders are left in place, for an administrator to expire. Of two
+simultaneous writers the second fails, provided that the file system refuses a rename onto an
+existing file as HDFS does; elsewhere, run one writer at a time.
 """
 
 import json
@@ -53,7 +55,8 @@ class Editions:
 
     def latest(self) -> Edition:
         markers = Location(self._spark, f"{self._root}/published").children()
-        number = max((int(name.removesuffix(".json")) for name in markers), default=0)
+        stems = (name.removesuffix(".json") for name in markers)
+        number = max(map(int, filter(str.isdecimal, stems)), default=0)
         if number == 0:
             return Edition()
         marker = json.loads(self._marker(number).read_text())

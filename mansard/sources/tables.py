@@ -1,11 +1,10 @@
 """Folders of Parquet tables, each stored as ``<name>.parquet``."""
 
-from collections.abc import Callable
-from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mansard.model import SNAPSHOT_SCHEMA, TABLE_SCHEMAS
+from mansard.model import KEY, SNAPSHOT_SCHEMA, TABLE_SCHEMAS
 from mansard.session import concurrently, literal_table
 from mansard.sources.files import Location
 from mansard.warehouse import Warehouse
@@ -15,6 +14,15 @@ SNAPSHOT_TABLE = "current_listings"
 _SNAPSHOT_PARTITIONS = ("transaction_type_id", "item_type_id")
 _SNAPSHOT_ORDER = (*_SNAPSHOT_PARTITIONS, "location_id", "price", "id")
 
+# These let a lookup skip the row groups that do not hold its key.
+_BLOOM_FILTERS = {
+    table: {
+        f"parquet.bloom.filter.enabled#{key}": "true",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+    }
+    for table, key in ((SNAPSHOT_TABLE, KEY), ("listing_descriptions", "listing_id"))
+}
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
@@ -42,31 +50,25 @@ def warehouse_tables(spark: SparkSession, folder: str) -> Warehouse:
             return literal_table(spark, [], schema)
         return spark.read.schema(schema).parquet(table_path(folder, name))
 
-    return Warehouse(
-        **{name: scan(name, schema) for name, schema in TABLE_SCHEMAS.items()},
-        stored_snapshot=scan(SNAPSHOT_TABLE, SNAPSHOT_SCHEMA) if SNAPSHOT_TABLE in present else None,
-    )
+    tables = {name: scan(name, schema) for name, schema in TABLE_SCHEMAS.items()}
+    snapshot = scan(SNAPSHOT_TABLE, SNAPSHOT_SCHEMA) if SNAPSHOT_TABLE in present else None
+    return Warehouse(**tables, stored_snapshot=snapshot)
 
 
 def write_warehouse(warehouse: Warehouse, folder: str) -> Warehouse:
-    """Write the tables and a fresh snapshot to a new folder, and return scans of what was written."""
-    spark = warehouse.spark
-
-    def writer(name: str) -> Callable[[], None]:
-        return lambda: warehouse.tables[name].write.parquet(table_path(folder, name))
-
-    concurrently(spark, map(writer, TABLE_SCHEMAS))
-    written = warehouse_tables(spark, folder)
-    path = table_path(folder, SNAPSHOT_TABLE)
-    write_snapshot(written.snapshot(), path)
-    return replace(written, stored_snapshot=spark.read.schema(SNAPSHOT_SCHEMA).parquet(path))
+    """Write the tables and a fresh snapshot to a new folder, and return scans of them.
 
+    The snapshot is laid out so that a search reads little of it. Folders by transaction and item
+    type let whole partitions be skipped, and sorting by location and price does the same for row
+    groups. Sorting on the id last lets a crowded location spread over several tasks.
+    """
 
-def write_snapshot(snapshot: DataFrame, path: str) -> None:
-    """Lay the snapshot out so that a search reads little of it.
+    def write(name: str, table: DataFrame, *partitions: str) -> None:
+        writer = table.write.options(**_BLOOM_FILTERS.get(name, {}))
+        writer.parquet(table_path(folder, name), partitionBy=list(partitions))
 
-    Folders by transaction and item type let whole partitions be skipped, and sorting by location
-    and price does the same for row groups. Sorting on the id last lets a crowded location spread
-    over several tasks.
-    """
-    snapshot.orderBy(*_SNAPSHOT_ORDER).write.partitionBy(*_SNAPSHOT_PARTITIONS).parquet(path)
+    spark = warehouse.spark
+    concurrently(spark, [partial(write, name, table) for name, table in warehouse.tables.items()])
+    snapshot = warehouse_tables(spark, folder).snapshot()
+    write(SNAPSHOT_TABLE, snapshot.orderBy(*_SNAPSHOT_ORDER), *_SNAPSHOT_PARTITIONS)
+    return warehouse_tables(spark, folder)

@@ -54,14 +54,15 @@ class Warehouse:
         return {name: getattr(self, name) for name in TABLE_SCHEMAS}
 
     def snapshot(self, at: datetime | None = None) -> DataFrame:
-        """The adverts as they are now, from the stored snapshot if there is one, or as at ``at``."""
+        """The adverts at the time ``at``, or now: from the stored snapshot if there is one."""
         if at is None and self.stored_snapshot is not None:
             return self.stored_snapshot
         return current_snapshot(self.listings, self.listing_versions, self.item_subtypes, at)
 
     def ids_in_use(self, parent: str) -> list[DataFrame]:
         """Every column that refers to the table ``parent``."""
-        return [self.tables[key.table].select(key.column) for key in RELATIONS if key.parent == parent]
+        keys = [key for key in RELATIONS if key.parent == parent]
+        return [self.tables[key.table].select(key.column) for key in keys]
 
     def register_views(self) -> None:
         """Make the tables, ``current_listings`` and ``listings_with_type`` available to SQL."""

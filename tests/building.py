@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DecimalType, StructType
 
-from mansard.model import BATCH, DELIVERY_COLUMNS, LINE, TABLE_SCHEMAS
+from mansard.model import BATCH, DELIVERY_COLUMNS, KEY, LINE, TABLE_SCHEMAS
 from mansard.session import literal_table
 from mansard.warehouse import Warehouse
 
@@ -64,7 +64,7 @@ def tuples(df: DataFrame, *columns: str) -> list[tuple]:
 
 def listing(number: int, **changes) -> dict:
     keys = {"transaction_type_id": 1, "item_subtype_id": 1, "location_id": 1}
-    return {"id": number, "external_listing_id": f"A{number}", "created_at": day(1), **keys, **changes}
+    return {"id": number, KEY: f"A{number}", "created_at": day(1), **keys, **changes}
 
 
 def version(listing_id: int, start: float = 1, end: float | None = None, **measures) -> dict:
@@ -73,7 +73,7 @@ def version(listing_id: int, start: float = 1, end: float | None = None, **measu
 
 
 def warehouse_of(spark: SparkSession, listings=(), versions=(), texts=None, **lookups) -> Warehouse:
-    """A warehouse with the ``LOOKUPS``. Versions are numbered in order; ``texts`` is by advert id."""
+    """A warehouse with the ``LOOKUPS``, versions numbered in order and ``texts`` by advert id."""
     rows = {
         **LOOKUPS,
         **lookups,
@@ -82,10 +82,12 @@ def warehouse_of(spark: SparkSession, listings=(), versions=(), texts=None, **lo
             {"listing_version_id": number, **row} for number, row in enumerate(versions, start=1)
         ],
         "listing_descriptions": [
-            {"listing_id": number, "lang": "fr", "body": body} for number, body in (texts or {}).items()
+            {"listing_id": number, "lang": "fr", "body": body}
+            for number, body in (texts or {}).items()
         ],
     }
-    return Warehouse(**{name: records(spark, rows[name], ddl) for name, ddl in TABLE_SCHEMAS.items()})
+    tables = {name: records(spark, rows[name], schema) for name, schema in TABLE_SCHEMAS.items()}
+    return Warehouse(**tables)
 
 
 def delivered(key: str | None, changed: float | None = 1, batch: int = 1, **cells) -> dict:
@@ -104,5 +106,6 @@ def delivered(key: str | None, changed: float | None = 1, batch: int = 1, **cell
 
 
 def deliveries_of(spark: SparkSession, rows: list[dict]) -> DataFrame:
-    schema = ", ".join([f"{BATCH} int, {LINE} long", *(f"{name} string" for name in DELIVERY_COLUMNS)])
+    texts = ", ".join(f"{name} string" for name in DELIVERY_COLUMNS)
+    schema = f"{BATCH} int, {LINE} long, {texts}"
     return records(spark, [{LINE: line, **row} for line, row in enumerate(rows, start=1)], schema)

@@ -1,15 +1,21 @@
 """What each rule makes of single cells. The corrupted cells are made up for the test."""
 
+import random
+from contextlib import suppress
 from datetime import datetime
 from decimal import Decimal
 from functools import partial
-from math import inf, nan
+from math import inf, isfinite, nan
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from mansard.functions.text import MISSING_MARKERS
+from mansard.model import DELIVERY_COLUMNS
 from mansard.operators import conform, normalize
+from mansard.operators.intake import conform_deliveries
+from mansard.plans.cleaning import steps
 from mansard.session import literal_table
 from tests.building import NOW, day, one_column, tuples, values_of
 
@@ -40,11 +46,13 @@ CASES = {
         normalize.normalize_numbers,
         {"1,234.5": 1234.5, "12,5": 12.5, "1.234,56": 1.23456, "1e3": 1000, ".5": 0.5, "5.": 5}
         | {" -7 ": -7, "+1.5E-2": 0.015, "1e308": 1e308}
-        | unreadable("1 200", "1,234,567", "12d", "1_000", "inf", "NaN", "1e999", "0x1p3", "١٢", "."),
+        | unreadable("1 200", "1,234,567", "12d", "1_000", "0x1p3", "١٢", ".")
+        | unreadable("inf", "NaN", "1e999"),
     ),
     "integers": (
         normalize.normalize_integers,
-        {"2.5": 2, "3,5": 4, "-0.5": 0, "-1.5": -2, "2004.0": 2004} | unreadable("inf", "1e30", "1+"),
+        {"2.5": 2, "3,5": 4, "-0.5": 0, "-1.5": -2, "2004.0": 2004}
+        | unreadable("inf", "1e30", "1+"),
     ),
     "areas": (
         normalize.normalize_areas,
@@ -89,7 +97,8 @@ CASES = {
     ),
     "counts": (
         conform.conform_counts,
-        {"2.5": 3, "-0.4": 0, "1 env": 1, "32767": 32767} | unreadable("-1", "-0.5", "-40000", "2-3"),
+        {"2.5": 3, "-0.4": 0, "1 env": 1, "32767": 32767}
+        | unreadable("-1", "-0.5", "-40000", "2-3"),
     ),
     "floors": (
         conform.conform_bounded,
@@ -109,6 +118,30 @@ def test_cells_are_read_as_documented(spark, settings, case, ansi):
     assert dict(zip(expected, values_of(operator(cells, ["x"])), strict=True)) == expected
 
 
+def scrambled_cells(count: int) -> list[str]:
+    pieces = [*"0019.,-+eE :T\t\xa0", "2024-02-", "99999", "e308", "m2", "ft", "é", "🏠"]
+    chance = random.Random(count)
+    return ["".join(chance.choices(pieces, k=chance.randint(1, 6))) for _ in range(count)]
+
+
+def test_numbers_agree_with_python_on_scrambled_cells(spark):
+    def as_float(cell):
+        with suppress(ValueError):
+            value = float(cell.replace(",", "" if "." in cell else "."))
+            return value if isfinite(value) else None
+
+    cells = scrambled_cells(20_000)
+    read = normalize.normalize_numbers(one_column(spark, cells), ["x"])
+    assert values_of(read) == [as_float(cell) for cell in cells]
+
+
+def test_no_cell_can_fail_the_reading_of_a_feed_or_a_delivery(spark):
+    cells = one_column(spark, [*scrambled_cells(5000), "9" * 5000, "1e-999", " " * 5000 + "x"])
+    rows = cells.repartition(4).select(*(F.col("x").alias(name) for name in DELIVERY_COLUMNS))
+    for read in (conform_deliveries(rows, NOW), steps.cast_numerics(steps.convert_types(rows))):
+        assert len(read.collect()) == 5003
+
+
 FAULTS = [
     (prices, "9999999999.995", "number_too_large"),
     (prices, "1e400", "number_too_large"),

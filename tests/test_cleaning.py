@@ -109,7 +109,8 @@ def test_fixed_fill_values_replace_the_median(spark):
 
 def test_headers_match_in_any_order_padding_and_case(spark):
     table = literal_table(spark, [(1, 2, 3)], "` Price ` int, extra int, `a.b` int")
-    assert headers.require_columns(table, ["a.b", "price"]).first().asDict() == {"a.b": 3, "price": 1}
+    selected = headers.require_columns(table, ["a.b", "price"])
+    assert selected.first().asDict() == {"a.b": 3, "price": 1}
     with pytest.raises(headers.MissingColumnsError) as raised:
         headers.require_columns(table, ["city", "price", "area"])
     assert raised.value.missing == ["city", "area"]

@@ -60,7 +60,8 @@ def test_from_raw_feed_to_search_and_monitoring(run, feed, tmp_path):
 
     assert run("validate", store) == (OK, [])
     assert run("backfill", store) == (OK, [])
-    assert run("check", store, "--day=2024-01-03") == (OK, [{"checks": 5, "passed": True, "issues": []}])
+    all_passed = {"checks": 5, "passed": True, "issues": []}
+    assert run("check", store, "--day=2024-01-03") == (OK, [all_passed])
 
     assert run("delete", store, "2", "3") == (OK, [])
     assert run("lookup", store, "2") == (NOT_OK, [])

@@ -67,7 +67,8 @@ def test_each_delivery_may_order_and_spell_its_headers_differently(spark, tmp_pa
         return str(tmp_path / name)
 
     plain = write("plain.csv", DELIVERY_COLUMNS)
-    shouted = write("shouted.csv", ["extra", *(f" {h.upper()}" for h in reversed(DELIVERY_COLUMNS))])
+    capitals = [f" {header.upper()}" for header in reversed(DELIVERY_COLUMNS)]
+    shouted = write("shouted.csv", ["extra", *capitals])
 
     batches = csv.read_deliveries(spark, [shouted, plain])
     assert tuples(batches, BATCH, *DELIVERY_COLUMNS) == [(n, *DELIVERY_COLUMNS) for n in (1, 2)]

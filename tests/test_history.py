@@ -43,7 +43,8 @@ def test_observations_become_versions_in_order_of_time(spark):
         ("B", 7, None, 1),
         (None, 8, day(1), 1),
     ]
-    table = literal_table(spark, observed, "listing_id string, line_no int, valid_from timestamp, x int")
+    schema = "listing_id string, line_no int, valid_from timestamp, x int"
+    table = literal_table(spark, observed, schema)
     assert sorted(tuples(history_from_observations(table, tracked=["x"]))) == [
         ("A", 1, day(1), day(3), 100),
         ("A", 2, day(5), day(5), None),

@@ -14,7 +14,6 @@ from mansard.operators.search import search_view, with_descriptions
 from mansard.operators.upsert import cascade_delete
 from mansard.plans.loading import FaultyDeliveryError, load
 from mansard.scratch import checkpoint
-from mansard.session import literal_table
 from mansard.sources.tables import empty_warehouse
 from mansard.warehouse import Warehouse
 from tests.building import (
@@ -43,7 +42,8 @@ def adverts(warehouse: Warehouse) -> dict:
 
 
 def history(warehouse: Warehouse) -> list[tuple]:
-    versions = warehouse.listing_versions.join(warehouse.listings, F.col("id") == F.col("listing_id"))
+    owners = warehouse.listings.withColumnRenamed("id", "listing_id")
+    versions = warehouse.listing_versions.join(owners, "listing_id")
     ordered = versions.orderBy("external_listing_id", "listing_version_id")
     return tuples(ordered, "external_listing_id", "valid_from", "valid_to", "price")
 
@@ -240,7 +240,7 @@ def test_ids_are_distinct_compact_and_independent_of_partitioning(spark):
 
 
 def test_deleting_an_advert_deletes_its_versions_and_text(spark, stored):
-    keys = literal_table(spark, [("A1",), ("A1",), ("unknown",), (None,)], "external_listing_id string")
+    keys = one_column(spark, ["A1", "A1", "unknown", None], name="external_listing_id")
     left = cascade_delete(stored, keys)
     assert sorted(values_of(left.listings, "id")) == [2, 3, 4, 5]
     assert sorted(values_of(left.listing_versions, "listing_id")) == [2, 3, 4, 80_000]

@@ -89,7 +89,8 @@ def test_issue_report_lists_only_broken_rules(spark):
 def test_cities_are_flagged_only_above_the_threshold(spark):
     rows = [("a", "1"), ("a", "1"), ("a", None), (None, "1"), (None, "2"), ("b", None)]
     table = literal_table(spark, rows, "city string, zipcode string")
-    assert tuples(profile.group_cardinality(table, *table.columns)) == [(None, 2), ("a", 1), ("b", 0)]
+    postcodes = profile.group_cardinality(table, "city", "zipcode")
+    assert tuples(postcodes) == [(None, 2), ("a", 1), ("b", 0)]
     assert values_of(rules.rule_cardinality(table, threshold=1), "violations") == [1]
 
 

@@ -1,4 +1,4 @@
-"""Integrity rules, metrics and checks on made-up warehouses, both sound and deliberately damaged."""
+"""Integrity rules, metrics and checks on made-up warehouses, sound or deliberately damaged."""
 
 import random
 from dataclasses import replace

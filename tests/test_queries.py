@@ -1,33 +1,31 @@
 """Every ready-made query against its DuckDB statement."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
-from mansard.queries import cells, cleaning, history, loading, profiling, quality, searching, storage
 from tests.comparing import assert_matches_sql, plan_of
 
+FAMILIES = "cells cleaning profiling loading searching quality history storage".split()
 QUERIES = {
     name: query
-    for module in (cells, cleaning, profiling, loading, searching, quality, history, storage)
+    for module in (import_module(f"mansard.queries.{family}") for family in FAMILIES)
     for name, query in vars(module).items()
     if inspect.isfunction(query) and query.__module__ == module.__name__ and name[0] != "_"
 }
-# Which ids are handed out is left open, so no statement can say what this query returns.
-WITHOUT_SQL = {"assign_keys"}
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def folder(data_dir):
     """The tables with extra nulls and repeats, where there are any, or else the smallest ones."""
     return data_dir / ("odd" if (data_dir / "odd").is_dir() else "sf0.001")
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_SQL])
-def test_query_matches_its_sql(spark, folder, name):
+def compare(spark, folder, name):
     query = QUERIES[name]
     result = query(spark, str(folder))
 
@@ -37,12 +35,27 @@ def test_query_matches_its_sql(spark, folder, name):
     assert_matches_sql(result, sql, folder)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, folder):
+    """The selected comparisons, running side by side: on small tables one can't keep Spark busy."""
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    names = [test.callspec.params["name"] for test in selected]
+    pool = ThreadPoolExecutor(5)
+    yield {name: pool.submit(compare, spark, folder, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
+
+
 def test_unknown_keys_get_distinct_unused_ids(spark, folder):
     def values(table, column):
         rows = spark.read.parquet(f"{folder}/{table}.parquet").select(column).dropna().collect()
         return {value for (value,) in rows}
 
-    assigned = dict(loading.assign_keys(spark, str(folder)).collect())
+    assigned = dict(QUERIES["assign_keys"](spark, str(folder)).collect())
 
     delivered = {key.strip(" ") for key in values("staged_listings", "listing_id")} - {""}
     assert set(assigned) == delivered - values("listings", "external_listing_id")

@@ -1,4 +1,4 @@
-"""Properties that matter on a cluster: where scratch data goes, what is shuffled and what is read."""
+"""What matters on a cluster: where scratch data goes, what is shuffled and what is read."""
 
 import re
 from collections import Counter
@@ -14,7 +14,7 @@ from mansard.operators import scd2
 from mansard.operators.dedup import latest_per_key
 from mansard.operators.requests import SearchRequest
 from mansard.operators.skew import salted_join
-from mansard.plans.searching import search
+from mansard.plans.searching import lookup, search
 from mansard.session import concurrently, configure
 from mansard.sources.tables import warehouse_tables, write_warehouse
 from tests.building import values_of
@@ -67,7 +67,8 @@ def test_a_hot_key_is_reduced_before_the_shuffle(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_gives_the_same_rows_from_balanced_tasks(spark, as_on_a_cluster, how):
     # A third of the rows have a key with partners, a third a null key, and the rest their own.
-    many = spark.range(60_000).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "id")
+    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key"
+    many = spark.range(60_000).selectExpr(key, "id")
     other = spark.range(4000).selectExpr("id DIV 2 AS key", "id AS partner")
 
     joined = salted_join(many, other, ["key"], how, spread_by=["id"])
@@ -88,11 +89,18 @@ def test_a_search_is_a_filtered_scan_and_a_top_k(written, settings):
     request = SearchRequest(item_type="HOUSE", min_price=1000.001, build_year_max=1990)
     plan = plan_of(search(written, request).items)
 
-    assert "GreaterThanOrEqual(price,1000.01)" in plan and "LessThanOrEqual(build_year,1990)" in plan
+    assert "GreaterThanOrEqual(price,1000.01)" in plan
+    assert "LessThanOrEqual(build_year,1990)" in plan
     assert "dynamicpruningexpression(item_type_id" in plan
     assert "TakeOrderedAndProject" in plan and "Exchange hashpartitioning" not in plan
 
 
+def test_a_lookup_filters_the_descriptions_in_the_scan(written):
+    advert = written.snapshot().first()
+    plan = plan_of(lookup(written, advert.external_listing_id))
+    assert f"EqualTo(listing_id,{advert.id})" in plan
+
+
 def test_lookup_tables_are_broadcast_only_while_they_are_small(written, as_on_a_cluster):
     assert "Broadcast" not in plan_of(search(written, SearchRequest()).items)
 

@@ -87,19 +87,15 @@ def random_requests(count: int) -> list[SearchRequest]:
 
 def searched_by_hand(adverts, request: SearchRequest) -> tuple[int, list[str]]:
     terms = {name: value for name, value in asdict(request).items() if value not in (None, "")}
-    found = [
-        advert
-        for advert in adverts
-        if all(advert[name] == terms[name] for name in (*DIMENSIONS, *FLAG_FILTERS) if name in terms)
-        and all(
-            advert[name] is not None and terms.get(low, -inf) <= advert[name] <= terms.get(high, inf)
-            for name, low, high in RANGE_FILTERS
-            if low in terms or high in terms
-        )
-    ]
-    column = request.sort_by.replace("rooms", "valid_from")
-    found.sort(key=lambda advert: advert.external_listing_id)
-    found.sort(key=lambda a: (a[column] is None, a[column] or 0), reverse=request.sort_dir == "desc")
+    found = sorted(adverts, key=lambda advert: advert.external_listing_id)
+    for name in terms.keys() & {*DIMENSIONS, *FLAG_FILTERS}:
+        found = [advert for advert in found if advert[name] == terms[name]]
+    for name, low, high in RANGE_FILTERS:
+        if low in terms or high in terms:
+            least, most = terms.get(low, -inf), terms.get(high, inf)
+            found = [row for row in found if row[name] is not None and least <= row[name] <= most]
+    by, descending = request.sort_by.replace("rooms", "valid_from"), request.sort_dir == "desc"
+    found.sort(key=lambda advert: (advert[by] is None, advert[by] or 0), reverse=descending)
     page = found[(request.page - 1) * request.page_size :][: request.page_size]
     return len(found), [advert.external_listing_id for advert in page]
 
@@ -175,7 +171,8 @@ def test_defaults_are_resolved_for_valid_requests_only(spark):
         {"sort_by": "area", "sort_dir": "asc", "page_size": 5},
         {"sort_by": "area", "page": -1},
     ]
-    assert tuples(validate_requests(as_log(spark, sent)), "page", "page_size", "sort_by", "sort_dir") == [
+    checked = validate_requests(as_log(spark, sent))
+    assert tuples(checked, "page", "page_size", "sort_by", "sort_dir") == [
         (1, 20, "valid_from", "desc"),
         (4, 20, "valid_from", "desc"),
         (1, 5, "area", "asc"),
@@ -184,7 +181,7 @@ def test_defaults_are_resolved_for_valid_requests_only(spark):
 
 
 def test_lookup_finds_current_adverts_by_their_exact_key(warehouse):
-    found = lookup(warehouse, ["A1", "A1", "A2", " A3", "A900", "unknown"])
+    found = lookup(warehouse, "A1", "A1", "A2", " A3", "A900", "unknown")
     described = [("A1", "described"), ("A2", None)]
     assert sorted(tuples(found, "external_listing_id", "description_fr")) == described
     assert lookup(warehouse, "A12").count() == 1

@@ -12,7 +12,16 @@ from mansard.sources.csv import write_clean_csv
 from mansard.sources.store import ConcurrentWriteError, Editions, Store
 from mansard.sources.tables import warehouse_tables
 from mansard.streaming.deliveries import follow_deliveries
-from tests.building import NOW, day, delivered, deliveries_of, listing, tuples, version, warehouse_of
+from tests.building import (
+    NOW,
+    day,
+    delivered,
+    deliveries_of,
+    listing,
+    tuples,
+    version,
+    warehouse_of,
+)
 
 
 @pytest.fixture
@@ -42,8 +51,8 @@ def test_a_failed_change_leaves_the_store_as_it_was(spark, store):
     imported = publishing.publish_import(store, warehouse_of(spark, [listing(1)], [version(1)]))
 
     def make_prices_negative(warehouse):
-        negative = F.lit(-1).cast("decimal(12,2)")
-        return replace(warehouse, listing_versions=warehouse.listing_versions.withColumn("price", negative))
+        versions = warehouse.listing_versions.withColumn("price", F.lit(-1).cast("decimal(12,2)"))
+        return replace(warehouse, listing_versions=versions)
 
     with pytest.raises(FaultyDeliveryError):
         publishing.publish_load(store, deliveries_of(spark, [delivered("")]), NOW)
