@@ -41,13 +41,13 @@ Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
 def run_profile(spark: SparkSession, args: argparse.Namespace) -> None:
     """write data quality reports on a raw CSV feed"""
-    feed = infer_types(stage(csv.read_raw_csv(spark, args.feed)))
+    feed = infer_types(stage(csv.read_raw_csv(spark, args.feed, split_files=args.split_files)))
     csv.write_reports(profile_feed(feed), args.out)
 
 
 def run_clean(spark: SparkSession, args: argparse.Namespace) -> None:
     """clean a raw CSV feed into OUT/cleaned, with an audit in OUT/audit"""
-    result = clean(csv.read_raw_csv(spark, args.feed))
+    result = clean(stage(csv.read_raw_csv(spark, args.feed, split_files=args.split_files)))
     csv.write_reports({"cleaned": result.table.drop(LINE), "audit": result.audit()}, args.out)
 
 
@@ -58,7 +58,7 @@ def run_import(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run_load(spark: SparkSession, args: argparse.Namespace) -> None:
     """load cleaned CSV deliveries, one batch per path, and print the row counts"""
-    deliveries = csv.read_deliveries(spark, args.deliveries)
+    deliveries = csv.read_deliveries(spark, args.deliveries, args.split_files)
     store = Store(spark, args.store)
     receipt = publishing.publish_load(store, deliveries, datetime.now(UTC), args.on_fault)
     print(json.dumps({"edition": receipt.edition.path, **receipt.diagnostics}))
@@ -131,10 +131,11 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(positional)
         return command
 
-    add(run_profile, "feed", "out")
-    add(run_clean, "feed", "out")
+    readers = [add(run_profile, "feed", "out"), add(run_clean, "feed", "out")]
     add(run_import, "store", "tables")
     load = add(run_load, "store")
+    for reader in (*readers, load):
+        reader.add_argument("--split-files", action="store_true", help="for a few huge CSV files")
     load.add_argument("deliveries", nargs="+")
     load.add_argument("--on-fault", choices=get_args(OnFault), default="abort")
     add(run_follow, "store", "inbox").add_argument("--interval", help="such as '10 minutes'")

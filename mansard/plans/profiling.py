@@ -3,11 +3,13 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import NumericType
 
-from mansard.functions.columns import DATE_COLUMNS, FLAG_COLUMNS, Columns, named
-from mansard.model import LINE, MEASURES
+from mansard.functions.columns import ALL_COLUMNS, DATE_COLUMNS, FLAG_COLUMNS, Columns, named
+from mansard.model import LINE, MEASURES, PLACE
 from mansard.operators import profile, rules
 from mansard.operators.normalize import normalize_numbers
+from mansard.scratch import checkpoint
 from mansard.session import concurrently
 
 NUMERIC_COLUMNS = named(*MEASURES, "build_year")
@@ -26,7 +28,9 @@ def profile_feed(
     Every report scans the feed, so ``scratch.stage`` one that is costly to read, such as CSV.
     """
     content = feed.drop(sequence)
-    typed = normalize_numbers(content, numeric.of(content))
+    parsed = normalize_numbers(content, numeric.of(content))
+    needed = {*ALL_COLUMNS.of(parsed, NumericType), *PLACE}
+    typed = checkpoint(parsed.drop(*(set(parsed.columns) - needed)))
     present = set(content.columns)
 
     builders: dict[str, Callable[[], DataFrame]] = {
@@ -50,7 +54,7 @@ def profile_feed(
         builders["date_order"] = lambda: profile.date_order_violations(
             feed, "start_date", "change_date", keep=named(sequence).of(feed)
         )
-    if {"city", "zipcode"} <= present:
-        builders["postcodes_per_city"] = lambda: profile.group_cardinality(feed, "city", "zipcode")
+    if set(PLACE) <= present:
+        builders["postcodes_per_city"] = lambda: profile.group_cardinality(feed, *PLACE)
 
     return dict(zip(builders, concurrently(feed.sparkSession, builders.values()), strict=True))

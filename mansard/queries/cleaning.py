@@ -8,6 +8,7 @@ from mansard.plans import cleaning
 from mansard.plans.cleaning import CleaningPolicy, steps
 from mansard.queries.cells import FEED_FLAGS, INTEGERS, NUMBERS
 from mansard.queries.inputs import raw_feed, table
+from mansard.scratch import stage
 
 DOUBLES = (*NUMBERS, "terrace_area")
 
@@ -68,12 +69,14 @@ def drop_sparse_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def impute_int_median(spark: SparkSession, folder: str) -> DataFrame:
     """The feed's floors, counts and years, filled with the integer nearest to their median."""
-    return impute.impute_median(steps.cast_numerics(raw_feed(spark, folder, *INTEGERS)), INTEGERS)
+    typed = stage(steps.cast_numerics(raw_feed(spark, folder, *INTEGERS)))
+    return impute.impute_median(typed, INTEGERS)
 
 
 def impute_median(spark: SparkSession, folder: str) -> DataFrame:
     """The feed's prices and areas, filled with their median."""
-    return impute.impute_median(steps.cast_numerics(raw_feed(spark, folder, *DOUBLES)), DOUBLES)
+    typed = stage(steps.cast_numerics(raw_feed(spark, folder, *DOUBLES)))
+    return impute.impute_median(typed, DOUBLES)
 
 
 def impute_flag_mode(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,23 +16,37 @@ from pyspark.sql import DataFrame, SparkSession
 from mansard.session import concurrently
 from mansard.sources.files import Location
 
-_staged_tables: ContextVar[list[Location]] = ContextVar("staged_tables")
+
+class _StagedTable(Location):
+    """A folder that this run creates under a random name: the only thing the library removes."""
+
+    def __init__(self, spark: SparkSession):
+        self.path = fresh_path(spark)
+        super().__init__(spark, self.path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+
+
+_staged_tables: ContextVar[list[_StagedTable]] = ContextVar("staged_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's own folder under ``spark.checkpoint.dir``."""
+    """The folder for intermediate results. Spark is told to checkpoint there if it has no other."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="mansard-"))
-    return context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="mansard-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def fresh_path(spark: SparkSession) -> str:
-    """A path in the shared folder that nothing uses yet."""
-    return f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    """A path that nothing uses yet, in this application's part of the shared folder."""
+    return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -47,11 +61,10 @@ def stage(df: DataFrame) -> DataFrame:
     Unlike a checkpoint, later scans read only the columns they need, and the optimizer knows the
     true size when it decides whether the table is small enough to broadcast.
     """
-    spark = df.sparkSession
-    path = fresh_path(spark)
-    _staged_tables.get([]).append(Location(spark, path))
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = _StagedTable(df.sparkSession)
+    _staged_tables.get([]).append(table)
+    df.write.parquet(table.path)
+    return df.sparkSession.read.schema(df.schema).parquet(table.path)
 
 
 def stage_all(*tables: DataFrame) -> list[DataFrame]:
@@ -65,7 +78,7 @@ def staging_scope() -> Iterator[None]:
 
     DataFrames built on them must not be used afterwards.
     """
-    made: list[Location] = []
+    made: list[_StagedTable] = []
     token = _staged_tables.set(made)
     try:
         yield

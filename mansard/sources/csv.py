@@ -1,8 +1,7 @@
 """CSV feeds, deliveries and reports: UTF-8 with a header, quoted as in RFC 4180.
 
-Descriptions hold line breaks, and a file with those cannot be split between tasks. Large feeds
-should therefore arrive as many files, as the writers here produce them. In a file with Windows line
-ends, those inside cells are read as plain line feeds.
+Descriptions hold line breaks, so by default each file is read by one task. That suits the folders
+of many files that the writers here produce. For a few huge files, pass ``split_files=True``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,64 +17,88 @@ from mansard.operators.headers import require_columns
 from mansard.operators.inference import infer_types
 from mansard.operators.normalize import null_missing_markers
 from mansard.session import concurrently, literal_table
+from mansard.sources.records import csv_records
 
-_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
+_DIALECT = {"escape": '"', "encoding": "UTF-8"}
 _READ_OPTIONS = {
     **_DIALECT,
-    "multiLine": True,
-    # Fail on a file whose header differs from the others', instead of matching columns by position.
-    "enforceSchema": False,
     # A text that no cell holds, so that a quoted empty cell stays distinct from an absent one.
     "nullValue": "\0",
+    "columnNameOfCorruptRecord": "_ragged",
 }
+# Without enforceSchema, a file whose header differs fails instead of being matched by position.
+_WHOLE_FILE_OPTIONS = {**_READ_OPTIONS, "header": True, "multiLine": True, "enforceSchema": False}
 _WRITE_OPTIONS = {
     **_DIALECT,
+    "header": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
 
 # monotonically_increasing_id counts the rows of a partition in its low 33 bits.
-_ROWS_PER_FILE = 2**33
+_ROWS_PER_TASK = 2**33
 
 
-def stage_text_csv(spark: SparkSession, path: str, sequence: str | None = None) -> DataFrame:
+def stage_text_csv(
+    spark: SparkSession,
+    path: str,
+    sequence: str | None = None,
+    split_files: bool = False,
+    pad_short_rows: bool = False,
+) -> DataFrame:
     """The files at ``path`` as text columns in header order. Only unquoted empty cells are null.
 
-    A row with more or fewer cells than the header fails the job. ``sequence`` names a column to
-    add, unless the files have it: a number that rises with the file name and then with the row's
-    position in its file.
+    A row with more or fewer cells than the header fails the job, unless it merely ends early and
+    ``pad_short_rows`` is set. ``sequence`` names a column to add, if the files don't have it: a
+    number that rises with the file name and then with the row's position in its file.
     """
-    return _numbered(spark.read.options(**_READ_OPTIONS).csv(path, mode="FAILFAST"), sequence)
+    files = spark.read.options(**_WHOLE_FILE_OPTIONS).csv(path)
+    schema = StructType([*files.schema, StructField("_ragged", StringType())])
+    rows = (_read_in_splits if split_files else _read_whole_files)(spark, path, schema)
+
+    cells = {name: column(name) for name in files.columns}
+    first, last = cells[files.columns[0]], cells[files.columns[-1]]
+    fits = F.col("_ragged").isNull() | (last.isNull() & pad_short_rows)
+    complaint = F.format_string("cells do not match the header in the row that starts %s", first)
+    rows = rows.where(F.assert_true(fits, complaint).isNull())
+
+    if sequence in cells:
+        cells[sequence] = cells[sequence].cast("long")
+    elif sequence is not None:
+        names = sorted(files.inputFiles())
+        starts = [(name, 2**62 // len(names) * rank + 1) for rank, name in enumerate(names)]
+        rows = rows.join(literal_table(spark, starts, "_file string, _start long"), "_file", "left")
+        cells = {sequence: F.col("_start") + F.col("_position"), **cells}
+    return rows.select(*(cell.alias(name) for name, cell in cells.items()))
 
 
 def read_raw_csv(
-    spark: SparkSession, path: str, infer: bool = False, sequence: str | None = LINE
+    spark: SparkSession,
+    path: str,
+    infer: bool = False,
+    sequence: str | None = LINE,
+    split_files: bool = False,
 ) -> DataFrame:
-    """A raw feed, with markers such as ``NA`` read as null and rows numbered in ``sequence``.
+    """A raw feed, with markers such as ``NA`` read as null and rows that end early padded.
 
-    Rows that end early are padded with nulls; one that runs past its last column fails the job.
     With ``infer``, columns that hold nothing but integers, numbers or booleans get that type.
     """
-    reader = spark.read.options(**_READ_OPTIONS)
-    header = reader.csv(path).schema
-    schema = StructType([*header, StructField("_ragged", StringType())])
-    rows = reader.csv(path, schema, columnNameOfCorruptRecord="_ragged")
-    fits = F.col("_ragged").isNull() | column(header.names[-1]).isNull()
-    check = F.assert_true(fits, F.concat(F.lit("more cells than headers: "), "_ragged"))
-    feed = null_missing_markers(_numbered(rows.where(check.isNull()).drop("_ragged"), sequence))
+    texts = stage_text_csv(spark, path, sequence, split_files, pad_short_rows=True)
+    feed = null_missing_markers(texts)
     return infer_types(feed) if infer else feed
 
 
-def read_deliveries(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_deliveries(
+    spark: SparkSession, paths: Sequence[str], split_files: bool = False
+) -> DataFrame:
     """Deliveries as one table, each path being one batch with headers in an order of its own."""
-    batches = [
-        require_columns(stage_text_csv(spark, path, LINE), [LINE, *DELIVERY_COLUMNS]).select(
-            F.lit(number).alias(BATCH), "*"
-        )
-        for number, path in enumerate(paths, start=1)
-    ]
-    return reduce(DataFrame.union, batches)
+
+    def batch(number: int, path: str) -> DataFrame:
+        rows = stage_text_csv(spark, path, LINE, split_files).withColumn(BATCH, F.lit(number))
+        return require_columns(rows, [BATCH, LINE, *DELIVERY_COLUMNS])
+
+    return reduce(DataFrame.union, (batch(*numbered) for numbered in enumerate(paths, start=1)))
 
 
 def write_clean_csv(df: DataFrame, path: str) -> None:
@@ -89,16 +112,21 @@ def write_reports(reports: Mapping[str, DataFrame], folder: str) -> None:
     concurrently(SparkSession.active(), jobs)
 
 
-def _numbered(rows: DataFrame, sequence: str | None) -> DataFrame:
-    if sequence is None:
-        return rows
-    if sequence in rows.columns:
-        return rows.withColumn(sequence, column(sequence).cast("long"))
-    ranks = enumerate(sorted(rows.inputFiles()))
-    files = literal_table(rows.sparkSession, ranks, "_rank long, _file string")
-    located = rows.withColumns(
-        {"_file": F.input_file_name(), "_row": F.monotonically_increasing_id() % _ROWS_PER_FILE}
+def _read_whole_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Spark's own reader. In a file with Windows line ends it makes those in cells line feeds."""
+    rows = spark.read.options(**_WHOLE_FILE_OPTIONS).csv(path, schema)
+    position = F.monotonically_increasing_id() % _ROWS_PER_TASK
+    return rows.withColumns({"_file": F.input_file_name(), "_position": position})
+
+
+def _read_in_splits(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    rows = csv_records(spark, path).select(
+        F.inline(F.array(F.from_csv("record", schema.toDDL(), _READ_OPTIONS))),
+        F.col("file").alias("_file"),
+        F.col("position").alias("_position"),
     )
-    position = F.col("_rank") * _ROWS_PER_FILE + F.col("_row") + 1
-    numbered = located.join(files, "_file", "left")
-    return numbered.select(position.alias(sequence), *map(column, rows.columns))
+    header = schema.names[:-1]
+    same_header = F.concat_ws(",", *map(column, header)) == ",".join(header)
+    other_header = F.raise_error(F.concat(F.lit("the header differs in "), "_file"))
+    is_data = F.when(F.col("_position") > 0, True).when(same_header, False).otherwise(other_header)
+    return rows.where(is_data)

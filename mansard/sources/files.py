@@ -40,6 +40,3 @@ class Location:
     def rename_to(self, target: "Location") -> bool:
         """Give this file another name, unless that name is taken."""
         return not target.exists() and self._system.rename(self._path, target._path)
-
-    def remove(self) -> None:
-        self._system.delete(self._path, True)

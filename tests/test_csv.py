@@ -1,5 +1,7 @@
 """Reading and writing CSV. The awkward texts are made up for the test."""
 
+import random
+from csv import writer as csv_writer
 from datetime import datetime
 
 import pytest
@@ -31,13 +33,43 @@ AWKWARD = [
 ]
 
 
-def test_any_text_survives_writing_and_reading(spark, tmp_path):
-    table = literal_table(spark, enumerate(AWKWARD), "line_no long, text string")
+@pytest.fixture(params=[False, True], ids=["whole files", "split files"])
+def split_files(request, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "701", "spark.sql.files.openCostInBytes": "1"})
+    return request.param
+
+
+def test_any_text_survives_writing_and_reading(spark, tmp_path, split_files):
+    table = literal_table(spark, enumerate(AWKWARD), "line_no long, `free. text` string")
     csv.write_clean_csv(table.repartition(3), str(tmp_path / "out"))
-    read = csv.stage_text_csv(spark, str(tmp_path / "out"), "line_no")
+    read = csv.stage_text_csv(spark, str(tmp_path / "out"), "line_no", split_files)
     assert sorted(tuples(read)) == list(enumerate(AWKWARD))
 
 
+@pytest.mark.parametrize("split_bytes", [53, 997])
+def test_splits_may_start_anywhere_in_a_record(spark, tmp_path, settings, split_bytes):
+    chance = random.Random(split_bytes)
+
+    def cell():
+        pieces = ["a", "é", ",", '"', "\n", "\n", "\r\n", "1,2"]
+        return "x" + "".join(chance.choices(pieces, k=chance.choice([0, 2, 5, 5, 150])))
+
+    rows = [(cell(), cell()) for _ in range(80)]
+    with open(tmp_path / "feed.csv", "w", newline="", encoding="utf-8") as file:
+        csv_writer(file).writerows([("a", "b"), *rows, ()])
+
+    settings({"spark.sql.files.maxPartitionBytes": str(split_bytes)})
+    read = csv.stage_text_csv(spark, str(tmp_path / "feed.csv"), "line_no", split_files=True)
+    assert [row[1:] for row in sorted(tuples(read))] == rows
+
+
+def test_files_with_different_headers_are_refused(spark, tmp_path, split_files):
+    (tmp_path / "one.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "two.csv").write_text("b,a\n2,1\n")
+    with pytest.raises(Exception, match="header d"):
+        csv.stage_text_csv(spark, str(tmp_path), split_files=split_files).collect()
+
+
 def test_written_numbers_and_times_are_read_back_by_the_loader(spark, tmp_path):
     row = (12_000_000.0, datetime(2024, 1, 2, 3, 4, 5, 678))
     table = literal_table(spark, [row], "price double, change_date timestamp")
@@ -46,10 +78,10 @@ def test_written_numbers_and_times_are_read_back_by_the_loader(spark, tmp_path):
     assert tuples(conform_amounts(read, {"price": "decimal(12,2)"})) == [row]
 
 
-def test_rows_are_numbered_by_file_name_and_position(spark, tmp_path):
+def test_rows_are_numbered_by_file_name_and_position(spark, tmp_path, split_files):
     for name, values in (("b é.csv", range(3, 900)), ("a.csv", range(3)), ("c.csv", [900])):
         (tmp_path / name).write_text("x\n" + "".join(f"{value}\n" for value in values))
-    feed = csv.read_raw_csv(spark, str(tmp_path), infer=True)
+    feed = csv.read_raw_csv(spark, str(tmp_path), infer=True, split_files=split_files)
     assert values_of(feed.dropna().orderBy("line_no")) == list(range(901))
 
 
@@ -76,12 +108,19 @@ def test_each_delivery_may_order_and_spell_its_headers_differently(spark, tmp_pa
         csv.read_deliveries(spark, [write("short.csv", DELIVERY_COLUMNS[1:])])
 
 
-def test_a_row_with_too_many_cells_is_refused(spark, tmp_path):
-    (tmp_path / "ragged.csv").write_text("a,b\n1,2\n1,unquoted, comma\n")
-    with pytest.raises(Exception, match="MALFORMED"):
-        csv.stage_text_csv(spark, str(tmp_path / "ragged.csv")).collect()
-    with pytest.raises(Exception, match="more cells than headers"):
-        csv.read_raw_csv(spark, str(tmp_path / "ragged.csv")).count()
+def test_a_byte_order_mark_is_not_part_of_the_header(spark, tmp_path, split_files):
+    (tmp_path / "feed.csv").write_text("a\n1\n", encoding="utf-8-sig")
+    assert values_of(csv.stage_text_csv(spark, str(tmp_path), None, split_files), "a") == ["1"]
+
+
+@pytest.mark.parametrize(
+    "read, row",
+    [(csv.stage_text_csv, "1"), (csv.stage_text_csv, "1,2,3"), (csv.read_raw_csv, "1,2,3")],
+)
+def test_a_ragged_row_is_refused(spark, tmp_path, split_files, read, row):
+    (tmp_path / "ragged.csv").write_text(f"a,b\n1,2\n{row}\n")
+    with pytest.raises(Exception, match="cells do not match the header"):
+        read(spark, str(tmp_path / "ragged.csv"), split_files=split_files).count()
 
 
 def test_existing_output_is_never_overwritten(spark, tmp_path):
