@@ -6,9 +6,11 @@ from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from mansard import model
 from mansard.functions import conform
+from mansard.functions.columns import named, rewrite
 from mansard.model import BATCH, LINE
 from mansard.operators.conform import conform_columns, effective_time
 from mansard.operators.headers import require_columns
@@ -37,6 +39,7 @@ def conform_deliveries(deliveries: DataFrame, load_time: datetime) -> DataFrame:
     city and a postcode, and ``fault``, which is null unless the row cannot be stored at all.
     """
     rows = require_columns(deliveries, model.DELIVERY_COLUMNS, optional=[BATCH, LINE])
+    rows = rewrite(rows, named(BATCH, LINE).of(rows, StringType), lambda text: text.cast("long"))
     defaults = {BATCH: F.lit(1), LINE: F.monotonically_increasing_id()}
     absent = {name: value for name, value in defaults.items() if name not in rows.columns}
     # The start date only stands in for the change date, so it is no fault where it is not needed.

@@ -22,12 +22,14 @@ from mansard.functions.columns import (
 from mansard.functions.text import fingerprint, strip
 from mansard.operators.normalize import coerce_timestamps
 from mansard.operators.skew import salted_join
-from mansard.operators.statistics import column_quantiles, melt, per_column
-from mansard.scratch import checkpoint
+from mansard.operators.statistics import column_quantiles, exact_quantiles, melt, per_column
+from mansard.scratch import checkpoint, stage
 from mansard.session import literal_table
 
 # How a missing value is shown in a list of common values.
 MISSING_LABEL = "nan"
+# How many interquartile ranges beyond the quartiles a value may lie before it is an outlier.
+REACH = 1.5
 
 
 def profile_shape(df: DataFrame) -> DataFrame:
@@ -107,7 +109,7 @@ def duplicate_key_rows(df: DataFrame, key: str, sequence: str | None = None) ->
     spread = [sequence] if sequence in df.columns else df.columns
     # Unlike plain columns, structs that hold a null are equal.
     keyed = df.withColumn("_key", F.struct(column(key)))
-    repeated = keyed.groupBy("_key").count().where(F.col("count") > 1).select("_key")
+    repeated = stage(keyed.groupBy("_key").count().where(F.col("count") > 1).select("_key"))
     rows = salted_join(keyed, repeated, ["_key"], "left_semi", spread_by=spread).drop("_key")
     return rows.orderBy(column(key).asc_nulls_last(), *map(column, spread))
 
@@ -131,6 +133,20 @@ def profile_flags(df: DataFrame, columns: Columns = FLAG_COLUMNS, top: int = 10)
     )
 
 
+def spelling_variants(df: DataFrame, name: str) -> DataFrame:
+    """Each value that differs from a commoner one only in case, accents, Unicode form or padding.
+
+    A load takes such a ``spelling`` of a city for another city than the ``usual`` one.
+    """
+    spellings = df.groupBy(column(name).alias("spelling")).agg(F.count("*").alias("rows")).dropna()
+    folded = F.collate(strip(F.col("spelling")), "UNICODE_CI_AI")
+    alike = checkpoint(spellings).withColumn("folded", folded)
+    commonest = F.min(F.struct(-F.col("rows"), "spelling"))["spelling"]
+    usual = alike.groupBy("folded").agg(commonest.alias("usual"))
+    variants = alike.join(usual, "folded").where(F.col("spelling") != F.col("usual"))
+    return variants.select("usual", "spelling", "rows")
+
+
 def profile_dates(
     df: DataFrame, columns: Columns = DATE_COLUMNS, formats: Sequence[str] = ()
 ) -> DataFrame:
@@ -171,7 +187,7 @@ def profile_numerics(df: DataFrame, columns: Columns = ALL_COLUMNS) -> DataFrame
     )
 
 
-def iqr_outliers(df: DataFrame, columns: Columns = ALL_COLUMNS, reach: float = 1.5) -> DataFrame:
+def iqr_outliers(df: DataFrame, columns: Columns = ALL_COLUMNS, reach: float = REACH) -> DataFrame:
     """Per numeric column: the values over ``reach`` interquartile ranges beyond the quartiles.
 
     A column whose quartiles coincide has none, since every other value would be one.
@@ -186,6 +202,19 @@ def iqr_outliers(df: DataFrame, columns: Columns = ALL_COLUMNS, reach: float = 1
     return report.sortWithinPartitions(F.desc("outlier_count"), "column")
 
 
+def group_outliers(df: DataFrame, by: Sequence[str], name: str, reach: float = REACH) -> DataFrame:
+    """The rows that ``iqr_outliers`` would count within their own group, with its quartiles."""
+    grouped = df.withColumn("_group", F.struct(*map(column, by)))
+    quartiles = exact_quantiles(grouped, ["_group"], name, [0.25, 0.75]).select(
+        "_group", F.col("quantiles")[0].alias("q1"), F.col("quantiles")[1].alias("q3")
+    )
+    with_spread = stage(quartiles.where(F.col("q3") > F.col("q1")))
+    judged = salted_join(grouped, with_spread, ["_group"], spread_by=df.columns)
+    margin = reach * (F.col("q3") - F.col("q1"))
+    usual = cells(df, [name])[name].between(F.col("q1") - margin, F.col("q3") + margin)
+    return judged.where(~usual).drop("_group")
+
+
 def group_cardinality(df: DataFrame, group: str, member: str) -> DataFrame:
     """Each ``group``, a null one included, with its number of distinct ``member`` values."""
     cardinality = f"{member}_cardinality_by_{group}"

@@ -6,6 +6,7 @@ multiply.
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,22 +29,20 @@ def salted_join(
 ) -> DataFrame:
     """The same rows as ``many.join(other, on, how)``, for an inner, left, semi or anti join.
 
-    The keys of ``many`` are counted at once. The rows of each hot key are then dealt out by a hash
-    of the columns ``spread_by``, and only that key's rows in ``other`` are copied to meet them.
+    If ``other`` is small enough for Spark to broadcast, that is all it takes. Otherwise the keys of
+    ``many`` are counted at once, the rows of each hot key are dealt out by a hash of the columns
+    ``spread_by``, and only that key's rows in ``other`` are copied to meet them.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
-    spark = many.sparkSession
+    if any(dict(many.dtypes)[name] != dict(other.dtypes)[name] for name in on):
+        raise TypeError(f"the keys {on} need the same types on both sides to hash alike")
+
     key = F.xxhash64(*map(column, on))
-    counts = many.groupBy(key).count().where(F.col("count") > MIN_ROWS_PER_SALT)
-    commonest = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    if not commonest:
+    salts = {} if _is_broadcast_by_size(other) else _salts_per_hot_key(many, key)
+    if not salts:
         return many.join(other, list(on), how)
-
-    # Several salts per partition even out the luck of the hash.
-    most = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    salts = [(hashed, min(rows // MIN_ROWS_PER_SALT + 1, most)) for hashed, rows in commonest]
-    hot = F.broadcast(literal_table(spark, salts, "_hot_key long, _salts int"))
+    hot = F.broadcast(literal_table(many.sparkSession, salts.items(), "_hot_key long, _salts int"))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.withColumn("_hot_key", key).join(hot, "_hot_key", "left")
@@ -52,3 +51,17 @@ def salted_join(
     dealt = salted(many, F.pmod(F.hash(*map(column, spread_by)), "_salts"))
     copied = salted(other, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def _is_broadcast_by_size(df: DataFrame) -> bool:
+    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _salts_per_hot_key(df: DataFrame, key: Column) -> dict[int, int]:
+    """Into how many parts to deal each hot key. Together they make a few per shuffle partition."""
+    counts = df.groupBy(key).count().where(F.col("count") > MIN_ROWS_PER_SALT)
+    commonest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
+    parts = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part_rows = max(MIN_ROWS_PER_SALT, sum(commonest.values()) / parts)
+    return {hot: ceil(rows / part_rows) for hot, rows in commonest.items() if rows > part_rows}

@@ -52,6 +52,11 @@ def profile_flags(spark: SparkSession, folder: str) -> DataFrame:
     return profile.profile_flags(raw_feed(spark, folder, *FEED_FLAGS))
 
 
+def city_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """The city names that are a rarer spelling of another, and would be loaded as new cities."""
+    return profile.spelling_variants(raw_feed(spark, folder, "city"), "city")
+
+
 def profile_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Unreadable cells and range of each date column."""
     return profile.profile_dates(raw_feed(spark, folder, *DATES))

@@ -7,9 +7,12 @@ of earlier days are recovered from its history.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mansard.operators import backfill, checks, metrics
+from mansard.model import KEY
+from mansard.operators import backfill, checks, metrics, profile
+from mansard.operators.search import search_view
 from mansard.plans import integrity, monitoring
 from mansard.queries.inputs import warehouse
+from mansard.scratch import checkpoint
 from mansard.warehouse import Warehouse
 
 
@@ -33,6 +36,18 @@ def check_single_current(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.open_version_violations(warehouse(spark, folder))
 
 
+def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """The current adverts whose price per square metre is an outlier in their own market.
+
+    Over all adverts the quartiles mix rents with sales and garages with villas, and catch little.
+    """
+    market = ["transaction_type", "item_type", "city"]
+    unit_price = F.col("price").cast("double") / F.col("area").cast("double")
+    sized = search_view(warehouse(spark, folder)).where(F.col("area") > 0)
+    prices = checkpoint(sized.select(KEY, *market, unit_price.alias("price_per_m2")))
+    return profile.group_outliers(prices, market, "price_per_m2")
+
+
 def daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Size, price and area quantiles, and completeness of the current snapshot."""
     stored, (_, today) = _dated(spark, folder)

@@ -3,6 +3,7 @@
 from mansard.model import AMOUNTS, COUNTS
 from mansard.plans.integrity import REQUIRED_COLUMNS, UNIQUE_KEYS
 from mansard.queries.inputs_sql import SNAPSHOT, VERSIONS
+from mansard.queries.searching_sql import SEARCH_VIEW
 from mansard.warehouse import RELATIONS
 
 
@@ -56,6 +57,16 @@ CHECK_SINGLE_CURRENT = _repeats(
     "listing_versions", "one_open_version", "listing_id", "valid_to IS NULL"
 )
 
+PRICE_OUTLIERS = f"""
+    WITH prices AS (
+        SELECT external_listing_id, transaction_type, item_type, city,
+            price::DOUBLE / area::DOUBLE AS price_per_m2
+        FROM ({SEARCH_VIEW}) WHERE area > 0)
+    SELECT *, quantile_cont(price_per_m2, 0.25) OVER market AS q1,
+        quantile_cont(price_per_m2, 0.75) OVER market AS q3
+    FROM prices WINDOW market AS (PARTITION BY transaction_type, item_type, city)
+    QUALIFY q3 > q1 AND price_per_m2 NOT BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)"""
+
 _POSTCODES = """(
     SELECT location_id, regexp_full_match(code, '[0-9]{5}')::INT AS zip5
     FROM locations JOIN zipcodes USING (zipcode_id))"""

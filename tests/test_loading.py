@@ -127,8 +127,10 @@ def test_loading_the_last_batch_again_changes_nothing(after):
 
 def test_every_transition_of_one_advert(spark):
     arrivals = [(1, "100"), (2, "100"), (5, "90"), (3, "80"), (5, "85"), (6, None), (7, None)]
-    rows = [delivered("A", at, batch, price=price) for batch, (at, price) in enumerate(arrivals)]
-    job = load(empty_warehouse(spark), deliveries_of(spark, rows), NOW)
+    rows = [delivered("A", at, batch, price=price) for batch, (at, price) in enumerate(arrivals, 7)]
+    # As text, batch 10 would sort before batch 7.
+    deliveries = deliveries_of(spark, rows).withColumn(BATCH, F.col(BATCH).cast("string"))
+    job = load(empty_warehouse(spark), deliveries, NOW)
 
     outcomes = scd2.classify_changes(job.stored.listing_versions, job.incoming).orderBy(BATCH)
     expected = ["new", "unchanged", "changed", "late", "changed", "changed", "unchanged"]

@@ -46,6 +46,12 @@ def test_flag_report_ignores_case_and_padding(spark):
     ]
 
 
+def test_spellings_are_traced_to_the_commonest_one(spark):
+    names = ["Hautpré", "Hautpré", "HAUTPRE", "Hautpre\u0301", " Hautpré\t", "Haut-Pré", None]
+    variants = profile.spelling_variants(one_column(spark, names), "x")
+    assert sorted(tuples(variants)) == sorted(("Hautpré", name, 1) for name in names[2:5])
+
+
 def test_date_reports_parse_before_they_compare(spark):
     rows = [("2024-01-03", " 2024-01-02"), ("2024-01-01T00:00:00", "2024-01-01"), ("later", None)]
     table = literal_table(spark, rows, "start_date string, change_date string")
@@ -74,6 +80,13 @@ def test_outliers(spark, values, outliers):
     assert tuples(profile.iqr_outliers(one_column(spark, values, "double"))) == [("x", outliers)]
 
 
+def test_a_value_is_an_outlier_only_within_its_own_group(spark):
+    groups = {None: [1, 2, 3, 4, 100, nan], "dear": [98, 99, 100, 101, 1], "flat": [5, 5, 5, 5, 9]}
+    rows = [(group, value) for group, values in groups.items() for value in values]
+    found = profile.group_outliers(literal_table(spark, rows, "g string, x double"), ["g"], "x")
+    assert set(tuples(found)) == {(None, 100, 2, 4), ("dear", 1, 98, 100)}
+
+
 def test_issue_report_lists_only_broken_rules(spark):
     rows = [(None, 0.0, 2.5, 1799), (0.0, None, None, 2100), (-1.0, 5.0, 3.0, None)]
     table = literal_table(spark, rows, "price double, area double, room_count double, year int")

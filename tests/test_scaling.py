@@ -78,6 +78,20 @@ def test_a_salted_join_gives_the_same_rows_from_balanced_tasks(spark, as_on_a_cl
     assert max(tasks.values()) < tasks.total() * 0.3
 
 
+def test_a_salted_join_broadcasts_a_small_side_instead(spark):
+    many, small = spark.range(10**7).withColumn("key", F.col("id") % 2), spark.range(2).toDF("key")
+    plan = plan_of(salted_join(many, small, ["key"], spread_by=["id"]))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_a_salted_join_refuses_what_it_would_get_wrong(spark):
+    longs = spark.range(1)
+    with pytest.raises(ValueError, match="full join"):
+        salted_join(longs, longs, ["id"], "full", spread_by=["id"])
+    with pytest.raises(TypeError, match="same types"):
+        salted_join(longs, longs.selectExpr("int(id) AS id"), ["id"], spread_by=["id"])
+
+
 @pytest.fixture(scope="module")
 def written(spark, data_dir, tmp_path_factory):
     stored = warehouse_tables(spark, str(data_dir / "sf0.001"))
