@@ -19,8 +19,9 @@ from mansard.model import LINE
 from mansard.operators.backfill import backfill_metrics, history_period
 from mansard.operators.inference import infer_types
 from mansard.operators.metrics import daily_metrics
-from mansard.operators.requests import SearchRequest
+from mansard.operators.requests import SearchRequest, validate_requests
 from mansard.plans import monitoring, publishing, searching
+from mansard.plans.bulk_search import BulkSearch
 from mansard.plans.cleaning import clean
 from mansard.plans.integrity import all_violations
 from mansard.plans.loading import OnFault
@@ -29,7 +30,7 @@ from mansard.scratch import stage, staging_scope
 from mansard.session import literal_table, session_builder
 from mansard.sources import csv
 from mansard.sources.store import Store
-from mansard.sources.tables import warehouse_tables
+from mansard.sources.tables import table_path, warehouse_tables
 from mansard.streaming.deliveries import follow_deliveries
 
 log = logging.getLogger("mansard")
@@ -90,6 +91,22 @@ def run_lookup(spark: SparkSession, args: argparse.Namespace) -> int:
     return OK if found else NOT_OK
 
 
+def run_replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """answer every search and lookup in a Parquet request log, as Parquet tables in OUT"""
+    warehouse, calls = Store(spark, args.store).warehouse(), spark.read.parquet(args.requests)
+    searches, lookups = (calls.where(F.col("endpoint") == name) for name in ("search", "lookup"))
+    bulk = BulkSearch(warehouse, searches)
+    invalid = validate_requests(searches).where(~F.col("valid"))
+    answers = {
+        "invalid": invalid.select("request_id", "errors").distinct(),
+        "totals": bulk.totals(),
+        "pages": bulk.pages(),
+        "lookups": searching.answer_lookups(warehouse, lookups),
+    }
+    for name, table in answers.items():
+        table.write.parquet(table_path(args.out, name))
+
+
 def run_metrics(spark: SparkSession, args: argparse.Namespace) -> None:
     """record the day's metrics of the current snapshot"""
     store = Store(spark, args.store)
@@ -142,6 +159,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(run_delete, "store").add_argument("keys", nargs="+")
     _add_search_options(add(run_search, "store"))
     add(run_lookup, "store").add_argument("keys", nargs="+")
+    add(run_replay, "store", "requests", "out")
     add(run_backfill, "store")
     add(run_validate, "store")
     for daily in (add(run_metrics, "store"), add(run_check, "store")):

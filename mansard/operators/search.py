@@ -35,11 +35,9 @@ def search_view(warehouse: Warehouse) -> DataFrame:
     return with_labels(warehouse.snapshot(), warehouse).select(*RESULT_COLUMNS)
 
 
-def with_descriptions(adverts: DataFrame, warehouse: Warehouse) -> DataFrame:
+def with_descriptions(adverts: DataFrame, descriptions: DataFrame) -> DataFrame:
     """Rows of the search view with ``description_fr``, which is null for adverts without one."""
-    texts = warehouse.listing_descriptions.select(
-        F.col("listing_id").alias("id"), F.col("body").alias("description_fr")
-    )
+    texts = descriptions.withColumnsRenamed({"listing_id": "id", "body": "description_fr"})
     return adverts.join(texts, "id", "left").select(*RESULT_COLUMNS, "description_fr")
 
 

@@ -48,7 +48,9 @@ def upsert_descriptions(
     A new text wins even if it is shorter. Adverts without one keep what they have.
     """
     fresh = texts.select("listing_id", F.lit(language).alias("lang"), "body")
-    return stored.join(fresh, "listing_id", "left_anti").unionByName(fresh)
+    # Knowing their size up front, Spark broadcasts few ids instead of shuffling every stored text.
+    replaced = stage(texts.select("listing_id"))
+    return stored.join(replaced, "listing_id", "left_anti").unionByName(fresh)
 
 
 def cascade_delete(warehouse: Warehouse, keys: DataFrame) -> Warehouse:

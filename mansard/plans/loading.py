@@ -117,7 +117,7 @@ class Load:
         """The next master table."""
         return self._master.drop("first_batch")
 
-    @property
+    @cached_property
     def descriptions(self) -> DataFrame:
         """The next descriptions: each advert's longest text in the last batch that has one."""
         texts = self.sound_rows.select(KEY, BATCH, "body")

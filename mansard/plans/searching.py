@@ -17,6 +17,7 @@ from mansard.operators.search import (
     with_descriptions,
 )
 from mansard.operators.skew import salted_join
+from mansard.scratch import stage
 from mansard.warehouse import Warehouse
 
 
@@ -62,14 +63,17 @@ def lookup(warehouse: Warehouse, *keys: str) -> DataFrame:
     is_wanted = F.col(KEY).isin(*keys)
     ids = [advert.id for advert in warehouse.snapshot().where(is_wanted).select("id").collect()]
     found = search_view(warehouse).where(is_wanted & F.col("id").isin(ids))
-    return as_served(with_descriptions(found, warehouse))
+    return as_served(with_descriptions(found, warehouse.listing_descriptions))
 
 
 def answer_lookups(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """One row per lookup request: whether its key was ``found``, and the advert if so."""
     asked = requests.select("request_id", KEY).distinct()
-    found = search_view(warehouse).join(requests.select(KEY).distinct(), KEY, "left_semi")
-    adverts = as_served(with_descriptions(found, warehouse))
+    found = stage(search_view(warehouse).join(requests.select(KEY).distinct(), KEY, "left_semi"))
+    # While few adverts are asked for, this discards the other texts before they are shuffled.
+    ids = found.select(F.col("id").alias("listing_id"))
+    texts = warehouse.listing_descriptions.join(ids, "listing_id", "left_semi")
+    adverts = as_served(with_descriptions(found, texts))
     details = [name for name in adverts.columns if name != KEY]
     answered = salted_join(asked, adverts, [KEY], "left", spread_by=["request_id"])
     return answered.select("request_id", KEY, F.col("id").isNotNull().alias("found"), *details)

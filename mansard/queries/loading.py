@@ -112,7 +112,7 @@ def load_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
 def load(spark: SparkSession, folder: str) -> DataFrame:
     """The current adverts after the load, with their codes, places and descriptions."""
     after = _load(spark, folder).warehouse
-    return with_descriptions(search_view(after), after)
+    return with_descriptions(search_view(after), after.listing_descriptions)
 
 
 def current_snapshot(spark: SparkSession, folder: str) -> DataFrame:

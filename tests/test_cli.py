@@ -5,6 +5,8 @@ import json
 import pytest
 
 from mansard.cli import COULD_NOT_RUN, NOT_OK, OK, main
+from mansard.sources.tables import read_table
+from tests.building import values_of
 
 HEADER = (
     "listing_id,transaction_type,item_type,item_subtype,start_date,change_date,price,area,"
@@ -70,6 +72,19 @@ def test_from_raw_feed_to_search_and_monitoring(run, feed, tmp_path):
     assert status == NOT_OK and "from 3 to 1" in verdict["issues"][0]
 
 
+def test_a_request_log_is_replayed_on_imported_tables(run, spark, data_dir, tmp_path):
+    store, tables = tmp_path / "store", data_dir / "sf0.001"
+    assert run("import", store, tables) == (OK, [])
+    assert run("replay", store, tables / "api_requests.parquet", tmp_path / "out") == (OK, [])
+
+    def ids(folder, name):
+        return values_of(read_table(spark, str(folder), name), "request_id")
+
+    answered = [ids(tmp_path / "out", name) for name in ("invalid", "totals", "lookups")]
+    assert sorted(sum(answered, [])) == sorted(set(ids(tables, "api_requests")))
+    assert set(ids(tmp_path / "out", "pages")) <= set(answered[1])
+
+
 def test_a_job_that_cannot_run_has_a_status_of_its_own(run, tmp_path):
     assert run("search", tmp_path, "--page-size=999") == (COULD_NOT_RUN, [])
     assert run("load", tmp_path, tmp_path / "absent.csv") == (COULD_NOT_RUN, [])

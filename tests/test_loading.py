@@ -37,7 +37,7 @@ def loaded(stored: Warehouse, rows: list[dict]) -> Warehouse:
 
 
 def adverts(warehouse: Warehouse) -> dict:
-    rows = with_descriptions(search_view(warehouse), warehouse).collect()
+    rows = with_descriptions(search_view(warehouse), warehouse.listing_descriptions).collect()
     return {row.external_listing_id: row for row in rows}
 
 

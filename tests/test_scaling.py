@@ -14,6 +14,7 @@ from mansard.operators import scd2
 from mansard.operators.dedup import latest_per_key
 from mansard.operators.requests import SearchRequest
 from mansard.operators.skew import salted_join
+from mansard.operators.upsert import upsert_descriptions
 from mansard.plans.searching import lookup, search
 from mansard.session import concurrently, configure
 from mansard.sources.tables import warehouse_tables, write_warehouse
@@ -119,6 +120,13 @@ def test_lookup_tables_are_broadcast_only_while_they_are_small(written, as_on_a_
     assert "Broadcast" not in plan_of(search(written, SearchRequest()).items)
 
 
+def test_a_small_batch_does_not_shuffle_the_stored_descriptions(written):
+    texts = written.snapshot().select(F.col("id").alias("listing_id"), F.lit("new").alias("body"))
+    plan = plan_of(upsert_descriptions(written.listing_descriptions, texts))
+    stored_branch = plan[: plan.index("FileScan")]
+    assert "BroadcastHashJoin" in stored_branch and "Exchange" not in stored_branch
+
+
 def test_closed_versions_are_not_shuffled_by_a_load(written, as_on_a_cluster):
     versions = written.listing_versions
     plan = plan_of(scd2.scd2_close(versions, versions.withColumn("outcome", F.lit("changed"))))
