@@ -19,7 +19,7 @@ BLANK_KEY = "blank_key"
 
 DELIVERY_READINGS = {
     **dict.fromkeys(("listing_id", *model.CODES, "city", "description_fr"), conform.TEXT),
-    **dict.fromkeys(("start_date", "change_date"), conform.TIME),
+    **dict.fromkeys(model.DATES, conform.TIME),
     **{name: conform.amount(kind) for name, kind in model.AMOUNT_TYPES.items()},
     **dict.fromkeys(model.COUNTS, conform.COUNT),
     **dict.fromkeys(model.FLAGS, conform.FLAG),

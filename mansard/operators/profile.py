@@ -28,6 +28,8 @@ from mansard.session import literal_table
 
 # How a missing value is shown in a list of common values.
 MISSING_LABEL = "nan"
+# A text column with more distinct values than this is not a category.
+MAX_CATEGORIES = 1000
 # How many interquartile ranges beyond the quartiles a value may lie before it is an outlier.
 REACH = 1.5
 
@@ -39,7 +41,12 @@ def profile_shape(df: DataFrame) -> DataFrame:
 
 def profile_preview(df: DataFrame, sequence: str | None = None, rows: int = 25) -> DataFrame:
     """The first ``rows`` rows by the position column ``sequence``, or any if there is none."""
-    return (df.orderBy(column(sequence)) if sequence in df.columns else df).limit(rows)
+    if sequence not in df.columns:
+        return df.limit(rows)
+    # Finding the last position first lets the scan skip the other columns of all later rows.
+    position = column(sequence)
+    (last,) = df.select(position).orderBy(position).limit(rows).agg(F.max(position)).first()
+    return df.where(position <= F.lit(last)).orderBy(position).limit(rows)
 
 
 def profile_schema(df: DataFrame) -> DataFrame:
@@ -115,7 +122,7 @@ def duplicate_key_rows(df: DataFrame, key: str, sequence: str | None = None) ->
 
 
 def profile_categories(
-    df: DataFrame, columns: Columns = ALL_COLUMNS, max_distinct: int = 1000, top: int = 10
+    df: DataFrame, columns: Columns = ALL_COLUMNS, max_distinct: int = MAX_CATEGORIES, top: int = 10
 ) -> DataFrame:
     """The commonest stripped values of each text column with at most ``max_distinct`` values."""
     names = _possibly_categorical(df, columns.of(df, StringType), max_distinct)

@@ -14,7 +14,7 @@ from mansard.functions.columns import (
     named,
 )
 from mansard.functions.normalize import UNKNOWN_CODE
-from mansard.model import CODES, COUNTS, LINE, YEAR_RANGE
+from mansard.model import CODES, INTEGERS, LINE, YEAR_RANGE
 from mansard.operators.sanity import SPARSE_THRESHOLD
 
 
@@ -39,7 +39,7 @@ class CleaningPolicy:
     unknown_code: str | None = UNKNOWN_CODE
     numbers: Columns = named("price", "area", "site_area")
     areas: Columns = named("terrace_area")
-    integers: Columns = named("floor", *COUNTS, "build_year")
+    integers: Columns = named(*INTEGERS)
 
     # Which values are implausible.
     non_negative: Columns = containing("price", "area", "count", "room", "floor", "year", "terrace")

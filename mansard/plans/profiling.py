@@ -1,60 +1,68 @@
 """The profiling job: every report on a feed, to be read before a cleaning policy is chosen."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from mansard.functions.columns import ALL_COLUMNS, DATE_COLUMNS, FLAG_COLUMNS, Columns, named
-from mansard.model import LINE, MEASURES, PLACE
+from mansard.model import DATES, LINE, NUMERICS, PLACE
 from mansard.operators import profile, rules
 from mansard.operators.normalize import normalize_numbers
-from mansard.scratch import checkpoint
+from mansard.scratch import stage_all
 from mansard.session import concurrently
 
-NUMERIC_COLUMNS = named(*MEASURES, "build_year")
-
 
 def profile_feed(
     feed: DataFrame,
     key: str = "listing_id",
     sequence: str = LINE,
-    numeric: Columns = NUMERIC_COLUMNS,
+    numeric: Columns = named(*NUMERICS),
 ) -> dict[str, DataFrame]:
     """The reports by name, leaving out those that need columns the feed does not have.
 
     The position column ``sequence`` orders rows but is not profiled. Numeric reports cover the
     columns of a numeric type and those chosen by ``numeric``, whose unreadable cells count as null.
-    Every report scans the feed, so ``scratch.stage`` one that is costly to read, such as CSV.
+
+    Only the schema and duplicate reports read every column. For the others to benefit from that,
+    ``scratch.stage`` a feed that comes from CSV.
     """
     content = feed.drop(sequence)
     parsed = normalize_numbers(content, numeric.of(content))
-    needed = {*ALL_COLUMNS.of(parsed, NumericType), *PLACE}
-    typed = checkpoint(parsed.drop(*(set(parsed.columns) - needed)))
-    present = set(content.columns)
+    unneeded = set(parsed.columns) - {*ALL_COLUMNS.of(parsed, NumericType), *PLACE}
+    # A table cannot be stored without any column.
+    numbers = parsed.drop(*unneeded).withColumn("_row", F.lit(True))
+    schema, numbers = stage_all(profile.profile_schema(content).coalesce(1), numbers)
+    few_values = schema.where(F.col("nunique_non_null") <= profile.MAX_CATEGORIES)
+    categorical = named(*(row.column for row in few_values.collect()))
 
     builders: dict[str, Callable[[], DataFrame]] = {
-        "shape": lambda: profile.profile_shape(content),
-        "preview": lambda: profile.profile_preview(feed, sequence),
-        "schema": lambda: profile.profile_schema(content),
-        "missing": lambda: profile.profile_missing(content),
-        "duplicates": lambda: profile.profile_duplicates(content, key),
-        "categories": lambda: profile.profile_categories(content),
-        "numerics": lambda: profile.profile_numerics(typed),
-        "outliers": lambda: profile.iqr_outliers(typed),
-        "issues": lambda: rules.issue_report(typed),
+        "shape": partial(profile.profile_shape, content),
+        "preview": partial(profile.profile_preview, feed, sequence),
+        "duplicates": partial(profile.profile_duplicates, content, key),
+        "categories": partial(profile.profile_categories, content, categorical),
+        "numerics": partial(profile.profile_numerics, numbers),
+        "outliers": partial(profile.iqr_outliers, numbers),
+        "issues": partial(rules.issue_report, numbers),
     }
-    if key in present:
-        builders["repeated_keys"] = lambda: profile.duplicate_key_rows(feed, key, sequence)
+    if key in content.columns:
+        builders["repeated_keys"] = partial(profile.duplicate_key_rows, feed, key, sequence)
     if FLAG_COLUMNS.of(content):
-        builders["flags"] = lambda: profile.profile_flags(content)
+        builders["flags"] = partial(profile.profile_flags, content)
     if DATE_COLUMNS.of(content):
-        builders["dates"] = lambda: profile.profile_dates(content)
-    if {"start_date", "change_date"} <= present:
-        builders["date_order"] = lambda: profile.date_order_violations(
-            feed, "start_date", "change_date", keep=named(sequence).of(feed)
-        )
-    if set(PLACE) <= present:
-        builders["postcodes_per_city"] = lambda: profile.group_cardinality(feed, *PLACE)
-
-    return dict(zip(builders, concurrently(feed.sparkSession, builders.values()), strict=True))
+        builders["dates"] = partial(profile.profile_dates, content)
+    if set(DATES) <= set(content.columns):
+        positions = named(sequence).of(feed)
+        builders["date_order"] = partial(profile.date_order_violations, feed, *DATES, positions)
+    if set(PLACE) <= set(content.columns):
+        builders["postcodes_per_city"] = partial(profile.group_cardinality, numbers, *PLACE)
+        builders["city_spellings"] = partial(profile.spelling_variants, numbers, "city")
+
+    missing = schema.select("column", "null_count", "null_pct")
+    return {
+        "schema": schema,
+        "missing": missing.toDF("column", "missing_count", "missing_pct"),
+        **dict(zip(builders, concurrently(feed.sparkSession, builders.values()), strict=True)),
+    }

@@ -2,13 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mansard.model import AMOUNT_TYPES, AMOUNTS, CODES, COUNTS, FLAGS
+from mansard.model import AMOUNT_TYPES, AMOUNTS, CODES, COUNTS, DATES, FLAGS, INTEGERS
 from mansard.operators import conform, normalize
 from mansard.queries.inputs import LOAD_TIME, deliveries, raw_feed
 
-DATES = ("start_date", "change_date")
 NUMBERS = ("price", "area", "site_area")
-INTEGERS = ("floor", *COUNTS, "build_year")
 FEED_FLAGS = ("has_garden", *FLAGS)
 TEXTS = ("listing_id", *CODES, "city", "description_fr")
 

@@ -3,8 +3,8 @@
 from collections.abc import Callable, Iterable
 
 from mansard.functions.text import MISSING_MARKERS
-from mansard.model import AMOUNTS, CODES, COUNTS, FLAGS, MEASURE_TYPES
-from mansard.queries.cells import DATES, FEED_FLAGS, INTEGERS, NUMBERS, TEXTS
+from mansard.model import AMOUNTS, CODES, COUNTS, DATES, FLAGS, INTEGERS, MEASURE_TYPES
+from mansard.queries.cells import FEED_FLAGS, NUMBERS, TEXTS
 from mansard.queries.inputs import LOAD_TIME
 
 

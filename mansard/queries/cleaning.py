@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mansard.functions.columns import named
+from mansard.model import AMOUNTS, INTEGERS
 from mansard.operators import impute
 from mansard.plans import cleaning
 from mansard.plans.cleaning import CleaningPolicy, steps
-from mansard.queries.cells import FEED_FLAGS, INTEGERS, NUMBERS
+from mansard.queries.cells import FEED_FLAGS
 from mansard.queries.inputs import raw_feed, table
 from mansard.scratch import stage
 
-DOUBLES = (*NUMBERS, "terrace_area")
-
 LINEITEM_POLICY = CleaningPolicy(
     key=("l_orderkey", "l_linenumber"),
     recency=("l_shipdate",),
@@ -49,7 +48,7 @@ def convert_types(spark: SparkSession, folder: str) -> DataFrame:
 
 def cast_numerics(spark: SparkSession, folder: str) -> DataFrame:
     """The feed's numeric columns as doubles and longs."""
-    return steps.cast_numerics(raw_feed(spark, folder, *DOUBLES, *INTEGERS))
+    return steps.cast_numerics(raw_feed(spark, folder, *AMOUNTS, *INTEGERS))
 
 
 def null_negatives(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,8 +74,8 @@ def impute_int_median(spark: SparkSession, folder: str) -> DataFrame:
 
 def impute_median(spark: SparkSession, folder: str) -> DataFrame:
     """The feed's prices and areas, filled with their median."""
-    typed = stage(steps.cast_numerics(raw_feed(spark, folder, *DOUBLES)))
-    return impute.impute_median(typed, DOUBLES)
+    typed = stage(steps.cast_numerics(raw_feed(spark, folder, *AMOUNTS)))
+    return impute.impute_median(typed, AMOUNTS)
 
 
 def impute_flag_mode(spark: SparkSession, folder: str) -> DataFrame:

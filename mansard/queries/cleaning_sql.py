@@ -3,8 +3,8 @@
 SQL cannot let the data choose its columns, so these take ``has_garden`` as the one sparse column.
 """
 
-from mansard.model import CODES, FLAGS, PLACE
-from mansard.queries.cells import DATES, FEED_FLAGS, INTEGERS, NUMBERS
+from mansard.model import AMOUNTS, CODES, DATES, FLAGS, INTEGERS, PLACE
+from mansard.queries.cells import FEED_FLAGS, NUMBERS
 from mansard.queries.cells_sql import (
     FEED,
     NORMALIZE_FLAGS,
@@ -19,7 +19,6 @@ from mansard.queries.cells_sql import (
     stripped,
     time,
 )
-from mansard.queries.cleaning import DOUBLES
 
 
 def _median(name: str) -> str:
@@ -47,7 +46,7 @@ _TEXTS_READ = f"""{each(time, DATES)}, {each(raw_postcode, ["zipcode"])},
     {each(raw_flag, FEED_FLAGS)}, {each(raw_code, CODES)}"""
 _NUMBERS_READ = f"""{each(raw_number, NUMBERS)}, {each(raw_area, ["terrace_area"])},
     {each(raw_integer, INTEGERS)}"""
-_NON_NEGATIVE = each(_non_negative, (*DOUBLES, *INTEGERS))
+_NON_NEGATIVE = each(_non_negative, (*AMOUNTS, *INTEGERS))
 _PLAUSIBLE_YEAR = "CASE WHEN build_year BETWEEN 1800 AND 2100 THEN build_year END AS build_year"
 _LATEST = f"""
     SELECT * REPLACE ({stripped("o.listing_id")} AS listing_id) FROM observations o
@@ -57,7 +56,7 @@ _LATEST = f"""
             line_no DESC)"""
 
 _INTEGER_FILLS = {name: _whole_median(name) for name in INTEGERS}
-_DOUBLE_FILLS = {name: _median(name) for name in DOUBLES}
+_DOUBLE_FILLS = {name: _median(name) for name in AMOUNTS}
 _MODE_FILLS = {name: _mode(name) for name in (*FLAGS, *PLACE)}
 
 DROP_EXACT_DUPLICATES = f"""
@@ -94,7 +93,7 @@ CLEAN = f"""
     SELECT * REPLACE ({_filled(_INTEGER_FILLS | _DOUBLE_FILLS | _MODE_FILLS)}) FROM unfilled"""
 
 _NEGATIVES = " UNION ALL ".join(
-    f"SELECT 6, '{name}', count(*) FROM typed WHERE {name} < 0" for name in (*DOUBLES, *INTEGERS)
+    f"SELECT 6, '{name}', count(*) FROM typed WHERE {name} < 0" for name in (*AMOUNTS, *INTEGERS)
 )
 _FILLS = " UNION ALL ".join(
     f"SELECT {position}, '{name}', {fill}::VARCHAR, count(*) FROM unfilled WHERE {name} IS NULL"

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mansard.functions.text import strip
-from mansard.model import MEASURES
+from mansard.model import DATES, MEASURES
 from mansard.operators import timeline
 from mansard.plans.cleaning import steps
-from mansard.queries.cells import DATES
 from mansard.queries.inputs import raw_feed, warehouse
 
 QUARTER_START = datetime(2024, 4, 1, tzinfo=UTC)

@@ -2,15 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mansard.model import LINE, MEASURES, PLACE
+from mansard.model import DATES, LINE, NUMERICS, PLACE
 from mansard.operators import profile, rules
 from mansard.operators.normalize import normalize_numbers
-from mansard.queries.cells import DATES, FEED_FLAGS
+from mansard.queries.cells import FEED_FLAGS
 from mansard.queries.inputs import raw_feed
 from mansard.scratch import checkpoint
 
-NUMERICS = (*MEASURES, "build_year")
-
 
 def profile_shape(spark: SparkSession, folder: str) -> DataFrame:
     """The feed's number of rows and columns."""

@@ -1,7 +1,7 @@
 """DuckDB statements of the queries in ``profiling``."""
 
+from mansard.model import NUMERICS
 from mansard.queries.cells_sql import COERCE_TIMESTAMPS, FEED, each, raw_number, stripped
-from mansard.queries.profiling import NUMERICS
 
 
 def _cells(table: str) -> str:

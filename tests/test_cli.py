@@ -41,7 +41,7 @@ def feed(tmp_path):
 
 def test_profile_writes_a_folder_per_report(run, feed, tmp_path):
     assert run("profile", feed, tmp_path / "reports") == (OK, [])
-    assert len(list((tmp_path / "reports").iterdir())) == 14
+    assert len(list((tmp_path / "reports").iterdir())) == 15
     (duplicates,) = (tmp_path / "reports" / "duplicates").glob("*.csv")
     assert duplicates.read_text() == "full_row_duplicates,listing_id_duplicates\n0,1\n"
 
