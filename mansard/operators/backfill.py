@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from mansard.operators.metrics import QUANTILE_COLUMNS, QUANTILES, with_postcode_check
 from mansard.operators.snapshot import master_with_type, newest_version
 from mansard.operators.statistics import exact_quantiles
-from mansard.scratch import checkpoint, stage
+from mansard.scratch import stage
 from mansard.warehouse import Warehouse
 
 Period = tuple[date, date]
@@ -45,7 +45,7 @@ def backfill_metrics(warehouse: Warehouse, period: Period) -> DataFrame:
     spans = stage(_day_spans(warehouse, period))
     values = spans.unpivot(["first_day", "end_day"], list(QUANTILE_COLUMNS), "measure", "value")
     series = ["measure", "value"]
-    stretches = checkpoint(_stretches(values.dropna(), series, adverts=F.lit(1)))
+    stretches = stage(_stretches(values.dropna(), series, adverts=F.lit(1)))
     quantiles = exact_quantiles(
         _each_day(stretches.where(F.col("adverts") > 0)),
         ["metric_date", "measure"],

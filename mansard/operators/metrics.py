@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mansard.model import POSTCODE_PATTERN
 from mansard.operators.dedup import first_per_key
 from mansard.operators.statistics import column_quantiles
-from mansard.scratch import checkpoint
+from mansard.scratch import stage
 from mansard.warehouse import Warehouse
 
 QUANTILE_COLUMNS = ("price", "area")
@@ -40,7 +40,7 @@ def daily_metrics(warehouse: Warehouse, day: date) -> DataFrame:
     and the other figures about it are null.
     """
     adverts = with_postcode_check(warehouse.snapshot(), warehouse)
-    adverts = checkpoint(adverts.select(*QUANTILE_COLUMNS, "terrace_area", "zip5"))
+    adverts = stage(adverts.select(*QUANTILE_COLUMNS, "terrace_area", "zip5"))
     found = column_quantiles(adverts, QUANTILE_COLUMNS, list(QUANTILES.values()))
     quantiles = [
         F.lit(found[name][index] if name in found else None).cast("double").alias(f"{name}_{label}")

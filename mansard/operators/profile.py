@@ -23,7 +23,7 @@ from mansard.functions.text import fingerprint, strip
 from mansard.operators.normalize import coerce_timestamps
 from mansard.operators.skew import salted_join
 from mansard.operators.statistics import column_quantiles, exact_quantiles, melt, per_column
-from mansard.scratch import checkpoint, stage
+from mansard.scratch import stage
 from mansard.session import literal_table
 
 # How a missing value is shown in a list of common values.
@@ -147,7 +147,7 @@ def spelling_variants(df: DataFrame, name: str) -> DataFrame:
     """
     spellings = df.groupBy(column(name).alias("spelling")).agg(F.count("*").alias("rows")).dropna()
     folded = F.collate(strip(F.col("spelling")), "UNICODE_CI_AI")
-    alike = checkpoint(spellings).withColumn("folded", folded)
+    alike = stage(spellings).withColumn("folded", folded)
     commonest = F.min(F.struct(-F.col("rows"), "spelling"))["spelling"]
     usual = alike.groupBy("folded").agg(commonest.alias("usual"))
     variants = alike.join(usual, "folded").where(F.col("spelling") != F.col("usual"))
@@ -261,7 +261,7 @@ def _common_values(
     labels = spellings.groupBy(
         "column", F.coalesce(label(F.col("value")), F.lit(MISSING_LABEL)).alias("label")
     ).agg(F.sum("count").alias("count"), F.count("value").alias("spellings"))
-    labels = checkpoint(labels)
+    labels = stage(labels)
     totals = labels.groupBy("column").agg(
         F.sum("spellings").alias("spellings"), F.count("*").alias("labels")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mansard.model import LINE, MEASURES
 from mansard.operators.ordering import with_previous
-from mansard.scratch import checkpoint
+from mansard.scratch import stage
 
 
 def history_from_observations(
@@ -23,7 +23,7 @@ def history_from_observations(
     a time belong to no history and are left out.
     """
     # Sorting reads its input twice, once for a sample, and parsing a feed is costly.
-    needed = checkpoint(observations.select(key, sequence, "valid_from", *tracked))
+    needed = stage(observations.select(key, sequence, "valid_from", *tracked))
     forwards = [F.asc("valid_from"), F.asc(sequence)]
     backwards = [F.desc("valid_from"), F.desc(sequence)]
     values = F.struct(*tracked)

@@ -3,14 +3,13 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 
 from mansard.plans.cleaning.audit import Notes, Shape, StepReport, audit_table
 from mansard.plans.cleaning.policy import CleaningPolicy
 from mansard.plans.cleaning.steps import DEFAULT_STEPS, Effect, Step
-from mansard.scratch import checkpoint, stage
+from mansard.scratch import stage
 
 log = logging.getLogger(__name__)
 
@@ -36,8 +35,7 @@ def clean(
     """
     reports = []
     rows = df.count()
-    groups = _fused(steps)
-    for group, following in zip_longest(groups, groups[1:]):
+    for group in _fused(steps):
         done = []
         for step in group:
             notes, width = Notes(), len(df.columns)
@@ -46,9 +44,7 @@ def clean(
 
         rows_before = rows
         if group[0].effect is Effect.ROWS:
-            # Parquet takes longer to write, and only repays that if single columns are read.
-            read_whole = following and following[0].effect is Effect.ROWS
-            df = checkpoint(df) if read_whole else stage(df)
+            df = stage(df)
             rows = df.count()
 
         for name, width_before, width, notes in done:

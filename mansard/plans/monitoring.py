@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mansard.operators import checks
-from mansard.scratch import checkpoint
+from mansard.scratch import stage
 from mansard.warehouse import Warehouse
 
 
@@ -24,7 +24,7 @@ def quality_checks(
     """One row per check. Drift is only checked if the metrics ``history`` has a row for ``day``."""
     if warehouse.stored_snapshot is None:
         needed = warehouse.snapshot().select("id", "location_id", "terrace_area")
-        warehouse = replace(warehouse, stored_snapshot=checkpoint(needed))
+        warehouse = replace(warehouse, stored_snapshot=stage(needed))
     snapshot = warehouse.snapshot()
     drift = checks.check_volume_drift(history, limits.max_volume_drift)
     results = [

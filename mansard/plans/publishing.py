@@ -74,7 +74,10 @@ def publish_deletion(store: Store, keys: DataFrame) -> Edition:
 
 def publish_import(store: Store, warehouse: Warehouse) -> Edition:
     """Start an empty store from existing tables, taking them with whatever damage they have."""
-    draft = store.loads.draft(Edition())
+    base = store.loads.latest()
+    if base.number:
+        raise FileExistsError(f"the store already holds a warehouse: {base.path}")
+    draft = store.loads.draft(base)
     _record_violations(write_warehouse(warehouse, draft.path), draft)
     store.loads.publish(draft)
     return draft

@@ -7,7 +7,7 @@ from mansard.operators import profile, rules
 from mansard.operators.normalize import normalize_numbers
 from mansard.queries.cells import FEED_FLAGS
 from mansard.queries.inputs import raw_feed
-from mansard.scratch import checkpoint
+from mansard.scratch import stage
 
 
 def profile_shape(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,12 +67,12 @@ def date_order_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_numerics(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, zeros, negatives, extremes and quartiles of each numeric column."""
-    return profile.profile_numerics(checkpoint(_numbers(spark, folder)))
+    return profile.profile_numerics(stage(_numbers(spark, folder)))
 
 
 def iqr_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """The number of outliers in each numeric column."""
-    return profile.iqr_outliers(checkpoint(_numbers(spark, folder)))
+    return profile.iqr_outliers(stage(_numbers(spark, folder)))
 
 
 def rule_negative(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,10 +54,11 @@ PROFILE_FLAGS = f"""
     SELECT "column", labels AS distinct_count, top AS top_values
     FROM {_top_ten(stripped("lower(value)"))} WHERE regexp_matches("column", '^(is|has)_')"""
 CITY_SPELLINGS = f"""
-    SELECT first(city) OVER (
-            PARTITION BY strip_accents(lower({stripped("city")})) ORDER BY count(*) DESC, city
-        ) AS usual, city AS spelling, count(*) AS "rows"
-    FROM {FEED} GROUP BY city QUALIFY spelling <> usual"""
+    WITH spellings AS (SELECT city AS spelling, count(*) AS "rows" FROM {FEED} GROUP BY city)
+    SELECT first(spelling) OVER alike AS usual, * FROM spellings
+    WINDOW alike AS (
+        PARTITION BY strip_accents(lower({stripped("spelling")})) ORDER BY "rows" DESC, spelling)
+    QUALIFY spelling <> usual"""
 PROFILE_DATES = f"""
     SELECT "column", {_NULLS} AS nulls_after_parse, min(value) AS min, max(value) AS max
     FROM {_cells(f"({COERCE_TIMESTAMPS})")} GROUP BY "column" """

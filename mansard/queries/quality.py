@@ -12,7 +12,7 @@ from mansard.operators import backfill, checks, metrics, profile
 from mansard.operators.search import search_view
 from mansard.plans import integrity, monitoring
 from mansard.queries.inputs import warehouse
-from mansard.scratch import checkpoint
+from mansard.scratch import stage
 from mansard.warehouse import Warehouse
 
 
@@ -44,7 +44,7 @@ def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     market = ["transaction_type", "item_type", "city"]
     unit_price = F.col("price").cast("double") / F.col("area").cast("double")
     sized = search_view(warehouse(spark, folder)).where(F.col("area") > 0)
-    prices = checkpoint(sized.select(KEY, *market, unit_price.alias("price_per_m2")))
+    prices = stage(sized.select(KEY, *market, unit_price.alias("price_per_m2")))
     return profile.group_outliers(prices, market, "price_per_m2")
 
 

@@ -7,8 +7,8 @@ from mansard.queries.cleaning_sql import CLEAN
 
 def _sizes(queries: dict[str, str]) -> str:
     return " UNION ALL ".join(
-        f"""SELECT '{name}' AS name, count(*) AS row_count,
-            (SELECT count(*) FROM (DESCRIBE {query}))::INT AS column_count FROM ({query})"""
+        f"""SELECT '{name}' AS name, (SELECT count(*) FROM ({query})) AS row_count,
+            (SELECT count(*) FROM (DESCRIBE {query}))::INT AS column_count"""
         for name, query in queries.items()
     )
 

@@ -50,7 +50,7 @@ def fresh_path(spark: SparkSession) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute a small or narrow result once and cut its lineage."""
+    """Compute a small result once and cut its lineage. For one that grows, use ``stage``."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
 

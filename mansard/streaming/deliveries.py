@@ -34,7 +34,8 @@ def follow_deliveries(
     what is there and stops. ``progress`` is its checkpoint folder, from which a restart continues.
 
     Only announcements flow through the stream, as every delivery has a header of its own. Each
-    edition records how far the stream had come, so a step replayed after a crash is skipped.
+    edition records how far the stream had come, so a step replayed after a crash is skipped. A
+    delivery that cannot be read stops the query, and is tried again when that restarts.
     """
 
     def load_announced(announcements: DataFrame, step: int) -> None:

@@ -54,6 +54,8 @@ def test_a_failed_change_leaves_the_store_as_it_was(spark, store):
         versions = warehouse.listing_versions.withColumn("price", F.lit(-1).cast("decimal(12,2)"))
         return replace(warehouse, listing_versions=versions)
 
+    with pytest.raises(FileExistsError):
+        publishing.publish_import(store, warehouse_of(spark))
     with pytest.raises(FaultyDeliveryError):
         publishing.publish_load(store, deliveries_of(spark, [delivered("")]), NOW)
     with pytest.raises(publishing.IntegrityError) as raised:
