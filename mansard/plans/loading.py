@@ -18,6 +18,7 @@ from mansard.operators.dedup import first_per_key, longest_text_per_key
 from mansard.operators.intake import conform_deliveries
 from mansard.operators.upsert import upsert_descriptions, upsert_master
 from mansard.scratch import stage, stage_all
+from mansard.session import concurrently
 from mansard.warehouse import Warehouse
 
 OnFault = Literal["abort", "reject"]
@@ -139,13 +140,10 @@ class Load:
     @cached_property
     def warehouse(self) -> Warehouse:
         """The warehouse after the load."""
-        return replace(
-            self.with_lookups,
-            listings=self.listings,
-            listing_versions=scd2.apply_changes(self.stored.listing_versions, self.delta),
-            listing_descriptions=self.descriptions,
-            stored_snapshot=None,
-        )
+        mastered = replace(self.with_lookups, listings=self.listings, stored_snapshot=None)
+        delta, texts = concurrently(mastered.spark, [lambda: self.delta, lambda: self.descriptions])
+        versions = scd2.apply_changes(self.stored.listing_versions, delta)
+        return replace(mastered, listing_versions=versions, listing_descriptions=texts)
 
     def diagnostics(self, written: Warehouse | None = None) -> DataFrame:
         """Row counts of the load and its result, as ``(metric, value)`` rows.

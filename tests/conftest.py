@@ -8,9 +8,6 @@ import pytest
 
 from mansard.session import session_builder
 
-# Thousands of tiny jobs finish sooner if the JVM does not stop to optimise each one.
-JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,7 +18,7 @@ def spark(tmp_path_factory):
         session_builder("mansard-tests")
         .master("local[*]")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
