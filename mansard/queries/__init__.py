@@ -2,6 +2,8 @@
 
 The folder holds the warehouse tables of ``mansard.model.TABLE_SCHEMAS`` and three inputs:
 ``raw_listings`` (the unprocessed feed), ``staged_listings`` (deliveries waiting to be loaded) and
-``api_requests`` (the search service's log). Each module has a ``_sql`` twin that states the same
-results independently in DuckDB SQL, for the tests to compare with.
+``api_requests`` (the search service's log). One query cleans order lines from ``lineitem``, to show
+a policy for something other than adverts.
+
+Each module has a ``_sql`` twin that states the same results in DuckDB SQL, for the tests.
 """

@@ -5,6 +5,7 @@ one-line ``*.ready`` file into the inbox, which holds the delivery's name.
 """
 
 import logging
+import re
 from collections.abc import Callable
 from datetime import UTC, datetime
 
@@ -19,6 +20,14 @@ from mansard.sources.store import Store
 log = logging.getLogger(__name__)
 
 
+def announced_path(inbox: str, announcement: str) -> str:
+    """The delivery that an announcement names. A sender cannot point outside the inbox."""
+    name = announcement.strip()
+    if not re.fullmatch(r"\w[\w .=-]*", name):
+        raise ValueError(f"not the name of a delivery: {name!r}")
+    return f"{inbox}/{name}"
+
+
 def follow_deliveries(
     store: Store,
     inbox: str,
@@ -40,7 +49,7 @@ def follow_deliveries(
 
     def load_announced(announcements: DataFrame, step: int) -> None:
         stream = announcements.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        paths = [f"{inbox}/{name.strip()}" for *_, name in sorted(announcements.collect())]
+        paths = [announced_path(inbox, text) for *_, text in sorted(announcements.collect())]
         if not paths or store.loads.latest().progress.get(stream, -1) >= step:
             return
         deliveries = read_deliveries(store.spark, paths)

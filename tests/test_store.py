@@ -11,7 +11,7 @@ from mansard.plans.loading import FaultyDeliveryError
 from mansard.sources.csv import write_clean_csv
 from mansard.sources.store import ConcurrentWriteError, Editions, Store
 from mansard.sources.tables import warehouse_tables
-from mansard.streaming.deliveries import follow_deliveries
+from mansard.streaming.deliveries import announced_path, follow_deliveries
 from tests.building import (
     NOW,
     day,
@@ -67,6 +67,12 @@ def test_a_failed_change_leaves_the_store_as_it_was(spark, store):
     assert tuples(store.warehouse().snapshot(), "id", "price") == [(1, None)]
 
 
+@pytest.mark.parametrize("announcement", ["\n", "..", "a/../../b", "week*", "one\ntwo"])
+def test_an_announcement_must_name_one_entry_of_the_inbox(announcement):
+    with pytest.raises(ValueError, match="not the name of a delivery"):
+        announced_path("inbox", announcement)
+
+
 def test_a_stream_loads_each_announced_delivery_exactly_once(spark, store, tmp_path):
     inbox, progress = tmp_path / "in box", tmp_path / "progress"
 
