@@ -258,10 +258,9 @@ def _common_values(
     Cells are counted as they are and labelled afterwards, so ``label`` runs once per spelling.
     """
     spellings = melt(df, cells(df, names), "string").groupBy("column", "value").count()
-    labels = spellings.groupBy(
-        "column", F.coalesce(label(F.col("value")), F.lit(MISSING_LABEL)).alias("label")
-    ).agg(F.sum("count").alias("count"), F.count("value").alias("spellings"))
-    labels = stage(labels)
+    shown = F.coalesce(label(F.col("value")), F.lit(MISSING_LABEL)).alias("label")
+    merged = [F.sum("count").alias("count"), F.count("value").alias("spellings")]
+    labels = stage(spellings.groupBy("column", shown).agg(*merged))
     totals = labels.groupBy("column").agg(
         F.sum("spellings").alias("spellings"), F.count("*").alias("labels")
     )

@@ -14,11 +14,14 @@ SNAPSHOT_TABLE = "current_listings"
 _SNAPSHOT_PARTITIONS = ("transaction_type_id", "item_type_id")
 _SNAPSHOT_ORDER = (*_SNAPSHOT_PARTITIONS, "location_id", "price", "id")
 
-# These let a lookup skip the row groups that do not hold its key.
+# These let a lookup skip the row groups that do not hold its key. Each filter takes the smallest of
+# a range of sizes, the largest of which suits the millions of keys in a full row group.
 _BLOOM_FILTERS = {
     table: {
         f"parquet.bloom.filter.enabled#{key}": "true",
         "parquet.bloom.filter.adaptive.enabled": "true",
+        "parquet.bloom.filter.max.bytes": 2**23,
+        f"parquet.bloom.filter.candidates.number#{key}": 12,
     }
     for table, key in ((SNAPSHOT_TABLE, KEY), ("listing_descriptions", "listing_id"))
 }

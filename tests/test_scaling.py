@@ -4,8 +4,9 @@ import re
 from collections import Counter
 from pathlib import Path
 from unittest.mock import Mock
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,6 +100,15 @@ def written(spark, data_dir, tmp_path_factory):
     return write_warehouse(stored, str(tmp_path_factory.mktemp("written") / "warehouse"))
 
 
+def test_snapshot_files_are_sorted_and_have_a_fitting_bloom_filter(written):
+    for uri in written.snapshot().inputFiles():
+        path = unquote(urlparse(uri).path)
+        locations = duckdb.sql(f"SELECT location_id FROM '{path}'").fetchall()
+        assert locations == sorted(locations)
+        sizes = f"SELECT path_in_schema, bloom_filter_length FROM parquet_metadata('{path}')"
+        assert 0 < dict(duckdb.sql(sizes).fetchall())["external_listing_id"] < 10_000
+
+
 def test_a_search_is_a_filtered_scan_and_a_top_k(written, settings):
     settings({"spark.sql.maxMetadataStringLength": "2000"})
     request = SearchRequest(item_type="HOUSE", min_price=1000.001, build_year_max=1990)
