@@ -10,6 +10,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import UTC, date, datetime
+from pathlib import Path
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from mansard.operators.requests import SearchRequest, validate_requests
 from mansard.plans import monitoring, publishing, searching
 from mansard.plans.bulk_search import BulkSearch
 from mansard.plans.cleaning import clean
+from mansard.plans.cleaning.settings import parse_settings
 from mansard.plans.integrity import all_violations
 from mansard.plans.loading import OnFault
 from mansard.plans.profiling import profile_feed
@@ -42,13 +44,13 @@ Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
 def run_profile(spark: SparkSession, args: argparse.Namespace) -> None:
     """write data quality reports on a raw CSV feed"""
-    feed = infer_types(stage(csv.read_raw_csv(spark, args.feed, split_files=args.split_files)))
-    csv.write_reports(profile_feed(feed), args.out)
+    csv.write_reports(profile_feed(infer_types(_staged_feed(spark, args))), args.out)
 
 
 def run_clean(spark: SparkSession, args: argparse.Namespace) -> None:
     """clean a raw CSV feed into OUT/cleaned, with an audit in OUT/audit"""
-    result = clean(stage(csv.read_raw_csv(spark, args.feed, split_files=args.split_files)))
+    policy, steps = parse_settings(args.policy.read_text("utf-8") if args.policy else "")
+    result = clean(_staged_feed(spark, args), policy, steps)
     csv.write_reports({"cleaned": result.table.drop(LINE), "audit": result.audit()}, args.out)
 
 
@@ -148,10 +150,11 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(positional)
         return command
 
-    readers = [add(run_profile, "feed", "out"), add(run_clean, "feed", "out")]
+    profile, cleaning = add(run_profile, "feed", "out"), add(run_clean, "feed", "out")
+    cleaning.add_argument("--policy", type=Path, help="a TOML file of settings and steps")
     add(run_import, "store", "tables")
     load = add(run_load, "store")
-    for reader in (*readers, load):
+    for reader in (profile, cleaning, load):
         reader.add_argument("--split-files", action="store_true", help="for a few huge CSV files")
     load.add_argument("deliveries", nargs="+")
     load.add_argument("--on-fault", choices=get_args(OnFault), default="abort")
@@ -179,6 +182,11 @@ def main(argv: Sequence[str] | None = None) -> int:
         return COULD_NOT_RUN
 
 
+def _staged_feed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """The raw feed as Parquet, so that its CSV is parsed only once."""
+    return stage(csv.read_raw_csv(spark, args.feed, split_files=args.split_files))
+
+
 def _add_search_options(command: argparse.ArgumentParser) -> None:
     for field in fields(SearchRequest):
         kind = (get_args(field.type) or [field.type])[0]

@@ -196,3 +196,5 @@ DEFAULT_STEPS = (
     impute_modes,
     finalize_types,
 )
+
+BUILT_IN_STEPS = {built_in.name: built_in for built_in in (*DEFAULT_STEPS, null_non_finite)}

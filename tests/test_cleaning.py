@@ -10,9 +10,10 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from mansard.functions.columns import named
+from mansard.functions.columns import containing, named
 from mansard.operators import dedup, headers, impute, sanity
 from mansard.plans.cleaning import CleaningPolicy, Effect, Step, clean, steps
+from mansard.plans.cleaning.settings import parse_settings
 from mansard.queries.cleaning import clean_with_custom_policy
 from mansard.session import literal_table
 from tests.building import day, one_column, tuples, values_of
@@ -107,6 +108,32 @@ def test_fixed_fill_values_replace_the_median(spark):
     assert values_of(filled, "price") == [1, 2, 9]
 
 
+def test_policy_and_steps_can_be_read_from_toml():
+    policy, chosen = parse_settings(
+        """
+        key = ["order_id"]
+        steps = ["null_non_finite", "latest_per_key"]
+        fill = ["discount"]
+        non_negative = { keywords = ["price"] }
+        sparse_threshold = 0.5
+        """
+    )
+    assert chosen == (steps.null_non_finite, steps.latest_per_key)
+    assert policy == CleaningPolicy(
+        key=("order_id",),
+        fill=named("discount"),
+        non_negative=containing("price"),
+        sparse_threshold=0.5,
+    )
+    assert parse_settings("") == (CleaningPolicy(), steps.DEFAULT_STEPS)
+
+
+@pytest.mark.parametrize("toml", ['kye = ["id"]', 'steps = ["polish"]', 'key = "id"', 'fill = "x"'])
+def test_mistaken_settings_are_refused(toml):
+    with pytest.raises(ValueError, match="unknown cleaning|expected a list"):
+        parse_settings(toml)
+
+
 def test_headers_match_in_any_order_padding_and_case(spark):
     table = literal_table(spark, [(1, 2, 3)], "` Price ` int, extra int, `a.b` int")
     selected = headers.require_columns(table, ["a.b", "price"])

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from mansard.cli import COULD_NOT_RUN, NOT_OK, OK, main
+from mansard.sources.csv import stage_text_csv
 from mansard.sources.tables import read_table
 from tests.building import values_of
 
@@ -46,6 +47,20 @@ def test_profile_writes_a_folder_per_report(run, feed, tmp_path):
     assert duplicates.read_text() == "full_row_duplicates,listing_id_duplicates\n0,1\n"
 
 
+def test_clean_follows_a_policy_file(run, spark, feed, tmp_path):
+    policy = tmp_path / "policy.toml"
+    policy.write_text(
+        """
+        steps = ["cast_numerics", "null_out_of_range", "impute_medians"]
+        ranges = { price = [0, 1e6] }
+        fill_values = { price = 1 }
+        """
+    )
+    assert run("clean", feed, tmp_path / "out", "--policy", policy, "--split-files") == (OK, [])
+    cleaned = stage_text_csv(spark, str(tmp_path / "out" / "cleaned"))
+    assert sorted(map(float, values_of(cleaned, "price"))) == [1, 700, 240_000, 250_000]
+
+
 def test_from_raw_feed_to_search_and_monitoring(run, feed, tmp_path):
     store = tmp_path / "store"
     assert run("check", store)[0] == NOT_OK
