@@ -29,7 +29,7 @@ from mansard.plans.integrity import all_violations
 from mansard.plans.loading import OnFault
 from mansard.plans.profiling import profile_feed
 from mansard.scratch import stage, staging_scope
-from mansard.session import literal_table, session_builder
+from mansard.session import literal_table, submitted_session
 from mansard.sources import csv
 from mansard.sources.store import Store
 from mansard.sources.tables import table_path, warehouse_tables
@@ -176,7 +176,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         with staging_scope():
-            return args.run(session_builder().getOrCreate(), args) or OK
+            return args.run(submitted_session(), args) or OK
     except Exception:
         log.exception("the job could not run")
         return COULD_NOT_RUN

@@ -1,4 +1,4 @@
-"""Session settings, and two small helpers for submitting work to a session."""
+"""Session settings, and small helpers for submitting work to a session."""
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -46,6 +46,11 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def submitted_session(name: str = "mansard") -> SparkSession:
+    """The session of a command, in which ``spark-submit --conf`` overrides the ``TUNING``."""
+    return configure(SparkSession.builder.appName(name).config(map=STARTUP).getOrCreate())
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as a DataFrame.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from mansard import scratch
 from mansard.operators import scd2
 from mansard.operators.dedup import latest_per_key
+from mansard.operators.ordering import with_previous
 from mansard.operators.requests import SearchRequest
 from mansard.operators.skew import salted_join
 from mansard.operators.upsert import upsert_descriptions
@@ -66,6 +67,13 @@ def test_a_hot_key_is_reduced_before_the_shuffle(spark):
     assert re.search(r"Exchange hashpartitioning.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)
 
 
+def test_a_history_that_is_one_key_is_shared_between_tasks(spark, as_on_a_cluster):
+    rows = spark.range(20_000).withColumn("key", F.lit("hot"))
+    paired = with_previous(rows, ["key"], [F.asc("id")], F.col("id"), "previous")
+    tasks = Counter(values_of(paired.select("previous", F.spark_partition_id().alias("x"))))
+    assert max(tasks.values()) < tasks.total() * 0.5
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_gives_the_same_rows_from_balanced_tasks(spark, as_on_a_cluster, how):
     # A third of the rows have a key with partners, a third a null key, and the rest their own.
