@@ -25,6 +25,18 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str) -> DataFram
     return numbered.withColumn(name, position).drop("_slice", "_row", "_carry")
 
 
+def with_total_before(
+    df: DataFrame, order: Sequence[Column], value: Column, name: str
+) -> DataFrame:
+    """Add the sum of ``value`` over all rows of the table that are earlier in ``order``."""
+    sliced = _sliced(df, order)
+    in_own_slice = Window.partitionBy("_slice").orderBy("_row").rowsBetween(*_ALL_BEFORE)
+    own = F.coalesce(F.sum(value).over(in_own_slice), F.lit(0))
+    joined = _with_carry(sliced, summary=F.sum(value), combine=F.sum)
+    total = F.coalesce("_carry", F.lit(0)) + own
+    return joined.withColumn(name, total).drop("_slice", "_row", "_carry")
+
+
 def with_previous(
     df: DataFrame, key: Sequence[str], order: Sequence[Column], value: Column, name: str
 ) -> DataFrame:

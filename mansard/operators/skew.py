@@ -5,6 +5,7 @@ skew by input bytes. It therefore misses joins to an aggregate, and keys whose r
 multiply.
 """
 
+import re
 from collections.abc import Sequence
 from math import ceil
 
@@ -12,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mansard.functions.columns import column
-from mansard.session import literal_table
+from mansard.scratch import staged_bytes
+from mansard.session import literal_table, shuffle_partitions
 
 # A key beyond the commonest thousand holds at most a thousandth of the rows, and joins unsalted.
 MAX_HOT_KEYS = 1000
@@ -29,9 +31,10 @@ def salted_join(
 ) -> DataFrame:
     """The same rows as ``many.join(other, on, how)``, for an inner, left, semi or anti join.
 
-    If ``other`` is small enough for Spark to broadcast, that is all it takes. Otherwise the keys of
-    ``many`` are counted at once, the rows of each hot key are dealt out by a hash of the columns
-    ``spread_by``, and only that key's rows in ``other`` are copied to meet them.
+    If ``other`` is a staged table small enough for Spark to broadcast, that is all it takes.
+    Otherwise the keys of ``many`` are counted at once, the rows of each hot key are dealt out by a
+    hash of the columns ``spread_by``, and only that key's rows in ``other`` are copied to meet
+    them.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
@@ -54,14 +57,16 @@ def salted_join(
 
 
 def _is_broadcast_by_size(df: DataFrame) -> bool:
-    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    setting = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    size = staged_bytes(df)
+    return size is not None and size <= int(number) * 1024 ** " kmgtp".index(unit or " ")
 
 
 def _salts_per_hot_key(df: DataFrame, key: Column) -> dict[int, int]:
     """Into how many parts to deal each hot key. Together they make a few per shuffle partition."""
     counts = df.groupBy(key).count().where(F.col("count") > MIN_ROWS_PER_SALT)
     commonest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
-    parts = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = 4 * shuffle_partitions(df.sparkSession)
     part_rows = max(MIN_ROWS_PER_SALT, sum(commonest.values()) / parts)
     return {hot: ceil(rows / part_rows) for hot, rows in commonest.items() if rows > part_rows}

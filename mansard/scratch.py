@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +30,9 @@ class _StagedTable(Location):
 
 
 _staged_tables: ContextVar[list[_StagedTable]] = ContextVar("staged_tables")
+_table_of: WeakKeyDictionary[DataFrame, _StagedTable] = WeakKeyDictionary()
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -63,8 +67,24 @@ def stage(df: DataFrame) -> DataFrame:
     """
     table = _StagedTable(df.sparkSession)
     _staged_tables.get([]).append(table)
-    df.write.parquet(table.path)
-    return df.sparkSession.read.schema(df.schema).parquet(table.path)
+    with _releasing_shuffles(df.sparkSession):
+        df.write.parquet(table.path)
+    scan = df.sparkSession.read.schema(df.schema).parquet(table.path)
+    _table_of[scan] = table
+    return scan
+
+
+def restage(df: DataFrame, previous: DataFrame | None) -> DataFrame:
+    """Stage the next state of an iteration, then remove the ``previous`` one that was staged."""
+    scan = stage(df)
+    if previous is not None:
+        _table_of.pop(previous).remove()
+    return scan
+
+
+def staged_bytes(df: DataFrame) -> int | None:
+    """The size on disk of a table that ``stage`` returned, and None for any other."""
+    return _table_of[df].size() if df in _table_of else None
 
 
 def stage_all(*tables: DataFrame) -> list[DataFrame]:
@@ -86,3 +106,16 @@ def staging_scope() -> Iterator[None]:
         _staged_tables.reset(token)
         for table in made:
             table.remove()
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files when it ends, not at a later garbage collection."""
+    left_to_us = spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+    if left_to_us:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if left_to_us:
+            spark.conf.unset(_SHUFFLE_CLEANUP)

@@ -51,6 +51,10 @@ def submitted_session(name: str = "mansard") -> SparkSession:
     return configure(SparkSession.builder.appName(name).config(map=STARTUP).getOrCreate())
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as a DataFrame.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from mansard import scratch
 from mansard.operators import scd2
 from mansard.operators.dedup import latest_per_key
-from mansard.operators.ordering import with_previous
+from mansard.operators.ordering import with_previous, with_total_before
 from mansard.operators.requests import SearchRequest
 from mansard.operators.skew import salted_join
 from mansard.operators.upsert import upsert_descriptions
@@ -54,6 +54,16 @@ def test_a_staging_scope_removes_its_own_tables_and_no_others(spark):
     assert outside.exists() and outside.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_restaging_removes_the_state_that_it_replaces(spark):
+    first = scratch.stage(spark.range(3))
+    first_file = Path(urlparse(first.inputFiles()[0]).path)
+
+    second = scratch.restage(first.select((F.col("id") + 1).alias("x")), first)
+
+    assert sorted(values_of(second)) == [1, 2, 3] and not first_file.exists()
+    assert scratch.staged_bytes(second) > 0 and scratch.staged_bytes(spark.range(3)) is None
+
+
 def test_tuning_gives_way_to_the_owner_of_the_session(spark, settings):
     settings({"spark.sql.codegen.hugeMethodLimit": "9000", "spark.sql.session.timeZone": "CET"})
     configure(spark)
@@ -67,6 +77,11 @@ def test_a_hot_key_is_reduced_before_the_shuffle(spark):
     assert re.search(r"Exchange hashpartitioning.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)
 
 
+def test_a_running_total_carries_over_from_task_to_task(spark, as_on_a_cluster):
+    totals = with_total_before(spark.range(500), [F.asc("id")], F.col("id"), "before")
+    assert dict(totals.collect()) == {n: sum(range(n)) for n in range(500)}
+
+
 def test_a_history_that_is_one_key_is_shared_between_tasks(spark, as_on_a_cluster):
     rows = spark.range(20_000).withColumn("key", F.lit("hot"))
     paired = with_previous(rows, ["key"], [F.asc("id")], F.col("id"), "previous")
@@ -90,7 +105,7 @@ def test_a_salted_join_gives_the_same_rows_from_balanced_tasks(spark, as_on_a_cl
 
 def test_a_salted_join_broadcasts_a_small_side_instead(spark):
     many, small = spark.range(10**7).withColumn("key", F.col("id") % 2), spark.range(2).toDF("key")
-    plan = plan_of(salted_join(many, small, ["key"], spread_by=["id"]))
+    plan = plan_of(salted_join(many, scratch.stage(small), ["key"], spread_by=["id"]))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
