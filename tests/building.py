@@ -62,7 +62,7 @@ def tuples(df: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in (df.select(*columns) if columns else df).collect()]
 
 
-def listing(number: int, **changes) -> dict:
+def advert_row(number: int, **changes) -> dict:
     keys = {"transaction_type_id": 1, "item_subtype_id": 1, "location_id": 1}
     return {"id": number, KEY: f"A{number}", "created_at": day(1), **keys, **changes}
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mansard.operators.ordering import with_position, with_previous
 from mansard.operators.timeline import history_defects, history_from_observations
 from mansard.session import literal_table
-from tests.building import day, listing, tuples, version, warehouse_of
+from tests.building import advert_row, day, tuples, version, warehouse_of
 
 
 def test_positions_count_through_all_slices(spark, as_on_a_cluster):
@@ -77,7 +77,7 @@ def test_each_kind_of_defect_is_found(spark):
 
 def test_a_past_snapshot_takes_the_version_then_in_force(spark):
     versions = [version(1, 1, 3, price=1), version(1, 3, None, price=2), version(1, 5, 6, price=3)]
-    warehouse = warehouse_of(spark, [listing(1)], versions)
+    warehouse = warehouse_of(spark, [advert_row(1)], versions)
 
     def price_at(moment):
         return [price for (price,) in tuples(warehouse.snapshot(moment), "price")]

@@ -18,10 +18,10 @@ from mansard.sources.tables import empty_warehouse
 from mansard.warehouse import Warehouse
 from tests.building import (
     NOW,
+    advert_row,
     day,
     delivered,
     deliveries_of,
-    listing,
     one_column,
     tuples,
     values_of,
@@ -52,7 +52,7 @@ def history(warehouse: Warehouse) -> list[tuple]:
 def stored(spark):
     return warehouse_of(
         spark,
-        [listing(n, build_year=1990) for n in (1, 2, 3, 4)] + [listing(5, location_id=70)],
+        [advert_row(n, build_year=1990) for n in (1, 2, 3, 4)] + [advert_row(5, location_id=70)],
         [*(version(n, price=100) for n in (1, 2, 3, 4)), version(80_000, price=1)],
         texts={1: "a long description", 2: "stays", 90_000: "orphan"},
     )

@@ -15,7 +15,7 @@ from mansard.operators.metrics import daily_metrics, upsert_metrics
 from mansard.plans.integrity import all_violations
 from mansard.plans.monitoring import quality_checks, quality_verdict
 from mansard.session import literal_table
-from tests.building import day, listing, records, tuples, version, warehouse_of
+from tests.building import advert_row, day, records, tuples, version, warehouse_of
 from tests.comparing import assert_same_rows
 
 TODAY = day(10).date()
@@ -34,7 +34,7 @@ def sound(spark):
         version(2, price=200, floor=300),
         version(3, 1, 2),
     ]
-    listings = [listing(1, build_year=1800), listing(2, build_year=2100), listing(3)]
+    listings = [advert_row(1, build_year=1800), advert_row(2, build_year=2100), advert_row(3)]
     return warehouse_of(spark, listings, versions, texts={1: "text", 2: "", 3: "not current"})
 
 
@@ -49,7 +49,7 @@ def test_limits_and_nulls_break_no_rule(sound):
 def test_each_kind_of_violation_is_counted(spark):
     damaged = warehouse_of(
         spark,
-        [listing(1, build_year=1799), listing(1, location_id=9), listing(2, location_id=None)],
+        [advert_row(1, build_year=1799), advert_row(1, location_id=9), advert_row(2, location_id=None)],
         [version(1, price=-1), version(1, floor=301), version(1, room_count=-1), version(7)],
         texts={8: "orphan"},
         zipcodes=[{"zipcode_id": 1, "code": "01000\n"}],
@@ -99,7 +99,7 @@ def test_drift_is_measured_against_the_calendar_day_before(spark):
 
 @pytest.mark.parametrize("malformed, passed", [(1, True), (2, False)])
 def test_postcode_coverage_must_reach_the_threshold(spark, malformed, passed):
-    listings = [listing(n, location_id=2 if n < malformed else 1) for n in range(20)]
+    listings = [advert_row(n, location_id=2 if n < malformed else 1) for n in range(20)]
     warehouse = warehouse_of(spark, listings, [version(n) for n in range(20)])
     assert checks.check_format_coverage(warehouse).first().passed is passed
 
@@ -141,7 +141,7 @@ def metrics_by_hand(listings, versions, date) -> tuple:
 
 def test_backfill_equals_a_snapshot_per_day_even_for_overlapping_versions(spark):
     pick = random.Random(8).choice
-    listings = [listing(n, location_id=pick([1, 1, 1, 2, 9])) for n in range(30)]
+    listings = [advert_row(n, location_id=pick([1, 1, 1, 2, 9])) for n in range(30)]
     times = [3 + step / 2 for step in range(24)]
     versions = [
         version(

@@ -18,7 +18,7 @@ from mansard.operators.search import paginate, result_order, search_view
 from mansard.plans.bulk_search import BulkSearch
 from mansard.plans.searching import answer_lookups, as_served, lookup, search
 from mansard.session import literal_table
-from tests.building import listing, records, tuples, values_of, version, warehouse_of
+from tests.building import advert_row, records, tuples, values_of, version, warehouse_of
 
 REQUEST_SCHEMA = (
     "request_id long, transaction_type string, item_type string, item_subtype string, city string, "
@@ -32,7 +32,7 @@ REQUEST_SCHEMA = (
 def warehouse(spark):
     pick = random.Random(2).choice
     listings = [
-        listing(
+        advert_row(
             number,
             transaction_type_id=pick([1, 1, 1, 2]),
             item_subtype_id=pick([1, 1, 2, 3]),

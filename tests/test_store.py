@@ -14,10 +14,10 @@ from mansard.sources.tables import warehouse_tables
 from mansard.streaming.deliveries import announced_path, follow_deliveries
 from tests.building import (
     NOW,
+    advert_row,
     day,
     delivered,
     deliveries_of,
-    listing,
     tuples,
     version,
     warehouse_of,
@@ -48,7 +48,7 @@ def test_only_one_of_two_writers_can_follow_an_edition(spark, tmp_path):
 
 
 def test_a_failed_change_leaves_the_store_as_it_was(spark, store):
-    imported = publishing.publish_import(store, warehouse_of(spark, [listing(1)], [version(1)]))
+    imported = publishing.publish_import(store, warehouse_of(spark, [advert_row(1)], [version(1)]))
 
     def make_prices_negative(warehouse):
         versions = warehouse.listing_versions.withColumn("price", F.lit(-1).cast("decimal(12,2)"))
