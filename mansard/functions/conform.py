@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from mansard.functions import normalize
-from mansard.functions.text import exactly, extract, yes_or_no
+from mansard.functions.text import exactly, extract, padded, yes_or_no
 from mansard.model import YEAR_RANGE
 
 # The spellings of a flag that a delivery may use.
@@ -20,7 +20,7 @@ TRUE_WORDS = ("true", "t", "1", "yes", "y", "oui")
 FALSE_WORDS = ("false", "f", "0", "no", "n", "non")
 
 _PLAIN = r"-?[0-9]++(?:\.[0-9]++)?"
-_EXPONENT = r"[eE][+-]?[0-9]{1,3}"
+_SCIENTIFIC = rf"(?=[^eE]*+[eE]){normalize.DECIMAL}"
 
 CellRule = Callable[[Column], Column]
 
@@ -62,15 +62,21 @@ def _numeral(text: Column) -> Column:
     Exponents are recognised before letters are discarded; otherwise ``1.2E7`` would be 1.27.
     """
     return F.coalesce(
-        extract(text, rf"^ *+\+?({_PLAIN}(?:{_EXPONENT})?) *+\z"),
+        extract(text, padded(f"{_PLAIN}|{_SCIENTIFIC}")),
         extract(F.regexp_replace(text, "[^0-9.-]+", ""), exactly(_PLAIN)),
     )
 
 
+def _decimal(numeral: Column, kind: str) -> Column:
+    """The nearest decimal. Extreme exponents are kept from the cast, which would write them out."""
+    size = F.abs(numeral.try_cast("double"))
+    return F.when(size.between(1e-38, 1e38), numeral).when(size < 1, "0").try_cast(kind)
+
+
 def _smallint_within(low: int, high: int) -> CellRule:
     def convert(numeral: Column) -> Column:
         # A cast to an integer would cut the fraction off; one to a decimal takes the nearest.
-        nearest = numeral.try_cast("decimal(9,0)")
+        nearest = _decimal(numeral, "decimal(9,0)")
         return F.when(nearest.between(low, high), nearest.try_cast("smallint"))
 
     return convert
@@ -80,7 +86,7 @@ def amount(stored_type: str) -> Reading:
     """A decimal of ``stored_type``, unless the number is below 0 by however little."""
 
     def convert(numeral: Column) -> Column:
-        return F.when(numeral.try_cast("double") >= 0, numeral.try_cast(stored_type))
+        return F.when(~numeral.rlike("^-[0.]*+[1-9]"), _decimal(numeral, stored_type))
 
     return Reading(_numeral, convert, NUMBER_TOO_LARGE)
 

@@ -76,7 +76,8 @@ def stored_year(cell: str) -> str:
 def delivered_number(cell: str) -> str:
     bare = f"regexp_replace({cell}, '[^0-9.-]', '', 'g')"
     return rf"""try_cast(CASE
-        WHEN regexp_full_match({cell}, ' *[+-]?\d+(\.\d+)?[eE][+-]?\d+ *') THEN {cell}
+        WHEN regexp_full_match({stripped(cell)}, '[+-]?(\d+\.?\d*|\.\d+)[eE][+-]?\d+')
+        THEN {stripped(cell)}
         WHEN regexp_full_match({bare}, '-?\d+(\.\d+)?') THEN {bare} END AS DECIMAL(38, 18))"""
 
 

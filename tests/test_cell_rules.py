@@ -93,7 +93,9 @@ CASES = {
         prices,
         {"€ 1 200.50": Decimal("1200.5"), "12,5": 125, "1.2E7": 12_000_000, "-0": 0}
         | {"0.005": Decimal("0.01"), "0.00499999999999999999999": 0}
-        | unreadable("-1", "-0.001", "-1E30", ".5", "1.2.3", "sur demande"),
+        | {"5.e3": 5000, "1e0003": 1000, "1.2E7\t": 12_000_000, "+.5e1": 5}
+        | {"1e-999999999": 0, "0e999999999": 0}
+        | unreadable("-1", "-0.001", "-1e-999", "-1E30", ".5", "1.2.3", "sur demande"),
     ),
     "counts": (
         conform.conform_counts,
@@ -102,7 +104,8 @@ CASES = {
     ),
     "floors": (
         conform.conform_bounded,
-        {"-5": -5, "300.4": 300, "2e": 2} | unreadable("-5.5", "300.5", "9" * 50, "RDC"),
+        {"-5": -5, "300.4": 300, "2e": 2, "5.e1": 50}
+        | unreadable("-5.5", "300.5", "9" * 50, "1e1000", "RDC"),
     ),
     "stored times": (conform.conform_timestamps, {"2024-01-02": day(2)} | unreadable()),
     "texts": (conform.blank_to_null, {" a ": "a", "\ta\n": "\ta\n"} | unreadable("  ")),
@@ -145,6 +148,8 @@ def test_no_cell_can_fail_the_reading_of_a_feed_or_a_delivery(spark):
 FAULTS = [
     (prices, "9999999999.995", "number_too_large"),
     (prices, "1e400", "number_too_large"),
+    (prices, "1e1000", "number_too_large"),
+    (conform.conform_counts, "1e2147483647", "number_too_large"),
     (conform.conform_counts, "32767.5", "number_too_large"),
     (conform.conform_timestamps, "2024-07-32", "malformed_time"),
     (conform.conform_timestamps, " ", "malformed_time"),
