@@ -2,6 +2,10 @@
 
 Descriptions hold line breaks, so by default each file is read by one task. That suits the folders
 of many files that the writers here produce. For a few huge files, pass ``split_files=True``.
+
+Both ways give the same cells. A quote that does not start a cell is an ordinary character. If a
+file's first line ends in CRLF, every CRLF in it is read as a line feed; otherwise nothing is
+changed.
 """
 
 from collections.abc import Mapping, Sequence
@@ -101,9 +105,9 @@ def read_deliveries(
     return reduce(DataFrame.union, (batch(*numbered) for numbered in enumerate(paths, start=1)))
 
 
-def write_clean_csv(df: DataFrame, path: str) -> None:
+def write_clean_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a table to a new folder of CSV files, with padding and line breaks kept intact."""
-    df.write.options(**_WRITE_OPTIONS).csv(path)
+    df.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by).csv(path)
 
 
 def write_reports(reports: Mapping[str, DataFrame], folder: str) -> None:
@@ -113,7 +117,6 @@ def write_reports(reports: Mapping[str, DataFrame], folder: str) -> None:
 
 
 def _read_whole_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Spark's own reader. In a file with Windows line ends it makes those in cells line feeds."""
     rows = spark.read.options(**_WHOLE_FILE_OPTIONS).csv(path, schema)
     position = F.monotonically_increasing_id() % _ROWS_PER_TASK
     return rows.withColumns({"_file": F.input_file_name(), "_position": position})

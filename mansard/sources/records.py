@@ -1,66 +1,96 @@
 """Finding the records of a CSV file in parallel, although quoted cells hold line breaks.
 
 Spark reads such a file in one task, because a task that starts in the middle cannot tell whether it
-is inside a quoted cell. Under RFC 4180 it is inside exactly if an odd number of quotes came before.
-So one scan counts the quotes of each split, and a second hands the lines that finish a record to
-the split where that record began. See Ge et al., "Speculative Distributed CSV Data Parsing for Big
-Data Analytics" (SIGMOD 2019), for this two-pass approach.
+is inside a quoted cell. It can tell where it would end in either case, though. So one scan works
+that out for each split, and a second hands the lines that finish a record to the split where that
+record began. See Ge et al., "Speculative Distributed CSV Data Parsing for Big Data Analytics"
+(SIGMOD 2019), for this two-pass approach.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mansard.scratch import stage
 
 _ALL_BEFORE = (Window.unboundedPreceding, -1)
 
+# A quote opens a cell only at the cell's start, and a doubled one does not close it.
+_OPEN_CELL = '"(?:[^"]++|"")*+'
+_ENDS_IN_QUOTES = rf'^﻿?+(?:(?:{_OPEN_CELL}"|(?!"))[^,]*+,)*+{_OPEN_CELL}\z'
+
 
 def csv_records(spark: SparkSession, path: str) -> DataFrame:
     """The non-empty records at ``path`` as ``(file, position, record)``.
 
-    Positions rise through each file from 0 for its first record. This costs a second scan and one
-    shuffle, and needs every quote to belong to a quoted cell.
+    Positions rise through each file from 0 for its first record. If a file's first line ends in
+    CRLF, all its lines lose their carriage return. This costs a second scan and one shuffle.
     """
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     lines = spark.read.text(path, lineSep="\n").select(
         F.input_file_name().alias("file"),
         F.input_file_block_start().alias("split"),
         F.monotonically_increasing_id().alias("line"),
-        (quotes % 2).alias("toggles"),
+        F.col("value").rlike(_ENDS_IN_QUOTES).cast("int").alias("from_outside"),
+        F.concat(F.lit('"'), "value").rlike(_ENDS_IN_QUOTES).cast("int").alias("from_inside"),
         "value",
     )
     owner = F.when(F.col("line") >= F.col("first_own_line"), F.col("split"))
-    chunked = lines.join(stage(_handovers(lines)), ["file", "split"]).withColumn(
-        "chunk", F.coalesce(owner, "earlier_owner")
+    bare = F.when(F.col("crlf"), F.regexp_replace("value", r"\r\z", "")).otherwise(F.col("value"))
+    chunked = lines.join(stage(_handovers(lines)), ["file", "split"]).withColumns(
+        {"chunk": F.coalesce(owner, "earlier_owner"), "value": bare}
     )
 
-    before = Window.partitionBy("file", "chunk").orderBy("split", "line").rowsBetween(*_ALL_BEFORE)
-    ends_record = (F.coalesce(F.sum("toggles").over(before), F.lit(0)) + F.col("toggles")) % 2 == 0
-    numbered = chunked.withColumn("ends", ends_record).withColumn(
-        "index", F.count_if("ends").over(before)
-    )
+    in_chunk = Window.partitionBy("file", "chunk").orderBy("split", "line")
+    index = F.count_if(~F.col("ends_inside")).over(in_chunk.rowsBetween(*_ALL_BEFORE))
+    numbered = _with_end_state(chunked, in_chunk).withColumn("index", index)
     in_order = F.sort_array(F.collect_list(F.struct("split", "line", "value")))["value"]
     text = F.array_join(in_order, "\n")
-    records = numbered.groupBy("file", "chunk", "index").agg(text.alias("text"))
-    return records.where(~F.col("text").isin("", "\r")).select(
-        "file",
-        # A chunk is named by its byte offset, and has fewer records than bytes.
-        (F.col("chunk") + F.col("index")).alias("position"),
-        F.regexp_replace("text", r"\r\z", "").alias("record"),
-    )
+    records = numbered.groupBy("file", "chunk", "index").agg(text.alias("record"))
+    # A chunk is named by its byte offset, and has fewer records than bytes.
+    position = (F.col("chunk") + F.col("index")).alias("position")
+    return records.where(F.col("record") != "").select("file", position, "record")
 
 
 def _handovers(lines: DataFrame) -> DataFrame:
     """Per split: its ``first_own_line``, if any, and the ``earlier_owner`` of the lines before."""
+    outside, inside = F.col("from_outside"), F.col("from_inside")
+    settling_line = F.when(outside == inside, F.col("line"))
     splits = lines.groupBy("file", "split").agg(
-        F.sum("toggles").alias("toggles"),
+        F.coalesce(F.max(settling_line), F.lit(-1)).alias("settled_at"),
+        F.max_by(outside, settling_line).alias("settled"),
+        F.collect_list(F.when(outside > inside, F.col("line"))).alias("flips"),
         F.min("line").alias("first_line"),
-        F.min(F.when(F.col("toggles") == 1, F.col("line"))).alias("first_toggle"),
+        F.min(F.when(inside == 0, F.col("line"))).alias("first_close"),
+        F.min_by(F.col("value").endswith("\r"), "line").alias("crlf"),
     )
-    before = Window.partitionBy("file").orderBy("split").rowsBetween(*_ALL_BEFORE)
-    starts_in_quotes = F.sum("toggles").over(before) % 2 == 1
-    first_own = F.when(starts_in_quotes, F.col("first_toggle") + 1).otherwise(F.col("first_line"))
+    flips = F.size(F.filter("flips", lambda line: line > F.col("settled_at")))
+    splits = splits.withColumns(
+        {
+            "from_outside": (F.coalesce("settled", F.lit(0)) + flips) % 2,
+            "from_inside": (F.coalesce("settled", F.lit(1)) + flips) % 2,
+        }
+    )
+
+    in_file = Window.partitionBy("file").orderBy("split")
+    starts_inside = F.lag("ends_inside").over(in_file)
+    first_own = F.when(starts_inside, F.col("first_close") + 1).otherwise(F.col("first_line"))
     owner = F.when(F.col("first_own_line").isNotNull(), F.col("split"))
-    return splits.withColumn("first_own_line", first_own).select(
-        "file", "split", "first_own_line", F.max(owner).over(before).alias("earlier_owner")
+    return (
+        _with_end_state(splits, in_file)
+        .withColumns({"first_own_line": first_own, "crlf": F.first("crlf").over(in_file)})
+        .withColumn("earlier_owner", F.max(owner).over(in_file.rowsBetween(*_ALL_BEFORE)))
+        .select("file", "split", "crlf", "first_own_line", "earlier_owner")
     )
+
+
+def _with_end_state(pieces: DataFrame, order: WindowSpec) -> DataFrame:
+    """Add whether each piece of text ``ends_inside`` quotes, given that the first starts outside.
+
+    ``from_outside`` and ``from_inside`` are 1 if a piece that starts there ends inside. So a piece
+    either settles the state whatever it was, or flips it, or leaves it alone.
+    """
+    outside, inside = F.col("from_outside"), F.col("from_inside")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = pieces.withColumn("flips", F.count_if(outside > inside).over(so_far))
+    settled = F.last(F.when(outside == inside, outside + F.col("flips")), True).over(so_far)
+    state = (F.coalesce(settled, F.lit(0)) + F.col("flips")) % 2
+    return counted.withColumn("ends_inside", state == 1)

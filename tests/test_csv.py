@@ -56,13 +56,37 @@ def test_splits_may_start_anywhere_in_a_record(spark, tmp_path, settings, split_
 
     rows = [(cell(), cell()) for _ in range(80)]
     with open(tmp_path / "feed.csv", "w", newline="", encoding="utf-8") as file:
-        csv_writer(file).writerows([("a", "b"), *rows, ()])
+        csv_writer(file, lineterminator="\n").writerows([("a", "b"), *rows, ()])
 
     settings({"spark.sql.files.maxPartitionBytes": str(split_bytes)})
     read = csv.stage_text_csv(spark, str(tmp_path / "feed.csv"), "line_no", split_files=True)
     assert [row[1:] for row in sorted(tuples(read))] == rows
 
 
+FILES = {
+    "windows": ('a,b\r\n1,"x\r\ny"\r\n\r\n2,"x\ny"', [("1", "x\ny"), ("2", "x\ny")]),
+    "unix": ('a,b\n1,"x\r\ny"\n\n2,\n', [("1", "x\r\ny"), ("2", None)]),
+    "stray quotes": (
+        'a,b\n' + 'ecran 55" neuf,"x\ny"\n2,a"b"c"\n' * 99,
+        [('ecran 55" neuf', "x\ny"), ("2", 'a"b"c"')] * 99,
+    ),
+    "byte order mark": ('\ufeff"a",b\r\n1,2\r\n', [("1", "2")]),
+    "short row": ("a,b\r\n1\r\n", [("1", None)]),
+    "long row": ('a,b\r\n1,2",3\r\n', None),
+}
+
+
+@pytest.mark.parametrize("content, rows", FILES.values(), ids=FILES)
+def test_both_readers_give_the_same_outcome(spark, tmp_path, split_files, content, rows):
+    (tmp_path / "feed.csv").write_bytes(content.encode())
+    feed = csv.read_raw_csv(spark, str(tmp_path), split_files=split_files).orderBy("line_no")
+    if rows is None:
+        with pytest.raises(Exception, match="cells do not match the header"):
+            feed.collect()
+    else:
+        assert tuples(feed, "a", "b") == rows
+
+
 def test_files_with_different_headers_are_refused(spark, tmp_path, split_files):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")
