@@ -4,10 +4,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import IntegralType, StringType
 
 from mansard.functions import normalize
-from mansard.functions.columns import ALL_COLUMNS, column
+from mansard.functions.columns import ALL_COLUMNS, column, rewrite
+from mansard.functions.text import fingerprint, strip
+from mansard.scratch import stage
+
+
+def record_key(df: DataFrame, name: str) -> Column:
+    """The column as it identifies a record: padding is not part of a key."""
+    return strip(column(name)) if name in ALL_COLUMNS.of(df, StringType) else column(name)
+
+
+def with_fingerprints(df: DataFrame) -> DataFrame:
+    """Narrow rows that are equal exactly where those of ``df`` are."""
+    return rewrite(df, ALL_COLUMNS.of(df, StringType), fingerprint)
 
 
 def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -30,8 +42,10 @@ def drop_exact_duplicates(df: DataFrame, sequence: str | None = None) -> DataFra
     if sequence not in df.columns:
         return df.distinct()
     content = [column(name) for name in df.columns if name != sequence]
-    earliest = df.groupBy(*content).agg(F.min(column(sequence)).alias(sequence))
-    return earliest.select(*map(column, df.columns))
+    earliest = F.min(column(sequence)).alias(sequence)
+    if _identifies_rows(df, sequence):
+        return _fetch(df, with_fingerprints(df).groupBy(*content).agg(earliest), sequence)
+    return df.groupBy(*content).agg(earliest).select(*map(column, df.columns))
 
 
 def latest_per_key(
@@ -60,16 +74,29 @@ def latest_per_key(
     else:
         others = [name for name in df.columns if name not in key] or key
         ties = [column(name).asc_nulls_last() for name in others]
-    return first_per_key(df, key, [*(time.desc_nulls_first() for time in times), *ties])
+    latest = first_per_key(df, key, [*(time.desc_nulls_first() for time in times), *ties])
+    return _fetch(df, latest, sequence) if _identifies_rows(df, sequence) else latest
 
 
-def longest_text_per_key(
-    df: DataFrame, key: Sequence[str], text: str, newest: str | None = None
-) -> DataFrame:
-    """The row of each key with the longest non-empty ``text``; ties go to the smallest text.
+def longest_text_per_key(df: DataFrame, key: Sequence[str], text: str) -> DataFrame:
+    """The row of each key with the longest non-empty ``text``; ties go to the smallest text."""
+    body = column(text)
+    return first_per_key(df.where(body != ""), key, [F.length(body).desc(), body.asc()])
 
-    If ``newest`` names a column, only the key's texts with its highest value compete.
+
+def _identifies_rows(df: DataFrame, sequence: str | None) -> bool:
+    """Whether ``sequence`` is an integer column in which every row has a value of its own."""
+    if sequence not in ALL_COLUMNS.of(df, IntegralType):
+        return False
+    positions = df.groupBy(column(sequence).alias("position")).count()
+    return positions.where(F.col("position").isNull() | (F.col("count") > 1)).isEmpty()
+
+
+def _fetch(df: DataFrame, chosen: DataFrame, sequence: str) -> DataFrame:
+    """The rows at the chosen positions.
+
+    Choosing then reads and shuffles only the columns that decide. However many such choices follow
+    each other, the full rows are shuffled once at most, by position.
     """
-    body = column(text)
-    recency = [column(newest).desc()] if newest else []
-    return first_per_key(df.where(body != ""), key, [*recency, F.length(body).desc(), body.asc()])
+    positions = stage(chosen.select(column(sequence).alias("_position")))
+    return df.join(positions, column(sequence) == positions["_position"], "left_semi")

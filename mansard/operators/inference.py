@@ -8,15 +8,14 @@ from mansard.functions.columns import ALL_COLUMNS, column
 from mansard.functions.normalize import DECIMAL
 from mansard.functions.text import padded, strip
 
-# Candidate types, narrowest first, with the texts that they accept.
-_PATTERNS = {"boolean": "(?i)true|false", "long": "[+-]?[0-9]{1,18}", "double": DECIMAL}
-
 
 def infer_types(df: DataFrame) -> DataFrame:
     """Cast each text column to boolean, long or double if all of its values fit, in one scan.
 
     Spark's own inference knows only one marker for a missing value, so a single ``NA`` would make
     a numeric column text. Run this after the markers have been turned into nulls.
+
+    Integers that are too large for a long stay text, because as doubles distinct ids would merge.
     """
     texts = ALL_COLUMNS.of(df, StringType)
     if not texts:
@@ -27,5 +26,12 @@ def infer_types(df: DataFrame) -> DataFrame:
 
 
 def _narrowest_type(text: Column) -> Column:
-    fits = {kind: F.bool_and(text.rlike(padded(form))) for kind, form in _PATTERNS.items()}
-    return F.coalesce(*(F.when(all_fit, kind) for kind, all_fit in fits.items()))
+    def all_match(pattern: str) -> Column:
+        return F.bool_and(text.rlike(padded(pattern)))
+
+    all_fit_a_long = F.count(strip(text).try_cast("long")) == F.count(text)
+    return (
+        F.when(all_match("(?i)true|false"), "boolean")
+        .when(all_match("[+-]?[0-9]++"), F.when(all_fit_a_long, "long"))
+        .when(all_match(DECIMAL), "double")
+    )

@@ -20,6 +20,7 @@ from mansard.functions.columns import (
     column,
 )
 from mansard.functions.text import fingerprint, strip
+from mansard.operators.dedup import record_key, with_fingerprints
 from mansard.operators.normalize import coerce_timestamps
 from mansard.operators.skew import salted_join
 from mansard.operators.statistics import column_quantiles, exact_quantiles, melt, per_column
@@ -88,12 +89,13 @@ def profile_missing(df: DataFrame) -> DataFrame:
 def profile_duplicates(df: DataFrame, key: str) -> DataFrame:
     """How many rows repeat an earlier row, and how many an earlier ``key``. Null is a value.
 
-    The second figure is null if the table has no such column.
+    Keys are compared as cleaning compares them, without their padding. The second figure is null if
+    the table has no such column.
     """
-    texts = ALL_COLUMNS.of(df, StringType)
-    compact = df.withColumns({name: fingerprint(column(name)) for name in texts})
-    copies = compact.groupBy(*map(column, df.columns)).agg(F.count("*").alias("_copies"))
-    keys = copies.groupBy(column(key) if key in df.columns else F.lit(None)).agg(
+    own_key = record_key(df, key) if key in df.columns else F.lit(None)
+    compact = with_fingerprints(df.withColumn("_key", own_key))
+    copies = compact.groupBy(*map(column, compact.columns)).agg(F.count("*").alias("_copies"))
+    keys = copies.groupBy("_key").agg(
         F.sum("_copies").alias("_rows"), F.count("*").alias("_variants")
     )
 
@@ -108,17 +110,17 @@ def profile_duplicates(df: DataFrame, key: str) -> DataFrame:
 
 
 def duplicate_key_rows(df: DataFrame, key: str, sequence: str | None = None) -> DataFrame:
-    """Every row whose ``key`` occurs more than once, sorted by key. Null is a value.
+    """Every row whose ``key`` occurs more than once, padded or not, by key. Null is a value.
 
     Keys are counted by aggregation and joined back, since a window would pull a hot key into one
     task. Its rows are spread by ``sequence``, or without that by their content.
     """
     spread = [sequence] if sequence in df.columns else df.columns
     # Unlike plain columns, structs that hold a null are equal.
-    keyed = df.withColumn("_key", F.struct(column(key)))
+    keyed = df.withColumn("_key", F.struct(record_key(df, key).alias("key")))
     repeated = stage(keyed.groupBy("_key").count().where(F.col("count") > 1).select("_key"))
     rows = salted_join(keyed, repeated, ["_key"], "left_semi", spread_by=spread).drop("_key")
-    return rows.orderBy(column(key).asc_nulls_last(), *map(column, spread))
+    return rows.orderBy(record_key(df, key).asc_nulls_last(), *map(column, spread))
 
 
 def profile_categories(

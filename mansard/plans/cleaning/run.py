@@ -1,8 +1,10 @@
 """Running a list of cleaning steps."""
 
 import logging
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 
@@ -27,24 +29,28 @@ class CleaningResult:
 def clean(
     df: DataFrame, policy: CleaningPolicy | None = None, steps: Sequence[Step] = DEFAULT_STEPS
 ) -> CleaningResult:
-    """Run ``steps`` in order, logging the rows and columns before and after each.
+    """Run ``steps`` in order, logging the rows and columns before and after each, and the time.
 
     A step that changes the rows is stored together with the cell rewrites that follow it. Its
     shuffle and their parsing then run once, however often the rows are counted or scanned for
-    statistics afterwards. The first error stops the run.
+    statistics afterwards. A filter waits to be stored with the step that follows it, if that
+    changes the rows as well. Such groups are timed as one. The first error stops the run.
     """
     reports = []
     rows = df.count()
-    for group in _fused(steps):
-        done = []
+    groups = _fused(steps)
+    for group, following in zip_longest(groups, groups[1:]):
+        done, started = [], time.perf_counter()
         for step in group:
             notes, width = Notes(), len(df.columns)
             df = step(df, policy, notes)
             done.append((step.name, width, len(df.columns), notes))
 
         rows_before = rows
-        if group[0].effect is Effect.ROWS:
-            df = stage(df)
+        if group[0].effect in (Effect.ROWS, Effect.FILTER):
+            stored_next = following is not None and following[0].effect is Effect.ROWS
+            if not (group[0].effect is Effect.FILTER and stored_next):
+                df = stage(df)
             rows = df.count()
 
         for name, width_before, width, notes in done:
@@ -52,6 +58,8 @@ def clean(
             log.info("%s", report)
             reports.append(report)
             rows_before = rows
+        names = " + ".join(step.name for step in group)
+        log.info("took %.2f s: %s", time.perf_counter() - started, names)
     return CleaningResult(df, tuple(reports))
 
 

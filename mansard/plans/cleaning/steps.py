@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, DataType, IntegralType, NumericType, StringType
 
 from mansard.functions.columns import column, named, rewrite
-from mansard.functions.text import strip
 from mansard.operators import dedup, headers, normalize, sanity
 from mansard.operators.impute import apply_fills, choose_fills
 from mansard.plans.cleaning.audit import Notes
@@ -31,6 +30,8 @@ class Effect(Enum):
     CELLS = auto()
     # Keeps every row, but first scans the table for statistics.
     STATISTICS = auto()
+    # Removes rows, and is cheap to compute again for a few of the columns.
+    FILTER = auto()
     # May add or remove rows.
     ROWS = auto()
 
@@ -73,7 +74,7 @@ def null_non_finite(df: DataFrame, policy: CleaningPolicy, notes: Notes) -> Data
     return sanity.null_non_finite(df)
 
 
-@step(Effect.ROWS)
+@step(Effect.FILTER)
 def drop_exact_duplicates(df: DataFrame, policy: CleaningPolicy, notes: Notes) -> DataFrame:
     """Keep the first of each identical row."""
     return dedup.drop_exact_duplicates(df, policy.sequence)
@@ -82,9 +83,9 @@ def drop_exact_duplicates(df: DataFrame, policy: CleaningPolicy, notes: Notes) -
 @step(Effect.ROWS)
 def latest_per_key(df: DataFrame, policy: CleaningPolicy, notes: Notes) -> DataFrame:
     """Keep the most recent observation of each record. Padding is not part of a key."""
-    stripped = rewrite(df, named(*policy.key).of(df, StringType), strip)
+    keys = {name: dedup.record_key(df, name) for name in named(*policy.key).of(df)}
     return dedup.latest_per_key(
-        stripped, policy.key, policy.recency, policy.sequence, policy.date_formats
+        df.withColumns(keys), policy.key, policy.recency, policy.sequence, policy.date_formats
     )
 
 

@@ -42,10 +42,11 @@ PROFILE_DUPLICATES = f"""
     SELECT
         count(*) - (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE line_no FROM {FEED}))
             AS full_row_duplicates,
-        count(*) - (SELECT count(*) FROM (SELECT DISTINCT listing_id FROM {FEED}))
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT {stripped("listing_id")} FROM {FEED}))
             AS listing_id_duplicates
     FROM raw_listings"""
-DUPLICATE_KEY_ROWS = f"SELECT * FROM {FEED} QUALIFY count(*) OVER (PARTITION BY listing_id) > 1"
+DUPLICATE_KEY_ROWS = f"""
+    SELECT * FROM {FEED} QUALIFY count(*) OVER (PARTITION BY {stripped("listing_id")}) > 1"""
 PROFILE_CATEGORIES = f"""
     SELECT "column", nunique_non_null AS nunique, top AS top10_values
     FROM ({PROFILE_SCHEMA}) JOIN {_top_ten(stripped("value"))} USING ("column")

@@ -63,7 +63,9 @@ def test_audit_and_log_tell_what_each_step_did(feed, caplog):
         ("impute_medians", "price", "fill_value", "100.0"),
         ("impute_modes", "zipcode", "values_filled", "1"),
     }
-    assert len(caplog.messages) == len(steps.DEFAULT_STEPS)
+    timed = [message.split(" s: ")[1] for message in caplog.messages if message.startswith("took")]
+    assert " + ".join(timed).split(" + ") == [step.name for step in steps.DEFAULT_STEPS]
+    assert len(caplog.messages) == len(steps.DEFAULT_STEPS) + len(timed)
     assert "latest_per_key: rows 4 -> 3, columns 11 -> 11" in caplog.messages
     assert "convert_types: rows 3 -> 3, columns 11 -> 11" in caplog.messages
     assert "drop_sparse_columns: rows 3 -> 3, columns 11 -> 10" in caplog.messages

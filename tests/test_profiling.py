@@ -6,6 +6,7 @@ import pytest
 
 from mansard.operators import profile, rules
 from mansard.operators.inference import infer_types
+from mansard.plans.cleaning import steps
 from mansard.plans.profiling import profile_feed
 from mansard.session import literal_table
 from tests.building import day, one_column, tuples, values_of
@@ -30,6 +31,32 @@ def test_duplicates_treat_null_as_a_value(spark):
     assert values_of(profile.duplicate_key_rows(table, "key"), "key") == ["a"] * 3 + [None] * 2
 
 
+def test_the_profile_counts_the_very_rows_that_cleaning_removes(spark):
+    keys = ["7", " 7", "7\t", "8", "8\xa0", "9", None]
+    feed = literal_table(spark, enumerate(keys), "line_no long, listing_id string")
+
+    removed = feed.count() - steps.latest_per_key(feed).count()
+
+    assert tuples(profile.profile_duplicates(feed.drop("line_no"), "listing_id")) == [(0, 3)]
+    assert removed == 3
+    repeated = profile.duplicate_key_rows(feed, "listing_id", "line_no")
+    assert values_of(repeated, "listing_id") == keys[:5]
+
+
+def test_long_ids_stay_distinct_when_types_are_inferred(spark):
+    rows = [(str(2**63 - step), str(2**64 + step)) for step in (1, 2, 3)]
+    typed = infer_types(literal_table(spark, rows, "fits string, overflows string"))
+
+    assert typed.dtypes == [("fits", "bigint"), ("overflows", "string")]
+    assert tuples(typed) == [(int(fits), overflows) for fits, overflows in rows]
+    assert tuples(profile.profile_duplicates(typed, "fits")) == [(0, 0)]
+
+
+def test_the_preview_is_the_first_rows_of_a_shuffled_feed(spark):
+    feed = spark.range(100).selectExpr("(id * 37 % 100) * 3 AS line_no").repartition(4)
+    assert values_of(profile.profile_preview(feed, "line_no"), "line_no") == list(range(0, 75, 3))
+
+
 def test_categories_count_raw_spellings_but_list_stripped_values(spark):
     rows = [(kind, str(n), n) for n, kind in enumerate(["b", " b", "a", "c", None, "b\t"])]
     table = literal_table(spark, rows, "kind string, many string, number int")
