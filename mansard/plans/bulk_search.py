@@ -1,41 +1,50 @@
 """Answering a whole table of searches at once, such as a request log or all saved searches.
 
 Joining searches to the adverts they match would pair everything in a big city with every search
-for it. Here a search meets summaries instead, and fetches only about as many adverts as it needs:
-
-* A *shelf* holds the adverts of one scope (a city, a postcode, both, or everywhere) that agree in
-  all codes and flags, so equality filters accept or refuse whole shelves.
-* A *cell* is the part of a shelf in one box of the price, area and year grid. Totals are sums of
-  cell counts. The number of cells is limited by the grid and the lookup tables.
-* A *run* is a stretch of a cell in one sort order: its first advert, the next 2, the next 4 and so
-  on. From the ends of the runs a search learns a sort value that its page cannot lie beyond, and
-  opens only the runs that start before it.
+for it. Here the two are only brought side by side:
+
+- A *scope* is a city, a postcode, both, or everywhere. A search has one, and an advert is in four.
+- A scope's adverts are dealt into *parts* and its searches into *lanes*, both of bounded size, and
+  a task takes one part and one lane. For all but the largest scopes there is one of each.
+- The task answers each search from bitmaps of the part's columns, with one count and no more rows
+  than the search's pages need.
+
+So the rows that are shuffled depend neither on the bounds that are used nor on how much matches.
 """
 
 import sys
-from collections.abc import Sequence
-from functools import cached_property, reduce
+from collections.abc import Iterator
+from functools import cache, cached_property, reduce
 from math import inf
-from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from mansard.model import CODES, DIMENSIONS, KEY, PLACE
-from mansard.operators import grid
-from mansard.operators.keys import assign_keys
+from mansard.operators import bitmaps
+from mansard.operators.bitmaps import RankedColumn, all_rows, count
 from mansard.operators.ordering import with_position
-from mansard.operators.requests import FLAG_FILTERS, SORT_COLUMNS, validate_requests
+from mansard.operators.requests import FLAG_FILTERS, RANGE_FILTERS, SORT_COLUMNS, validate_requests
 from mansard.operators.search import RESULT_COLUMNS, as_served, search_view
 from mansard.operators.skew import salted_join
 from mansard.scratch import stage, stage_all
 from mansard.warehouse import Warehouse
 
-# A larger cell is dealt into parts of about this size before it is sorted.
+# The code of the tasks travels with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(bitmaps)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MAX_PART_ROWS = 500_000
+MAX_LANE_SEARCHES = 50_000
 
-_SORT = ["sort_by", "sort_dir"]
-_RUN = ["cell", "part", *_SORT, "run"]
+_EQUALITIES = (*CODES, *FLAG_FILTERS)
+# Each filtered column, with the parameters that hold its lowest and its highest value.
+_FILTERS = (*map(tuple, RANGE_FILTERS), *((name, name, name) for name in _EQUALITIES))
+_BOUNDS = tuple(name for _, *ends in RANGE_FILTERS for name in ends)
 
 
 class BulkSearch:
@@ -49,22 +58,20 @@ class BulkSearch:
         self,
         warehouse: Warehouse,
         requests: DataFrame,
-        max_grid_lines: int = grid.MAX_LINES,
         max_part_rows: int = MAX_PART_ROWS,
+        max_lane_searches: int = MAX_LANE_SEARCHES,
     ):
-        self._max_part_rows = max_part_rows
+        self._max_part_rows, self._max_lane_searches = max_part_rows, max_lane_searches
         valid = validate_requests(requests).where("valid").fillna("", DIMENSIONS)
         self._requests = valid.select(
             "request_id",
-            F.struct(*DIMENSIONS, *FLAG_FILTERS, *grid.BOUNDS, *_SORT).alias("terms"),
+            F.struct(*DIMENSIONS, *FLAG_FILTERS, *_BOUNDS, "sort_by", "sort_dir").alias("terms"),
             ((F.col("page").cast("long") - 1) * F.col("page_size")).alias("skipped"),
             "page_size",
         )
         # Requests that differ only in their page are one search.
         searches = self._requests.groupBy("terms").agg(F.min("request_id").alias("search"))
-        self._searches, adverts = stage_all(searches, as_served(search_view(warehouse)))
-        box = grid.box_number(self._searches.select("terms.*"), max_grid_lines)
-        self._adverts = adverts.withColumn("box", box)
+        self._searches, self._adverts = stage_all(searches, as_served(search_view(warehouse)))
 
     def totals(self) -> DataFrame:
         """Each request's number of matches before paging."""
@@ -74,11 +81,13 @@ class BulkSearch:
         """One row per advert on each request's page, with its ``position`` among all matches."""
         depth = F.least(F.col("skipped") + F.col("page_size"), "total")
         wanted = self._counted.where(F.col("skipped") < F.col("total")).withColumn("depth", depth)
-        depths = stage(wanted.groupBy("search").agg(F.max("depth").alias("depth")))
+        depths = wanted.groupBy("search").agg(F.max("depth").alias("depth"))
+        tasks = self._side_by_side(stage(self._searches.join(depths, "search")))
+        leaders = tasks.applyInArrow(_leaders, f"search long, value double, {KEY} string, id long")
 
         order = [F.asc("search"), F.asc("value"), F.asc(KEY)]
-        lined_up = with_position(self._candidates(depths), order, "place")
-        starts = lined_up.groupBy("search").agg(F.min("place").alias("start"))
+        lined_up = with_position(stage(leaders), order, "place")
+        starts = stage(lined_up.groupBy("search").agg(F.min("place").alias("start")))
         slots = (
             salted_join(wanted, starts, ["search"], spread_by=["request_id"])
             .withColumn("position", F.explode(F.sequence(F.col("skipped") + 1, "depth")))
@@ -87,133 +96,81 @@ class BulkSearch:
         answers = slots.join(lined_up.select("place", "id"), "place").join(self._adverts, "id")
         return answers.select("request_id", "total", "position", *RESULT_COLUMNS)
 
-    @cached_property
-    def _cells(self) -> DataFrame:
-        """The cells of each scope that some search names, rolled up from those of single places."""
-        finest = self._adverts.groupBy(*DIMENSIONS, *FLAG_FILTERS, "box").agg(
-            F.count("*").alias("adverts"), *grid.extremes_of_adverts()
-        )
-        merged = [F.sum("adverts").alias("adverts"), *grid.extremes_of_cells()]
-        cells = _in_each_scope(finest).groupBy("label", "box").agg(*merged)
-        scopes = self._searches.select("terms.*").select(F.struct(*PLACE).alias("scope")).distinct()
-        named = cells.join(scopes, F.col("label.scope") == F.col("scope"), "left_semi")
-        numbered = assign_keys(named, "cell", ["label"], order=["box"])
-        return stage(numbered.withColumn("shelf", F.min("cell").over(Window.partitionBy("label"))))
-
-    @cached_property
-    def _visits(self) -> DataFrame:
-        """Each search, with its bounds and order, at each shelf that it accepts."""
-        searches = self._searches.select("search", "terms.*").withColumn("scope", F.struct(*PLACE))
-        shelves = self._cells.where("cell = shelf").select("shelf", "label", "label.scope")
-        label = F.col("label")
-        accepted = [
-            *((F.col(name) == "") | (F.col(name) == label[name]) for name in CODES),
-            *(F.col(name).isNull() | (F.col(name) == label[name]) for name in FLAG_FILTERS),
-        ]
-        in_scope = salted_join(searches, shelves, ["scope"], spread_by=["search"])
-        visits = in_scope.where(reduce(and_, accepted))
-        return stage(visits.select("search", "shelf", *_SORT, *grid.BOUNDS).repartition("search"))
-
     @cached_property
     def _counted(self) -> DataFrame:
-        """The requests with their totals. Only cells that a bound cuts through are opened."""
-        met = self._meet(self._cells)
-        counts = met.where(grid.cell_inside()).select("search", "adverts")
-        cut = stage(met.where(~grid.cell_inside()).select("search", "label", "box", *grid.BOUNDS))
-        if not cut.isEmpty():
-            single = self._adverts_in(cut).where(grid.advert_matches())
-            counts = counts.union(single.select("search", F.lit(1)))
-        totals = counts.groupBy("search").agg(F.sum("adverts").alias("total"))
-        searches = self._searches.join(totals, "search", "left").fillna({"total": 0})
+        """The requests with their totals."""
+        counts = self._side_by_side(self._searches).applyInArrow(_counts, "search long, found long")
+        totals = counts.groupBy("search").agg(F.sum("found").alias("total"))
+        searches = stage(self._searches.join(totals, "search", "left").fillna({"total": 0}))
         once = self._requests.distinct()
         return stage(salted_join(once, searches, ["terms"], spread_by=["request_id"]).drop("terms"))
 
-    def _candidates(self, depths: DataFrame) -> DataFrame:
-        """Matching adverts that include, for each search, all up to its ``depth``."""
-        members = self._sort_cells(depths)
-        runs = members.groupBy(*_RUN).agg(
-            F.count("*").alias("adverts"),
-            F.min("value").alias("first"),
-            F.max("value").alias("last"),
-        )
-        runs = stage(runs.join(self._cells.select("shelf", "cell", *grid.EXTREMES), "cell"))
-        in_reach = F.col("run") <= _ranks_needed()
-        limits = stage(_with_limits(depths, self._meet(runs, depths, _SORT).where(in_reach)))
-        opened = self._meet(runs, limits, _SORT).where(in_reach).where("first <= limit")
-        found = opened.select("search", "limit", *_RUN, *grid.BOUNDS).join(members, _RUN)
-        within = found.where(grid.advert_matches() & (F.col("value") <= F.col("limit")))
-        return within.select("search", "value", KEY, "id")
-
-    def _sort_cells(self, depths: DataFrame) -> DataFrame:
-        """The leading adverts of each cell in each order asked of it, with their ``run``.
-
-        A run is named by its full length, which is also the rank at which it starts.
-        """
-        met = self._meet(self._cells, depths)
-        wanted = met.groupBy("cell", *_SORT).agg(F.max(_ranks_needed()).alias("ranks"))
-        cells = stage(wanted.join(self._cells.select("cell", "label", "box", "adverts"), "cell"))
-        part = F.pmod(F.xxhash64("id"), F.ceil(F.col("adverts") / self._max_part_rows))
-        in_order = Window.partitionBy("cell", "part", *_SORT).orderBy("value", KEY)
-        return stage(
-            self._adverts_in(cells)
-            .withColumns({"part": part, "value": _sort_value()})
-            .withColumn("rank", F.row_number().over(in_order))
-            .where(F.col("rank") <= F.col("ranks"))
-            .withColumn("run", F.pow(2, F.length(F.bin("rank")) - 1).cast("long"))
-            .select(*_RUN, "value", KEY, "id", *grid.AXES)
-        )
+    def _side_by_side(self, searches: DataFrame) -> PandasCogroupedOps:
+        """Each part of a scope's adverts beside each lane of its searches."""
+        searches = searches.select("*", "terms.*").withColumn("scope", F.struct(*PLACE))
+        numbers = (F.col(name).cast("double") for name in SORT_COLUMNS)
+        adverts = _in_each_scope(self._adverts).select("scope", "id", KEY, *_EQUALITIES, *numbers)
+
+        def shares(rows: DataFrame, limit: int, name: str) -> DataFrame:
+            return rows.groupBy("scope").agg(F.ceil(F.count("*") / limit).alias(name))
+
+        parts = shares(adverts, self._max_part_rows, "part")
+        scopes = stage(parts.join(shares(searches, self._max_lane_searches, "lane"), "scope"))
 
-    def _meet(
-        self, summaries: DataFrame, searches: DataFrame | None = None, also_on: Sequence[str] = ()
-    ) -> DataFrame:
-        """Pair all searches, or just ``searches``, with the cells or runs that they touch."""
-        visits = self._visits if searches is None else self._visits.join(searches, "search")
-        met = salted_join(visits, summaries, ["shelf", *also_on], spread_by=["search"])
-        return met.where(grid.cell_touches())
+        def dealt(rows: DataFrame, by: str, one: str, every: str) -> DataFrame:
+            sized = salted_join(rows, scopes, ["scope"], spread_by=[by])
+            placed = sized.withColumn(one, F.pmod(F.xxhash64(by), one) + 1)
+            copied = placed.withColumn(every, F.explode(F.sequence(F.lit(1), every)))
+            task = F.struct("scope", "part", "lane").alias("task")
+            return copied.select(task, *rows.drop("scope", "terms").columns)
 
-    def _adverts_in(self, cells: DataFrame) -> DataFrame:
-        placed = _in_each_scope(self._adverts).select("label", "box", "id", KEY, *SORT_COLUMNS)
-        return salted_join(placed, cells, ["label", "box"], spread_by=["id"])
+        in_parts = dealt(adverts, "id", one="part", every="lane")
+        in_lanes = dealt(searches, "search", one="lane", every="part")
+        return in_parts.groupBy("task").cogroup(in_lanes.groupBy("task"))
 
 
 def _in_each_scope(rows: DataFrame) -> DataFrame:
-    """Each row with the ``label`` of its shelf in each scope. The empty text means anywhere."""
+    """Each row once for each ``scope`` that it is in. The empty text means anywhere."""
     scopes = [
         F.struct(city.alias("city"), zipcode.alias("zipcode"))
         for city in (F.col("city"), F.lit(""))
         for zipcode in (F.col("zipcode"), F.lit(""))
     ]
-    scoped = rows.withColumn("scope", F.explode(F.array_distinct(F.array(*scopes))))
-    return scoped.withColumn("label", F.struct("scope", *CODES, *FLAG_FILTERS))
+    return rows.withColumn("scope", F.explode(F.array_distinct(F.array(*scopes))))
 
 
-def _ranks_needed() -> Column:
-    """How far into a cell a search may have to look: to its end if some adverts may not match."""
-    return F.when(grid.cell_inside(), F.col("depth")).otherwise(sys.maxsize)
+def _matches(adverts: pa.Table, searches: pa.Table) -> Iterator[tuple[dict, np.ndarray]]:
+    """Each search, with the bitmap of the adverts that pass its filters."""
+    ranked, everything = cache(lambda name: RankedColumn(adverts[name])), all_rows(len(adverts))
+    for search in searches.to_pylist():
+        passing = (
+            ranked(name).between(search[low], search[high])
+            for name, low, high in _FILTERS
+            if not {search[low], search[high]} <= {None, ""}
+        )
+        yield search, reduce(np.bitwise_and, passing, everything)
 
 
-def _sort_value() -> Column:
-    """A number that rises in the requested order, in which null is the highest value."""
-    numbers = {name: F.col(name).cast("double") for name in SORT_COLUMNS}
-    chosen = [F.when(F.col("sort_by") == name, number) for name, number in numbers.items()]
-    return F.coalesce(*chosen, F.lit(inf)) * F.when(F.col("sort_dir") == "asc", 1).otherwise(-1)
+def _counts(adverts: pa.Table, searches: pa.Table) -> pa.Table:
+    found = [count(bitmap) for _, bitmap in _matches(adverts, searches)]
+    return pa.table({"search": searches["search"], "found": pa.array(found, pa.int64())})
 
 
-def _with_limits(depths: DataFrame, runs_met: DataFrame) -> DataFrame:
-    """Add to each search a ``limit``: a sort value that its first ``depth`` matches don't exceed.
+def _leaders(adverts: pa.Table, searches: pa.Table) -> pa.Table:
+    """Each search's first ``depth`` matches, with a ``value`` that rises in its order."""
+    adverts = adverts.sort_by(KEY, null_placement="at_start")
 
-    A full run inside the bounds vouches for its length at its last value, and any set of runs gives
-    a valid limit. So the runs of each length are hashed into a few slots and only the earliest of
-    each slot is kept, which happens before the shuffle. A search with too few matches to fill the
-    slots gets an infinite limit, and needs no other.
-    """
-    slot = F.pmod(F.xxhash64("cell", "part"), F.ceil(2 * F.col("depth") / F.col("run")))
-    witnesses = (
-        runs_met.where(grid.cell_inside() & (F.col("adverts") == F.col("run")))
-        .groupBy("search", "depth", "run", slot)
-        .agg(F.min("last").alias("last"))
-    )
-    vouched = F.sum("run").over(Window.partitionBy("search").orderBy("last"))
-    enough = witnesses.withColumn("vouched", vouched).where(F.col("vouched") >= F.col("depth"))
-    limits = enough.groupBy("search").agg(F.min("last").alias("limit"))
-    return depths.join(limits, "search", "left").fillna({"limit": inf})
+    @cache
+    def ordering(by: str, direction: str) -> tuple[np.ndarray, RankedColumn]:
+        values = adverts[by].fill_null(inf).to_numpy() * (1 if direction == "asc" else -1)
+        return values, RankedColumn(pa.array(values))
+
+    found = [(np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64))]
+    for search, bitmap in _matches(adverts, searches):
+        values, ranked = ordering(search["sort_by"], search["sort_dir"])
+        rows = ranked.leading(bitmap, search["depth"])
+        rows = rows[np.argsort(values[rows], kind="stable")[: search["depth"]]]
+        found.append((np.full(len(rows), search["search"]), values[rows], rows))
+    owners, values, rows = map(np.concatenate, zip(*found))
+    identities = {name: adverts[name].take(rows) for name in (KEY, "id")}
+    return pa.table({"search": owners, "value": values, **identities})

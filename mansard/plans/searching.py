@@ -48,8 +48,10 @@ class SearchResult:
 
 
 def search(warehouse: Warehouse, request: SearchRequest) -> SearchResult:
-    """Answer one search."""
+    """Answer one search. Without a stored snapshot, the matches are built once and staged."""
     matches = matching(search_view(warehouse), request)
+    if warehouse.stored_snapshot is None:
+        matches = stage(matches)
     page = paginate(matches, result_order(request), request.page, request.page_size)
     return SearchResult(request, as_served(page), count_matches(matches))
 
@@ -73,7 +75,7 @@ def answer_lookups(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     # While few adverts are asked for, this discards the other texts before they are shuffled.
     ids = found.select(F.col("id").alias("listing_id"))
     texts = warehouse.listing_descriptions.join(ids, "listing_id", "left_semi")
-    adverts = as_served(with_descriptions(found, texts))
+    adverts = stage(as_served(with_descriptions(found, texts)))
     details = [name for name in adverts.columns if name != KEY]
     answered = salted_join(asked, adverts, [KEY], "left", spread_by=["request_id"])
     return answered.select("request_id", KEY, F.col("id").isNotNull().alias("found"), *details)

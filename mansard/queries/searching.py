@@ -66,7 +66,7 @@ def paginate(spark: SparkSession, folder: str) -> DataFrame:
 
 def count_matches(spark: SparkSession, folder: str) -> DataFrame:
     """How many houses are for sale at 200,000 to 500,000 euros."""
-    return searching.search(warehouse(spark, folder), HOUSES_FOR_SALE).total
+    return steps.count_matches(steps.matching(search_view(spark, folder), HOUSES_FOR_SALE))
 
 
 def search(spark: SparkSession, folder: str) -> DataFrame:

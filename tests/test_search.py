@@ -14,7 +14,7 @@ from mansard.operators.requests import (
     SearchRequest,
     validate_requests,
 )
-from mansard.operators.search import paginate, result_order, search_view
+from mansard.operators.search import paginate, result_order, search_view, sort_results
 from mansard.plans.bulk_search import BulkSearch
 from mansard.plans.searching import answer_lookups, as_served, lookup, search
 from mansard.session import literal_table
@@ -113,6 +113,14 @@ def test_a_search_returns_its_page_in_order_with_the_total(warehouse, adverts, w
     assert (response.page, response.page_size) == (wanted.page, wanted.page_size)
 
 
+@pytest.mark.parametrize("direction, expected", [("asc", "41325"), ("desc", "25134")])
+def test_null_sorts_highest_and_ties_follow_the_business_key(spark, direction, expected):
+    rows = [("5", None), ("3", 20), ("4", 10), ("2", None), ("1", 20)]
+    table = literal_table(spark, rows, "external_listing_id string, price int").repartition(3)
+    ordered = sort_results(table, SearchRequest(sort_by="price", sort_dir=direction))
+    assert values_of(ordered, "external_listing_id") == list(expected)
+
+
 def test_a_deep_page_is_the_same_without_a_top_k(warehouse, adverts, as_on_a_cluster):
     wanted = SearchRequest(sort_by="area", page=3, page_size=150)
     page = paginate(search_view(warehouse), result_order(wanted), 3, 150, max_top_k_rows=10)
@@ -120,7 +128,7 @@ def test_a_deep_page_is_the_same_without_a_top_k(warehouse, adverts, as_on_a_clu
 
 
 @pytest.mark.parametrize(
-    "limits", [{}, {"max_grid_lines": 1, "max_part_rows": 10}], ids=["fine grid", "cut cells"]
+    "limits", [{}, {"max_lane_searches": 60, "max_part_rows": 10}], ids=["whole", "dealt out"]
 )
 def test_bulk_answers_equal_one_search_at_a_time(spark, warehouse, adverts, limits):
     requests = random_requests(400)
