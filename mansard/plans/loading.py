@@ -6,7 +6,7 @@ them one at a time in the order of ``batch_no``.
 
 from dataclasses import replace
 from datetime import datetime
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from mansard.model import BATCH, FOREIGN_KEYS, KEY, LINE, MEASURES, STABLE_ATTRIBUTES
 from mansard.operators import dimensions, scd2
-from mansard.operators.dedup import first_per_key, longest_text_per_key
+from mansard.operators.dedup import first_per_key
 from mansard.operators.intake import conform_deliveries
+from mansard.operators.patch import Patch
 from mansard.operators.upsert import upsert_descriptions, upsert_master
 from mansard.scratch import stage, stage_all
 from mansard.session import concurrently
@@ -49,13 +50,14 @@ class Load:
         self.load_time = load_time
         typed = conform_deliveries(deliveries, load_time)
         self.rows = stage(typed.withColumn("row", F.monotonically_increasing_id()))
-        self.sound_rows = self.rows.where(F.col("fault").isNull())
+        has_text = F.col("body").isNotNull()
+        sound = self.rows.where("fault IS NULL").withColumn("has_text", has_text).drop("body")
 
-    @cached_property
-    def entries(self) -> DataFrame:
-        """The row that speaks for each advert in each batch: a complete one, and the latest."""
+        # One row speaks for each advert in each batch: a complete one, and the latest.
         order = [F.desc("complete"), F.desc("valid_from"), F.desc(LINE), F.desc("row")]
-        return first_per_key(self.sound_rows.dropna(subset=[KEY]), [KEY, BATCH], order)
+        self.entries = stage(first_per_key(sound.dropna(subset=[KEY]), [KEY, BATCH], order))
+        # No other row has any effect, but for those without a key, which extend lookup tables.
+        self.accepted = self.entries.unionByName(sound.where(F.col(KEY).isNull()))
 
     @cached_property
     def rejects(self) -> DataFrame:
@@ -75,7 +77,7 @@ class Load:
     @cached_property
     def with_lookups(self) -> Warehouse:
         """The stored warehouse with its six lookup tables extended, parents before children."""
-        old, batch, in_use = self.stored, self.sound_rows, self.stored.ids_in_use
+        old, batch, in_use = self.stored, self.accepted, self.stored.ids_in_use
         new = _with_staged(
             old,
             transaction_types=dimensions.extend_code_dimension(
@@ -97,33 +99,64 @@ class Load:
             ),
         )
 
+    @cached_property
+    def affected(self) -> Warehouse:
+        """All that the load can change: the lookup tables and the stored adverts that it names.
+
+        Of their history, only the open versions are included.
+        """
+        stored = self.stored
+        named = stage(stored.listings.join(self.entries.select(KEY), KEY, "left_semi"))
+        owners = named.select(F.col("id").alias("listing_id"))
+
+        def owned(table: DataFrame) -> DataFrame:
+            return table.join(owners, "listing_id", "left_semi").select(table.columns)
+
+        return replace(
+            stored,
+            listings=named.select(stored.listings.columns),
+            listing_versions=owned(stored.listing_versions.where(F.col("valid_to").isNull())),
+            listing_descriptions=owned(stored.listing_descriptions),
+            stored_snapshot=None,
+        )
+
     @cached_property
     def _master(self) -> DataFrame:
-        """The next master table, and for new adverts the ``first_batch`` that made them known."""
-        resolved = dimensions.with_foreign_keys(self.sound_rows, self.with_lookups)
+        """The named adverts' next master rows; new ones with the ``first_batch`` that has them."""
+        lookups, affected = concurrently(
+            self.stored.spark, [lambda: self.with_lookups, lambda: self.affected]
+        )
+        resolved = dimensions.with_foreign_keys(self.entries, lookups)
         attributes = (*FOREIGN_KEYS, *STABLE_ATTRIBUTES)
         updates = (
             resolved.groupBy(KEY)
             .agg(
-                F.max(F.struct(BATCH, "valid_from", LINE, "row", *attributes)).alias("latest"),
+                F.max(F.struct(BATCH, *attributes)).alias("latest"),
                 F.min(BATCH).alias("first_batch"),
             )
             .select(KEY, "latest.*", "first_batch", F.lit(self.load_time).alias("created_at"))
         )
-        stored = self.stored.listings.withColumn("first_batch", F.lit(None))
-        return stage(upsert_master(stored, stage(updates), self.stored.ids_in_use("listings")))
+        known = affected.listings.withColumn("first_batch", F.lit(None))
+        taken = [self.stored.listings.select("id"), *self.stored.ids_in_use("listings")]
+        return stage(upsert_master(known, stage(updates), taken))
 
     @property
     def listings(self) -> DataFrame:
         """The next master table."""
-        return self._master.drop("first_batch")
+        patch = Patch(self._master.select(KEY), self._master.drop("first_batch"))
+        return patch.apply(self.stored.listings)
+
+    @cached_property
+    def _texts(self) -> DataFrame:
+        """Each advert's text in the last batch that has one. It is chosen before it is read."""
+        described = self._of_known(self.entries.where("has_text"))
+        chosen = stage(described.groupBy("listing_id").agg(F.max_by("row", BATCH).alias("row")))
+        return self.rows.join(chosen, "row").select("listing_id", "body")
 
     @cached_property
     def descriptions(self) -> DataFrame:
-        """The next descriptions: each advert's longest text in the last batch that has one."""
-        texts = self.sound_rows.select(KEY, BATCH, "body")
-        longest = longest_text_per_key(texts, [KEY], "body", newest=BATCH)
-        return upsert_descriptions(self.stored.listing_descriptions, self._of_known(longest))
+        """The next descriptions."""
+        return upsert_descriptions(self.stored.listing_descriptions, self._texts)
 
     @cached_property
     def incoming(self) -> DataFrame:
@@ -135,7 +168,7 @@ class Load:
     @cached_property
     def delta(self) -> DataFrame:
         """The incoming rows that differ from the version open at their turn."""
-        return stage(scd2.detect_changes(self.stored.listing_versions, self.incoming))
+        return stage(scd2.detect_changes(self.affected.listing_versions, self.incoming))
 
     @cached_property
     def warehouse(self) -> Warehouse:
@@ -145,6 +178,29 @@ class Load:
         versions = scd2.apply_changes(self.stored.listing_versions, delta)
         return replace(mastered, listing_versions=versions, listing_descriptions=texts)
 
+    @cached_property
+    def outcome(self) -> Warehouse:
+        """What takes the place of ``affected``, staged. Its size follows that of the deliveries.
+
+        Lookup tables that did not grow are the stored ones themselves.
+        """
+        master = self._master.drop("first_batch")
+        old, new = self.affected, self.with_lookups
+
+        def history() -> DataFrame:
+            opened = scd2.scd2_open(self.stored.listing_versions, self.delta)
+            return stage(scd2.scd2_close(old.listing_versions, self.delta).unionByName(opened))
+
+        def descriptions() -> DataFrame:
+            return stage(upsert_descriptions(old.listing_descriptions, self._texts))
+
+        def lookup(name: str) -> DataFrame:
+            return max(old.tables[name], new.tables[name], key=DataFrame.count)
+
+        jobs = {name: partial(lookup, name) for name in new.tables_replaced_since(self.stored)}
+        jobs |= {"listing_versions": history, "listing_descriptions": descriptions}
+        return Warehouse(listings=master, **dict(zip(jobs, concurrently(old.spark, jobs.values()))))
+
     def diagnostics(self, written: Warehouse | None = None) -> DataFrame:
         """Row counts of the load and its result, as ``(metric, value)`` rows.
 

@@ -22,7 +22,7 @@ def extend_code_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
     def extended(name: str) -> DataFrame:
         stored, in_use = job.stored.tables[f"{name}s"], job.stored.ids_in_use(f"{name}s")
-        codes = dimensions.extend_code_dimension(stored, job.sound_rows, name, in_use)
+        codes = dimensions.extend_code_dimension(stored, job.accepted, name, in_use)
         return codes.select(F.lit(name), "*").toDF("dimension", "id", "code", "description")
 
     return extended("transaction_type").union(extended("item_type"))
@@ -37,14 +37,14 @@ def extend_cities(spark: SparkSession, folder: str) -> DataFrame:
     """The cities after the load."""
     job = _load(spark, folder)
     in_use = job.stored.ids_in_use("cities")
-    return dimensions.extend_cities(job.stored.cities, job.sound_rows, in_use)
+    return dimensions.extend_cities(job.stored.cities, job.accepted, in_use)
 
 
 def extend_postcodes(spark: SparkSession, folder: str) -> DataFrame:
     """The postcodes after the load."""
     job = _load(spark, folder)
     in_use = job.stored.ids_in_use("zipcodes")
-    return dimensions.extend_postcodes(job.stored.zipcodes, job.sound_rows, in_use)
+    return dimensions.extend_postcodes(job.stored.zipcodes, job.accepted, in_use)
 
 
 def extend_locations(spark: SparkSession, folder: str) -> DataFrame:

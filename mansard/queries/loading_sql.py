@@ -110,11 +110,12 @@ _LOAD = f"""
             WHEN malformed THEN 'malformed_time'
             WHEN overflows THEN 'number_too_large' END AS fault
         FROM typed),
-    sound AS (
+    faultless AS (
         SELECT *, external_listing_id IS NOT NULL AND 1 < row_number() OVER (
             PARTITION BY batch_no, external_listing_id
             ORDER BY complete DESC, valid_from DESC, line_no DESC) AS repeated
         FROM judged WHERE fault IS NULL),
+    sound AS (FROM faultless WHERE NOT repeated),
     {_LOOKUPS},
     kinds AS (
         SELECT item_subtype_id, t.code AS item_type, s.code AS item_subtype
@@ -127,7 +128,7 @@ _LOAD = f"""
             external_listing_id, transaction_type_id, item_subtype_id, location_id, {ATTRIBUTES}
         FROM sound NATURAL JOIN kinds NATURAL JOIN places
         JOIN next_transaction_types ON code = transaction_type
-        WHERE NOT repeated ORDER BY batch_no DESC),
+        ORDER BY batch_no DESC),
     next_listings AS (
         FROM {LISTINGS} ANTI JOIN updates USING (external_listing_id)
         UNION ALL
@@ -149,7 +150,7 @@ _LOAD = f"""
     incoming AS (
         SELECT listing_id, batch_no, valid_from, {MEASURED}, source_change_ts,
             row_number() OVER (PARTITION BY listing_id ORDER BY batch_no) AS turn
-        FROM known WHERE NOT repeated),
+        FROM known),
     open_before AS (
         SELECT DISTINCT ON (listing_id) * FROM {VERSIONS} WHERE valid_to IS NULL
         ORDER BY valid_from DESC, listing_version_id DESC),
@@ -206,7 +207,7 @@ LOAD_REJECTS = f"""{_LOAD}
     FROM judged WHERE fault IS NOT NULL
     UNION ALL
     SELECT batch_no, line_no, external_listing_id, if(repeated, 'repeated_key', 'missing_dimension')
-    FROM sound WHERE repeated OR NOT complete"""
+    FROM faultless WHERE repeated OR NOT complete"""
 LOAD_DIAGNOSTICS = f"""{_LOAD},
     terraces(name, total, filled) AS (
         SELECT 'incoming', count(*), count(terrace_area) FROM incoming

@@ -53,6 +53,10 @@ class Warehouse:
         """The nine base tables by name."""
         return {name: getattr(self, name) for name in TABLE_SCHEMAS}
 
+    def tables_replaced_since(self, earlier: "Warehouse") -> list[str]:
+        """The base tables that are not the very same as those of an earlier state."""
+        return [name for name, table in self.tables.items() if table is not earlier.tables[name]]
+
     def snapshot(self, at: datetime | None = None) -> DataFrame:
         """The adverts at the time ``at``, or now: from the stored snapshot if there is one."""
         if at is None and self.stored_snapshot is not None:

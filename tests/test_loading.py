@@ -185,7 +185,7 @@ FAULTY = [
     delivered("B", change_date="yesterday"),
     delivered("C", price="99999999999"),
     delivered("D", 3, price="1"),
-    delivered("D ", 2, price="2", description_fr="from the older row"),
+    delivered("D ", 2, price="2", city="Refusée", description_fr="from the older row"),
     delivered("E", item_subtype=" "),
     delivered(None, city=None),
     delivered("F", start_date="never used"),
@@ -211,7 +211,38 @@ def test_faulty_rows_can_be_rejected_instead(spark):
         (7, "missing_dimension"),
     ]
     current = {key: (row.price, row.description_fr) for key, row in adverts(job.warehouse).items()}
-    assert current == {"D": (1, "from the older row"), "F": (None, None)}
+    assert current == {"D": (1, None), "F": (None, None)}
+
+
+def test_a_row_rejected_for_its_repeated_key_changes_no_table(stored):
+    with_it, without = loaded(stored, FAULTY), loaded(stored, FAULTY[:4] + FAULTY[5:])
+    for name, table in with_it.tables.items():
+        assert_same_rows(table.collect(), without.tables[name].collect())
+
+
+def test_the_diagnostics_count_the_load_and_its_result(spark, stored):
+    rows = [
+        delivered("A1", 2, price="100"),
+        delivered("A2", 2, price="100", terrace_area="5"),
+        delivered("A2", 3, batch=2, price="100", terrace_area="6"),
+        delivered("A3", 0, price="1", terrace_area="7", description_fr="late, but stored"),
+        delivered("N1", 2),
+        delivered("N2", city=None),
+    ]
+    assert dict(load(stored, deliveries_of(spark, rows), NOW).diagnostics().collect()) == {
+        "staged_rows": 6,
+        "incoming_rows": 5,
+        "incoming_rows_with_terrace_area": 3,
+        "incoming_rows_without_terrace_area": 2,
+        "delta_rows": 4,
+        "version_rows": 8,
+        "version_rows_with_terrace_area": 2,
+        "version_rows_without_terrace_area": 6,
+        "current_rows": 5,
+        "current_rows_with_terrace_area": 1,
+        "current_rows_without_terrace_area": 4,
+        "description_rows": 4,
+    }
 
 
 def test_identical_rows_are_a_repeated_key_with_or_without_line_numbers(spark, stored):
