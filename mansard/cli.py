@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mansard.model import LINE
-from mansard.operators.backfill import backfill_metrics, history_period
+from mansard.operators.backfill import backfill_metrics
 from mansard.operators.inference import infer_types
-from mansard.operators.metrics import daily_metrics
+from mansard.operators.metrics import daily_metrics, date_literal
 from mansard.operators.requests import SearchRequest, validate_requests
 from mansard.plans import monitoring, publishing, searching
 from mansard.plans.bulk_search import BulkSearch
@@ -113,14 +113,13 @@ def run_metrics(spark: SparkSession, args: argparse.Namespace) -> None:
     """record the day's metrics of the current snapshot"""
     store = Store(spark, args.store)
     publishing.publish_metrics(store, daily_metrics(store.warehouse(), args.day))
-    _print_rows(store.metrics().where(F.col("metric_date") == F.lit(args.day)))
+    _print_rows(store.metrics().where(F.col("metric_date") == date_literal(args.day)))
 
 
 def run_backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """recover the metrics of unrecorded days from the version history"""
     store = Store(spark, args.store)
-    warehouse = store.warehouse()
-    past = backfill_metrics(warehouse, history_period(warehouse.listing_versions))
+    past = backfill_metrics(store.warehouse(), args.period)
     publishing.publish_metrics(store, past.join(store.metrics(), "metric_date", "left_anti"))
 
 
@@ -163,7 +162,13 @@ def build_parser() -> argparse.ArgumentParser:
     _add_search_options(add(run_search, "store"))
     add(run_lookup, "store").add_argument("keys", nargs="+")
     add(run_replay, "store", "requests", "out")
-    add(run_backfill, "store")
+    add(run_backfill, "store").add_argument(
+        "--period",
+        nargs=2,
+        type=date.fromisoformat,
+        metavar=("FIRST", "LAST"),
+        help="every day of it, instead of the days on which the history changes",
+    )
     add(run_validate, "store")
     for daily in (add(run_metrics, "store"), add(run_check, "store")):
         daily.add_argument("--day", type=date.fromisoformat, default=datetime.now(UTC).date())

@@ -1,67 +1,53 @@
 """Daily metrics for past days, recovered from the version history in one job.
 
-A day is described by the snapshot at its last instant. No snapshot is built, though: each version
-becomes a span of days, and only the changes between one day and the next are shuffled.
+A day is described by the snapshot at its last instant. No snapshot is built, though: the days are
+numbered, each version becomes a span of numbers, and only the changes between days are shuffled.
 """
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mansard.operators.metrics import QUANTILE_COLUMNS, QUANTILES, with_postcode_check
+from mansard.operators.metrics import QUANTILE_COLUMNS, QUANTILES, date_literal, with_postcode_check
+from mansard.operators.ordering import with_position
 from mansard.operators.snapshot import master_with_type, newest_version
-from mansard.operators.statistics import exact_quantiles
+from mansard.operators.statistics import exact_quantiles, holds_wanted_rank, value_bin
 from mansard.scratch import stage
 from mansard.warehouse import Warehouse
 
 Period = tuple[date, date]
-NO_DAYS = (date(1970, 1, 2), date(1970, 1, 1))
 
 
-def history_period(versions: DataFrame) -> Period:
-    """The first and the last day on which a version starts, or ``NO_DAYS`` if there is none.
+def daily_volumes(warehouse: Warehouse, period: Period | None = None) -> DataFrame:
+    """``metric_date`` and ``total_current``, for the same days as ``backfill_metrics``."""
+    calendar = _calendar(warehouse, period)
+    counts = _daily_counts(_day_spans(warehouse, calendar, period), calendar)
+    return counts.select("metric_date", "total_current")
 
-    Versions dated in the future are not history yet, and one typing error would add centuries.
-    """
-    started = F.to_date("valid_from")
-    past = versions.where(started <= F.current_date())
-    first, last = past.agg(F.min(started), F.max(started)).first()
-    return (first, last) if first else NO_DAYS
-
-
-def daily_volumes(warehouse: Warehouse, period: Period) -> DataFrame:
-    """``metric_date`` and ``total_current`` for each day of the inclusive ``period``."""
-    spans = _day_spans(warehouse, period)
-    return _daily_counts(spans, period).select("metric_date", "total_current")
 
-
-def backfill_metrics(warehouse: Warehouse, period: Period) -> DataFrame:
+def backfill_metrics(warehouse: Warehouse, period: Period | None = None) -> DataFrame:
     """A row of ``METRICS_SCHEMA`` for each day of the inclusive ``period``.
 
+    Without a period, there is a row for each day on which a version starts or ends. Nothing changes
+    in between, so that is the whole history, and a mistyped year adds one row instead of centuries.
+
     Only measures have a history. Postcodes are therefore today's, and ``desc_nonnull`` is null.
     """
-    spans = stage(_day_spans(warehouse, period))
-    values = spans.unpivot(["first_day", "end_day"], list(QUANTILE_COLUMNS), "measure", "value")
-    series = ["measure", "value"]
-    stretches = stage(_stretches(values.dropna(), series, adverts=F.lit(1)))
-    quantiles = exact_quantiles(
-        _each_day(stretches.where(F.col("adverts") > 0)),
-        ["metric_date", "measure"],
-        "value",
-        list(QUANTILES.values()),
-        weight="adverts",
-    )
+    calendar = _calendar(warehouse, period)
+    spans = stage(_day_spans(warehouse, calendar, period))
     side_by_side = {
         f"{name}_{label}": F.max(F.when(F.col("measure") == name, F.col("quantiles")[index]))
         for name in QUANTILE_COLUMNS
         for index, label in enumerate(QUANTILES)
     }
-    per_day = quantiles.groupBy("metric_date").agg(
-        *(figure.alias(name) for name, figure in side_by_side.items())
+    per_day = (
+        _daily_quantiles(spans)
+        .groupBy("day")
+        .agg(*(figure.alias(name) for name, figure in side_by_side.items()))
     )
-    figures = _daily_counts(spans, period).join(per_day, "metric_date", "left")
+    figures = _daily_counts(spans, calendar).join(per_day, "day", "left")
     return figures.select(
         "metric_date",
         "total_current",
@@ -72,18 +58,37 @@ def backfill_metrics(warehouse: Warehouse, period: Period) -> DataFrame:
     )
 
 
-def _day_spans(warehouse: Warehouse, period: Period) -> DataFrame:
+def _calendar(warehouse: Warehouse, period: Period | None) -> DataFrame:
+    """Each ``metric_date`` to report on, and its number among them: the ``day``, from 1."""
+    if period is None:
+        ends = F.array(F.to_date("valid_from"), F.to_date("valid_to"))
+        dates = warehouse.listing_versions.select(F.explode(ends).alias("metric_date"))
+        return stage(with_position(stage(dates.dropna().distinct()), [F.asc("metric_date")], "day"))
+    first, last = period
+    offsets = warehouse.spark.range(max((last - first).days + 1, 0))
+    dates = date_literal(first) + F.col("id").cast("int")
+    return offsets.select(dates.alias("metric_date"), (F.col("id") + 1).alias("day"))
+
+
+def _day_spans(warehouse: Warehouse, calendar: DataFrame, period: Period | None) -> DataFrame:
     """Per version, the days that end with it in force: from ``first_day`` to before ``end_day``."""
-    start, stop = F.lit(period[0]), F.lit(period[1] + timedelta(days=1))
-    spans = warehouse.listing_versions.select(
+    after_the_last = calendar.count() + 1
+    spans = warehouse.listing_versions
+    for time, name in (("valid_from", "first_day"), ("valid_to", "end_day")):
+        on = F.to_date(time)
+        if period is not None:
+            on = F.when(on < date_literal(period[0]), date_literal(period[0])).otherwise(on)
+        numbered = spans.withColumn("metric_date", on).join(calendar, "metric_date", "left")
+        spans = numbered.withColumn(name, F.coalesce("day", F.lit(after_the_last))).drop("day")
+    spans = spans.where(F.col("first_day") < F.col("end_day")).select(
         "listing_id",
         "listing_version_id",
         "valid_from",
+        "first_day",
+        "end_day",
         *QUANTILE_COLUMNS,
         F.col("terrace_area").isNotNull().alias("has_terrace_area"),
-        F.greatest(F.to_date("valid_from"), start).alias("first_day"),
-        F.least(F.to_date("valid_to"), stop).alias("end_day"),
-    ).where(F.col("first_day") < F.col("end_day"))
+    )
     master = master_with_type(warehouse.listings, warehouse.item_subtypes)
     adverts = with_postcode_check(master, warehouse).select(F.col("id").alias("listing_id"), "zip5")
     placed = _without_overlaps(spans).join(adverts, "listing_id")
@@ -112,6 +117,37 @@ def _without_overlaps(spans: DataFrame) -> DataFrame:
     return newest_version(pieces, "first_day")
 
 
+def _daily_quantiles(spans: DataFrame) -> DataFrame:
+    """The exact ``quantiles`` of each ``measure`` on each ``day``.
+
+    Only bins of values are followed from day to day. The few that hold a wanted rank on some day
+    are then opened for that day, and those between them are merged into one weight.
+    """
+    probabilities, series = list(QUANTILES.values()), ["day", "measure"]
+    values = spans.unpivot(["first_day", "end_day"], list(QUANTILE_COLUMNS), "measure", "value")
+    values = values.dropna().withColumn("bin", value_bin(F.col("value")))
+    lows = values.groupBy("measure", "bin").agg(F.min("value").alias("low"))
+    bins = _stretches(values, ["measure", "bin"], weight=F.lit(1)).where(F.col("weight") > 0)
+    daily = _each_day(bins.join(lows, ["measure", "bin"]))
+
+    in_order = Window.partitionBy(series).orderBy("low")
+    runs = stage(
+        daily.withColumn("wanted", holds_wanted_rank(series, probabilities))
+        .withColumn("run", F.count_if("wanted").over(in_order))
+        .groupBy(*series, "run", "wanted")
+        .agg(F.min("low").alias("value"), F.sum("weight").alias("weight"))
+    )
+    wanted = runs.where("wanted").select(*series, value_bin(F.col("value")).alias("bin"))
+    opened = (
+        values.join(wanted, ["measure", "bin"])
+        .where(F.col("day").between(F.col("first_day"), F.col("end_day") - 1))
+        .groupBy(*series, "value")
+        .agg(F.count("*").alias("weight"))
+    )
+    points = stage(opened.unionByName(runs.where(~F.col("wanted")).select(opened.columns)))
+    return exact_quantiles(points, series, "value", probabilities, weight="weight")
+
+
 def _stretches(spans: DataFrame, by: Sequence[str], **amounts: Column) -> DataFrame:
     """Each group's sums of ``amounts``, as spans of days over which they do not change.
 
@@ -137,10 +173,10 @@ def _stretches(spans: DataFrame, by: Sequence[str], **amounts: Column) -> DataFr
 
 def _each_day(stretches: DataFrame) -> DataFrame:
     days = F.sequence("first_day", F.col("end_day") - 1)
-    return stretches.withColumn("metric_date", F.explode(days)).drop("first_day", "end_day")
+    return stretches.withColumn("day", F.explode(days)).drop("first_day", "end_day")
 
 
-def _daily_counts(spans: DataFrame, period: Period) -> DataFrame:
+def _daily_counts(spans: DataFrame, calendar: DataFrame) -> DataFrame:
     counts = _stretches(
         spans,
         [],
@@ -148,7 +184,4 @@ def _daily_counts(spans: DataFrame, period: Period) -> DataFrame:
         zip5=F.col("zip5").cast("int"),
         terraces=F.col("has_terrace_area").cast("int"),
     )
-    first, last = period
-    offsets = spans.sparkSession.range(max((last - first).days + 1, 0), numPartitions=1)
-    calendar = offsets.select((F.lit(first) + F.col("id").cast("int")).alias("metric_date"))
-    return calendar.join(_each_day(counts), "metric_date", "left").fillna({"total_current": 0})
+    return calendar.join(_each_day(counts), "day", "left").fillna({"total_current": 0})

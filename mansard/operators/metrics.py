@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mansard.model import POSTCODE_PATTERN
-from mansard.operators.dedup import first_per_key
+from mansard.operators.patch import Patch
 from mansard.operators.statistics import column_quantiles
 from mansard.scratch import stage
 from mansard.warehouse import Warehouse
@@ -15,6 +15,11 @@ QUANTILE_COLUMNS = ("price", "area")
 QUANTILES = {"p50": 0.5, "p95": 0.95}
 
 
+def date_literal(day: date) -> Column:
+    """Unlike ``lit``, this works for years of fewer than four digits."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def with_postcode_check(adverts: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The adverts whose location has a postcode, with ``zip5``: whether that is five digits."""
     postcodes = warehouse.zipcodes.select(
@@ -48,7 +53,7 @@ def daily_metrics(warehouse: Warehouse, day: date) -> DataFrame:
         for index, label in enumerate(QUANTILES)
     ]
     figures = adverts.agg(
-        F.lit(day).alias("metric_date"),
+        date_literal(day).alias("metric_date"),
         F.count("*").alias("total_current"),
         *quantiles,
         postcode_coverage().alias("zip5_coverage"),
@@ -58,7 +63,12 @@ def daily_metrics(warehouse: Warehouse, day: date) -> DataFrame:
     return figures.withColumn("desc_nonnull", described.scalar())
 
 
+def metrics_patch(fresh: DataFrame) -> Patch:
+    """Adds the ``fresh`` rows, one per date, to a history; they replace any of the same date."""
+    rows = fresh.dropDuplicates(["metric_date"])
+    return Patch(rows.select("metric_date"), rows)
+
+
 def upsert_metrics(history: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The history with the ``fresh`` rows added; they replace any that have the same date."""
-    old, new = history.withColumn("fresh", F.lit(False)), fresh.withColumn("fresh", F.lit(True))
-    return first_per_key(old.unionByName(new), ["metric_date"], [F.desc("fresh")]).drop("fresh")
+    """The history with the ``metrics_patch`` of the fresh rows applied."""
+    return metrics_patch(fresh).apply(history)

@@ -93,11 +93,11 @@ def exact_quantiles(
         column(value).cast("double").alias("_value"),
         (column(weight) if weight else F.lit(1)).alias("_weight"),
     ).where(F.col("_value").isNotNull() & ~F.isnan("_value") & (F.col("_weight") > 0))
-    magnitude = F.rint(F.log2(F.abs("_value")) * _BINS_PER_DOUBLING)
-    bins = _histogram(points, by, F.signum("_value"), magnitude)
+    bins = _histogram(points, by, value_bin(F.col("_value")))
+    needs_split = (F.col("low") < F.col("high")) & holds_wanted_rank(by, probabilities)
 
     while True:
-        bins = checkpoint(bins.withColumn("split", _needs_split(by, probabilities)))
+        bins = checkpoint(bins.withColumn("split", needs_split))
         coarse = bins.where("split")
         count, most_rows = coarse.agg(F.count("*"), F.max("rows")).first()
         if count == 0:
@@ -113,6 +113,23 @@ def exact_quantiles(
     return bins.groupBy(*by).agg(quantiles.alias("quantiles"))
 
 
+def value_bin(value: Column) -> Column:
+    """A number that is shared by the values of one narrow range, and rises with them."""
+    magnitude = F.rint(F.log2(F.abs(value)) * _BINS_PER_DOUBLING)
+    # The offset makes every magnitude positive, so that the sign keeps the two halves apart.
+    return F.signum(value) * F.coalesce(magnitude + 2000 * _BINS_PER_DOUBLING, F.lit(0.0))
+
+
+def holds_wanted_rank(by: Sequence[str], probabilities: Sequence[float]) -> Column:
+    """Whether a bin of some ``weight``, starting at ``low``, holds a rank that a quantile needs."""
+    group = Window.partitionBy(*by)
+    end = F.sum("weight").over(group.orderBy("low"))
+    start = end - F.col("weight")
+    ranks = [(F.sum("weight").over(group) - 1) * probability for probability in probabilities]
+    wanted = [(start <= F.ceil(rank)) & (F.floor(rank) < end) for rank in ranks]
+    return reduce(or_, wanted)
+
+
 def _histogram(points: DataFrame, by: Sequence[str], *bin_key: Column) -> DataFrame:
     bins = points.groupBy(*by, *bin_key).agg(
         F.min("_value").alias("low"),
@@ -123,16 +140,6 @@ def _histogram(points: DataFrame, by: Sequence[str], *bin_key: Column) -> DataFr
     return bins.select(*by, "low", "high", "weight", "rows")
 
 
-def _needs_split(by: Sequence[str], probabilities: Sequence[float]) -> Column:
-    """Whether a bin holds several values and a rank that some quantile is interpolated from."""
-    group = Window.partitionBy(*by)
-    end = F.sum("weight").over(group.orderBy("low"))
-    start = end - F.col("weight")
-    ranks = [(F.sum("weight").over(group) - 1) * probability for probability in probabilities]
-    wanted = [(start <= F.ceil(rank)) & (F.floor(rank) < end) for rank in ranks]
-    return (F.col("low") < F.col("high")) & reduce(or_, wanted)
-
-
 def _split_bins(points: DataFrame, bins: DataFrame, by: Sequence[str], fan_out: int) -> DataFrame:
     """A finer histogram of the points that lie in ``bins``, of which a group has only a few."""
     value, low, high = F.col("_value"), F.col("low"), F.col("high")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mansard.operators import checks
+from mansard.operators.metrics import date_literal
 from mansard.scratch import stage
 from mansard.warehouse import Warehouse
 
@@ -32,7 +33,7 @@ def quality_checks(
         checks.check_format_coverage(warehouse, limits.min_postcode_coverage),
         checks.check_column_populated(snapshot),
         checks.check_text_present(warehouse),
-        drift.where(F.col("metric_date") == F.lit(day)).drop("metric_date"),
+        drift.where(F.col("metric_date") == date_literal(day)).drop("metric_date"),
     ]
     return reduce(DataFrame.unionByName, results)
 

@@ -1,6 +1,6 @@
 """The tables that the ready-made queries read. Reading one calls ``session.configure``."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +11,9 @@ from mansard.session import configure
 from mansard.sources.tables import read_table, warehouse_tables
 from mansard.warehouse import Warehouse
 
-# The clock of every load, fixed so that results are repeatable.
+# The clocks of every load and of every daily report, fixed so that results are repeatable.
 LOAD_TIME = datetime(2024, 7, 29, tzinfo=UTC)
+REPORT_DAY = date(2024, 6, 30)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -1,8 +1,6 @@
-"""Integrity rules, daily metrics and anomaly checks on the stored warehouse.
+"""Integrity rules, daily metrics and anomaly checks on the stored warehouse."""
 
-The warehouse is taken to be as of the last day on which one of its versions starts, and the metrics
-of earlier days are recovered from its history.
-"""
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +9,8 @@ from mansard.model import KEY
 from mansard.operators import backfill, checks, metrics, profile
 from mansard.operators.search import search_view
 from mansard.plans import integrity, monitoring
-from mansard.queries.inputs import warehouse
+from mansard.queries.inputs import REPORT_DAY, warehouse
 from mansard.scratch import stage
-from mansard.warehouse import Warehouse
 
 
 def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,20 +47,15 @@ def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Size, price and area quantiles, and completeness of the current snapshot."""
-    stored, (_, today) = _dated(spark, folder)
-    return metrics.daily_metrics(stored, today)
+    return metrics.daily_metrics(warehouse(spark, folder), REPORT_DAY)
 
 
 def backfill_daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """The same metrics for every day of the history."""
-    return backfill.backfill_metrics(*_dated(spark, folder))
+    """The metrics of every day on which the history changes.
 
-
-def upsert_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """The recovered metrics, with the last day's replaced by those measured on the snapshot."""
-    stored, period = _dated(spark, folder)
-    measured = metrics.daily_metrics(stored, period[1])
-    return metrics.upsert_metrics(backfill.backfill_metrics(stored, period), measured)
+    Descriptions and postcodes have no history: ``desc_nonnull`` is null, and coverage uses today's.
+    """
+    return backfill.backfill_metrics(warehouse(spark, folder))
 
 
 def check_not_empty(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,18 +78,9 @@ def check_text_present(spark: SparkSession, folder: str) -> DataFrame:
     return checks.check_text_present(warehouse(spark, folder))
 
 
-def check_volume_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """For every day of the history, whether the number of adverts stayed within 50%."""
-    return checks.check_volume_drift(backfill.daily_volumes(*_dated(spark, folder)))
-
-
 def quality_verdict(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the warehouse passes all of its checks, and the issues if not."""
-    stored, period = _dated(spark, folder)
-    results = monitoring.quality_checks(stored, backfill.daily_volumes(stored, period), period[1])
-    return monitoring.quality_verdict(results).withColumn("issues", F.array_join("issues", " "))
-
-
-def _dated(spark: SparkSession, folder: str) -> tuple[Warehouse, backfill.Period]:
     stored = warehouse(spark, folder)
-    return stored, backfill.history_period(stored.listing_versions)
+    volumes = stage(backfill.daily_volumes(stored, (REPORT_DAY - timedelta(days=1), REPORT_DAY)))
+    results = monitoring.quality_checks(stored, volumes, REPORT_DAY)
+    return monitoring.quality_verdict(results).withColumn("issues", F.array_join("issues", " "))

@@ -2,6 +2,7 @@
 
 from mansard.model import AMOUNTS, COUNTS
 from mansard.plans.integrity import REQUIRED_COLUMNS, UNIQUE_KEYS
+from mansard.queries.inputs import REPORT_DAY
 from mansard.queries.inputs_sql import SNAPSHOT, VERSIONS
 from mansard.queries.searching_sql import SEARCH_VIEW
 from mansard.warehouse import RELATIONS
@@ -75,30 +76,45 @@ _FIGURES = """count(id) AS total_current,
     median(area::DOUBLE) AS area_p50, quantile_cont(area::DOUBLE, 0.95) AS area_p95,
     avg(zip5) AS zip5_coverage,
     if(count(id) > 0, count(terrace_area), NULL) AS terrace_area_nonnull"""
-_TODAY = f"(SELECT max(valid_from)::DATE FROM {VERSIONS})"
+_TODAY = f"DATE '{REPORT_DAY}'"
+
+
+def _metrics_on(days: str) -> str:
+    return f"""
+        WITH days (metric_date) AS ({days}),
+        snapshots AS (
+            SELECT DISTINCT ON (metric_date, id) metric_date, id, price, area, terrace_area, zip5
+            FROM days
+            JOIN {VERSIONS} ON valid_from < metric_date + 1
+                AND coalesce(valid_to, 'infinity') >= metric_date + 1
+            JOIN listings ON id = listing_id
+            JOIN item_subtypes USING (item_subtype_id)
+            JOIN {_POSTCODES} USING (location_id)
+            ORDER BY valid_from DESC, listing_version_id DESC)
+        SELECT metric_date, {_FIGURES}, NULL::BIGINT AS desc_nonnull
+        FROM days LEFT JOIN snapshots USING (metric_date) GROUP BY metric_date"""
+
+
+def volume_drift_of(history: str) -> str:
+    return f"""
+        WITH history AS ({history})
+        SELECT t.metric_date, 'volume_drift' AS "check",
+            abs(t.total_current - y.total_current) / greatest(y.total_current, 1) AS value,
+            coalesce(value <= 0.5, true) AS passed,
+            if(passed, NULL, printf(
+                'Current adverts went from %d to %d in a day, by more than 50%%.',
+                y.total_current, t.total_current)) AS message
+        FROM history t LEFT JOIN history y ON y.metric_date + 1 = t.metric_date"""
+
 
 DAILY_METRICS = f"""
     SELECT {_TODAY} AS metric_date, {_FIGURES},
         (SELECT count(nullif(body, '')) FROM listing_descriptions) AS desc_nonnull
     FROM ({SNAPSHOT}) JOIN {_POSTCODES} USING (location_id)"""
-BACKFILL_DAILY_METRICS = f"""
-    WITH days AS (
-        SELECT unnest(generate_series(
-            min(valid_from)::DATE, max(valid_from)::DATE, INTERVAL 1 DAY))::DATE AS metric_date
-        FROM {VERSIONS}),
-    snapshots AS (
-        SELECT DISTINCT ON (metric_date, id) metric_date, id, price, area, terrace_area, zip5
-        FROM days
-        JOIN {VERSIONS} ON valid_from < metric_date + 1
-            AND coalesce(valid_to, 'infinity') >= metric_date + 1
-        JOIN listings ON id = listing_id
-        JOIN item_subtypes USING (item_subtype_id)
-        JOIN {_POSTCODES} USING (location_id)
-        ORDER BY valid_from DESC, listing_version_id DESC)
-    SELECT metric_date, {_FIGURES}, NULL::BIGINT AS desc_nonnull
-    FROM days LEFT JOIN snapshots USING (metric_date) GROUP BY metric_date"""
-UPSERT_METRICS = f"""
-    FROM ({BACKFILL_DAILY_METRICS}) WHERE metric_date < {_TODAY} UNION ALL {DAILY_METRICS}"""
+BACKFILL_DAILY_METRICS = _metrics_on(
+    f"""SELECT valid_from::DATE FROM {VERSIONS}
+    UNION SELECT valid_to::DATE FROM {VERSIONS} WHERE valid_to IS NOT NULL"""
+)
 
 CHECK_NOT_EMPTY = _needs_any("not_empty", f"({SNAPSHOT})", "There are no current adverts.")
 CHECK_FORMAT_COVERAGE = f"""
@@ -118,19 +134,11 @@ CHECK_TEXT_PRESENT = _needs_any(
     f"({SNAPSHOT}) WHERE id IN (SELECT listing_id FROM listing_descriptions WHERE body <> '')",
     "No current advert has a description.",
 )
-CHECK_VOLUME_DRIFT = f"""
-    SELECT metric_date, 'volume_drift' AS "check",
-        abs(total_current - total_before) / greatest(total_before, 1) AS value,
-        coalesce(value <= 0.5, true) AS passed,
-        if(passed, NULL, printf('Current adverts went from %d to %d in a day, by more than 50%%.',
-            total_before, total_current)) AS message
-    FROM (
-        SELECT *, lag(total_current) OVER (ORDER BY metric_date) AS total_before
-        FROM ({BACKFILL_DAILY_METRICS}))"""
+_DRIFT = volume_drift_of(_metrics_on(f"VALUES ({_TODAY} - 1), ({_TODAY})"))
 QUALITY_VERDICT = f"""
     SELECT count(*) AS checks, bool_and(passed) AS passed,
         coalesce(string_agg(message, ' ' ORDER BY message), '') AS issues
     FROM (
         {CHECK_NOT_EMPTY} UNION ALL {CHECK_FORMAT_COVERAGE} UNION ALL {CHECK_COLUMN_POPULATED}
         UNION ALL {CHECK_TEXT_PRESENT} UNION ALL
-        SELECT * EXCLUDE metric_date FROM ({CHECK_VOLUME_DRIFT}) WHERE metric_date = {_TODAY})"""
+        SELECT * EXCLUDE metric_date FROM ({_DRIFT}) WHERE metric_date = {_TODAY})"""

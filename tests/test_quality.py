@@ -2,14 +2,14 @@
 
 import random
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
 
 from mansard.model import METRICS_SCHEMA
 from mansard.operators import checks
-from mansard.operators.backfill import backfill_metrics, history_period
+from mansard.operators.backfill import backfill_metrics
 from mansard.operators.constraints import check_keys
 from mansard.operators.metrics import daily_metrics, upsert_metrics
 from mansard.plans.integrity import all_violations
@@ -49,7 +49,11 @@ def test_limits_and_nulls_break_no_rule(sound):
 def test_each_kind_of_violation_is_counted(spark):
     damaged = warehouse_of(
         spark,
-        [advert_row(1, build_year=1799), advert_row(1, location_id=9), advert_row(2, location_id=None)],
+        [
+            advert_row(1, build_year=1799),
+            advert_row(1, location_id=9),
+            advert_row(2, location_id=None),
+        ],
         [version(1, price=-1), version(1, floor=301), version(1, room_count=-1), version(7)],
         texts={8: "orphan"},
         zipcodes=[{"zipcode_id": 1, "code": "01000\n"}],
@@ -162,5 +166,18 @@ def test_backfill_equals_a_snapshot_per_day_even_for_overlapping_versions(spark)
 
 
 def test_there_is_nothing_to_backfill_without_history(spark):
-    empty = warehouse_of(spark)
-    assert backfill_metrics(empty, history_period(empty.listing_versions)).isEmpty()
+    assert backfill_metrics(warehouse_of(spark)).isEmpty()
+
+
+def test_a_mistyped_year_adds_one_day_to_the_history(spark):
+    starts = [datetime(year, 1, 1) for year in (224, 1024, 2024, 2099)]
+    versions = [version(n, price=10 * n) | {"valid_from": at} for n, at in enumerate(starts)]
+    warehouse = warehouse_of(spark, [advert_row(n) for n in range(4)], versions)
+
+    history = backfill_metrics(warehouse)
+
+    expected = [(start.date(), n + 1, 5 * n) for n, start in enumerate(starts)]
+    assert sorted(tuples(history, "metric_date", "total_current", "price_p50")) == expected
+    ancient = starts[0].date()
+    assert daily_metrics(warehouse, ancient).first().metric_date == ancient
+    assert quality_checks(warehouse, history, ancient).count() == 5
