@@ -1,12 +1,20 @@
 """The rules that a sound warehouse obeys, checked as ``(table, rule, violations)`` reports."""
 
-from collections.abc import Iterable
+from collections.abc import Container, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mansard.model import AMOUNTS, COUNTS, FLOOR_RANGE, FOREIGN_KEYS, POSTCODE_PATTERN, YEAR_RANGE
+from mansard.model import (
+    AMOUNTS,
+    COUNTS,
+    FLOOR_RANGE,
+    FOREIGN_KEYS,
+    POSTCODE_PATTERN,
+    TABLE_SCHEMAS,
+    YEAR_RANGE,
+)
 from mansard.operators import constraints
 from mansard.warehouse import RELATIONS, Warehouse
 
@@ -48,28 +56,33 @@ def value_rules() -> dict[str, dict[str, Column]]:
     }
 
 
-def value_violations(warehouse: Warehouse) -> DataFrame:
+def value_violations(warehouse: Warehouse, tables: Container[str] = TABLE_SCHEMAS) -> DataFrame:
     """Postcodes, years, floors, amounts and counts that are out of range."""
     return _by_table(
         (table, constraints.check_constraints(warehouse.tables[table], rules))
         for table, rules in value_rules().items()
+        if table in tables
     )
 
 
-def key_violations(warehouse: Warehouse) -> DataFrame:
+def key_violations(warehouse: Warehouse, tables: Container[str] = TABLE_SCHEMAS) -> DataFrame:
     """Repeated keys and empty required columns."""
     return _by_table(
         (table, constraints.check_keys(rows, UNIQUE_KEYS[table], REQUIRED_COLUMNS[table]))
         for table, rows in warehouse.tables.items()
+        if table in tables
     )
 
 
-def foreign_key_violations(warehouse: Warehouse) -> DataFrame:
+def foreign_key_violations(
+    warehouse: Warehouse, tables: Container[str] = TABLE_SCHEMAS
+) -> DataFrame:
     """Rows that point to a parent that does not exist."""
-    tables = warehouse.tables
+    rows = warehouse.tables
     return _by_table(
-        (table, constraints.check_references(tables[table], key, tables[parent], parent_key))
+        (table, constraints.check_references(rows[table], key, rows[parent], parent_key))
         for table, key, parent, parent_key in RELATIONS
+        if table in tables
     )
 
 
@@ -81,8 +94,7 @@ def open_version_violations(warehouse: Warehouse) -> DataFrame:
 
 def all_violations(warehouse: Warehouse) -> DataFrame:
     """Every rule of the warehouse."""
-    checks = (value_violations, key_violations, foreign_key_violations, open_version_violations)
-    return reduce(DataFrame.union, (check(warehouse) for check in checks))
+    return _violations(warehouse, TABLE_SCHEMAS)
 
 
 def added_violations(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -90,9 +102,28 @@ def added_violations(before: DataFrame, after: DataFrame) -> DataFrame:
 
     Damage that a warehouse already has does not count, or it would block every later load.
     """
-    changes = after.unionByName(before.withColumn("violations", -F.col("violations")))
-    added = changes.groupBy("table", "rule").agg(F.sum("violations").alias("violations"))
-    return added.where(F.col("violations") > 0)
+    return _difference(after, before).where(F.col("violations") > 0)
+
+
+def updated_violations(report: DataFrame, affected: Warehouse, outcome: Warehouse) -> DataFrame:
+    """The ``report`` on a whole warehouse after a load, from checking only the part that it met.
+
+    Every rule but that of unique version ids concerns one advert and the lookup tables, and new
+    version ids start above all stored ones.
+    """
+    changed = outcome.tables_replaced_since(affected)
+    return _difference(report.union(_violations(outcome, changed)), _violations(affected, changed))
+
+
+def _violations(warehouse: Warehouse, tables: Container[str]) -> DataFrame:
+    checks = (value_violations, key_violations, foreign_key_violations)
+    reports = (check(warehouse, tables) for check in checks)
+    return reduce(DataFrame.union, reports).union(open_version_violations(warehouse))
+
+
+def _difference(report: DataFrame, less: DataFrame) -> DataFrame:
+    signed = report.unionByName(less.withColumn("violations", -F.col("violations")))
+    return signed.groupBy("table", "rule").agg(F.sum("violations").alias("violations"))
 
 
 def _by_table(reports: Iterable[tuple[str, DataFrame]]) -> DataFrame:

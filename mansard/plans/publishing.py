@@ -6,14 +6,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from mansard.operators.metrics import upsert_metrics
+from mansard.operators.metrics import metrics_patch
 from mansard.operators.upsert import cascade_delete
-from mansard.plans.integrity import added_violations, all_violations
+from mansard.plans.integrity import added_violations, all_violations, updated_violations
 from mansard.plans.loading import OnFault, load
-from mansard.scratch import staging_scope
+from mansard.scratch import stage, staging_scope
 from mansard.session import concurrently
-from mansard.sources.store import METRICS_TABLE, REJECTS_TABLE, VIOLATIONS_TABLE, Edition, Store
-from mansard.sources.tables import read_table, table_path, write_warehouse
+from mansard.sources.editions import Edition
+from mansard.sources.store import METRICS_TABLE, REJECTS_TABLE, VIOLATIONS_TABLE, Store
+from mansard.sources.tables import read_table, write_table
 from mansard.warehouse import Warehouse
 
 
@@ -39,30 +40,42 @@ def publish_load(
     on_fault: OnFault = "abort",
     progress: Mapping[str, int] | None = None,
 ) -> LoadReceipt:
-    """Load ``deliveries``, rebuild the snapshot and publish both, with the rejected rows."""
+    """Load ``deliveries`` and publish the result, with the rejected rows.
+
+    Only what the load changes is written, and only the adverts that it names are validated.
+    """
     base = store.loads.latest()
     draft = store.loads.draft(base, progress)
     with staging_scope():
         job = load(store.warehouse(base), deliveries, load_time, on_fault)
-        written = write_warehouse(job.warehouse, draft.path)
-        diagnostics, *_ = concurrently(
+        outcome, affected = job.outcome, job.affected
+        report = updated_violations(store.violations(base), affected, outcome)
+        concurrently(
             store.spark,
             [
-                lambda: dict(job.diagnostics(written).collect()),
-                lambda: job.rejects.write.parquet(table_path(draft.path, REJECTS_TABLE)),
-                lambda: _record_violations(written, draft),
+                lambda: store.write_load(draft, affected, outcome),
+                lambda: write_table(job.rejects, draft.path, REJECTS_TABLE),
+                lambda: _record_violations(store, draft, report),
             ],
         )
+        diagnostics = dict(job.diagnostics(store.warehouse(draft)).collect())
     _publish_if_sound(store, base, draft)
     rejects = read_table(store.spark, draft.path, REJECTS_TABLE)
     return LoadReceipt(draft, {**diagnostics, "rejected_rows": rejects.count()}, rejects)
 
 
 def publish_change(store: Store, change: Callable[[Warehouse], Warehouse]) -> Edition:
-    """Publish what ``change`` makes of the latest warehouse, if it breaks no further rule."""
+    """Publish what ``change`` makes of the latest warehouse, if it breaks no further rule.
+
+    The tables that it replaces are written anew, and the whole warehouse is validated.
+    """
     base = store.loads.latest()
     draft = store.loads.draft(base)
-    _record_violations(write_warehouse(change(store.warehouse(base)), draft.path), draft)
+    with staging_scope():
+        before = store.warehouse(base)
+        after = change(before)
+        store.write_tables(draft, after, after.tables_replaced_since(before))
+    _record_violations(store, draft, all_violations(store.warehouse(draft)))
     _publish_if_sound(store, base, draft)
     return draft
 
@@ -78,22 +91,23 @@ def publish_import(store: Store, warehouse: Warehouse) -> Edition:
     if base.number:
         raise FileExistsError(f"the store already holds a warehouse: {base.path}")
     draft = store.loads.draft(base)
-    _record_violations(write_warehouse(warehouse, draft.path), draft)
+    store.write_tables(draft, warehouse, list(warehouse.tables))
+    _record_violations(store, draft, all_violations(store.warehouse(draft)))
     store.loads.publish(draft)
     return draft
 
 
 def publish_metrics(store: Store, fresh: DataFrame) -> Edition:
     """Add rows of daily metrics, replacing those of the same dates."""
-    base = store.reports.latest()
-    draft = store.reports.draft(base)
-    upsert_metrics(store.metrics(base), fresh).write.parquet(table_path(draft.path, METRICS_TABLE))
+    draft = store.reports.draft(store.reports.latest())
+    with staging_scope():
+        store.reports.amend(draft, METRICS_TABLE, metrics_patch(stage(fresh)))
     store.reports.publish(draft)
     return draft
 
 
-def _record_violations(written: Warehouse, draft: Edition) -> None:
-    all_violations(written).repartition(1).write.parquet(table_path(draft.path, VIOLATIONS_TABLE))
+def _record_violations(store: Store, draft: Edition, report: DataFrame) -> None:
+    store.loads.replace(draft, VIOLATIONS_TABLE, report.repartition(1))
 
 
 def _publish_if_sound(store: Store, base: Edition, draft: Edition) -> None:

@@ -1,84 +1,34 @@
-"""Where the warehouse and its metrics live between jobs.
+"""Where the warehouse and its metrics live between jobs, each as a series of ``editions``.
 
-Nothing is ever overwritten. Each change is written to a new folder and becomes visible when a small
-marker that names the folder appears, so readers see either all of a load or none of it::
-
-    <root>/warehouse/published/00000002.json    {"folder": "00000002-5f1c...", "progress": {...}}
-    <root>/warehouse/00000002-5f1c.../listings.parquet, ...
-    <root>/metrics/published/...
-
-Superseded and abandoned folders are left in place, for an administrator to expire. Of two
-simultaneous writers the second fails, provided that the file system refuses a rename onto an
-existing file as HDFS does; elsewhere, run one writer at a time.
+Closed versions, the bulk of an old warehouse, are kept apart from open ones. A load only ever adds
+to them, and whatever asks for open versions does not read them.
 """
 
-import json
-import uuid
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mansard.model import METRICS_SCHEMA, VIOLATIONS_SCHEMA
-from mansard.session import literal_table
-from mansard.sources.files import Location
-from mansard.sources.tables import empty_warehouse, table_path, warehouse_tables
+from mansard.model import METRICS_SCHEMA, SNAPSHOT_SCHEMA, TABLE_SCHEMAS, VIOLATIONS_SCHEMA
+from mansard.operators.patch import Patch
+from mansard.session import concurrently
+from mansard.sources.editions import Edition, Editions
+from mansard.sources.tables import SNAPSHOT_TABLE
 from mansard.warehouse import Warehouse
 
 METRICS_TABLE = "daily_metrics"
 VIOLATIONS_TABLE = "violations"
 REJECTS_TABLE = "load_rejects"
+OPEN_VERSIONS, CLOSED_VERSIONS = "open_versions", "closed_versions"
 
-
-class ConcurrentWriteError(RuntimeError):
-    """Another job published first, so this job's result was built on an outdated state."""
-
-
-@dataclass(frozen=True)
-class Edition:
-    """One state of a data set. Number 0 stands for the time before the first, and has no folder.
-
-    ``progress`` holds the last step of each stream that this state includes.
-    """
-
-    number: int = 0
-    path: str | None = None
-    progress: Mapping[str, int] = field(default_factory=dict)
-
-
-class Editions:
-    """The successive states of one data set."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self._spark = spark
-        self._root = root
-
-    def latest(self) -> Edition:
-        markers = Location(self._spark, f"{self._root}/published").children()
-        stems = (name.removesuffix(".json") for name in markers)
-        number = max(map(int, filter(str.isdecimal, stems)), default=0)
-        if number == 0:
-            return Edition()
-        marker = json.loads(self._marker(number).read_text())
-        return Edition(number, f"{self._root}/{marker['folder']}", marker["progress"])
-
-    def draft(self, base: Edition, progress: Mapping[str, int] | None = None) -> Edition:
-        """A place to write the state that follows ``base``."""
-        number = base.number + 1
-        path = f"{self._root}/{number:08d}-{uuid.uuid4().hex}"
-        return Edition(number, path, {**base.progress, **(progress or {})})
-
-    def publish(self, draft: Edition) -> None:
-        """Make a written draft the latest edition, unless another has followed its base since."""
-        content = {"folder": draft.path.rpartition("/")[2], "progress": draft.progress}
-        marker = Location(self._spark, f"{draft.path}/_marker.json")
-        marker.create_text(json.dumps(content))
-        Location(self._spark, f"{self._root}/published").make_folder()
-        if not marker.rename_to(self._marker(draft.number)):
-            raise ConcurrentWriteError(f"edition {draft.number} of {self._root} already exists")
-
-    def _marker(self, number: int) -> Location:
-        return Location(self._spark, f"{self._root}/published/{number:08d}.json")
+_VERSIONS = "listing_versions"
+# The tables that a load patches, and the column that names the advert in each.
+_PATCHED = {
+    "listings": "id",
+    OPEN_VERSIONS: "listing_id",
+    "listing_descriptions": "listing_id",
+    SNAPSHOT_TABLE: "id",
+}
 
 
 class Store:
@@ -91,18 +41,47 @@ class Store:
 
     def warehouse(self, edition: Edition | None = None) -> Warehouse:
         """The warehouse in an edition of ``loads``, by default the latest."""
-        path = (edition or self.loads.latest()).path
-        return warehouse_tables(self.spark, path) if path else empty_warehouse(self.spark)
+        read = partial(self.loads.read, edition or self.loads.latest())
+        tables = {name: read(name, ddl) for name, ddl in TABLE_SCHEMAS.items() if name != _VERSIONS}
+        # Seeing that this end cannot be null, Spark drops the scan from a plan for open versions.
+        end = F.coalesce("valid_to", F.timestamp_micros(F.lit(0)))
+        closed = read(CLOSED_VERSIONS, TABLE_SCHEMAS[_VERSIONS]).withColumn("valid_to", end)
+        tables[_VERSIONS] = read(OPEN_VERSIONS, TABLE_SCHEMAS[_VERSIONS]).union(closed)
+        return Warehouse(**tables, stored_snapshot=read(SNAPSHOT_TABLE, SNAPSHOT_SCHEMA))
 
     def violations(self, edition: Edition | None = None) -> DataFrame:
         """The integrity report kept with an edition of ``loads``, by default the latest."""
-        return self._table(edition or self.loads.latest(), VIOLATIONS_TABLE, VIOLATIONS_SCHEMA)
+        return self.loads.read(edition or self.loads.latest(), VIOLATIONS_TABLE, VIOLATIONS_SCHEMA)
 
     def metrics(self, edition: Edition | None = None) -> DataFrame:
         """The daily metrics in an edition of ``reports``, by default the latest."""
-        return self._table(edition or self.reports.latest(), METRICS_TABLE, METRICS_SCHEMA)
-
-    def _table(self, edition: Edition, name: str, schema: str) -> DataFrame:
-        if edition.path is None:
-            return literal_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(table_path(edition.path, name))
+        return self.reports.read(edition or self.reports.latest(), METRICS_TABLE, METRICS_SCHEMA)
+
+    def write_tables(self, draft: Edition, warehouse: Warehouse, names: list[str]) -> None:
+        """Write the named tables of a warehouse anew, and its snapshot."""
+        parts = _stored_parts(warehouse, names).items()
+        concurrently(self.spark, [partial(self.loads.replace, draft, *part) for part in parts])
+
+    def write_load(self, draft: Edition, affected: Warehouse, outcome: Warehouse) -> None:
+        """Write how the outcome of a load differs from the part of the warehouse that it met."""
+        names = outcome.tables_replaced_since(affected)
+        before, after = _stored_parts(affected, names), _stored_parts(outcome, names)
+
+        def write(name: str) -> None:
+            old, new = before[name], after[name]
+            if name == CLOSED_VERSIONS:
+                self.loads.append(draft, name, new)
+            elif name in _PATCHED:
+                self.loads.amend(draft, name, Patch.between(old, new, _PATCHED[name]))
+            else:
+                self.loads.replace(draft, name, new)
+
+        concurrently(self.spark, [partial(write, name) for name in after])
+
+
+def _stored_parts(warehouse: Warehouse, names: list[str]) -> dict[str, DataFrame]:
+    parts = {name: warehouse.tables[name] for name in names}
+    if _VERSIONS in parts:
+        versions, is_open = parts.pop(_VERSIONS), F.col("valid_to").isNull()
+        parts |= {OPEN_VERSIONS: versions.where(is_open), CLOSED_VERSIONS: versions.where(~is_open)}
+    return parts | {SNAPSHOT_TABLE: Warehouse(**warehouse.tables).snapshot()}

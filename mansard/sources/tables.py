@@ -1,11 +1,9 @@
 """Folders of Parquet tables, each stored as ``<name>.parquet``."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from mansard.model import KEY, SNAPSHOT_SCHEMA, TABLE_SCHEMAS
-from mansard.session import concurrently, literal_table
+from mansard.session import literal_table
 from mansard.sources.files import Location
 from mansard.warehouse import Warehouse
 
@@ -58,20 +56,14 @@ def warehouse_tables(spark: SparkSession, folder: str) -> Warehouse:
     return Warehouse(**tables, stored_snapshot=snapshot)
 
 
-def write_warehouse(warehouse: Warehouse, folder: str) -> Warehouse:
-    """Write the tables and a fresh snapshot to a new folder, and return scans of them.
+def write_table(rows: DataFrame, folder: str, name: str) -> None:
+    """Write a new table, laid out for the way in which a table of that name is read.
 
-    The snapshot is laid out so that a search reads little of it. Folders by transaction and item
-    type let whole partitions be skipped, and sorting by location and price does the same for row
-    groups. Sorting on the id last lets a crowded location spread over several tasks.
+    A search should read little of the snapshot. Folders by transaction and item type let whole
+    partitions be skipped, and sorting by location and price does the same for row groups. Sorting
+    on the id last lets a crowded location spread over several tasks.
     """
-
-    def write(name: str, table: DataFrame, *partitions: str) -> None:
-        writer = table.write.options(**_BLOOM_FILTERS.get(name, {}))
-        writer.parquet(table_path(folder, name), partitionBy=list(partitions))
-
-    spark = warehouse.spark
-    concurrently(spark, [partial(write, name, table) for name, table in warehouse.tables.items()])
-    snapshot = warehouse_tables(spark, folder).snapshot()
-    write(SNAPSHOT_TABLE, snapshot.orderBy(*_SNAPSHOT_ORDER), *_SNAPSHOT_PARTITIONS)
-    return warehouse_tables(spark, folder)
+    writer = rows.write
+    if name == SNAPSHOT_TABLE:
+        writer = rows.orderBy(*_SNAPSHOT_ORDER).write.partitionBy(*_SNAPSHOT_PARTITIONS)
+    writer.options(**_BLOOM_FILTERS.get(name, {})).parquet(table_path(folder, name))

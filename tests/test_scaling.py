@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import unquote, urlparse
@@ -12,14 +13,16 @@ from pyspark.sql import functions as F
 
 from mansard import scratch
 from mansard.operators import scd2
-from mansard.operators.dedup import latest_per_key
+from mansard.operators.dedup import drop_exact_duplicates, latest_per_key
 from mansard.operators.ordering import with_previous, with_total_before
 from mansard.operators.requests import SearchRequest
 from mansard.operators.skew import salted_join
 from mansard.operators.upsert import upsert_descriptions
+from mansard.plans.publishing import publish_import
 from mansard.plans.searching import lookup, search
 from mansard.session import concurrently, configure
-from mansard.sources.tables import warehouse_tables, write_warehouse
+from mansard.sources.store import CLOSED_VERSIONS, OPEN_VERSIONS, Store
+from mansard.sources.tables import warehouse_tables
 from tests.building import values_of
 from tests.comparing import assert_same_rows, plan_of
 
@@ -77,6 +80,17 @@ def test_a_hot_key_is_reduced_before_the_shuffle(spark):
     assert re.search(r"Exchange hashpartitioning.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)
 
 
+def test_two_deduplications_shuffle_the_full_rows_once(spark, as_on_a_cluster):
+    rows = spark.range(12).selectExpr("id AS line", "id % 2 AS key", "string(id % 4) AS text")
+    latest = latest_per_key(drop_exact_duplicates(rows, "line"), ["key"], [], "line")
+
+    plan = plan_of(latest)
+    assert plan[: plan.index("Range")].count("Exchange") == 1
+    assert sorted(values_of(latest, "line")) == [2, 3]
+    unnumbered = rows.withColumn("line", F.when(F.col("line") < 3, 0))
+    assert drop_exact_duplicates(unnumbered, "line").count() == 4
+
+
 def test_a_running_total_carries_over_from_task_to_task(spark, as_on_a_cluster):
     totals = with_total_before(spark.range(500), [F.asc("id")], F.col("id"), "before")
     assert dict(totals.collect()) == {n: sum(range(n)) for n in range(500)}
@@ -119,8 +133,19 @@ def test_a_salted_join_refuses_what_it_would_get_wrong(spark):
 
 @pytest.fixture(scope="module")
 def written(spark, data_dir, tmp_path_factory):
-    stored = warehouse_tables(spark, str(data_dir / "sf0.001"))
-    return write_warehouse(stored, str(tmp_path_factory.mktemp("written") / "warehouse"))
+    store = Store(spark, str(tmp_path_factory.mktemp("written")))
+    publish_import(store, warehouse_tables(spark, str(data_dir / "sf0.001")))
+    return store.warehouse()
+
+
+def test_a_snapshot_is_built_without_reading_closed_versions(written):
+    files = "".join(replace(written, stored_snapshot=None).snapshot().inputFiles())
+    assert OPEN_VERSIONS in files and CLOSED_VERSIONS not in files
+
+
+def test_a_search_without_a_stored_snapshot_builds_its_matches_once(written):
+    answer = search(replace(written, stored_snapshot=None), SearchRequest()).with_total()
+    assert "listing_version_id" not in plan_of(answer)
 
 
 def test_snapshot_files_are_sorted_and_have_a_fitting_bloom_filter(written):
@@ -160,8 +185,8 @@ def test_a_small_batch_does_not_shuffle_the_stored_descriptions(written):
     assert "BroadcastHashJoin" in stored_branch and "Exchange" not in stored_branch
 
 
-def test_closed_versions_are_not_shuffled_by_a_load(written, as_on_a_cluster):
-    versions = written.listing_versions
+def test_closed_versions_are_not_shuffled_by_a_load(spark, data_dir, as_on_a_cluster):
+    versions = warehouse_tables(spark, str(data_dir / "sf0.001")).listing_versions
     plan = plan_of(scd2.scd2_close(versions, versions.withColumn("outcome", F.lit("changed"))))
     closed_branch = plan[: plan.index("FileScan")]
     assert "isnotnull(valid_to" in closed_branch and "Exchange" not in closed_branch

@@ -1,15 +1,19 @@
 """Publishing to the store, by batch jobs and from a stream. The deliveries are made up."""
 
 from dataclasses import replace
+from pathlib import Path
 
+import pyarrow.dataset
 import pytest
 from pyspark.sql import functions as F
 
-from mansard.model import BATCH
+from mansard.model import BATCH, METRICS_SCHEMA
 from mansard.plans import publishing
-from mansard.plans.loading import FaultyDeliveryError
+from mansard.plans.integrity import all_violations
+from mansard.plans.loading import FaultyDeliveryError, load
 from mansard.sources.csv import write_clean_csv
-from mansard.sources.store import ConcurrentWriteError, Editions, Store
+from mansard.sources.editions import ConcurrentWriteError, Editions
+from mansard.sources.store import Store
 from mansard.sources.tables import warehouse_tables
 from mansard.streaming.deliveries import announced_path, follow_deliveries
 from tests.building import (
@@ -18,10 +22,12 @@ from tests.building import (
     day,
     delivered,
     deliveries_of,
+    records,
     tuples,
     version,
     warehouse_of,
 )
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture
@@ -67,6 +73,65 @@ def test_a_failed_change_leaves_the_store_as_it_was(spark, store):
     assert tuples(store.warehouse().snapshot(), "id", "price") == [(1, None)]
 
 
+def rows_written(edition) -> dict[str, int]:
+    """The size of each table in the edition's own folder, but for the reports on the load."""
+    tables = {path.stem: path for path in Path(edition.path).glob("*.parquet")}
+    data = tables.keys() - {"violations", "load_rejects"}
+    return {name: pyarrow.dataset.dataset(tables[name]).count_rows() for name in data}
+
+
+def test_a_load_writes_only_what_it_changes(spark, store):
+    numbers = range(1, 31)
+    history = [version(n, *span, price=100) for n in numbers for span in ((1, 2), (2, None))]
+    damage = version(2, 1, price=-1)
+    texts = dict.fromkeys(numbers, "as it was")
+    first = warehouse_of(spark, [advert_row(n) for n in numbers], [*history, damage], texts)
+    publishing.publish_import(store, first)
+
+    def patched(rows: int, *names: str) -> dict[str, int]:
+        return {part: rows for name in names for part in (name, f"{name}.keys")}
+
+    cheaper = delivered("A1", 5, price="90", description_fr="as it was")
+    moved = delivered("A2", 5, batch=2, price="80", city="Neuville", description_fr="new")
+    newcomers = [delivered(key, 6, batch=3) for key in ("N1", "N2", "N3")]
+    steps = [
+        ([cheaper], {"closed_versions": 1} | patched(1, "open_versions", "current_listings")),
+        ([cheaper], {}),
+        (
+            [moved],
+            {"closed_versions": 2, "cities": 3, "locations": 4}
+            | patched(1, "listings", "listing_descriptions")
+            | patched(2, "open_versions", "current_listings"),
+        ),
+        # The patches would now exceed a tenth of these tables.
+        (newcomers, dict.fromkeys(["listings", "open_versions", "current_listings"], 33)),
+    ]
+    for rows, expected in steps:
+        receipt = publishing.publish_load(store, deliveries_of(spark, rows), NOW)
+        assert rows_written(receipt.edition) == expected
+
+    at_once = load(first, deliveries_of(spark, [cheaper, moved, *newcomers]), NOW).warehouse
+    stored = store.warehouse()
+    for name, table in stored.tables.items():
+        sides = (side.drop("listing_version_id") for side in (table, at_once.tables[name]))
+        assert_same_rows(*(side.collect() for side in sides))
+    assert_same_rows(stored.snapshot().collect(), at_once.snapshot().collect())
+    assert_same_rows(store.violations().collect(), all_violations(stored).collect())
+
+
+def test_recording_metrics_again_writes_one_day(spark, store):
+    def totals(values: dict[int, int]):
+        rows = [{"metric_date": day(n).date(), "total_current": values[n]} for n in values]
+        return records(spark, rows, METRICS_SCHEMA)
+
+    month = dict.fromkeys(range(1, 32), 100)
+    publishing.publish_metrics(store, totals(month))
+    edition = publishing.publish_metrics(store, totals({9: 5}))
+
+    assert rows_written(edition) == {"daily_metrics": 1, "daily_metrics.keys": 1}
+    assert_same_rows(store.metrics().collect(), totals(month | {9: 5}).collect())
+
+
 @pytest.mark.parametrize("announcement", ["\n", "..", "a/../../b", "week*", "one\ntwo"])
 def test_an_announcement_must_name_one_entry_of_the_inbox(announcement):
     with pytest.raises(ValueError, match="not the name of a delivery"):
