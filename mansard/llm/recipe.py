@@ -18,15 +18,20 @@ SHARDS = 16
 SHARD_DIMENSIONS = ("lang", "source", "n_chars")
 
 
-def graded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` rated by a model of the folder's labelled documents. The probably clean are kept."""
+def ratings(labels: DataFrame) -> DataFrame:
+    """Each label's grade; null where a missing flag leaves it open."""
     grade = (
         F.when(F.col("quality") == 0, JUNK)
         .when(F.col("toxic") == 1, TOXIC)
         .when((F.col("quality") == 1) & (F.col("toxic") == 0), CLEAN)
     )
-    ratings = table(spark, folder, "labels").select("doc_id", grade.alias("grade"))
-    return fit_ordinal(table(spark, folder, "documents"), ratings).rate(docs, min_grade=CLEAN)
+    return labels.select("doc_id", grade.alias("grade"))
+
+
+def graded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """``docs`` rated by a model of the folder's labelled documents. The probably clean are kept."""
+    model = fit_ordinal(table(spark, folder, "documents"), ratings(table(spark, folder, "labels")))
+    return model.rate(docs, min_grade=CLEAN)
 
 
 def mixture(spark: SparkSession, docs: DataFrame, folder: str) -> Mixture:

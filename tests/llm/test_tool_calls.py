@@ -30,6 +30,7 @@ def results(call_ids: str) -> str:
 
 
 PLAN = call("d", v="${b} ${c}") + call("b", v="${a}") + call("a") + call("c")
+CYCLE = call("a", v="${b}") + call("b", v="${a}")
 UNTIDY = json.dumps('{"z": 1.50, "a": {"y": [2.0, null], "b": "\\u00e9"}}')
 FAULTY = call("a", v="${z}") + call("b", "add", x="1") + call("c", "absent") + call(None)
 MALFORMED = '<tool_call>{"id": "y"} and more</tool_call><tool_call>{"i'
@@ -48,7 +49,7 @@ CONVERSATIONS = {
         (1, "tool", result("7", {"b": 'say "hi"\n', "a": 1})),
     ],
     "cyclic": [
-        (0, "assistant", call("a", v="${b}") + call("b", v="${a}") + call("c", v="${b}") + call("d")),
+        (0, "assistant", CYCLE + call("c", v="${b}") + call("d")),
         (1, "tool", results("abcd")),
     ],
     "broken": [
