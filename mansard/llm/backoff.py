@@ -23,7 +23,7 @@ from mansard.llm.counts import (
     key_runs,
     repeated_key_counts,
 )
-from mansard.llm.words import WORD_PATTERN, Words
+from mansard.llm.words import Words
 from mansard.scratch import stage
 
 
@@ -77,7 +77,8 @@ def _counted_words(blocks: Blocks, training: Blocks | None, order: int) -> DataF
     """
     sizes = range(1, order + 1)
     answers = [_joined(blocks, training, size).withColumn("size", F.lit(size)) for size in sizes]
-    corpus_words = _word_total(training or blocks)
+    unigrams = key_runs(training, partial(_ngrams, size=1), parts=1) if training else answers[0]
+    corpus_words = unigrams.agg(F.sum("total")).first()[0] or 0
     columns = ", ".join(f"count_{size} long, context_{size} long" for size in sizes)
     return blocks.map_with(
         reduce(DataFrame.unionByName, answers),
@@ -86,10 +87,12 @@ def _counted_words(blocks: Blocks, training: Blocks | None, order: int) -> DataF
     )
 
 
-def _joined(blocks: Blocks, training: Blocks | None, size: int) -> DataFrame:
-    def ngrams(texts: pa.Array) -> np.ndarray:
-        return Words.of(texts).ngrams(size)
+def _ngrams(texts: pa.Array, size: int) -> np.ndarray:
+    return Words.of(texts).ngrams(size)
+
 
+def _joined(blocks: Blocks, training: Blocks | None, size: int) -> DataFrame:
+    ngrams = partial(_ngrams, size=size)
     if training is None:
         # An n-gram that occurs once is unseen for its own document, and no other asks for it.
         return repeated_key_counts(blocks, ngrams)
@@ -98,11 +101,6 @@ def _joined(blocks: Blocks, training: Blocks | None, size: int) -> DataFrame:
     return stage(join_counts(key_runs(blocks, ngrams, parts), table))
 
 
-def _word_total(blocks: Blocks) -> int:
-    words = F.regexp_count("text", F.lit(WORD_PATTERN))
-    return blocks.docs.agg(F.sum(words)).first()[0] or 0
-
-
 def _explode(
     docs: pa.RecordBatch, answers: pa.Table, order: int, corpus_words: int, leave_out: bool
 ) -> pa.Table:

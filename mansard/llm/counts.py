@@ -19,6 +19,9 @@ from mansard.scratch import stage
 
 KeysOf = Callable[[pa.Array], np.ndarray]
 
+# The total is the sum of the counts.
+_RUN = "part int, total long, keys binary, counts binary"
+
 
 @dataclass(frozen=True)
 class BlockCounts:
@@ -44,17 +47,17 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def key_runs(blocks: Blocks, keys_of: KeysOf, parts: int) -> DataFrame:
-    """Explode texts into keys, counted within each block: ``block, part, keys, counts``."""
+    """Explode texts into keys, and count them within each ``block``."""
 
     def explode(docs: pa.RecordBatch) -> pa.Table:
         keys, counts = distinct(keys_of(docs["text"]))
         return _runs((keys >> 32) * parts >> 32, keys, counts)
 
-    return blocks.map(explode, "part int, keys binary, counts binary")
+    return blocks.map(explode, _RUN)
 
 
 def count_table(runs: DataFrame, min_count: int = 1) -> DataFrame:
-    """The keys that occur at least ``min_count`` times in all: ``part, keys, counts``."""
+    """One run per partition, of the keys that occur at least ``min_count`` times in all."""
 
     def add_up(part: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
         keys, counts = _read_keys(rows["keys"]), _read_counts(rows["counts"])
@@ -64,11 +67,11 @@ def count_table(runs: DataFrame, min_count: int = 1) -> DataFrame:
         common = counts >= min_count
         return _runs(np.full(common.sum(), part[0].as_py()), keys[common], counts[common])
 
-    return runs.groupBy("part").applyInArrow(add_up, "part int, keys binary, counts binary")
+    return runs.groupBy("part").applyInArrow(add_up, _RUN)
 
 
 def join_counts(runs: DataFrame, table: DataFrame) -> DataFrame:
-    """Left-join runs to a count table on partition and key: ``block, part, counts``.
+    """Left-join runs to a count table on partition and key: ``block, part, total, counts``.
 
     Counts stand in the order of the run's keys, so the keys need not travel back to their block.
     """
@@ -76,11 +79,11 @@ def join_counts(runs: DataFrame, table: DataFrame) -> DataFrame:
     def join(asking: pa.Table, known: pa.Table) -> pa.Table:
         keys, counts = _read_keys(known["keys"]), _read_counts(known["counts"])
         found = [_pack(_look_up(_read_keys([run]), keys, counts)) for run in asking["keys"]]
-        addresses = asking.select(["block", "part"])
+        addresses = asking.select(["block", "part", "total"])
         return addresses.append_column("counts", pa.array(found, pa.binary()))
 
     sides = runs.groupBy("part").cogroup(table.groupBy("part"))
-    return sides.applyInArrow(join, "block int, part int, counts binary")
+    return sides.applyInArrow(join, "block int, part int, total long, counts binary")
 
 
 def repeated_key_counts(blocks: Blocks, keys_of: KeysOf) -> DataFrame:
@@ -112,6 +115,7 @@ def _runs(parts: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
     return pa.table(
         {
             "part": parts[starts].astype(np.int32),
+            "total": np.add.reduceat(counts, starts),
             "keys": pa.array(map(_pack, gaps), pa.binary()),
             "counts": pa.array([_pack(counts[run]) for run in ranges], pa.binary()),
         }
