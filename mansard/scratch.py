@@ -6,7 +6,7 @@ setting; it then gets a temporary folder.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -77,11 +77,16 @@ def stage(df: DataFrame) -> DataFrame:
 def restage(df: DataFrame, previous: DataFrame | None) -> DataFrame:
     """Stage the next state of an iteration, then remove the ``previous`` one that was staged."""
     scan = stage(df)
-    if previous is not None:
-        _table_of.pop(previous).remove()
+    discard(previous)
     return scan
 
 
+def discard(staged: DataFrame | None) -> None:
+    """Remove a table that ``stage`` returned and that nothing will read again."""
+    if staged is not None:
+        _table_of.pop(staged).remove()
+
+
 def staged_bytes(df: DataFrame) -> int | None:
     """The size on disk of a table that ``stage`` returned, and None for any other."""
     return _table_of[df].size() if df in _table_of else None
@@ -108,6 +113,15 @@ def staging_scope() -> Iterator[None]:
             table.remove()
 
 
+def stage_result(job: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what a job returns, and remove the tables that it staged on the way."""
+    outer = _staged_tables.get([])
+    with staging_scope():
+        result = stage(job())
+        outer.append(_staged_tables.get().pop())
+    return result
+
+
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop a write's shuffle files when it ends, not at a later garbage collection."""

@@ -57,6 +57,18 @@ def test_a_staging_scope_removes_its_own_tables_and_no_others(spark):
     assert outside.exists() and outside.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_only_the_result_of_a_job_stays_staged(spark):
+    files = []
+
+    def job():
+        step = scratch.stage(spark.range(3))
+        files.extend(Path(urlparse(uri).path) for uri in step.inputFiles())
+        return step.where("id > 0")
+
+    assert scratch.stage_result(job).count() == 2
+    assert files and not any(file.exists() for file in files)
+
+
 def test_restaging_removes_the_state_that_it_replaces(spark):
     first = scratch.stage(spark.range(3))
     first_file = Path(urlparse(first.inputFiles()[0]).path)
