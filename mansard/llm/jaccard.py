@@ -28,7 +28,7 @@ from mansard.llm.counts import BlockCounts, repeated_key_counts
 from mansard.llm.token_groups import GROUP_TOKENS, link_sets
 from mansard.llm.words import Words
 from mansard.operators.skew import salted_join
-from mansard.scratch import stage
+from mansard.scratch import stage, stage_result
 
 
 def near_duplicates(
@@ -48,7 +48,21 @@ def near_duplicates(
     """
     if shingle < 1 or not 0 < percent <= 100:
         raise ValueError("a shingle needs a word, and the percentage must lie between 1 and 100")
-    sets = stage(_shingle_sets(Blocks.of(docs), shingle, percent))
+    return stage_result(partial(_join, Blocks.of(docs), shingle, percent, group_tokens))
+
+
+def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
+    """Keep the document with the smallest id of each component of ``near_duplicates``.
+
+    Rows without an id stay, and rows that share one stay or go together.
+    """
+    found = near_duplicates(docs, **options)
+    later = stage(found.where(F.col("component_id") != F.col("doc_id")).select("doc_id"))
+    return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
+
+
+def _join(blocks: Blocks, shingle: int, percent: int, group_tokens: int) -> DataFrame:
+    sets = stage(_shingle_sets(blocks, shingle, percent))
     linkable = sets.where(F.col("signature").isNotNull())
 
     # Documents of one size with the same shared tokens have the same links, so one stands for all.
@@ -73,16 +87,6 @@ def near_duplicates(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """Keep the document with the smallest id of each component of ``near_duplicates``.
-
-    Rows without an id stay, and rows that share one stay or go together.
-    """
-    found = near_duplicates(docs, **options)
-    later = stage(found.where(F.col("component_id") != F.col("doc_id")).select("doc_id"))
-    return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
-
-
 @dataclass(frozen=True)
 class _Sets:
     """The distinct shingles of each text in rising order, and the text that each belongs to."""

@@ -29,7 +29,7 @@ from mansard.llm.counts import BlockCounts, repeated_key_counts
 from mansard.llm.suffix_index import first_occurrences
 from mansard.llm.words import joined_bytes
 from mansard.operators.skew import salted_join
-from mansard.scratch import stage
+from mansard.scratch import stage, stage_result
 
 # Strings around a more crowded anchor are cut again around longer anchors, which tell them apart.
 MAX_STRINGS_PER_ANCHOR = 2048
@@ -62,23 +62,29 @@ def remove_repeats(
     if not 2 * RANKED_BYTES <= min_length <= MAX_WINDOW:
         raise ValueError(f"min_length must lie between {2 * RANKED_BYTES} and {MAX_WINDOW}")
     blocks = Blocks.of(docs)
+    mark = partial(_marks, blocks, min_length, steps_per_pass, max_strings_per_anchor)
+    return blocks.map_with(
+        blocks.addressed(stage_result(mark)),
+        partial(_remove_marked, window=min_length),
+        "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary",
+    )
+
+
+def _marks(blocks: Blocks, window: int, steps_per_pass: int, limit: int) -> DataFrame:
+    """Ranges of window starts, ``doc_id, start, stop``, whose ``sign`` adds up to 1 at repeats.
+
+    A window repeats if it lies in a copy or in an indexed string, and is no first occurrence.
+    """
     copies = stage(_later_copies(blocks.docs))
-    shared = stage(_shared_strings(blocks.without(copies), min_length))
+    shared = stage(_shared_strings(blocks.without(copies), window))
 
     is_string = F.col("string").isNotNull()
-    strings = _spread(shared.where(is_string), min_length, max_strings_per_anchor)
-    firsts = stage(first_occurrences(strings, min_length, steps_per_pass))
+    strings = _spread(shared.where(is_string), window, limit)
+    firsts = first_occurrences(strings, window, steps_per_pass).withColumn("sign", F.lit(-1))
 
-    # A window repeats if it lies in a copy or in an indexed string, and is no first occurrence.
-    suspects = shared.where(~is_string).select("doc_id", "start", "stop")
+    indexed = shared.where(~is_string).select("doc_id", "start", "stop")
     whole = copies.select("doc_id", F.lit(0).alias("start"), F.lit(2**31).alias("stop"))
-    marks = suspects.union(whole).withColumn("sign", F.lit(1))
-    marks = marks.unionByName(firsts.withColumn("sign", F.lit(-1)))
-    return blocks.map_with(
-        blocks.addressed(marks),
-        partial(_remove_marked, window=min_length),
-        "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary",
-    )
+    return indexed.union(whole).withColumn("sign", F.lit(1)).unionByName(firsts)
 
 
 def _later_copies(docs: DataFrame) -> DataFrame:

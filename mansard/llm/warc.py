@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from mansard.llm.arrays import PORTION_BYTES, offsets_of
 from mansard.llm.warc_records import CorruptArchive, info_record, page_record, read_pages
 from mansard.operators.skew import salted_join
-from mansard.scratch import stage
+from mansard.scratch import stage, staging_scope
 from mansard.session import shuffle_partitions
 from mansard.sources.files import Location
 
@@ -74,24 +74,14 @@ def write_archives(
     location.make_folder()
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
-    ordered = _with_originals(pages, min_revisit_bytes).orderBy("url", "page_id", "content")
     compress = partial(_compress, date=date, level=compression_level)
-    members = ordered.mapInArrow(compress, "member binary, offset long, size long")
-    members = stage(members.withColumn("slice", F.spark_partition_id()))
-
-    # There is a slice per shuffle partition, so their sizes can meet in one task and be broadcast.
-    slices = members.groupBy("slice").agg(F.sum("size").alias("bytes"))
-    base = F.sum("bytes").over(Window.orderBy("slice")) - F.col("bytes")
-    placed = members.join(F.broadcast(slices.select("slice", base.alias("base"))), "slice").select(
-        F.expr(f"(base + offset) DIV {file_bytes}").alias("number"), "slice", "offset", "member"
-    )
-    files = placed.repartition(shuffle_partitions(spark), "number")
     write = partial(_write_files, folder=location.uri(), date=date)
-    in_order = files.sortWithinPartitions("number", "slice", "offset")
-    manifest = in_order.mapInArrow(write, _MANIFEST_SCHEMA)
-
     draft = f"{folder}/{_temporary(MANIFEST)}"
-    stage(manifest).orderBy("file").write.json(draft)
+    with staging_scope():
+        ordered = _with_originals(pages, min_revisit_bytes).orderBy("url", "page_id", "content")
+        members = ordered.mapInArrow(compress, "member binary, offset long, size long")
+        entries = _by_file(members, file_bytes).mapInArrow(write, _MANIFEST_SCHEMA)
+        stage(entries).orderBy("file").write.json(draft)
     if not Location(spark, draft).rename_to(Location(spark, f"{folder}/{MANIFEST}")):
         raise FileExistsError(f"another writer has committed to {folder}")
     return read_manifest(spark, folder)
@@ -145,6 +135,19 @@ def _compress(batches: Iterator[pa.RecordBatch], date: str, level: int) -> Itera
         )
 
 
+def _by_file(members: DataFrame, file_bytes: int) -> DataFrame:
+    """The members with the ``number`` of their file, those of a file together and in order."""
+    members = stage(members.withColumn("slice", F.spark_partition_id()))
+    # There is a slice per shuffle partition, so their sizes can meet in one task and be broadcast.
+    slices = members.groupBy("slice").agg(F.sum("size").alias("bytes"))
+    base = F.sum("bytes").over(Window.orderBy("slice")) - F.col("bytes")
+    placed = members.join(F.broadcast(slices.select("slice", base.alias("base"))), "slice").select(
+        F.expr(f"(base + offset) DIV {file_bytes}").alias("number"), "slice", "offset", "member"
+    )
+    files = placed.repartition(shuffle_partitions(members.sparkSession), "number")
+    return files.sortWithinPartitions("number", "slice", "offset")
+
+
 def _write_files(
     batches: Iterator[pa.RecordBatch], folder: str, date: str
 ) -> Iterator[pa.RecordBatch]:
