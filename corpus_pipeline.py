@@ -5,6 +5,8 @@ that ``mansard.llm.queries`` describes. A stage's result is written as Parquet a
 next, so a lost executor never costs more than part of one stage.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from mansard.llm.decontamination import decontaminate
 from mansard.llm.hilbert import hilbert_shards
 from mansard.llm.jaccard import drop_near_duplicates
 from mansard.queries.inputs import table
-from mansard.scratch import restage
+from mansard.scratch import discard, stage_result
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,5 +57,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. An empty table gives an empty result."""
     docs, written = table(spark, sf_dir, "documents"), None
     for _, apply in STAGES:
-        docs = written = restage(apply(spark, docs, sf_dir), written)
+        docs = stage_result(partial(apply, spark, docs, sf_dir))
+        discard(written)
+        written = docs
     return docs
