@@ -19,6 +19,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from mansard.operators.patch import Patch
 from mansard.session import literal_table
@@ -122,7 +123,8 @@ class Editions:
         if not folders:
             return literal_table(self._spark, [], schema)
         paths = (table_path(f"{self._root}/{folder}", table) for folder in folders)
-        return self._spark.read.schema(schema).parquet(*paths)
+        # Spark puts the columns that a table is partitioned by last.
+        return self._spark.read.schema(schema).parquet(*paths)[StructType.fromDDL(schema).names]
 
     def _patch(self, edition: Edition, table: str, rows: DataFrame) -> Patch:
         folder, key = edition.patches[table]
