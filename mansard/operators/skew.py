@@ -5,7 +5,6 @@ skew by input bytes. It therefore misses joins to an aggregate, and keys whose r
 multiply.
 """
 
-import re
 from collections.abc import Sequence
 from math import ceil
 
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mansard.functions.columns import column
 from mansard.scratch import staged_bytes
-from mansard.session import literal_table, shuffle_partitions
+from mansard.session import byte_setting, literal_table, shuffle_partitions
 
 # A key beyond the commonest thousand holds at most a thousandth of the rows, and joins unsalted.
 MAX_HOT_KEYS = 1000
@@ -57,10 +56,9 @@ def salted_join(
 
 
 def _is_broadcast_by_size(df: DataFrame) -> bool:
-    setting = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     size = staged_bytes(df)
-    return size is not None and size <= int(number) * 1024 ** " kmgtp".index(unit or " ")
+    limit = byte_setting(df.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    return size is not None and size <= limit
 
 
 def _salts_per_hot_key(df: DataFrame, key: Column) -> dict[int, int]:

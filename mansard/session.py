@@ -1,5 +1,6 @@
 """Session settings, and small helpers for submitting work to a session."""
 
+import re
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -55,6 +56,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def byte_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as ``10m`` or ``134217728b``, in bytes."""
+    setting = spark.conf.get(name).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit or " ")
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as a DataFrame.
 
