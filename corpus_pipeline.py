@@ -5,6 +5,7 @@ that ``mansard.llm.queries`` describes. A stage's result is written as Parquet a
 next, so a lost executor never costs more than part of one stage.
 """
 
+from argparse import ArgumentParser
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 
 from mansard.llm import recipe
 from mansard.llm.decontamination import decontaminate
-from mansard.llm.hilbert import hilbert_shards
+from mansard.llm.hilbert import hilbert_shards, write_shards
 from mansard.llm.jaccard import drop_near_duplicates
 from mansard.queries.inputs import table
-from mansard.scratch import discard, stage_result
+from mansard.scratch import discard, stage_result, staging_scope
+from mansard.session import submitted_session
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +63,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         discard(written)
         written = docs
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn a folder's documents into training shards.")
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark")
+    parser.add_argument("out", help="a new folder for the shards and their bounds")
+    args = parser.parse_args()
+    spark = submitted_session("corpus-pipeline")
+    with staging_scope():
+        write_shards(run(spark, args.tables), recipe.SHARD_DIMENSIONS, args.out)
+
+
+if __name__ == "__main__":
+    main()
