@@ -106,15 +106,14 @@ class Load:
         Of their history, only the open versions are included.
         """
         stored = self.stored
-        named = stage(stored.listings.join(self.entries.select(KEY), KEY, "left_semi"))
-        owners = named.select(F.col("id").alias("listing_id"))
+        ids = stage(stored.listings.join(self.entries.select(KEY), KEY, "left_semi").select("id"))
 
-        def owned(table: DataFrame) -> DataFrame:
-            return table.join(owners, "listing_id", "left_semi").select(table.columns)
+        def owned(table: DataFrame, owner: str = "listing_id") -> DataFrame:
+            return table.join(ids.toDF(owner), owner, "left_semi").select(table.columns)
 
         return replace(
             stored,
-            listings=named.select(stored.listings.columns),
+            listings=owned(stored.listings, "id"),
             listing_versions=owned(stored.listing_versions.where(F.col("valid_to").isNull())),
             listing_descriptions=owned(stored.listing_descriptions),
             stored_snapshot=None,
