@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 from mansard.llm.arrays import in_portions, lists, portions
 from mansard.llm.features import FEATURES, SparseMatrix, text_features
 from mansard.llm.lbfgs import minimize
-from mansard.scratch import stage
+from mansard.scratch import stage, staging_scope
 
 # The bounds of the sample that the model is fitted on: texts, and features in all of them.
 MAX_TRAINING_ROWS = 15_000
 MAX_TRAINING_CELLS = 10_000_000
 
+_LOT_ROWS = 250
 _ITERATIONS = 80
 _PENALTY = 1e-3
 _SIGNIFICANT_Z = 3.5
@@ -97,14 +98,14 @@ def fit_ordinal(
     drawn = known.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw", "grade").limit(max_rows)
     sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     schema = "draw long, grade long, columns array<int>, values array<float>"
-    featured = stage(sample.mapInArrow(_with_features, schema))
-
-    # There are at most max_rows draws, which bounds both the broadcast above and this list.
-    cells = sorted(featured.groupBy("draw").agg(F.sum(F.size("columns") + 1)).collect())
-    fitting = np.searchsorted(np.cumsum([size for _, size in cells]), max_cells, side="right")
-    if fitting < len(cells):
-        featured = featured.where(F.col("draw") < cells[fitting].draw)
-    return _fit(featured.toArrow().sort_by([("draw", "ascending"), ("grade", "ascending")]))
+    with staging_scope():
+        featured = stage(sample.mapInArrow(_with_features, schema))
+        # There are at most max_rows draws, which bounds both the broadcast above and this list.
+        cells = sorted(featured.groupBy("draw").agg(F.sum(F.size("columns") + 1)).collect())
+        fitting = np.searchsorted(np.cumsum([size for _, size in cells]), max_cells, side="right")
+        if fitting < len(cells):
+            featured = featured.where(F.col("draw") < cells[fitting].draw)
+        return _fit(featured.orderBy("draw", "grade").toArrow())
 
 
 def _with_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,17 +127,22 @@ def _fit(sample: pa.Table) -> OrdinalModel:
     grades, level = np.unique(sample["grade"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
         return OrdinalModel(grades, np.empty(0), np.empty(0, np.int64), np.empty(0))
-    features, used, scales = _scaled_features(sample, level)
+    scales = _feature_scales(sample, level)
+    used = np.flatnonzero(scales)
+    lots = [_scaled(features, scales, used) for _, features in _lots(sample)]
+    cuts = np.cumsum([features.height for features in lots])
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         """The penalised negative log likelihood, and its gradient."""
         weights, gaps = np.split(parameters, [len(used)])
         bounds = np.concatenate([[-np.inf], _thresholds(gaps), [np.inf]])
-        scores = features.times(weights)
+        scores = np.concatenate([features.times(weights) for features in lots])
         reach, exceed = _sigmoid(scores - bounds[level]), _sigmoid(scores - bounds[level + 1])
         likelihood = np.maximum(reach - exceed, 1e-12)
 
-        by_weight = features.transposed_times(reach + exceed - 1, len(used)) + _PENALTY * weights
+        by_weight = _PENALTY * weights
+        for features, by_score in zip(lots, np.split(reach + exceed - 1, cuts)):
+            by_weight += features.transposed_times(by_score, len(used))
         by_threshold = (
             np.bincount(level, reach * (1 - reach) / likelihood)[1:]
             - np.bincount(level, exceed * (1 - exceed) / likelihood)[:-1]
@@ -147,7 +153,7 @@ def _fit(sample: pa.Table) -> OrdinalModel:
 
     best = minimize(loss, np.zeros(len(used) + len(grades) - 1), _ITERATIONS)
     weights, gaps = np.split(best, [len(used)])
-    return OrdinalModel(grades, _thresholds(gaps), used, weights * scales)
+    return OrdinalModel(grades, _thresholds(gaps), used, weights * scales[used])
 
 
 def _thresholds(gaps: np.ndarray) -> np.ndarray:
@@ -155,31 +161,45 @@ def _thresholds(gaps: np.ndarray) -> np.ndarray:
     return np.cumsum(np.append(gaps[0], np.logaddexp(0, gaps[1:])))
 
 
-def _scaled_features(
-    sample: pa.Table, level: np.ndarray
-) -> tuple[SparseMatrix, np.ndarray, np.ndarray]:
-    """The matrix of the features worth a weight, which those are, and how each was scaled.
+def _lots(sample: pa.Table) -> Iterator[tuple[slice, SparseMatrix]]:
+    """The sample a few rows at a time, which keeps every temporary array small."""
+    for first in range(0, len(sample), _LOT_ROWS):
+        rows = slice(first, first + _LOT_ROWS)
+        columns, values = (sample[name][rows].combine_chunks() for name in ("columns", "values"))
+        cells = columns.value_parent_indices(), columns.flatten(), values.flatten()
+        yield rows, SparseMatrix(len(columns), *(array.to_numpy() for array in cells))
+
+
+def _feature_scales(sample: pa.Table, level: np.ndarray) -> np.ndarray:
+    """How far beyond chance each feature goes with some grade; 0 if it is not worth a weight.
 
-    A feature is scaled by how far beyond chance it goes with some grade, much as in Wang and
-    Manning, "Baselines and bigrams" (2012). The penalty then spares a rare telling word, such as an
-    insult, and not the many that are merely rare.
+    This is much as in Wang and Manning, "Baselines and bigrams" (2012). Once features are scaled by
+    it, the penalty spares a rare telling word, such as an insult, and not the many that are just
+    rare.
     """
-    listed = sample["columns"].combine_chunks()
-    rows = np.repeat(np.arange(len(level), dtype=np.int32), listed.value_lengths())
-    columns, values = listed.flatten().to_numpy(), sample["values"].combine_chunks().flatten()
-
-    texts = np.bincount(columns, minlength=FEATURES)
-    surprise = np.zeros(FEATURES)
-    for grade, share in enumerate(np.bincount(level) / len(level)):
-        excess = np.bincount(columns[(level == grade)[rows]], minlength=FEATURES) - share * texts
-        surprise = np.maximum(surprise, np.abs(excess) / np.sqrt(share * (1 - share)))
-    scales = (surprise - _SIGNIFICANT_Z * np.sqrt(texts)) / (texts + _PRIOR_TEXTS)
-
-    used, kept = np.flatnonzero(scales > 0), (scales > 0)[columns]
-    renumbered = (np.cumsum(scales > 0) - 1)[columns[kept]]
-    scaled = values.to_numpy()[kept] * scales[used][renumbered]
-    matrix = SparseMatrix(len(level), rows[kept].astype(np.int64), renumbered, scaled)
-    return matrix, used, scales[used]
+    shares = np.bincount(level) / len(level)
+    by_grade = np.zeros((len(shares), FEATURES), np.int32)
+    for rows, features in _lots(sample):
+        cells = level[rows][features.rows] * FEATURES + features.columns
+        np.add.at(by_grade.ravel(), cells, np.int32(1))
+
+    texts, surprise = by_grade.sum(axis=0), np.zeros(FEATURES)
+    for found, share in zip(by_grade, shares):
+        excess = np.abs(found - share * texts) / np.sqrt(share * (1 - share))
+        np.maximum(surprise, excess, out=surprise)
+    return np.maximum(surprise - _SIGNIFICANT_Z * np.sqrt(texts), 0) / (texts + _PRIOR_TEXTS)
+
+
+def _scaled(features: SparseMatrix, scales: np.ndarray, used: np.ndarray) -> SparseMatrix:
+    """The scaled features, with only the used columns."""
+    kept = scales[features.columns] > 0
+    columns = features.columns[kept]
+    return SparseMatrix(
+        features.height,
+        features.rows[kept].astype(np.int16),
+        np.searchsorted(used, columns).astype(np.int32),
+        (features.values[kept] * scales[columns]).astype(np.float32),
+    )
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
