@@ -41,6 +41,12 @@ def lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), values)
 
 
+def binaries(data: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
+    """Flat bytes as Arrow binary values of the given sizes."""
+    buffers = [None, pa.py_buffer(offsets_of(sizes).astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
+
+
 def portions(texts: pa.Array) -> Iterator[pa.Array]:
     """Consecutive slices that exceed ``PORTION_BYTES`` by one text at most."""
     return (texts[rows] for rows in _portion_rows(texts))

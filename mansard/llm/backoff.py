@@ -76,7 +76,7 @@ def _counted_words(blocks: Blocks, training: Blocks | None, order: int) -> DataF
     keeps the scratch space to what the largest needs.
     """
     sizes = range(1, order + 1)
-    answers = [_joined(blocks, training, size).withColumn("size", F.lit(size)) for size in sizes]
+    answers = [_joined(blocks, training, size).withColumn("order", F.lit(size)) for size in sizes]
     unigrams = key_runs(training, partial(_ngrams, size=1), parts=1) if training else answers[0]
     corpus_words = unigrams.agg(F.sum("total")).first()[0] or 0
     columns = ", ".join(f"count_{size} long, context_{size} long" for size in sizes)
@@ -112,7 +112,7 @@ def _explode(
     context = corpus_words - words.counts[doc] * leave_out
     for size in range(1, order + 1):
         gram = np.unique(words.ngrams(size), return_inverse=True)[1]
-        counts = answered_counts(answers.filter(pc.field("size") == size))[gram]
+        counts = answered_counts(answers.filter(pc.field("order") == size))[gram]
         if leave_out:
             counts -= _occurrences(doc * len(gram) + gram)
         columns |= {f"count_{size}": counts, f"context_{size}": np.maximum(context, 1)}

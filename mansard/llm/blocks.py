@@ -1,4 +1,4 @@
-"""Documents dealt into blocks of a few megabytes, the same way in every pass over them.
+"""Documents dealt into blocks of bounded size, the same way in every pass over them.
 
 Operators that need facts about the whole corpus work in passes: a block asks, the corpus answers,
 and the answers meet the block again. A hash of the id picks the block, so neither a hot source nor
@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from mansard.llm.arrays import run_starts
-from mansard.session import shuffle_partitions
+from mansard.session import byte_setting, shuffle_partitions
 
-BLOCK_BYTES = 4 << 20
+# Arrays over a block take many times its text, so a block is smaller than what a scan task reads.
+_BLOCKS_PER_SCAN_TASK = 4
 _BYTES_PER_ROW = 32
 
 
@@ -36,7 +37,9 @@ class Blocks:
     def of(cls, docs: DataFrame) -> "Blocks":
         docs = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id").fillna("")
         size = docs.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
-        return cls(docs, max(shuffle_partitions(docs.sparkSession), ceil(size / BLOCK_BYTES)))
+        scan_tasks = size / byte_setting(docs.sparkSession, "spark.sql.files.maxPartitionBytes")
+        needed = ceil(scan_tasks * _BLOCKS_PER_SCAN_TASK)
+        return cls(docs, max(needed, shuffle_partitions(docs.sparkSession)))
 
     def without(self, unwanted: DataFrame) -> "Blocks":
         """Leave out the documents with these ``doc_id``. It takes no join: the ids go along."""

@@ -2,8 +2,9 @@
 
 A corpus has about as many n-grams as words, and a Spark row for each costs several times what the
 key itself does. Rows here are therefore *runs*: all the distinct keys that one block has in one
-hash partition, as a column. A key that fills a third of the corpus is still only one entry per
-block.
+hash partition, as a column. A key that fills a third of the corpus is only one entry per block. As
+a corpus grows, so does the number of partitions, and runs shorten until a row holds a single key;
+nothing here does any work per run, so the cost per key stays that of a plain relational plan.
 """
 
 from collections.abc import Callable
@@ -13,14 +14,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from mansard.llm.arrays import run_starts
+from mansard.llm.arrays import binaries, offsets_of, run_starts
 from mansard.llm.blocks import Blocks
+from mansard.llm.words import joined_bytes
 from mansard.scratch import stage
 
 KeysOf = Callable[[pa.Array], np.ndarray]
 
-# The total is the sum of the counts.
-_RUN = "part int, total long, keys binary, counts binary"
+# A run has ``size`` keys in rising order, as the first and the gaps, and counts that sum to total.
+_RUN = "part int, size int, total long, first long, gaps binary, counts binary"
+_POWERS_OF_256 = np.array([256**power for power in range(8)], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -33,24 +36,19 @@ class BlockCounts:
     @classmethod
     def read(cls, keys: np.ndarray, answers: pa.Table) -> "BlockCounts":
         """From all the keys of a block, and its rows of ``join_counts``."""
-        counts = answered_counts(answers)
-        return cls(distinct(keys)[0][counts > 0], counts[counts > 0])
+        keys, counts = np.sort(keys), answered_counts(answers)
+        return cls(keys[run_starts(keys)[counts > 0]], counts[counts > 0])
 
     def of(self, keys: np.ndarray) -> np.ndarray:
         """The count of each key, or 0."""
         return _look_up(keys, self.keys, self.counts)
 
 
-def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in rising order, and how often each occurs."""
-    return np.unique(keys, return_counts=True)
-
-
 def key_runs(blocks: Blocks, keys_of: KeysOf, parts: int) -> DataFrame:
     """Explode texts into keys, and count them within each ``block``."""
 
     def explode(docs: pa.RecordBatch) -> pa.Table:
-        keys, counts = distinct(keys_of(docs["text"]))
+        keys, counts = np.unique(keys_of(docs["text"]), return_counts=True)
         return _runs((keys >> 32) * parts >> 32, keys, counts)
 
     return blocks.map(explode, _RUN)
@@ -60,7 +58,7 @@ def count_table(runs: DataFrame, min_count: int = 1) -> DataFrame:
     """One run per partition, of the keys that occur at least ``min_count`` times in all."""
 
     def add_up(part: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-        keys, counts = _read_keys(rows["keys"]), _read_counts(rows["counts"])
+        keys, counts = _keys(rows), _unpack(rows, "counts")
         order = np.argsort(keys)
         starts = run_starts(keys[order])
         keys, counts = keys[order[starts]], np.add.reduceat(counts[order], starts)
@@ -71,19 +69,18 @@ def count_table(runs: DataFrame, min_count: int = 1) -> DataFrame:
 
 
 def join_counts(runs: DataFrame, table: DataFrame) -> DataFrame:
-    """Left-join runs to a count table on partition and key: ``block, part, total, counts``.
+    """Left-join runs to a count table on partition and key, giving each the table's ``counts``.
 
-    Counts stand in the order of the run's keys, so the keys need not travel back to their block.
+    They stand in the order of the run's keys, so the keys need not travel back to their block.
     """
 
     def join(asking: pa.Table, known: pa.Table) -> pa.Table:
-        keys, counts = _read_keys(known["keys"]), _read_counts(known["counts"])
-        found = [_pack(_look_up(_read_keys([run]), keys, counts)) for run in asking["keys"]]
-        addresses = asking.select(["block", "part", "total"])
-        return addresses.append_column("counts", pa.array(found, pa.binary()))
+        found = _look_up(_keys(asking), _keys(known), _unpack(known, "counts"))
+        answers = asking.select(["block", "part", "size", "total"])
+        return answers.append_column("counts", _pack(found, asking["size"].to_numpy()))
 
     sides = runs.groupBy("part").cogroup(table.groupBy("part"))
-    return sides.applyInArrow(join, "block int, part int, total long, counts binary")
+    return sides.applyInArrow(join, "block int, part int, size int, total long, counts binary")
 
 
 def repeated_key_counts(blocks: Blocks, keys_of: KeysOf) -> DataFrame:
@@ -97,7 +94,7 @@ def repeated_key_counts(blocks: Blocks, keys_of: KeysOf) -> DataFrame:
 
 def answered_counts(answers: pa.Table) -> np.ndarray:
     """The counts of a block's distinct keys in rising order, from its rows of ``join_counts``."""
-    return _read_counts(answers.sort_by("part")["counts"])
+    return _unpack(answers.sort_by("part"), "counts")
 
 
 def _look_up(wanted: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -108,33 +105,42 @@ def _look_up(wanted: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> np.nda
 
 
 def _runs(parts: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
-    """A row per partition. Sorted keys are stored as their gaps, which are smaller numbers."""
     starts = run_starts(parts)
-    ranges = [slice(*ends) for ends in zip(starts, [*starts[1:], len(keys)])]
-    gaps = (np.diff(keys[run], prepend=np.uint64(0)) for run in ranges)
+    sizes, gaps = np.diff(starts, append=len(keys)), np.diff(keys, prepend=keys[:1])
+    gaps[starts] = 0
     return pa.table(
         {
             "part": parts[starts].astype(np.int32),
+            "size": sizes.astype(np.int32),
             "total": np.add.reduceat(counts, starts),
-            "keys": pa.array(map(_pack, gaps), pa.binary()),
-            "counts": pa.array([_pack(counts[run]) for run in ranges], pa.binary()),
+            "first": keys[starts].view(np.int64),
+            "gaps": _pack(gaps, sizes),
+            "counts": _pack(counts, sizes),
         }
     )
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes and so on: shuffle compression removes the zeros."""
-    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+def _keys(runs: pa.Table) -> np.ndarray:
+    sizes, sums = runs["size"].to_numpy(), _unpack(runs, "gaps").cumsum()
+    shifts = runs["first"].to_numpy() - sums[offsets_of(sizes)[:-1]]
+    return (sums + np.repeat(shifts, sizes)).view(np.uint64)
 
 
-def _unpack(packed: pa.Scalar, dtype: type) -> np.ndarray:
-    return np.frombuffer(packed.as_buffer(), np.uint8).reshape(8, -1).T.ravel().view(dtype)
+def _pack(numbers: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Each run's numbers, in as many bytes apiece as its largest needs."""
+    largest = np.maximum.reduceat(numbers.view(np.uint64), offsets_of(sizes)[:-1])
+    widths = np.searchsorted(_POWERS_OF_256, largest, side="right")
+    return binaries(numbers.view(np.uint8)[_bytes_in_use(widths, sizes)], widths * sizes)
 
 
-def _read_keys(runs: pa.ChunkedArray) -> np.ndarray:
-    keys = (_unpack(run, np.uint64).cumsum() for run in runs)
-    return np.concatenate([np.empty(0, np.uint64), *keys])
+def _unpack(runs: pa.Table, column: str) -> np.ndarray:
+    data, offsets = joined_bytes(runs[column].combine_chunks())
+    sizes = runs["size"].to_numpy()
+    spread = np.zeros(8 * sizes.sum(), np.uint8)
+    spread[_bytes_in_use(np.diff(offsets) // sizes, sizes)] = np.frombuffer(data, "u1", offsets[-1])
+    return spread.view(np.int64)
 
 
-def _read_counts(runs: pa.ChunkedArray) -> np.ndarray:
-    return np.concatenate([np.empty(0, np.int64), *(_unpack(run, np.int64) for run in runs)])
+def _bytes_in_use(widths: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    masks = (np.arange(8) < widths[:, None]).view(np.uint64)
+    return np.repeat(masks, sizes).view(bool)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mansard.llm.anchors import MAX_WINDOW, RANKED_BYTES, Cut, cut
-from mansard.llm.arrays import lists, offsets_of, run_starts, true_runs
+from mansard.llm.arrays import binaries, lists, run_starts, true_runs
 from mansard.llm.blocks import Blocks
 from mansard.llm.counts import BlockCounts, repeated_key_counts
 from mansard.llm.suffix_index import first_occurrences
@@ -201,14 +201,12 @@ def _remove_marked(docs: pa.RecordBatch, marks: pa.Table, window: int) -> pa.Tab
     spans = pa.record_batch({"start": starts - offsets[doc], "stop": stops - offsets[doc]})
     kept_lengths = lengths - np.bincount(doc, stops - starts, len(docs)).astype(np.int64)
     kept = np.frombuffer(data, np.uint8, size)[~_covered(size, starts, stops)]
-    kept_offsets = offsets_of(kept_lengths).astype(np.int32)
-    buffers = [None, pa.py_buffer(kept_offsets), pa.py_buffer(kept)]
     return pa.table(
         {
             "doc_id": docs["doc_id"],
             "n_bytes": lengths,
             "spans": lists(spans.to_struct_array(), np.bincount(doc, minlength=len(docs))),
-            "kept": pa.Array.from_buffers(pa.binary(), len(docs), buffers),
+            "kept": binaries(kept, kept_lengths),
         }
     )
 

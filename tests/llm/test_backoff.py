@@ -35,7 +35,9 @@ def test_each_document_is_scored_by_all_the_others(spark):
 
 
 @pytest.mark.parametrize("order", [1, 4])
-def test_counts_can_come_from_another_corpus(spark, order):
+def test_counts_can_come_from_another_corpus(spark, settings, order):
+    # With blocks this small, most runs hold a single key, as they do in a huge corpus.
+    settings({"spark.sql.shuffle.partitions": "60"})
     texts, training = chatter(2), chatter(3)
     counts = brute_force.ngram_counts(training, order)
     tables = documents(spark, texts), documents(spark, training)
@@ -56,7 +58,8 @@ def test_a_score_worked_out_by_hand_with_missing_and_repeated_ids(spark):
 def test_a_hot_word_is_one_entry_per_block(spark):
     blocks = Blocks.of(documents(spark, ["the " * 1000] * 100))
     runs = key_runs(blocks, lambda texts: Words.of(texts).hashes, parts=5).collect()
-    assert [len(run["keys"]) for run in runs] == [8] * blocks.count
+    assert [run.size for run in runs] == [1] * blocks.count
+    assert sum(run.total for run in runs) == 100_000
 
 
 def test_empty_tables(spark):
