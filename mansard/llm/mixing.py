@@ -11,8 +11,9 @@ which never overshoots, because posteriors sum to 1. An iteration is one distrib
 rates are stored in between: every row replays the few short vectors of past residuals.
 """
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -23,29 +24,57 @@ from mansard.scratch import stage
 from mansard.session import literal_table
 
 
+@dataclass(frozen=True)
+class Descent:
+    """The steps taken so far, from which any document's rate follows."""
+
+    start: float
+    max_rate: float
+    residuals: tuple[list[float], ...] = ()
+
+    def rate(self, membership: Column) -> Column:
+        def step(rate: Column, residual: Column) -> Column:
+            terms = F.zip_with(membership.posteriors, residual, lambda p, excess: p * excess)
+            moved = F.aggregate(terms, rate, lambda total, term: total - term)
+            return F.least(F.greatest(moved, F.lit(0.0)), F.lit(self.max_rate))
+
+        history = F.from_json(F.lit(json.dumps(self.residuals)), "array<array<double>>")
+        replayed = F.aggregate(history, F.lit(self.start), step)
+        return F.when(membership.tokens > 0, replayed).otherwise(0.0)
+
+
 @dataclass(frozen=True)
 class Mixture:
-    """The ``rates`` (``doc_id, tokens, posteriors, rate, copies``) and the domains' tokens."""
+    """A fitted mix. The three arrays hold expected tokens, in the order of ``model.domains``."""
 
-    rates: DataFrame
     model: DomainModel
+    descent: Descent
+    members: DataFrame
     available: np.ndarray
     targets: np.ndarray
     expected: np.ndarray
 
+    def rates(self, seed: int = 0) -> DataFrame:
+        """``doc_id, tokens, posteriors, rate, copies`` of each document that the mix was fitted on.
+
+        ``copies`` is one of the two integers around the rate, chosen by a hash of id and seed.
+        """
+        rated = self.members.withColumn("rate", self.descent.rate(F.col("membership")))
+        copies = _copies(F.col("rate"), F.col("doc_id"), seed)
+        return rated.select("doc_id", "membership.*", "rate", copies.alias("copies"))
+
+    def draw(self, docs: DataFrame, seed: int = 0) -> DataFrame:
+        """Each row as often as its ``copies`` say. Classifying it again saves a shuffle."""
+        membership = self.model.membership(F.col("text")).alias("membership")
+        rows = docs.select(F.struct("*").alias("row"), membership)
+        copies = _copies(self.descent.rate(F.col("membership")), F.col("row.doc_id"), seed)
+        return rows.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
+
     def report(self) -> DataFrame:
         """Per domain: the expected tokens that the corpus has, that are wanted and are drawn."""
         figures = (self.available.tolist(), self.targets.tolist(), self.expected.tolist())
         schema = "domain string, available double, target double, expected double"
-        return literal_table(self.rates.sparkSession, zip(self.model.domains, *figures), schema)
-
-    def draw(self, docs: DataFrame) -> DataFrame:
-        """The rows of ``docs``, each as often as its id's ``copies`` say."""
-        chosen = self.rates.where(F.col("copies") > 0)
-        copies = chosen.groupBy("doc_id").agg(F.max("copies").alias("copies"))
-        rows = docs.select(F.struct("*").alias("row"))
-        drawn = rows.join(copies, F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
-        return drawn.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+        return literal_table(self.members.sparkSession, zip(self.model.domains, *figures), schema)
 
 
 def fit_mixture(
@@ -57,7 +86,6 @@ def fit_mixture(
     max_rate: float = 1.0,
     tolerance: float = 1e-3,
     max_iterations: int = 100,
-    seed: int = 0,
 ) -> Mixture:
     """Fit a rate to every document, so that the domains' expected tokens follow ``weights``.
 
@@ -65,8 +93,7 @@ def fit_mixture(
     by default it is the most that the scarcest domain allows at ``max_rate``. Targets that cannot
     be met are approached in the sense of least squares, and a domain that the corpus lacks
     altogether leaves its weight to the others. The fit ends once an iteration moves no total by
-    ``tolerance`` of the domain's size. ``copies`` is the rate, rounded up or down by a hash of the
-    id and the ``seed``.
+    ``tolerance`` of the domain's size.
 
     Every row gets a rate, whatever its id, and is classified on its whole text. A null or wordless
     text gets rate 0. Other columns are ignored, and an empty table gives no rates.
@@ -74,27 +101,21 @@ def fit_mixture(
     if min(weights.values(), default=0) < 0 or not sum(weights.values()) > 0 or max_rate <= 0:
         raise ValueError("weights must not be negative or all 0, and max_rate must be positive")
     model = fit_domains(labelled, list(weights))
-    classified = docs.select("doc_id", model.membership(F.col("text")).alias("membership"))
-    members = stage(classified.select("doc_id", "membership.*"))
+    members = stage(docs.select("doc_id", model.membership(F.col("text")).alias("membership")))
 
     available = _expected_tokens(members, F.lit(1.0), len(weights))
     targets = _targets(np.array(list(weights.values()), float), available, tokens, max_rate)
     sizes = np.maximum(available, 1)
-    start = min(targets.sum() / sizes.sum(), max_rate)
 
-    residuals: list[list[float]] = []
-    expected = start * available
+    descent = Descent(float(min(targets.sum() / sizes.sum(), max_rate)), float(max_rate))
+    expected = descent.start * available
     for _ in range(max_iterations):
-        residuals.append(((expected - targets) / sizes).tolist())
-        before = expected
-        expected = _expected_tokens(members, _rate(start, residuals, max_rate), len(weights))
+        residual, before = (expected - targets) / sizes, expected
+        descent = replace(descent, residuals=(*descent.residuals, residual.tolist()))
+        expected = _expected_tokens(members, descent.rate(F.col("membership")), len(weights))
         if (np.abs(expected - before) <= tolerance * sizes).all():
             break
-
-    chance = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(2**32)) / 2**32
-    rates = members.withColumn("rate", _rate(start, residuals, max_rate))
-    rates = rates.withColumn("copies", F.floor(F.col("rate") + chance))
-    return Mixture(rates, model, available, targets, expected)
+    return Mixture(model, descent, members, available, targets, expected)
 
 
 def _targets(
@@ -108,20 +129,12 @@ def _targets(
     return shares * (most if tokens is None else tokens)
 
 
-def _rate(start: float, residuals: list[list[float]], max_rate: float) -> Column:
-    """A document's rate after one projected gradient step for each vector of residuals."""
-
-    def step(rate: Column, residual: Column) -> Column:
-        terms = F.zip_with("posteriors", residual, lambda posterior, excess: posterior * excess)
-        moved = F.aggregate(terms, rate, lambda total, term: total - term)
-        return F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate)))
-
-    history = F.from_json(F.lit(str(residuals)), "array<array<double>>")
-    replayed = F.aggregate(history, F.lit(float(start)), step)
-    return F.when(F.col("tokens") > 0, replayed).otherwise(0.0)
+def _copies(rate: Column, doc_id: Column, seed: int) -> Column:
+    chance = F.pmod(F.xxhash64(doc_id, F.lit(seed)), F.lit(2**32)) / 2**32
+    return F.floor(rate + chance).cast("int")
 
 
 def _expected_tokens(members: DataFrame, rate: Column, domains: int) -> np.ndarray:
-    drawn = members.select((rate * F.col("tokens")).alias("drawn"), "posteriors")
+    drawn = members.select((rate * F.col("membership.tokens")).alias("drawn"), "membership.*")
     totals = (F.sum(F.col("drawn") * F.col("posteriors")[domain]) for domain in range(domains))
     return np.array([total or 0.0 for total in drawn.agg(*totals).first()])

@@ -115,7 +115,7 @@ def flag_contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def mix_domains(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's posteriors, its fitted rate and how often it is drawn."""
-    rates = recipe.mixture(spark, table(spark, folder, "documents"), folder).rates
+    rates = recipe.mixture(spark, table(spark, folder, "documents"), folder).rates()
     posteriors = (
         F.col("posteriors")[number].alias(f"p_{domain}")
         for number, domain in enumerate(recipe.DOMAIN_WEIGHTS)

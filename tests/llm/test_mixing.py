@@ -41,14 +41,16 @@ def docs(spark):
 def test_the_drawn_words_follow_the_weights(docs, labelled):
     mixture = fit_mixture(docs, labelled, WEIGHTS, tokens=90_000, max_rate=5, tolerance=1e-5)
 
-    rates = by_id(mixture.rates)
+    rates = by_id(mixture.rates())
     assert rates[0].posteriors[0] > 0.99 and 0.2 < rates[9].posteriors[0] < 0.8
     totals = sum(row.rate * row.tokens * np.array(row.posteriors) for row in rates.values())
     assert totals == pytest.approx([45_000, 22_500, 22_500], rel=1e-3)
     assert [row.expected for row in mixture.report().collect()] == pytest.approx(totals)
 
     drawn = mixture.draw(docs)
-    words = Counter(word for row in drawn.collect() for word in row.text.split())
+    rows = drawn.collect()
+    assert Counter(row.doc_id for row in rows) == Counter({i: rates[i].copies for i in rates})
+    words = Counter(word for row in rows for word in row.text.split())
     actual = [sum(words[word] for word in set(own)) for own in VOCABULARY.values()]
     assert drawn.columns == docs.columns and actual == pytest.approx(totals, rel=0.06)
 
@@ -58,7 +60,7 @@ def test_targets_out_of_reach_are_met_in_the_sense_of_least_squares(docs, labell
     mixture = fit_mixture(docs, labelled, weights, tokens=40_000, tolerance=1e-6)
 
     residual = (mixture.expected - mixture.targets) / mixture.available
-    for row in mixture.rates.collect():
+    for row in mixture.rates().collect():
         # At the optimum, a step against the gradient leads nowhere within the bounds.
         stepped = np.clip(row.rate - residual @ row.posteriors, 0, 1)
         assert stepped == pytest.approx(row.rate, abs=0.01)
@@ -69,12 +71,12 @@ def test_by_default_the_scarcest_domain_is_used_up_and_nothing_repeats(docs, lab
     mixture = fit_mixture(docs, labelled, WEIGHTS | {"absent": 5})
     assert mixture.targets == pytest.approx(np.array([2, 1, 1, 0]) * mixture.available[2])
     assert mixture.expected == pytest.approx(mixture.targets, rel=0.02)
-    assert {row.copies for row in mixture.rates.collect()} == {0, 1}
+    assert {row.copies for row in mixture.rates().collect()} == {0, 1}
 
 
 def test_odd_rows_and_empty_tables(spark, labelled):
     docs = from_rows(spark, [(None, text) for text in odd_texts()] * 2)
-    rates = fit_mixture(docs, labelled.limit(0), WEIGHTS).rates.collect()
+    rates = fit_mixture(docs, labelled.limit(0), WEIGHTS).rates().collect()
 
     assert len(rates) == 2 * len(odd_texts())
     assert all(row.posteriors == pytest.approx([1 / 3] * 3) for row in rates)
