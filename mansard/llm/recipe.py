@@ -13,6 +13,8 @@ JUNK, TOXIC, CLEAN = range(3)
 # Every source holds every language, so a domain is a language, as told from the text.
 DOMAIN_COLUMN = "lang"
 DOMAIN_WEIGHTS = {"en": 0.5, "de": 0.19, "fr": 0.18, "es": 0.13}
+# The domain classifier learns from at most so many labelled documents, picked by a hash of the id.
+MAX_DOMAIN_EXAMPLES = 100_000
 
 SHARDS = 16
 SHARD_DIMENSIONS = ("lang", "source", "n_chars")
@@ -36,7 +38,8 @@ def graded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def mixture(spark: SparkSession, docs: DataFrame, folder: str) -> Mixture:
     """The largest mix of ``docs`` that repeats none. Sound labelled documents teach the domains."""
-    examples = table(spark, folder, "labels").where(F.col("quality") == 1).select("doc_id")
-    labelled = table(spark, folder, "documents").join(examples, "doc_id", "left_semi")
+    sound = table(spark, folder, "labels").where(F.col("quality") == 1).select("doc_id")
+    examples = sound.orderBy(F.xxhash64("doc_id")).limit(MAX_DOMAIN_EXAMPLES)
+    labelled = table(spark, folder, "documents").join(F.broadcast(examples), "doc_id", "left_semi")
     labelled = labelled.select("text", F.col(DOMAIN_COLUMN).alias("domain"))
     return fit_mixture(docs, labelled, DOMAIN_WEIGHTS)
