@@ -13,7 +13,8 @@ import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import chain, groupby
+from itertools import batched, chain, groupby
+from operator import itemgetter
 from urllib.parse import urlparse
 
 import pyarrow as pa
@@ -33,6 +34,7 @@ from mansard.sources.files import Location
 FILE_BYTES = 10**9
 
 MANIFEST = "manifest"
+_MEMBERS_PER_BATCH = 256
 _MANIFEST_SCHEMA = "file string, records long, bytes long, sha256 string"
 _RECORDS = pa.schema(
     {
@@ -78,7 +80,7 @@ def write_archives(
     write = partial(_write_files, folder=location.uri(), date=date)
     draft = f"{folder}/{_temporary(MANIFEST)}"
     with staging_scope():
-        ordered = _with_originals(pages, min_revisit_bytes).orderBy("url", "page_id", "content")
+        ordered = _sorted_with_notes(pages, min_revisit_bytes)
         members = ordered.mapInArrow(compress, "member binary, offset long, size long")
         entries = _by_file(members, file_bytes).mapInArrow(write, _MANIFEST_SCHEMA)
         stage(entries).orderBy("file").write.json(draft)
@@ -102,28 +104,43 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     return files.mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
-def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Add the ``original`` that a page revisits. SHA-256 decides, since SHA-1 has collisions."""
+def _sorted_with_notes(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """The pages in order, each revisit after a note without a payload that names its ``original``.
+
+    Sorting the notes in saves a join that would shuffle the payloads a second time. SHA-256 decides
+    which payloads are equal, since SHA-1 has collisions.
+    """
     payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
     pages = pages.select(F.col("page_id").cast("long"), "url", payload)
-    pages = pages.withColumn("content", F.sha2("payload", 256))
+    large = pages.where(F.length("payload") >= min_revisit_bytes)
+    digests = stage(large.select("page_id", "url", F.sha2("payload", 256).alias("content")))
+
     page = F.struct("page_id", "url")
-    originals = (
-        pages.where(F.length("payload") >= min_revisit_bytes)
-        .groupBy("content")
-        .agg(F.max(page).alias("original"), F.count("*").alias("pages"))
-    )
-    originals = stage(originals.where(F.col("pages") > 1).drop("pages"))
-    joined = salted_join(pages, originals, ["content"], "left", spread_by=["page_id"])
-    return joined.withColumn("original", F.when(F.col("original") != page, F.col("original")))
+    groups = digests.groupBy("content").agg(F.max(page).alias("original"), F.count("*").alias("n"))
+    originals = stage(groups.where(F.col("n") > 1).drop("n"))
+    notes = salted_join(digests, originals, ["content"], spread_by=["page_id"])
+    both = pages.unionByName(notes.where(F.col("original") != page), allowMissingColumns=True)
+    ranges = both.repartitionByRange("url", "page_id")
+    return ranges.sortWithinPartitions("url", "page_id", F.asc_nulls_first("payload"))
+
+
+def _records(batches: Iterator[pa.RecordBatch], date: str) -> Iterator[bytes]:
+    rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
+    for page, own in groupby(rows, key=itemgetter("page_id", "url")):
+        originals = {}
+        for row in own:
+            if row["payload"] is None:
+                originals[row["content"]] = row["original"]
+            else:
+                content = hashlib.sha256(row["payload"]).hexdigest() if originals else None
+                yield page_record(*page, row["payload"], date, originals.get(content))
 
 
 def _compress(batches: Iterator[pa.RecordBatch], date: str, level: int) -> Iterator[pa.RecordBatch]:
     """Each page as a gzip member, with its offset among those of the task."""
     written = 0
-    for batch in batches:
-        pages = (page.as_py() for page in batch.drop_columns("content").to_struct_array())
-        members = [gzip.compress(page_record(**page, date=date), level, mtime=0) for page in pages]
+    compressed = (gzip.compress(record, level, mtime=0) for record in _records(batches, date))
+    for members in batched(compressed, _MEMBERS_PER_BATCH):
         offsets = written + offsets_of([len(member) for member in members])
         written = offsets[-1]
         yield pa.record_batch(
@@ -144,7 +161,9 @@ def _by_file(members: DataFrame, file_bytes: int) -> DataFrame:
     placed = members.join(F.broadcast(slices.select("slice", base.alias("base"))), "slice").select(
         F.expr(f"(base + offset) DIV {file_bytes}").alias("number"), "slice", "offset", "member"
     )
-    files = placed.repartition(shuffle_partitions(members.sparkSession), "number")
+    # Unlike hashing their numbers, dealing files out in turn gives every task the same share.
+    tasks = shuffle_partitions(members.sparkSession)
+    files = placed.repartitionById(tasks, (F.col("number") % tasks).cast("int"))
     return files.sortWithinPartitions("number", "slice", "offset")
 
 
@@ -152,7 +171,7 @@ def _write_files(
     batches: Iterator[pa.RecordBatch], folder: str, date: str
 ) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in zip(batch["number"].to_pylist(), batch["member"]))
-    for number, own in groupby(rows, key=lambda row: row[0]):
+    for number, own in groupby(rows, key=itemgetter(0)):
         members = (member.as_buffer() for _, member in own)
         entry = _write_file(folder, f"{number:08d}.warc.gz", date, members)
         yield pa.RecordBatch.from_pylist([entry])
