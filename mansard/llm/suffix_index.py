@@ -19,12 +19,10 @@ from mansard.scratch import restage
 from mansard.session import shuffle_partitions
 
 # Small enough for a collection's arrays to stay in the processor's cache.
-STRINGS_PER_COLLECTION = 1024
+STRINGS_PER_COLLECTION = 2048
 
-_COLLECTION = (
-    "doc_ids binary, starts binary, lengths binary, "
-    "columns binary, bwt binary, lcp binary, newest binary"
-)
+_ARRAYS = ("doc_ids", "starts", "lengths", "columns", "bwt", "lcp", "newest")
+_COLLECTION = ", ".join(f"{name} binary" for name in _ARRAYS)
 
 
 def first_occurrences(strings: DataFrame, window: int, steps_per_pass: int) -> DataFrame:
@@ -49,12 +47,15 @@ def first_occurrences(strings: DataFrame, window: int, steps_per_pass: int) -> D
     return table.mapInArrow(last_pass, "doc_id long, start long, stop long")
 
 
+@dataclass
 class _Collection:
     """Strings in corpus order, padded in front to one width. ``columns`` has the last one first."""
 
-    def __init__(self, places: np.ndarray, columns: np.ndarray, index: PartialIndex):
-        self.doc_ids, self.starts, self.lengths = places
-        self.columns, self.index = columns, index
+    doc_ids: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    columns: np.ndarray
+    index: PartialIndex
 
     @classmethod
     def of(cls, strings: pa.Table, width: int) -> "_Collection":
@@ -63,24 +64,21 @@ class _Collection:
         lengths = np.diff(offsets)
         padded = np.zeros((len(strings), width), np.uint8)
         padded[np.arange(width, 0, -1) <= lengths[:, None]] = np.frombuffer(data, "u1", offsets[-1])
-        places = np.stack([strings["doc_id"].to_numpy(), strings["start"].to_numpy(), lengths])
+        places = strings["doc_id"].to_numpy(), strings["start"].to_numpy(), lengths
         index = PartialIndex.of_empty_suffixes(len(strings), width)
-        return cls(places, padded.T[::-1].copy(), index)
+        return cls(*places, padded.T[::-1].copy(), index)
 
     @classmethod
     def from_row(cls, row: dict[str, bytes], width: int) -> "_Collection":
-        places = [np.frombuffer(row[name], np.int64) for name in ("doc_ids", "starts", "lengths")]
-        columns = np.frombuffer(row["columns"], np.uint8).reshape(-1, len(places[0]))
-        index = PartialIndex(
-            np.frombuffer(row["bwt"], np.uint8),
-            np.frombuffer(row["lcp"], np.min_scalar_type(width)),
-            np.frombuffer(row["newest"], np.int64),
-        )
-        return cls(np.stack(places), columns, index)
+        types = dict.fromkeys(_ARRAYS, np.int64)
+        types |= {"columns": np.uint8, "bwt": np.uint8, "lcp": np.min_scalar_type(width)}
+        arrays = (np.frombuffer(row[name], types[name]) for name in _ARRAYS)
+        *places, columns, bwt, lcp, newest = arrays
+        return cls(*places, columns.reshape(-1, len(newest)), PartialIndex(bwt, lcp, newest))
 
     def to_row(self) -> pa.RecordBatch:
-        arrays = {name: value for name, value in vars(self).items() if name != "index"}
-        return pa.record_batch({k: [v.tobytes()] for k, v in (arrays | vars(self.index)).items()})
+        arrays = vars(self) | vars(self.index)
+        return pa.record_batch({name: [arrays[name].tobytes()] for name in _ARRAYS})
 
     def advance(self, steps: int) -> None:
         for column in self.columns[:steps]:
