@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from mansard.plans.loading import OnFault
 from mansard.plans.publishing import publish_load
 from mansard.sources.csv import read_deliveries
+from mansard.sources.files import Location
 from mansard.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -56,9 +57,12 @@ def follow_deliveries(
         receipt = publish_load(store, deliveries, clock(), on_fault, progress={stream: step})
         log.info("published edition %d: %s", receipt.edition.number, receipt.diagnostics)
 
+    if not Location(store.spark, inbox).exists():
+        raise FileNotFoundError(f"no inbox at {inbox}")
+    # Given the folder itself, Spark would take a delivery such as week=27 for a partition.
     announcements = (
         store.spark.readStream.option("maxFilesPerTrigger", deliveries_per_load)
-        .text(inbox, wholetext=True, pathGlobFilter="*.ready")
+        .text(f"{inbox}/*.ready", wholetext=True)
         .select("_metadata.file_modification_time", "_metadata.file_name", "value")
     )
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

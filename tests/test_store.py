@@ -164,7 +164,7 @@ def test_a_stream_loads_each_announced_delivery_exactly_once(spark, store, tmp_p
         drain()
     store.loads.publish = publish
 
-    deliver("3", delivered("A", 3, price="80"))
+    deliver("week=3", delivered("A", 3, price="80"))
     drain()
 
     assert store.loads.latest().number == 2
