@@ -1,6 +1,7 @@
 """Reducing repeated rows and repeated keys to one row each."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from mansard.functions import normalize
 from mansard.functions.columns import ALL_COLUMNS, column, rewrite
 from mansard.functions.text import fingerprint, strip
 from mansard.scratch import stage
+from mansard.session import concurrently
 
 
 def record_key(df: DataFrame, name: str) -> Column:
@@ -43,9 +45,8 @@ def drop_exact_duplicates(df: DataFrame, sequence: str | None = None) -> DataFra
         return df.distinct()
     content = [column(name) for name in df.columns if name != sequence]
     earliest = F.min(column(sequence)).alias(sequence)
-    if _identifies_rows(df, sequence):
-        return _fetch(df, with_fingerprints(df).groupBy(*content).agg(earliest), sequence)
-    return df.groupBy(*content).agg(earliest).select(*map(column, df.columns))
+    fetched = _fetch(df, with_fingerprints(df).groupBy(*content).agg(earliest), sequence)
+    return fetched or df.groupBy(*content).agg(earliest).select(*map(column, df.columns))
 
 
 def latest_per_key(
@@ -75,7 +76,9 @@ def latest_per_key(
         others = [name for name in df.columns if name not in key] or key
         ties = [column(name).asc_nulls_last() for name in others]
     latest = first_per_key(df, key, [*(time.desc_nulls_first() for time in times), *ties])
-    return _fetch(df, latest, sequence) if _identifies_rows(df, sequence) else latest
+    fetched = _fetch(df, latest, sequence)
+    # This spreads the parsing that tends to follow. Rows that the fetch has shuffled stay in place.
+    return fetched.repartition(column(sequence)) if fetched else latest
 
 
 def longest_text_per_key(df: DataFrame, key: Sequence[str], text: str) -> DataFrame:
@@ -84,19 +87,18 @@ def longest_text_per_key(df: DataFrame, key: Sequence[str], text: str) -> DataFr
     return first_per_key(df.where(body != ""), key, [F.length(body).desc(), body.asc()])
 
 
-def _identifies_rows(df: DataFrame, sequence: str | None) -> bool:
-    """Whether ``sequence`` is an integer column in which every row has a value of its own."""
-    if sequence not in ALL_COLUMNS.of(df, IntegralType):
-        return False
-    positions = df.groupBy(column(sequence).alias("position")).count()
-    return positions.where(F.col("position").isNull() | (F.col("count") > 1)).isEmpty()
-
-
-def _fetch(df: DataFrame, chosen: DataFrame, sequence: str) -> DataFrame:
-    """The rows at the chosen positions.
+def _fetch(df: DataFrame, chosen: DataFrame, sequence: str | None) -> DataFrame | None:
+    """The rows at the chosen positions; None unless every row has an integer position of its own.
 
     Choosing then reads and shuffles only the columns that decide. However many such choices follow
     each other, the full rows are shuffled once at most, by position.
     """
-    positions = stage(chosen.select(column(sequence).alias("_position")))
+    if sequence not in ALL_COLUMNS.of(df, IntegralType):
+        return None
+    position = column(sequence).alias("_position")
+    ambiguous = df.groupBy(position).count().where("_position IS NULL OR count > 1")
+    jobs = [partial(stage, chosen.select(position)), ambiguous.isEmpty]
+    positions, identifies_rows = concurrently(df.sparkSession, jobs)
+    if not identifies_rows:
+        return None
     return df.join(positions, column(sequence) == positions["_position"], "left_semi")

@@ -27,14 +27,18 @@ def choose_fills(
     medians: Sequence[str] = (),
     modes: Sequence[str] = (),
     fixed: Mapping[str, Any] | None = None,
+    missing: Mapping[str, int] | None = None,
 ) -> dict[str, Fill]:
     """Work out the fill of each numeric column in ``medians`` and each flag or text in ``modes``.
 
     The median of an integer column becomes the nearest integer, halves going to the even one. A
     tied mode is the smallest text, or false. A column listed in ``fixed`` takes the value given
     there, which keeps a median that moves between feeds from looking like a change in the adverts.
+    The ``missing`` cells of each column are counted unless they are given.
     """
-    _, missing = missing_counts(df, [*medians, *modes])
+    names = [*medians, *modes]
+    counts = missing if missing and missing.keys() >= set(names) else missing_counts(df, names)[1]
+    missing = {name: counts[name] for name in names}
     values = dict(fixed or {})
     wanted = {name for name, count in missing.items() if count and name not in values}
 

@@ -33,11 +33,16 @@ def null_out_of_range(df: DataFrame, ranges: Mapping[str, tuple[float, float]])
 
 
 def drop_sparse_columns(
-    df: DataFrame, threshold: float = SPARSE_THRESHOLD, keep: Sequence[str] = ()
+    df: DataFrame,
+    threshold: float = SPARSE_THRESHOLD,
+    keep: Sequence[str] = (),
+    counts: tuple[int, Mapping[str, int]] | None = None,
 ) -> DataFrame:
     """Drop the columns, other than ``keep``, whose share of missing cells exceeds ``threshold``.
 
-    The shares decide the schema, so the table is scanned at once.
+    The shares decide the schema, so the table is scanned at once, unless its ``missing_counts`` are
+    given.
     """
-    rows, missing = missing_counts(df, [name for name in df.columns if name not in keep])
-    return df.drop(*(name for name, count in missing.items() if count and count / rows > threshold))
+    names = [name for name in df.columns if name not in keep]
+    rows, missing = counts or missing_counts(df, names)
+    return df.drop(*(name for name in names if missing[name] and missing[name] / rows > threshold))

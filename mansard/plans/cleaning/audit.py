@@ -21,8 +21,14 @@ class Shape(NamedTuple):
 
 @dataclass
 class Notes:
-    """What a step reports about single columns."""
+    """What a step reports about single columns.
 
+    A step that knows how many cells it leaves missing may say so in ``missing_after``. The next
+    step finds that in ``missing_before``, and need not count them again.
+    """
+
+    missing_before: Mapping[str, int] = field(default_factory=dict)
+    missing_after: Mapping[str, int] = field(default_factory=dict)
     facts: list[tuple[str, str, Any]] = field(default_factory=list)
     tallies: list[tuple[DataFrame, str, Mapping[str, Column]]] = field(default_factory=list)
 

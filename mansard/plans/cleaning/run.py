@@ -36,13 +36,13 @@ def clean(
     statistics afterwards. A filter waits to be stored with the step that follows it, if that
     changes the rows as well. Such groups are timed as one. The first error stops the run.
     """
-    reports = []
+    reports, notes = [], Notes()
     rows = df.count()
     groups = _fused(steps)
     for group, following in zip_longest(groups, groups[1:]):
         done, started = [], time.perf_counter()
         for step in group:
-            notes, width = Notes(), len(df.columns)
+            notes, width = Notes(missing_before=notes.missing_after), len(df.columns)
             df = step(df, policy, notes)
             done.append((step.name, width, len(df.columns), notes))
 

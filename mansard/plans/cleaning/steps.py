@@ -17,6 +17,7 @@ from pyspark.sql.types import BooleanType, DataType, IntegralType, NumericType,
 from mansard.functions.columns import column, named, rewrite
 from mansard.operators import dedup, headers, normalize, sanity
 from mansard.operators.impute import apply_fills, choose_fills
+from mansard.operators.statistics import missing_counts
 from mansard.plans.cleaning.audit import Notes
 from mansard.plans.cleaning.policy import CleaningPolicy
 
@@ -133,7 +134,10 @@ def drop_named_columns(df: DataFrame, policy: CleaningPolicy, notes: Notes) -> D
 def drop_sparse_columns(df: DataFrame, policy: CleaningPolicy, notes: Notes) -> DataFrame:
     """Drop the unprotected columns that are nearly always missing."""
     keep = [name for name in df.columns if not policy.may_drop(name)]
-    return _noting_drops(df, sanity.drop_sparse_columns(df, policy.sparse_threshold, keep), notes)
+    wanted = [name for name in df.columns if name not in keep or policy.may_fill(name)]
+    _, notes.missing_after = counts = missing_counts(df, wanted)
+    dense = sanity.drop_sparse_columns(df, policy.sparse_threshold, keep, counts)
+    return _noting_drops(df, dense, notes)
 
 
 @step(Effect.STATISTICS)
@@ -174,7 +178,9 @@ def _impute(
         medians=chosen.of(df, NumericType),
         modes=chosen.of(df, BooleanType, StringType),
         fixed=policy.fill_values,
+        missing=notes.missing_before,
     )
+    notes.missing_after = {**notes.missing_before, **dict.fromkeys(fills, 0)}
     for name, fill in fills.items():
         notes.add(name, "fill_value", fill.value)
         notes.add(name, "values_filled", fill.cells)
