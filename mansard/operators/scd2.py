@@ -77,7 +77,9 @@ def scd2_close(versions: DataFrame, delta: DataFrame) -> DataFrame:
     )
     is_open = F.col("valid_to").isNull()
     still_open = versions.where(is_open).drop("valid_to")
-    ended = salted_join(still_open, ends, ["listing_id"], "left", spread_by=["listing_version_id"])
+    ended = salted_join(
+        still_open, ends, ["listing_id"], "left", spread_by=["listing_version_id"], at_most=delta
+    )
     return versions.where(~is_open).unionByName(ended)
 
 

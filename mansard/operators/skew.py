@@ -27,13 +27,14 @@ def salted_join(
     how: str = "inner",
     *,
     spread_by: Sequence[str],
+    at_most: DataFrame | None = None,
 ) -> DataFrame:
     """The same rows as ``many.join(other, on, how)``, for an inner, left, semi or anti join.
 
-    If ``other`` is a staged table small enough for Spark to broadcast, that is all it takes.
-    Otherwise the keys of ``many`` are counted at once, the rows of each hot key are dealt out by a
-    hash of the columns ``spread_by``, and only that key's rows in ``other`` are copied to meet
-    them.
+    If ``other`` is a staged table small enough for Spark to broadcast, or is ``at_most`` as large
+    as such a table, that is all it takes. Otherwise the keys of ``many`` are counted at once, the
+    rows of each hot key are dealt out by a hash of the columns ``spread_by``, and only that key's
+    rows in ``other`` are copied to meet them.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
@@ -41,7 +42,7 @@ def salted_join(
         raise TypeError(f"the keys {on} need the same types on both sides to hash alike")
 
     key = F.xxhash64(*map(column, on))
-    salts = {} if _is_broadcast_by_size(other) else _salts_per_hot_key(many, key)
+    salts = {} if _is_broadcast_by_size(at_most or other) else _salts_per_hot_key(many, key)
     if not salts:
         return many.join(other, list(on), how)
     hot = F.broadcast(literal_table(many.sparkSession, salts.items(), "_hot_key long, _salts int"))

@@ -41,15 +41,19 @@ def upsert_master(
 
 
 def upsert_descriptions(
-    stored: DataFrame, texts: DataFrame, language: str = DESCRIPTION_LANGUAGE
+    stored: DataFrame,
+    texts: DataFrame,
+    language: str = DESCRIPTION_LANGUAGE,
+    owners: DataFrame | None = None,
 ) -> DataFrame:
     """Replace or add descriptions from ``texts``, which has one ``(listing_id, body)`` per advert.
 
-    A new text wins even if it is shorter. Adverts without one keep what they have.
+    A new text wins even if it is shorter. Adverts without one keep what they have. Pass a staged
+    table of the texts' ``owners`` if there already is one.
     """
     fresh = texts.select("listing_id", F.lit(language).alias("lang"), "body")
     # Knowing their size up front, Spark broadcasts few ids instead of shuffling every stored text.
-    replaced = stage(texts.select("listing_id"))
+    replaced = (owners or stage(texts.select("listing_id"))).select("listing_id")
     return stored.join(replaced, "listing_id", "left_anti").unionByName(fresh)
 
 

@@ -146,16 +146,15 @@ class Load:
         return patch.apply(self.stored.listings)
 
     @cached_property
-    def _texts(self) -> DataFrame:
-        """Each advert's text in the last batch that has one. It is chosen before it is read."""
+    def _text_rows(self) -> DataFrame:
+        """For each advert, the ``row`` with its text in the last batch that has one."""
         described = self._of_known(self.entries.where("has_text"))
-        chosen = stage(described.groupBy("listing_id").agg(F.max_by("row", BATCH).alias("row")))
-        return self.rows.join(chosen, "row").select("listing_id", "body")
+        return stage(described.groupBy("listing_id").agg(F.max_by("row", BATCH).alias("row")))
 
     @cached_property
     def descriptions(self) -> DataFrame:
         """The next descriptions."""
-        return upsert_descriptions(self.stored.listing_descriptions, self._texts)
+        return self._with_new_texts(self.stored)
 
     @cached_property
     def incoming(self) -> DataFrame:
@@ -191,7 +190,7 @@ class Load:
             return stage(scd2.scd2_close(old.listing_versions, self.delta).unionByName(opened))
 
         def descriptions() -> DataFrame:
-            return stage(upsert_descriptions(old.listing_descriptions, self._texts))
+            return stage(self._with_new_texts(old))
 
         def lookup(name: str) -> DataFrame:
             return max(old.tables[name], new.tables[name], key=DataFrame.count)
@@ -230,6 +229,11 @@ class Load:
         ]
         return reduce(DataFrame.union, counts)
 
+    def _with_new_texts(self, warehouse: Warehouse) -> DataFrame:
+        """Texts are chosen before they are read, so they are shuffled once at most."""
+        texts = self.rows.join(self._text_rows, "row").select("listing_id", "body")
+        return upsert_descriptions(warehouse.listing_descriptions, texts, owners=self._text_rows)
+
     def _of_known(self, rows: DataFrame) -> DataFrame:
         """The rows whose advert is in the master by their batch, with its id as ``listing_id``."""
         known = self._master.select(KEY, F.col("id").alias("listing_id"), "first_batch")
