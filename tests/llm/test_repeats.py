@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
 
+from mansard.llm import suffix_index
 from mansard.llm.anchors import cut
 from mansard.llm.bwt import PartialIndex
 from mansard.llm.repeats import remove_repeats
@@ -72,7 +73,8 @@ def test_a_repeat_needs_the_full_length_and_never_spans_documents(spark):
     assert [found[n].kept.decode() for n in range(5)] == [*texts[:4], "()"]
 
 
-def test_crowded_anchors_and_short_passes_change_nothing(spark):
+def test_crowded_anchors_small_collections_and_short_passes_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(suffix_index, "STRINGS_PER_COLLECTION", 40)
     random = Random(3)
     texts = {n: "".join(random.choices("ab", k=random.randrange(120))) for n in range(80)}
     assert_equals_brute_force(spark, texts, 13, steps_per_pass=7, max_strings_per_anchor=3)
