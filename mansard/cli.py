@@ -154,7 +154,11 @@ def build_parser() -> argparse.ArgumentParser:
     add(run_import, "store", "tables")
     load = add(run_load, "store")
     for reader in (profile, cleaning, load):
-        reader.add_argument("--split-files", action="store_true", help="for a few huge CSV files")
+        reader.add_argument(
+            "--split-files",
+            action=argparse.BooleanOptionalAction,
+            help="read each CSV file with many tasks; by default only if one is huge",
+        )
     load.add_argument("deliveries", nargs="+")
     load.add_argument("--on-fault", choices=get_args(OnFault), default="abort")
     add(run_follow, "store", "inbox").add_argument("--interval", help="such as '10 minutes'")

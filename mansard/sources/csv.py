@@ -1,7 +1,8 @@
 """CSV feeds, deliveries and reports: UTF-8 with a header, quoted as in RFC 4180.
 
-Descriptions hold line breaks, so by default each file is read by one task. That suits the folders
-of many files that the writers here produce. For a few huge files, pass ``split_files=True``.
+Descriptions hold line breaks, so Spark's own reader takes each file in one task. That suits the
+folders of many files that the writers here produce. Where a file is huge, it is read in splits
+instead, at the cost of a second scan and a shuffle; ``split_files`` overrides that choice.
 
 Both ways give the same cells. A quote that does not start a cell is an ordinary character. If a
 file's first line ends in CRLF, every CRLF in it is read as a line feed; otherwise nothing is
@@ -20,7 +21,7 @@ from mansard.model import BATCH, DELIVERY_COLUMNS, LINE
 from mansard.operators.headers import require_columns
 from mansard.operators.inference import infer_types
 from mansard.operators.normalize import null_missing_markers
-from mansard.session import concurrently, literal_table
+from mansard.session import byte_setting, concurrently, literal_table
 from mansard.sources.records import csv_records
 
 _DIALECT = {"escape": '"', "encoding": "UTF-8"}
@@ -40,6 +41,10 @@ _WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
 
+# A file is huge if it would fill more splits than this. Compressed files cannot be split.
+_HUGE_FILE_SPLITS = 8
+_COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zst)$"
+
 # monotonically_increasing_id counts the rows of a partition in its low 33 bits.
 _ROWS_PER_TASK = 2**33
 
@@ -48,7 +53,7 @@ def stage_text_csv(
     spark: SparkSession,
     path: str,
     sequence: str | None = None,
-    split_files: bool = False,
+    split_files: bool | None = None,
     pad_short_rows: bool = False,
 ) -> DataFrame:
     """The files at ``path`` as text columns in header order. Only unquoted empty cells are null.
@@ -59,6 +64,8 @@ def stage_text_csv(
     """
     files = spark.read.options(**_WHOLE_FILE_OPTIONS).csv(path)
     schema = StructType([*files.schema, StructField("_ragged", StringType())])
+    if split_files is None:
+        split_files = _has_huge_file(spark, path)
     rows = (_read_in_splits if split_files else _read_whole_files)(spark, path, schema)
 
     cells = {name: column(name) for name in files.columns}
@@ -82,7 +89,7 @@ def read_raw_csv(
     path: str,
     infer: bool = False,
     sequence: str | None = LINE,
-    split_files: bool = False,
+    split_files: bool | None = None,
 ) -> DataFrame:
     """A raw feed, with markers such as ``NA`` read as null and rows that end early padded.
 
@@ -94,7 +101,7 @@ def read_raw_csv(
 
 
 def read_deliveries(
-    spark: SparkSession, paths: Sequence[str], split_files: bool = False
+    spark: SparkSession, paths: Sequence[str], split_files: bool | None = None
 ) -> DataFrame:
     """Deliveries as one table, each path being one batch with headers in an order of its own."""
 
@@ -116,6 +123,12 @@ def write_reports(reports: Mapping[str, DataFrame], folder: str) -> None:
     concurrently(SparkSession.active(), jobs)
 
 
+def _has_huge_file(spark: SparkSession, path: str) -> bool:
+    limit = _HUGE_FILE_SPLITS * byte_setting(spark, "spark.sql.files.maxPartitionBytes")
+    files = spark.read.format("binaryFile").load(path)
+    return not files.where((F.col("length") > limit) & ~F.col("path").rlike(_COMPRESSED)).isEmpty()
+
+
 def _read_whole_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     rows = spark.read.options(**_WHOLE_FILE_OPTIONS).csv(path, schema)
     position = F.monotonically_increasing_id() % _ROWS_PER_TASK

@@ -12,6 +12,7 @@ from mansard.operators.headers import MissingColumnsError
 from mansard.session import literal_table
 from mansard.sources import csv
 from tests.building import tuples, values_of
+from tests.comparing import plan_of
 
 AWKWARD = [
     "a, b",
@@ -87,6 +88,15 @@ def test_both_readers_give_the_same_outcome(spark, tmp_path, split_files, conten
         assert tuples(feed, "a", "b") == rows
 
 
+def test_only_a_huge_file_is_split_by_default(spark, tmp_path, settings):
+    (tmp_path / "feed.csv").write_text("x\n" + "cell\n" * 999)
+    assert "Exchange" not in plan_of(csv.stage_text_csv(spark, str(tmp_path)))
+
+    settings({"spark.sql.files.maxPartitionBytes": "500"})
+    read = csv.stage_text_csv(spark, str(tmp_path))
+    assert "FileScan text" in plan_of(read) and values_of(read) == ["cell"] * 999
+
+
 def test_files_with_different_headers_are_refused(spark, tmp_path, split_files):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")
