@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from mansard.llm.expressions import let
 from mansard.llm.tool_schemas import violations
+from mansard.operators.dedup import first_per_key
 from mansard.operators.ordering import with_position
 from mansard.operators.skew import salted_join
 from mansard.scratch import stage
@@ -50,7 +51,9 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame
     a null number comes last. Rows without a ``conv_id`` form one conversation. A null role is
     ``unknown`` and a null text is empty. Other columns are ignored; an empty table gives no rows.
     """
-    events = stage(_events(turns, tools))
+    # Linking and ordering need no texts, which are therefore shuffled only once, at the end.
+    parsed = stage(_events(turns, tools).withColumn("event", F.monotonically_increasing_id()))
+    events = stage(first_per_key(parsed.drop("body"), ["conversation", "logged"], [F.asc("event")]))
     links = stage(_links(events))
     linked = salted_join(events, links, _IDENTIFIER, "left", spread_by=["logged"])
     linked = linked.join(_unresolved(events, links), ["conversation", "logged"], "left")
@@ -73,9 +76,10 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame
         F.when(answers, F.col("call.tool")).otherwise(F.col("tool")).alias("tool"),
         F.concat("problems", F.array_compact(problems)).alias("problems"),
         "role",
-        "body",
+        "event",
     )
-    return _numbered(judged).select(
+    numbered = _numbered(judged).join(parsed.select("event", "body"), "event")
+    return numbered.select(
         "conversation.conv_id",
         "position",
         "turn",
@@ -95,7 +99,7 @@ def _events(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     elements = F.transform(F.regexp_extract_all("text", pattern), _read_element)
     parts = let(let(elements, _with_depths), lambda layered: _with_prose(layered, pattern))
     at = F.struct(F.isnull("turn"), "turn", F.xxhash64("role", "text"))
-    exploded = turns.distinct().select(
+    exploded = turns.select(
         # As a struct, a null id joins like any other.
         F.struct("conv_id").alias("conversation"),
         "turn",
