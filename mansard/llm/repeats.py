@@ -6,8 +6,8 @@ large values in the LCP array is a set of equal windows. That index is built col
 
 1. Texts are cut into short overlapping strings around anchors (see ``anchors``). A string whose
    anchor occurs once in the corpus cannot hold a repeat, and is not indexed.
-2. Equal strings are merged into the earliest, and the rest are dealt by anchor into collections of
-   bounded size. Equal windows thus always meet in one collection.
+2. Equal strings are merged into the earliest, and those that still share an anchor are dealt by it
+   into collections of bounded size. Equal windows thus always meet in one collection.
 3. The transform and LCP array of every collection grow by one symbol per string and step. Between
    passes of many steps they lie in files in the shared folder, written and read in sequence.
 4. In each run of equal windows the earliest is the first occurrence. All others are removed.

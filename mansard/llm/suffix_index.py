@@ -11,7 +11,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from mansard.llm.arrays import expand, run_starts
 from mansard.llm.bwt import PartialIndex
@@ -30,13 +31,14 @@ def first_occurrences(strings: DataFrame, window: int, steps_per_pass: int) -> D
     """Where windows start that occur nowhere earlier, as ranges of ``doc_id, start, stop``.
 
     ``strings`` has ``doc_id, start, anchor, string``. Each string holds one window at least and is
-    half as long again at most, and equal windows must have the same anchor.
+    half as long again at most. Equal windows must have the same anchor, and an anchor few strings.
     """
     if steps_per_pass < 1:
         raise ValueError("a pass needs at least one step")
     width = 2 * window - window // 2
     dealt = strings.repartition(shuffle_partitions(strings.sparkSession), "anchor")
-    table, read, staged = dealt.sortWithinPartitions("anchor"), partial(_gather, width=width), None
+    table = _with_alone(dealt).where(~F.col("alone")).sortWithinPartitions("anchor")
+    read, staged = partial(_gather, width=width), None
 
     for _ in range((width - 1) // steps_per_pass):
         one_pass = partial(_one_pass, read=read, steps=steps_per_pass, write=_Collection.to_row)
@@ -45,7 +47,15 @@ def first_occurrences(strings: DataFrame, window: int, steps_per_pass: int) -> D
 
     read_off = partial(_Collection.first_occurrences, window=window)
     last_pass = partial(_one_pass, read=read, steps=steps_per_pass, write=read_off)
-    return table.mapInArrow(last_pass, "doc_id long, start long, stop long")
+    indexed = table.mapInArrow(last_pass, "doc_id long, start long, stop long")
+
+    ranges = strings.withColumn("stop", F.col("start") + F.length("string") - window + 1)
+    return indexed.union(_with_alone(ranges).where("alone").select(indexed.columns))
+
+
+def _with_alone(strings: DataFrame) -> DataFrame:
+    """Mark the strings that have their anchor to themselves: no other window can equal theirs."""
+    return strings.withColumn("alone", F.count("*").over(Window.partitionBy("anchor")) == 1)
 
 
 @dataclass
