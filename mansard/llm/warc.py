@@ -15,10 +15,10 @@ from datetime import UTC, datetime
 from functools import partial
 from itertools import batched, chain, groupby
 from operator import itemgetter
-from urllib.parse import urlparse
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -179,7 +179,7 @@ def _write_files(
 
 def _write_file(folder: str, name: str, date: str, members: Iterable[pa.Buffer]) -> dict:
     """Every attempt at a file writes the same bytes, so it does not matter whose rename is last."""
-    system, path = _file_system(folder)
+    system, path = FileSystem.from_uri(arrow_uri(folder))
     draft, checksum = f"{path}/{_temporary(name)}", hashlib.sha256()
     opening = gzip.compress(info_record(name, date), mtime=0)
     with system.open_output_stream(draft, compression=None, buffer_size=PORTION_BYTES) as stream:
@@ -192,25 +192,39 @@ def _write_file(folder: str, name: str, date: str, members: Iterable[pa.Buffer])
 
 
 def _read_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    system, path = _file_system(folder)
+    system, path = FileSystem.from_uri(arrow_uri(folder))
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
         records = 0
         with system.open_input_stream(f"{path}/{entry['file']}", compression=None) as compressed:
-            stream = gzip.open(compressed)
+            source = _ChecksummedReader(compressed)
+            stream = gzip.open(source)
             for _, pages in groupby(read_pages(stream), lambda _: stream.tell() // PORTION_BYTES):
                 rows = [page | {"file": entry["file"]} for page in pages]
                 records += len(rows)
                 yield pa.RecordBatch.from_pylist(rows, _RECORDS)
         if records != entry["records"]:
             raise CorruptArchive(f"{entry['file']} has {records} of {entry['records']} records")
+        if source.checksum.hexdigest() != entry["sha256"]:
+            raise CorruptArchive(f"{entry['file']} is not the file that the manifest lists")
+
+
+class _ChecksummedReader:
+    """Passes a stream on, and takes the SHA-256 of what has been read."""
+
+    def __init__(self, stream: pa.NativeFile):
+        self._stream, self.checksum = stream, hashlib.sha256()
+
+    def read(self, size: int) -> bytes:
+        data = self._stream.read(size)
+        self.checksum.update(data)
+        return data
 
 
 def _temporary(name: str) -> str:
     return f"{name}.{uuid.uuid4().hex}.open"
 
 
-def _file_system(uri: str) -> tuple[FileSystem, str]:
-    """Hadoop's URIs do not escape their paths, so a local one is not parsed as a URI."""
-    if urlparse(uri).scheme == "file":
-        return LocalFileSystem(), uri.removeprefix("file:")
-    return FileSystem.from_uri(uri)
+def arrow_uri(hadoop_uri: str) -> str:
+    """The same place as PyArrow names it. Hadoop escapes no path, and has its own name for S3."""
+    scheme, _, rest = hadoop_uri.partition(":")
+    return f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"

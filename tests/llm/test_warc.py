@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import functions as F
 
-from mansard.llm.warc import read_archives, write_archives
+from mansard.llm.warc import arrow_uri, read_archives, write_archives
 from mansard.session import literal_table
 from tests.llm.corpora import by_id, made_up_words, odd_texts
 
@@ -93,6 +93,21 @@ def test_only_committed_and_intact_files_are_read(spark, tmp_path):
         read_archives(spark, str(tmp_path / "uncommitted"))
 
 
+def test_a_sound_file_of_another_archive_is_refused(spark, tmp_path):
+    for name in ("own", "other 100%é"):
+        write_archives(pages(spark, [(1, "u", name)]), str(tmp_path / name), CAPTURED)
+    ((name, content),) = archives_in(tmp_path / "other 100%é").items()
+    (tmp_path / "own" / name).write_bytes(content)
+
+    with pytest.raises(PythonException, match="not the file that the manifest lists"):
+        read_archives(spark, str(tmp_path / "own")).collect()
+
+
+def test_hadoop_names_become_those_of_pyarrow():
+    assert arrow_uri("s3a://bucket/week 1#2") == "s3://bucket/week%201%232"
+    assert arrow_uri("hdfs://node:8020/crawl") == "hdfs://node:8020/crawl"
+
+
 def test_no_pages_give_an_empty_manifest(spark, tmp_path):
     assert write_archives(pages(spark, []), str(tmp_path), CAPTURED).isEmpty()
     assert read_archives(spark, str(tmp_path)).isEmpty()
