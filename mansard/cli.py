@@ -77,7 +77,7 @@ def run_follow(spark: SparkSession, args: argparse.Namespace) -> None:
 def run_delete(spark: SparkSession, args: argparse.Namespace) -> None:
     """remove adverts, with their versions and descriptions, by business key"""
     keys = literal_table(spark, [(key,) for key in args.keys], "external_listing_id string")
-    publishing.publish_deletion(Store(spark, args.store), keys)
+    publishing.publish_deletion(Store(spark, args.store), keys, args.rewrite)
 
 
 def run_search(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -162,7 +162,11 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("deliveries", nargs="+")
     load.add_argument("--on-fault", choices=get_args(OnFault), default="abort")
     add(run_follow, "store", "inbox").add_argument("--interval", help="such as '10 minutes'")
-    add(run_delete, "store").add_argument("keys", nargs="+")
+    delete = add(run_delete, "store")
+    delete.add_argument("keys", nargs="+")
+    delete.add_argument(
+        "--rewrite", action="store_true", help="write the tables anew instead of hiding the rows"
+    )
     _add_search_options(add(run_search, "store"))
     add(run_lookup, "store").add_argument("keys", nargs="+")
     add(run_replay, "store", "requests", "out")

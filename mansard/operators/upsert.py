@@ -59,16 +59,23 @@ def upsert_descriptions(
 
 def cascade_delete(warehouse: Warehouse, keys: DataFrame) -> Warehouse:
     """The warehouse without the adverts in ``keys.external_listing_id`` and all that they own."""
+    return _by_keys(warehouse, keys, "left_anti")
+
+
+def named_adverts(warehouse: Warehouse, keys: DataFrame) -> Warehouse:
+    """What ``cascade_delete`` removes, beside the whole lookup tables."""
+    return _by_keys(warehouse, keys, "left_semi")
+
+
+def _by_keys(warehouse: Warehouse, keys: DataFrame, how: str) -> Warehouse:
     named = warehouse.listings.join(keys.select(KEY).distinct(), KEY, "left_semi")
-    doomed = stage(named.select(F.col("id").alias("listing_id")))
+    ids = stage(named.select(F.col("id").alias("listing_id")))
     versions = warehouse.listing_versions
-    kept_versions = salted_join(
-        versions, doomed, ["listing_id"], "left_anti", spread_by=["listing_version_id"]
-    )
+    chosen = salted_join(versions, ids, ["listing_id"], how, spread_by=["listing_version_id"])
     return replace(
         warehouse,
-        listings=warehouse.listings.join(doomed.toDF("id"), "id", "left_anti"),
-        listing_versions=kept_versions.select(versions.columns),
-        listing_descriptions=warehouse.listing_descriptions.join(doomed, "listing_id", "left_anti"),
+        listings=warehouse.listings.join(ids.toDF("id"), "id", how),
+        listing_versions=chosen.select(versions.columns),
+        listing_descriptions=warehouse.listing_descriptions.join(ids, "listing_id", how),
         stored_snapshot=None,
     )

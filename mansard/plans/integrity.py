@@ -16,7 +16,7 @@ from mansard.model import (
     YEAR_RANGE,
 )
 from mansard.operators import constraints
-from mansard.warehouse import RELATIONS, Warehouse
+from mansard.warehouse import ADVERT_TABLES, RELATIONS, Warehouse
 
 # The primary key of each table, then its other unique keys.
 UNIQUE_KEYS = {
@@ -115,6 +115,18 @@ def updated_violations(report: DataFrame, affected: Warehouse, outcome: Warehous
     return _difference(report.union(_violations(outcome, changed)), _violations(affected, changed))
 
 
+def remaining_violations(report: DataFrame, removed: Warehouse, remaining: Warehouse) -> DataFrame:
+    """The ``report`` on a whole warehouse after some adverts were ``removed`` with all they own.
+
+    Checking those adverts is enough, unless the report has repeated keys: one may be shared with an
+    advert that stays, so then all that is ``remaining`` is checked.
+    """
+    unique_keys = F.col("table").isin(*ADVERT_TABLES) & F.col("rule").startswith("unique(")
+    if report.where(unique_keys & (F.col("violations") > 0)).isEmpty():
+        return _difference(report, _violations(removed, ADVERT_TABLES))
+    return all_violations(remaining)
+
+
 def _violations(warehouse: Warehouse, tables: Container[str]) -> DataFrame:
     checks = (value_violations, key_violations, foreign_key_violations)
     reports = (check(warehouse, tables) for check in checks)

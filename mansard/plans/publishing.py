@@ -1,21 +1,26 @@
 """Jobs that change the store. Each publishes its whole result, or leaves things as they were."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from mansard.operators.metrics import metrics_patch
-from mansard.operators.upsert import cascade_delete
-from mansard.plans.integrity import added_violations, all_violations, updated_violations
+from mansard.operators.upsert import cascade_delete, named_adverts
+from mansard.plans.integrity import (
+    added_violations,
+    all_violations,
+    remaining_violations,
+    updated_violations,
+)
 from mansard.plans.loading import OnFault, load
-from mansard.scratch import stage, staging_scope
+from mansard.scratch import stage, stage_all, staging_scope
 from mansard.session import concurrently
 from mansard.sources.editions import Edition
 from mansard.sources.store import METRICS_TABLE, REJECTS_TABLE, VIOLATIONS_TABLE, Store
 from mansard.sources.tables import read_table, write_table
-from mansard.warehouse import Warehouse
+from mansard.warehouse import ADVERT_TABLES, Warehouse
 
 
 class IntegrityError(RuntimeError):
@@ -80,9 +85,25 @@ def publish_change(store: Store, change: Callable[[Warehouse], Warehouse]) -> Ed
     return draft
 
 
-def publish_deletion(store: Store, keys: DataFrame) -> Edition:
-    """Publish the warehouse without the adverts in ``keys``. Earlier editions still hold them."""
-    return publish_change(store, lambda warehouse: cascade_delete(warehouse, keys))
+def publish_deletion(store: Store, keys: DataFrame, rewrite: bool = False) -> Edition:
+    """Publish the warehouse without the adverts in ``keys``. Earlier editions still hold them.
+
+    Only their ids are written, so their rows stay on disk, hidden, until a table is next written
+    anew. With ``rewrite`` that happens now, and no file of the new edition holds them.
+    """
+    if rewrite:
+        return publish_change(store, lambda warehouse: cascade_delete(warehouse, keys))
+    base = store.loads.latest()
+    draft = store.loads.draft(base)
+    with staging_scope():
+        named = named_adverts(store.warehouse(base), keys)
+        staged = stage_all(*(named.tables[name] for name in ADVERT_TABLES))
+        removed = replace(named, **dict(zip(ADVERT_TABLES, staged)))
+        store.write_deletion(draft, removed)
+        report = remaining_violations(store.violations(base), removed, store.warehouse(draft))
+        _record_violations(store, draft, report)
+    _publish_if_sound(store, base, draft)
+    return draft
 
 
 def publish_import(store: Store, warehouse: Warehouse) -> Edition:

@@ -17,6 +17,7 @@ import json
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -40,7 +41,7 @@ class Edition:
 
     ``progress`` holds the last step of each stream that this state includes. A table consists of
     its rows in all its ``folders``, changed by a patch if ``patches`` names its folder and key
-    column.
+    column. A patch does not reach the folders of later editions than its own.
     """
 
     number: int = 0
@@ -88,7 +89,7 @@ class Editions:
         draft.patches.pop(table, None)
 
     def append(self, draft: Edition, table: str, rows: DataFrame) -> None:
-        """Add rows, if there are any, to a table that is never patched."""
+        """Add rows, if there are any. They count even if the table's patch has their keys."""
         if not rows.isEmpty():
             write_table(rows, draft.path, table)
             draft.folders[table] = [*draft.folders.get(table, ()), draft.name]
@@ -129,7 +130,9 @@ class Editions:
     def _patch(self, edition: Edition, table: str, rows: DataFrame) -> Patch:
         folder, key = edition.patches[table]
         keys = self._scan(f"{table}.keys", rows.select(key).schema.toDDL(), folder)
-        return Patch(keys, self._scan(table, rows.schema.toDDL(), folder))
+        scan = partial(self._scan, table, rows.schema.toDDL())
+        later = scan(*(name for name in edition.folders.get(table, ()) if name > folder))
+        return Patch(keys, scan(folder).unionByName(later.join(keys, key, "left_semi")))
 
     def _marker(self, number: int) -> Location:
         return Location(self._spark, f"{self._root}/published/{number:08d}.json")

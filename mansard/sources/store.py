@@ -4,6 +4,7 @@ Closed versions, the bulk of an old warehouse, are kept apart from open ones. A
 to them, and whatever asks for open versions does not read them.
 """
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 
 from mansard.model import METRICS_SCHEMA, SNAPSHOT_SCHEMA, TABLE_SCHEMAS, VIOLATIONS_SCHEMA
 from mansard.operators.patch import Patch
+from mansard.scratch import stage
 from mansard.session import concurrently
 from mansard.sources.editions import Edition, Editions
 from mansard.sources.tables import SNAPSHOT_TABLE
-from mansard.warehouse import Warehouse
+from mansard.warehouse import ADVERT_TABLES, Warehouse
 
 METRICS_TABLE = "daily_metrics"
 VIOLATIONS_TABLE = "violations"
@@ -22,10 +24,11 @@ REJECTS_TABLE = "load_rejects"
 OPEN_VERSIONS, CLOSED_VERSIONS = "open_versions", "closed_versions"
 
 _VERSIONS = "listing_versions"
-# The tables that a load patches, and the column that names the advert in each.
+# The tables that are patched, and the column that names the advert in each.
 _PATCHED = {
     "listings": "id",
     OPEN_VERSIONS: "listing_id",
+    CLOSED_VERSIONS: "listing_id",
     "listing_descriptions": "listing_id",
     SNAPSHOT_TABLE: "id",
 }
@@ -78,8 +81,18 @@ class Store:
 
         concurrently(self.spark, [partial(write, name) for name in after])
 
+    def write_deletion(self, draft: Edition, removed: Warehouse) -> None:
+        """Write the ids of the ``removed`` adverts, as a patch to each table that has them."""
+        parts = _stored_parts(removed, ADVERT_TABLES)
 
-def _stored_parts(warehouse: Warehouse, names: list[str]) -> dict[str, DataFrame]:
+        def write(name: str) -> None:
+            keys = stage(parts[name].select(_PATCHED[name]).distinct())
+            self.loads.amend(draft, name, Patch(keys, parts[name].limit(0)))
+
+        concurrently(self.spark, [partial(write, name) for name in parts])
+
+
+def _stored_parts(warehouse: Warehouse, names: Iterable[str]) -> dict[str, DataFrame]:
     parts = {name: warehouse.tables[name] for name in names}
     if _VERSIONS in parts:
         versions, is_open = parts.pop(_VERSIONS), F.col("valid_to").isNull()

@@ -28,6 +28,9 @@ RELATIONS = (
     ForeignKey("listing_descriptions", "listing_id", "listings", "id"),
 )
 
+# The tables in which every row belongs to one advert.
+ADVERT_TABLES = ("listings", "listing_versions", "listing_descriptions")
+
 
 @dataclass(frozen=True)
 class Warehouse:

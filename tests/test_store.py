@@ -7,7 +7,8 @@ import pyarrow.dataset
 import pytest
 from pyspark.sql import functions as F
 
-from mansard.model import BATCH, METRICS_SCHEMA
+from mansard.model import BATCH, KEY, METRICS_SCHEMA
+from mansard.operators.patch import Patch
 from mansard.plans import publishing
 from mansard.plans.integrity import all_violations
 from mansard.plans.loading import FaultyDeliveryError, load
@@ -22,6 +23,7 @@ from tests.building import (
     day,
     delivered,
     deliveries_of,
+    one_column,
     records,
     tuples,
     version,
@@ -119,6 +121,58 @@ def test_a_load_writes_only_what_it_changes(spark, store):
     assert_same_rows(store.violations().collect(), all_violations(stored).collect())
 
 
+def test_a_deletion_writes_only_the_ids(spark, store):
+    numbers = range(1, 31)
+    history = [version(n, *span, price=100) for n in numbers for span in ((1, 2), (2, None))]
+    damage = [version(30, 0, 1, price=-1), version(5, 0, 1, price=-1)]
+    first = warehouse_of(spark, [advert_row(n) for n in numbers], history + damage, {5: "text"})
+    publishing.publish_import(store, first)
+
+    edition = publishing.publish_deletion(store, one_column(spark, ["A30", "?", None], name=KEY))
+
+    tables = ["listings", "open_versions", "closed_versions", "current_listings"]
+    assert rows_written(edition) == dict.fromkeys(tables, 0) | {f"{t}.keys": 1 for t in tables}
+    stored = store.warehouse()
+    assert sorted(tuples(stored.snapshot(), "id")) == [(n,) for n in range(1, 30)]
+    assert stored.listing_versions.count() == 2 * 29 + 1
+    assert_same_rows(store.violations().collect(), all_violations(stored).collect())
+
+
+def test_rows_appended_after_a_patch_count_even_if_it_removed_their_key(spark, tmp_path):
+    editions, schema = Editions(spark, str(tmp_path)), "note string, id long"
+
+    def step(write, change) -> list[tuple]:
+        draft = editions.draft(editions.latest())
+        write(draft, "notes", change)
+        editions.publish(draft)
+        return sorted(tuples(editions.read(editions.latest(), "notes", schema).where("id < 2")))
+
+    def notes(note: str, ids):
+        return records(spark, [{"note": note, "id": n} for n in ids], schema)
+
+    def removal(*ids: int) -> Patch:
+        return Patch(one_column(spark, ids, "long", "id"), notes("", []))
+
+    assert step(editions.replace, notes("old", range(30))) == [("old", 0), ("old", 1)]
+    assert step(editions.amend, removal(0)) == [("old", 1)]
+    assert step(editions.append, notes("new", [0, 1])) == [("new", 0), ("new", 1), ("old", 1)]
+    assert step(editions.amend, removal(1)) == [("new", 0)]
+    assert step(editions.amend, removal(7, 8, 9)) == [("new", 0)]
+    assert not editions.latest().patches
+
+
+@pytest.mark.parametrize("rewrite", [False, True])
+def test_a_deletion_mends_a_version_id_that_two_adverts_share(spark, store, rewrite):
+    numbers = range(1, 21)
+    history = [version(n, listing_version_id=max(n, 2)) for n in numbers]
+    publishing.publish_import(store, warehouse_of(spark, [advert_row(n) for n in numbers], history))
+
+    edition = publishing.publish_deletion(store, one_column(spark, ["A1"], name=KEY), rewrite)
+
+    assert rows_written(edition)["open_versions"] == (19 if rewrite else 0)
+    assert tuples(store.violations().where("violations > 0"), "rule") == [("five_digits(code)",)]
+
+
 def test_recording_metrics_again_writes_one_day(spark, store):
     def totals(values: dict[int, int]):
         rows = [{"metric_date": day(n).date(), "total_current": values[n]} for n in values]
