@@ -12,6 +12,7 @@ loses a link. Links are reduced to counts and a spanning forest where they are f
 near copies never turns into all of its pairs.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from hashlib import blake2b
@@ -25,14 +26,19 @@ from mansard.llm.arrays import expand, lists, offsets_of, run_starts
 from mansard.llm.blocks import Blocks
 from mansard.llm.components import connected_components
 from mansard.llm.counts import BlockCounts, repeated_key_counts
-from mansard.llm.token_groups import GROUP_TOKENS, link_sets
+from mansard.llm.token_groups import GROUP_TOKENS, connect_sets, link_sets
 from mansard.llm.words import Words
 from mansard.operators.skew import salted_join
 from mansard.scratch import stage, stage_result
 
 
 def near_duplicates(
-    docs: DataFrame, *, shingle: int = 5, percent: int = 80, group_tokens: int = GROUP_TOKENS
+    docs: DataFrame,
+    *,
+    shingle: int = 5,
+    percent: int = 80,
+    count_links: bool = True,
+    group_tokens: int = GROUP_TOKENS,
 ) -> DataFrame:
     """Per document: ``doc_id, n_shingles, component_id, n_links``.
 
@@ -40,7 +46,9 @@ def near_duplicates(
     shingle if it has fewer. Words are split at white space, with A to Z in lower case. Two
     documents are linked if their intersection is at least ``percent`` of their union.
     ``component_id`` is the smallest id that links lead to, and ``n_links`` the number of documents
-    linked directly. The result does not depend on ``group_tokens``.
+    linked directly. Without ``count_links`` that column is left out, and documents known to be
+    connected are not compared any further, which is far cheaper on a large family of near copies.
+    The components are the same, and nothing depends on ``group_tokens``.
 
     A null or wordless text has an empty set and no links. Long texts are compared whole. Rows
     without an id are left out and rows that share one count once, as in ``Blocks``. Other columns
@@ -48,7 +56,9 @@ def near_duplicates(
     """
     if shingle < 1 or not 0 < percent <= 100:
         raise ValueError("a shingle needs a word, and the percentage must lie between 1 and 100")
-    return stage_result(partial(_join, Blocks.of(docs), shingle, percent, group_tokens))
+    link = partial(link_sets if count_links else connect_sets, group_tokens=group_tokens)
+    found = stage_result(partial(_join, Blocks.of(docs), shingle, percent, link))
+    return found if count_links else found.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
@@ -56,12 +66,14 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 
     Rows without an id stay, and rows that share one stay or go together.
     """
-    found = near_duplicates(docs, **options)
+    found = near_duplicates(docs, count_links=False, **options)
     later = stage(found.where(F.col("component_id") != F.col("doc_id")).select("doc_id"))
     return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
 
 
-def _join(blocks: Blocks, shingle: int, percent: int, group_tokens: int) -> DataFrame:
+def _join(
+    blocks: Blocks, shingle: int, percent: int, link: Callable[[DataFrame, int], DataFrame]
+) -> DataFrame:
     sets = stage(_shingle_sets(blocks, shingle, percent))
     linkable = sets.where(F.col("signature").isNotNull())
 
@@ -70,7 +82,7 @@ def _join(blocks: Blocks, shingle: int, percent: int, group_tokens: int) -> Data
         linkable.groupBy("signature").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
     )
     representatives = linkable.withColumnRenamed("doc_id", "id").join(classes, "id")
-    forest = stage(link_sets(representatives, percent, group_tokens))
+    forest = stage(link(representatives, percent))
 
     links = forest.groupBy("id").agg(F.sum("links").alias("n_links"))
     components = connected_components(forest.select("id", "root")).withColumnRenamed("node", "id")

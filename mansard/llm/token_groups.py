@@ -15,12 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mansard.llm.arrays import lists
+from mansard.llm.components import connected_components
 from mansard.operators.skew import salted_join
-from mansard.scratch import stage
+from mansard.scratch import restage, stage
 
 # A group holds about so many tokens, and so has at most about 512 members.
 GROUP_TOKENS = 1 << 17
 _LEAST_WEIGHT = 256
+# A token is crowded if it is among the rarest of more groups than this.
+_CROWD = 16
 
 _MATRIX_COLUMNS = 4096
 _FOREST = pa.schema({"id": pa.int64(), "root": pa.int64(), "links": pa.int64()})
@@ -32,38 +35,67 @@ def link_sets(sets: DataFrame, percent: int, group_tokens: int = GROUP_TOKENS) -
     Links lead from ``id`` to ``root``. The sum of ``links`` is the number of documents that one
     copy of the set is linked to. Sets without links have no row.
     """
-    groups = stage(_groups(sets, percent, group_tokens))
+    groups = stage(_groups(_without_clusters(sets), percent, group_tokens))
+    return _compare(groups, _groups_that_meet(groups), percent, within=F.lit(True))
+
+
+def connect_sets(sets: DataFrame, percent: int, group_tokens: int = GROUP_TOKENS) -> DataFrame:
+    """A forest of the same ids and components as that of ``link_sets``, with null for ``links``.
+
+    Counting takes every link, and a family of near copies has as many as it has pairs. Connecting
+    does not: where many groups share a token, each is first compared with only the fullest of them.
+    The sets that this connects form a ``cluster``, within which nothing is left to find, and only
+    groups of different clusters or of none still have to meet.
+    """
+    groups = stage(_groups(_without_clusters(sets), percent, group_tokens))
+    probed = _compare(groups, _groups_with_hubs(groups), percent, within=F.lit(False))
+    members = connected_components(probed.select("id", "root")).toDF("id", "cluster")
+    clusters = members.union(members.select("cluster", "cluster").distinct())
+    if not members.isEmpty():
+        groups = restage(_groups(sets.join(clusters, "id", "left"), percent, group_tokens), groups)
+
+    rest = _compare(groups, _groups_across_clusters(groups), percent, within=F.isnull("cluster"))
+    return rest.select("id", "root").union(clusters).withColumn("links", F.lit(None).cast("long"))
+
+
+def _compare(groups: DataFrame, pairs: DataFrame, percent: int, within: Column) -> DataFrame:
+    """The forest of the links between ``pairs`` of groups, and ``within`` some of the groups."""
     queries = groups.select(F.col("group").alias("asking"), F.col("members").alias("queries"))
-    members = groups.select("group", "members")
+    unions = groups.select("group", "union", "least_private")
+    by_group = partial(salted_join, on=["group"], at_most=groups)
 
-    bounded = (
-        stage(_groups_that_meet(groups))
-        .join(groups.select("group", "union", "least_private"), "group")
-        .join(queries, "asking")
-    )
+    bounded = by_group(stage(pairs), unions, spread_by=["asking"]).join(queries, "asking")
     schema = bounded.select("group", "queries").schema
     qualifying = stage(bounded.mapInArrow(partial(_qualifying, percent=percent), schema))
+    opened = by_group(qualifying, groups.select("group", "members"), spread_by=["queries"])
 
     # Every set qualifies for its own group, which null queries stand for.
-    opened = qualifying.join(members, "group").unionByName(members, allowMissingColumns=True)
+    opened = opened.unionByName(groups.where(within).select("group", "members"), True)
     return opened.mapInArrow(partial(_open, percent=percent), "id long, root long, links long")
 
 
+def _without_clusters(sets: DataFrame) -> DataFrame:
+    return sets.withColumn("cluster", F.lit(None).cast("long"))
+
+
 def _groups(sets: DataFrame, percent: int, group_tokens: int) -> DataFrame:
-    """Group sets by their least token, which two sets share as often as they are similar.
+    """Group sets by their ``cluster``, or else by their least token.
 
-    A family that is too large for one group is dealt into several.
+    Two sets share that token as often as they are similar. A family that is too large for one group
+    is dealt into several.
     """
-    sets = sets.select("id", "copies", "size", "tokens", F.array_min("tokens").alias("family"))
+    family = F.coalesce("cluster", F.array_min("tokens")).alias("family")
+    sets = sets.select("id", "copies", "size", "tokens", "cluster", family)
     sets = stage(sets.withColumn("weight", F.greatest(F.size("tokens"), F.lit(_LEAST_WEIGHT))))
     families = sets.groupBy("family").agg(F.ceil(F.sum("weight") / group_tokens).alias("parts"))
     large = stage(families.where(F.col("parts") > 1))
     part = F.pmod(F.xxhash64("id"), "parts")
     groups = (
         salted_join(sets, large, ["family"], "left", spread_by=["id"])
-        .groupBy("family", part)
+        .groupBy("cluster", "family", part)
         .agg(
             F.min("id").alias("group"),
+            F.count("*").alias("n_members"),
             F.collect_list(F.struct("id", "copies", "size", "tokens")).alias("members"),
             F.collect_list(_rarest_tokens(percent)).alias("rarest"),
             F.min(F.col("size") - F.size("tokens")).alias("least_private"),
@@ -71,6 +103,8 @@ def _groups(sets: DataFrame, percent: int, group_tokens: int) -> DataFrame:
     )
     return groups.select(
         "group",
+        "cluster",
+        "n_members",
         "members",
         "least_private",
         F.array_distinct(F.flatten("members.tokens")).alias("union"),
@@ -91,6 +125,31 @@ def _groups_that_meet(groups: DataFrame) -> DataFrame:
     return pairs.where(F.col("asking") > F.col("group")).select("asking", "group").distinct()
 
 
+def _groups_with_hubs(groups: DataFrame) -> DataFrame:
+    """Each group with a crowded token, ``asking`` the fullest ``group`` that shares one of them."""
+    matrix = groups.select("group", "n_members", F.explode("rarest").alias("token"))
+    fullest = F.max(F.struct("n_members", "group")).alias("hub")
+    tokens = matrix.groupBy("token").agg(fullest, F.count("*").alias("n_groups"))
+    crowded = stage(tokens.where(F.col("n_groups") > _CROWD))
+    hubs = salted_join(matrix, crowded, ["token"], spread_by=["group"])
+    best = hubs.groupBy(F.col("group").alias("asking")).agg(F.max("hub")["group"].alias("group"))
+    return best.where(F.col("asking") != F.col("group"))
+
+
+def _groups_across_clusters(groups: DataFrame) -> DataFrame:
+    """``_groups_that_meet`` without the pairs inside a cluster, which are never formed.
+
+    A token leads first to the clusters that have it, and only then to their groups. A group outside
+    all clusters is a side of its own, and is the one to ask, since it tends to be small.
+    """
+    side = F.struct(F.isnull("cluster"), F.coalesce("cluster", "group")).alias("side")
+    matrix = groups.select("group", side, F.explode("rarest").alias("token"))
+    sides = matrix.select("side", "token").distinct()
+    asked = matrix.toDF("asking", "own_side", "token").join(sides, "token")
+    pairs = asked.where(F.col("own_side") > F.col("side")).join(matrix, ["side", "token"])
+    return pairs.select("asking", "group").distinct()
+
+
 @dataclass(frozen=True)
 class _Members:
     """Some sets as flat arrays. ``owner`` tells which set each of the ``tokens`` belongs to."""

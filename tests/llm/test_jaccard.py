@@ -4,6 +4,7 @@ from random import Random
 
 import pytest
 
+from mansard.llm import token_groups
 from mansard.llm.components import connected_components
 from mansard.llm.jaccard import drop_near_duplicates, near_duplicates
 from mansard.session import literal_table
@@ -36,6 +37,43 @@ def test_the_join_equals_comparing_all_pairs(spark, shingle, percent, group_toke
     assert {doc_id: row[1:] for doc_id, row in found.items()} == expected
 
 
+def crowds() -> dict[int, str | None]:
+    """Two large families that a few texts bridge, with strays around them, beside the others."""
+    random = Random(7)
+    words = made_up_words(random, 190)
+    texts = [edited(random, words[at : at + 150], n % 5) for at in (0, 40) for n in range(110)]
+    texts += [words[at : at + 150] for at in (13, 27)]
+    random.shuffle(texts)
+    return families() | {2 * n + 1: " ".join(text) for n, text in enumerate(texts)}
+
+
+@pytest.mark.parametrize("group_tokens", [1 << 17, 700])
+def test_components_are_the_same_without_counting_links(spark, group_tokens):
+    texts = crowds()
+    found = near_duplicates(documents(spark, texts), count_links=False, group_tokens=group_tokens)
+    expected = brute_force.jaccard_groups(texts, 5, 80)
+    assert {doc_id: row[1:] for doc_id, row in by_id(found).items()} == {
+        doc_id: figures[:2] for doc_id, figures in expected.items()
+    }
+
+
+def test_a_family_is_connected_with_one_comparison_per_group(spark, monkeypatch):
+    words = made_up_words(Random(8), 200)
+    texts = [" ".join(words[:at] + words[at + 1 :]) for at in range(5, 185)]
+    compare, compared = token_groups._compare, []
+
+    def counting(groups, pairs, *arguments, **options):
+        compared.append((groups.count(), pairs.count()))
+        return compare(groups, pairs, *arguments, **options)
+
+    monkeypatch.setattr(token_groups, "_compare", counting)
+    kept = drop_near_duplicates(documents(spark, texts), group_tokens=1000)
+
+    assert list(by_id(kept)) == [0]
+    (groups, with_hub), (_, across_clusters) = compared
+    assert groups > 40 and (with_hub, across_clusters) == (groups - 1, 0)
+
+
 def test_the_threshold_is_inclusive_and_the_smallest_id_stays(spark):
     words = made_up_words(Random(5), 14)
     sizes = {7: 14, 3: 12, 9: 10}
@@ -50,6 +88,7 @@ def test_the_threshold_is_inclusive_and_the_smallest_id_stays(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert near_duplicates(documents(spark, [])).isEmpty()
+    assert drop_near_duplicates(documents(spark, [])).isEmpty()
 
 
 def test_a_long_path_and_a_hub_become_stars(spark):
